@@ -23,11 +23,11 @@ def with_high_on(cases: DataFrame, observations: DataFrame, **days: str) -> Data
     return cases
 
 
-def issued_cases(history: DataFrame) -> DataFrame:
+def issued_cases(history: DataFrame, *columns: str) -> DataFrame:
     """Each distinct prediction in the version history, with its ``lead_days``. Restamps count once."""
     return (
         history.filter(is_finite("predicted_temp_max") & F.col("train_end_date").isNotNull())
-        .select(*FORECAST_KEY, "train_end_date", "predicted_temp_max")
+        .select(*FORECAST_KEY, "train_end_date", "predicted_temp_max", *columns)
         .distinct()
         .withColumn("lead_days", F.datediff("forecast_date", "train_end_date"))
     )
@@ -51,6 +51,25 @@ def error_by_lead(history: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def model_skill(issues: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each model's error per lead time, beside that of repeating the last high it was trained on.
+
+    ``skill`` is the share of that simple forecast's error which the model avoids. Unlike the error
+    itself, it can be compared between models that ran on different days and locations.
+    """
+    cases = issued_cases(issues.dropna(subset="model_name"), "model_name")
+    return (
+        with_high_on(cases, observations, high="forecast_date", last_high="train_end_date")
+        .groupBy("model_name", "lead_days")
+        .agg(
+            F.count("*").alias("case_count"),
+            F.avg(F.abs(forecast_error())).alias("mae"),
+            F.avg(F.abs(F.col("last_high") - F.col("high"))).alias("persistence_mae"),
+        )
+        .withColumn("skill", 1 - F.try_divide("mae", "persistence_mae"))
+    )
+
+
 def forecasts_in_force(history: DataFrame, observations: DataFrame, notice_hours: int = 48) -> DataFrame:
     """Pair each observed high with the forecast that stood ``notice_hours`` before its day began."""
     cutoff = F.col("forecast_date").cast("timestamp_ntz") - F.make_dt_interval(hours=F.lit(notice_hours))

@@ -4,9 +4,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.functions import geo
 from gaugebook.operators.locations import parse_location_lists, usable_entries
 from gaugebook.operators.neighbours import as_points, nearest
 from gaugebook.operators.proximity import chained_groups
+from gaugebook.operators.series import by_day
+from gaugebook.schemas import OBSERVATION_KEY
 
 
 def configuration_changes(locations: DataFrame, lists: DataFrame) -> DataFrame:
@@ -66,6 +69,35 @@ def entry_groups(locations: DataFrame, link_km: float = 10.0) -> DataFrame:
     return chained_groups(points, link_km).withColumnRenamed("id", "location_id")
 
 
+def relocations(observations: DataFrame, min_km: float = 0.1) -> DataFrame:
+    """The dates on which a name's coordinates changed by at least ``min_km``.
+
+    Only dates whose rows all agree on one place count, so sites that share a name don't look like moves.
+    """
+    latitude, longitude = F.min("latitude"), F.min("longitude")
+    place = F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
+    places = (
+        observations.filter(geo.has_coordinates())
+        .groupBy(*OBSERVATION_KEY)
+        .agg(F.when((latitude == F.max("latitude")) & (longitude == F.max("longitude")), place).alias("place"))
+        .dropna()
+    )
+    old, new = (geo.position(F.col(name)["latitude"], F.col(name)["longitude"]) for name in ("before", "place"))
+    return (
+        places.withColumn("before", F.lag("place").over(by_day()))
+        .filter(F.col("before") != F.col("place"))
+        .select(
+            "location_name",
+            F.col("weather_date").alias("move_date"),
+            F.col("before.latitude").alias("old_latitude"),
+            F.col("before.longitude").alias("old_longitude"),
+            "place.*",
+            geo.arc_of_chord(geo.chord(old, new)).alias("distance_km"),
+        )
+        .filter(F.col("distance_km") >= min_km)
+    )
+
+
 def _folded(name: Column) -> Column:
     """A name without differences of Unicode form, case and white space. Spark has no NFC of its own."""
 

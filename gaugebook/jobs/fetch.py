@@ -1,5 +1,7 @@
 """Fetch the day's payloads and land them for the load."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ def fetch_payloads(
     return landed
 
 
-def as_responses(landed: DataFrame) -> DataFrame:
-    """Landed answers as the load reads them. One without an id is identified by its entry and run."""
+def landed_responses(store: Store, first_day: date, last_day: date) -> DataFrame:
+    """The answers fetched on some days, as the load reads them. One without an id gets it from its entry and run."""
+    landed = store[tables.FETCHED_ANSWERS].read_since(first_day).filter(F.to_date("run_ts") <= last_day)
     response_id = F.coalesce("response_id", F.xxhash64("run_ts").bitwiseXOR(F.col("location_id")))
     return landed.withColumn("response_id", response_id).drop("attempts", "succeeded")

@@ -1,18 +1,22 @@
 """Jobs that repair, shrink or patch stored tables between daily runs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.analytics.dashboards import period_summaries
+from gaugebook.operators.cleaning import repair_values
 from gaugebook.operators.mart import refresh_mart_rows
-from gaugebook.operators.snapshot import compact_history
+from gaugebook.operators.snapshot import chain_versions, compact_history
 from gaugebook.operators.staging import unusable_rows, usable_rows
 from gaugebook.operators.upsert import newest_observations, superseded_observations
-from gaugebook.schemas import OBSERVATION_KEY
 from gaugebook.sources import tables
-from gaugebook.sources.scratch import materialize
 from gaugebook.sources.store import Store
 
+# The observation table with one more column, which other readers don't see.
+_REPAIRED_OBSERVATIONS = replace(tables.OBSERVATIONS, schema=f"{tables.OBSERVATIONS.schema}, rows_removed bigint")
+
 
 def repair_keys(store: Store) -> DataFrame:
     """Keep only the newest observation of each key. Return the table with each key's ``rows_removed``.
@@ -21,34 +25,44 @@ def repair_keys(store: Store) -> DataFrame:
     """
     table = store[tables.OBSERVATIONS]
     observations, version = table.read(), table.version()
-    newest = materialize(newest_observations(observations), "newest")
 
-    is_this_repair = F.col("table_version") == version
-    removed = store[tables.REMOVED_OBSERVATIONS].merge(
-        superseded_observations(observations, newest).withColumn("table_version", F.lit(version)),
-        lambda earlier, rows: earlier.filter(~is_this_repair).unionByName(rows),
-    )
-    counts = removed.filter(is_this_repair).groupBy(*OBSERVATION_KEY).agg(F.sum("copies").alias("rows_removed"))
-    repaired = table.replace(newest).join(counts, OBSERVATION_KEY, "left")
-    return repaired.select(*observations.columns, F.coalesce("rows_removed", F.lit(0)).alias("rows_removed"))
+    def keep_removed_rows(newest: DataFrame) -> None:
+        removed = superseded_observations(observations, newest).withColumn("table_version", F.lit(version))
+        store[tables.REMOVED_OBSERVATIONS].append_new(removed, "table_version")
+
+    return store[_REPAIRED_OBSERVATIONS].replace(newest_observations(observations), keep_removed_rows)
+
+
+def publish_clean_observations(store: Store) -> DataFrame:
+    """Write the observations with their recognisable faults undone as ``clean_daily`` and return that."""
+    return store[tables.CLEAN_OBSERVATIONS].replace(repair_values(store[tables.OBSERVATIONS].read()))
 
 
 def refresh_mart(store: Store, batches: DataFrame) -> DataFrame:
     """Patch the published mart with late and revised rows, and return it.
 
     Only the touched series are recomputed, and years before the oldest of the rows keep their
-    files. Rows without a usable key go to ``rejected_rows``.
+    files. Rows without a usable key go to ``rejected_rows``. The observation table is not changed:
+    load the rows there too, or the next full rebuild will undo the patch.
     """
-    store[tables.REJECTED_ROWS].append_new(unusable_rows(batches), "run_ts")
     mart = store[tables.MART]
+    if not mart.version():
+        raise FileNotFoundError(f"no mart has been published at {mart.path}")
+    store[tables.REJECTED_ROWS].append_new(unusable_rows(batches), "run_ts")
     rows = usable_rows(batches)
     touched = mart.periods_of(rows.withColumnRenamed("weather_date", "observation_date"))
     if not touched:
         return mart.read()
     # A change can reach any later year, because the window counts rows, however far apart.
     first_year = min(touched)
-    refreshed = refresh_mart_rows(mart.read(), rows).filter(F.col("observation_date") >= F.lit(first_year).cast("date"))
-    return mart.replace_periods({year for year in mart.periods() | touched if year >= first_year}, refreshed)
+    refreshed = refresh_mart_rows(mart.read(), rows).filter(F.col("observation_date") >= F.to_date(F.lit(first_year)))
+    return mart.replace_periods(mart.periods(since=first_year), refreshed)
+
+
+def repair_snapshot(store: Store) -> DataFrame:
+    """Replace the version history by one without copies, overlaps or holes, and return it."""
+    history = store[tables.SNAPSHOT]
+    return history.replace(chain_versions(history.read()))
 
 
 def compact_snapshot(store: Store) -> DataFrame:

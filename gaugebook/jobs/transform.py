@@ -5,6 +5,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.jobs.forecast import refresh_final
 from gaugebook.operators.mart import mart_rows, staging_rows
 from gaugebook.operators.quality import failures_by_location, quality_report
 from gaugebook.operators.snapshot import add_versions, new_versions
@@ -45,8 +46,9 @@ def run_transform(store: Store, gate: Gate = Gate.ENFORCE) -> DataFrame:
 
 
 def create_staging_view(store: Store) -> DataFrame:
-    """Register the typed view of the final table as ``staging_daily`` and return it."""
-    staging = staging_rows(store[tables.FINAL].read())
+    """Register and return ``staging_daily``, the typed view of the final table, which is built if absent."""
+    final = store[tables.FINAL]
+    staging = staging_rows(final.read() if final.version() else refresh_final(store))
     staging.createOrReplaceTempView(STAGING_VIEW)
     return staging
 

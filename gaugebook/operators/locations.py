@@ -59,26 +59,22 @@ def configured_names(locations: DataFrame) -> DataFrame:
 
 def build_requests(locations: DataFrame, base_url: str, as_of: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """One request per usable entry, for the four daily metrics from the lookback's start to ``as_of``."""
-    start_date = as_of - timedelta(days=lookback_days)
-    shared_parameters = urlencode(
-        {"start_date": start_date, "end_date": as_of, "daily": list(SERVICE_FIELDS.values()), "timezone": "UTC"},
-        doseq=True,
+    dated = usable_entries(locations).withColumns(
+        {"start_date": F.lit(as_of - timedelta(days=lookback_days)), "end_date": F.lit(as_of)}
     )
-    url = F.format_string(
-        "%s/v1/forecast?latitude=%s&longitude=%s&%s",
+    return dated.withColumn("url", request_url(base_url)).drop("lat", "lon")
+
+
+def request_url(base_url: str) -> Column:
+    """The address that asks for the days from ``start_date`` to ``end_date`` at ``lat`` and ``lon`` as typed."""
+    return F.format_string(
+        "%s/v1/forecast?latitude=%s&longitude=%s&start_date=%s&end_date=%s&%s",
         F.lit(base_url.rstrip("/")),
         F.url_encode(F.trim("lat")),
         F.url_encode(F.trim("lon")),
-        F.lit(shared_parameters),
-    )
-    return usable_entries(locations).select(
-        "location_id",
-        "location_name",
-        "latitude",
-        "longitude",
-        F.lit(start_date).alias("start_date"),
-        F.lit(as_of).alias("end_date"),
-        url.alias("url"),
+        F.col("start_date").cast("string"),
+        F.col("end_date").cast("string"),
+        F.lit(urlencode({"daily": list(SERVICE_FIELDS.values()), "timezone": "UTC"}, doseq=True)),
     )
 
 

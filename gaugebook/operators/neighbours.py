@@ -32,7 +32,7 @@ def as_points(rows: DataFrame, id_column: str) -> DataFrame:
 
 def nearest(points: DataFrame, count: int, radius_km: float, cell_capacity: int = CELL_CAPACITY) -> DataFrame:
     """Each point's ``count`` nearest other points within the radius; ties go to the lower id."""
-    pairs = _contenders(points, points, count + 1, radius_km, cell_capacity)
+    pairs = contenders(points, points, count + 1, radius_km, cell_capacity)
     others = pairs.filter(F.col("id") != F.col("neighbour_id"))
     ranked = first_rows(others, ["id"], [F.round("distance_km", TIE_DECIMALS), "neighbour_id"], count)
     return ranked.select("id", "rank_no", "neighbour_id", "distance_km")
@@ -44,7 +44,7 @@ def closest(
     """Each seeker's nearest candidate within the radius, if there is one; ties go to the lower id."""
     least = F.min("distance_km").over(Window.partitionBy("id"))
     return (
-        _contenders(seekers, candidates, 1, radius_km, cell_capacity)
+        contenders(seekers, candidates, 1, radius_km, cell_capacity)
         .withColumn("excess", F.col("distance_km") - least)
         .filter(F.col("excess") <= TIE_KM)
         .groupBy("id")
@@ -64,7 +64,9 @@ def with_cells_in_reach(rows: DataFrame, box: Column, reach: float, side: float)
     return rows.filter(geo.least_chord(box, cube) <= reach).withColumn("cell", geo.per_axis(F.col)).drop(*geo.AXES)
 
 
-def _contenders(seekers: DataFrame, candidates: DataFrame, count: int, radius_km: float, capacity: int) -> DataFrame:
+def contenders(
+    seekers: DataFrame, candidates: DataFrame, count: int, radius_km: float, capacity: int = CELL_CAPACITY
+) -> DataFrame:
     """Pairs within the radius that include each seeker's ``count`` nearest candidates and their ties."""
     reach = geo.chord_of_arc(radius_km) + TIE_KM
     side = reach

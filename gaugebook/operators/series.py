@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import is_finite, percent_change
-from gaugebook.operators.locations import configured_names
+from gaugebook.operators.locations import configured_names, request_url, usable_entries
 from gaugebook.schemas import OBSERVATION_KEY
 from gaugebook.settings import LOOKBACK_DAYS
 
@@ -131,6 +131,34 @@ def missing_ranges(
     )
 
 
+def gap_requests(
+    observations: DataFrame, locations: DataFrame, base_url: str, as_of: date, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The requests that would fetch all missing days before the lookback: at most one per entry and year.
+
+    A request spans the year's first to last missing day, of which ``missing_days`` are really absent.
+    """
+    last_day = as_of - timedelta(days=lookback_days + 1)
+    gaps = missing_ranges(observations, locations, as_of, lookback_days).filter("needs_backfill")
+    end = F.least("gap_end", F.lit(last_day))
+    first = F.greatest("gap_start", F.make_date("year_no", F.lit(1), F.lit(1)))
+    last = F.least(end, F.make_date("year_no", F.lit(12), F.lit(31)))
+    spans = (
+        gaps.withColumn("year_no", F.explode(F.sequence(F.year("gap_start"), F.year(end))))
+        .groupBy("location_name", "year_no")
+        .agg(
+            F.min(first).alias("start_date"),
+            F.max(last).alias("end_date"),
+            F.sum(F.datediff(last, first) + 1).alias("missing_days"),
+        )
+    )
+    # Once the spans are no longer partitioned by name, Spark can split the join for a very common one.
+    requests = usable_entries(locations).join(spans.hint("rebalance"), "location_name")
+    return requests.select(
+        "location_id", "location_name", "start_date", "end_date", "missing_days", request_url(base_url).alias("url")
+    )
+
+
 def fill_short_gaps(observations: DataFrame, longest_gap_days: int = 7) -> DataFrame:
     """The highs, plus points on a straight line across each hole of at most ``longest_gap_days``."""
     spans = daily_highs(observations).withColumns(

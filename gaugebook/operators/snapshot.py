@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import instant
+from gaugebook.functions.windows import earlier_rows
 from gaugebook.operators.skew import lookup_table
 from gaugebook.schemas import FORECAST_KEY, FORECAST_VALUES
 
@@ -45,6 +46,53 @@ def add_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
     return closed.select(*history.columns).unionByName(versions)
 
 
+def chain_versions(versions: DataFrame) -> DataFrame:
+    """One version per key and ``valid_from``, each valid until the next begins and the last one open.
+
+    Of versions that begin together, the one with the greatest values is kept.
+    """
+    start = [*FORECAST_KEY, "valid_from"]
+    content = [*FORECAST_VALUES, *versions.drop(*start, *FORECAST_VALUES, "valid_to").columns]
+    return (
+        versions.groupBy(*start)
+        .agg(F.max(F.struct(*content)).alias("content"))
+        .select(*start, "content.*")
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*FORECAST_KEY).orderBy("valid_from")))
+        .select(*versions.columns)
+    )
+
+
+def unrecorded_changes(history: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The keys whose change no snapshot will ever record, because it brought no newer stamp.
+
+    ``drift`` is ``deleted`` if the forecast is gone, ``restored`` if it is older than its latest open
+    version, and ``edited`` if it has that version's stamp but other values.
+    """
+    state = F.struct("created_at", *FORECAST_VALUES)
+    stored = forecasts.select(*FORECAST_KEY, state.alias("stored"))
+    recorded = history.filter(F.col("valid_to").isNull()).select(*FORECAST_KEY, state.alias("recorded"))
+    stored_at, recorded_at = F.col("stored.created_at"), F.col("recorded.created_at")
+    drift = (
+        F.when(F.col("stored").isNull(), "deleted")
+        .when(stored_at < recorded_at, "restored")
+        .when((stored_at == recorded_at) & (F.col("stored") != F.col("recorded")), "edited")
+    )
+    return (
+        stored.unionByName(recorded, allowMissingColumns=True)
+        .groupBy(*FORECAST_KEY)
+        .agg(F.max("stored").alias("stored"), F.max("recorded").alias("recorded"))
+        .select(
+            *FORECAST_KEY,
+            drift.alias("drift"),
+            recorded_at.alias("recorded_at"),
+            F.col("recorded.predicted_temp_max").alias("recorded_prediction"),
+            stored_at.alias("stored_at"),
+            F.col("stored.predicted_temp_max").alias("stored_prediction"),
+        )
+        .dropna(subset="drift")
+    )
+
+
 def is_valid_at(moment: Column) -> Column:
     """True for a version that was in force at the given moment."""
     return (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
@@ -72,7 +120,7 @@ def compact_history(history: DataFrame) -> DataFrame:
         .agg(F.max(end).alias("end"), F.count("*").alias("versions"))
     )
     in_time = Window.partitionBy(*group).orderBy("valid_from")
-    covered = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    covered = F.max("end").over(earlier_rows(in_time))
     follows_break = ~F.col("covered.is_open") & (F.col("covered.valid_to") < F.col("valid_from"))
     return (
         spans.withColumn("covered", covered)

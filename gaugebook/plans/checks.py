@@ -8,7 +8,7 @@ from gaugebook.analytics import audits
 from gaugebook.jobs.transform import run_data_tests
 from gaugebook.operators import quality
 from gaugebook.operators.series import missing_ranges
-from gaugebook.operators.snapshot import broken_histories
+from gaugebook.operators.snapshot import broken_histories, unrecorded_changes
 from gaugebook.operators.staging import load_verdicts
 from gaugebook.plans.context import LOADED_DAY, read_staging, trial_store
 from gaugebook.sources.inputs import read_input, read_inputs
@@ -59,6 +59,11 @@ def check_snapshot_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_histories(read_input(spark, data_dir, "forecast_snapshot"))
 
 
+def check_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts that were deleted, restored or edited without the version history noticing."""
+    return unrecorded_changes(*read_inputs(spark, data_dir, "forecast_snapshot", "forecast_daily"))
+
+
 def series_gaps(spark: SparkSession, data_dir: str, as_of: date = LOADED_DAY) -> DataFrame:
     """The missing date ranges of every series, marked where the daily lookback will never heal them."""
     return missing_ranges(*read_inputs(spark, data_dir, "raw_daily", "locations"), as_of)

@@ -9,6 +9,8 @@ from gaugebook.analytics import accuracy, backtest
 from gaugebook.jobs.daily import catch_up
 from gaugebook.jobs.forecast import merge_forecast_batches, run_forecast
 from gaugebook.operators import forecast
+from gaugebook.operators.staging import usable_rows
+from gaugebook.operators.upsert import upsert_observations
 from gaugebook.plans.context import LOADED_DAY, trial_store
 from gaugebook.schemas import METRICS
 from gaugebook.settings import DEFAULT_FORECAST, ForecastSettings, RunClock
@@ -80,6 +82,14 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.accuracy_by_model(*read_inputs(spark, data_dir, "forecast_daily", "raw_daily"))
 
 
+def forecast_model_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the issued and the trial models beat persistence, scored on the stored and pending observations."""
+    stored, pending = read_inputs(spark, data_dir, "raw_daily", "raw_batches")
+    issued, trials = read_inputs(spark, data_dir, "forecast_snapshot", "forecast_batches")
+    issues = issued.unionByName(trials, allowMissingColumns=True)
+    return accuracy.model_skill(issues, upsert_observations(stored, usable_rows(pending)))
+
+
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error of the issued forecasts grows with lead time."""
     return accuracy.error_by_lead(*read_inputs(spark, data_dir, "forecast_snapshot", "raw_daily"))

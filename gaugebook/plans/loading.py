@@ -9,11 +9,12 @@ from gaugebook.jobs import ingest, maintenance
 from gaugebook.jobs.fetch import fetch_payloads
 from gaugebook.operators.locations import build_requests, parse_location_lists
 from gaugebook.operators.payloads import decode_responses
+from gaugebook.operators.series import gap_requests
 from gaugebook.operators.staging import normalize_rows, usable_rows
 from gaugebook.operators.upsert import preview_upsert
 from gaugebook.plans.context import FETCHED_DAY, LOADED_DAY, SERVICE_URL, trial_store
 from gaugebook.settings import RunClock
-from gaugebook.sources.inputs import read_input
+from gaugebook.sources.inputs import read_input, read_inputs
 from gaugebook.sources.service import CallPolicy, recorded_service
 
 
@@ -27,6 +28,11 @@ def request_table(spark: SparkSession, data_dir: str, as_of: date = LOADED_DAY)
     return build_requests(read_input(spark, data_dir, "locations"), SERVICE_URL, as_of).drop("latitude", "longitude")
 
 
+def backfill_requests(spark: SparkSession, data_dir: str, as_of: date = LOADED_DAY) -> DataFrame:
+    """The service requests that would fill the gaps which the daily lookback no longer reaches."""
+    return gap_requests(*read_inputs(spark, data_dir, "raw_daily", "locations"), SERVICE_URL, as_of)
+
+
 def job_fetch(spark: SparkSession, data_dir: str, as_of: date = FETCHED_DAY) -> DataFrame:
     """Fetch and land a day's payloads, with retries, from the responses recorded on that day."""
     recorded = read_input(spark, data_dir, "api_responses").filter(F.col("run_ts").cast("date") == as_of)
@@ -75,3 +81,8 @@ def raw_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the observations' key by keeping the newest row of each location and day."""
     return maintenance.repair_keys(trial_store(spark, data_dir))
+
+
+def raw_value_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the observations with missing marks, swapped extremes and mistyped highs put right."""
+    return maintenance.publish_clean_observations(trial_store(spark, data_dir))

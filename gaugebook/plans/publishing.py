@@ -29,7 +29,6 @@ def job_final_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the mart; test it, and snapshot the forecasts only if it passes."""
     store = trial_store(spark, data_dir)
-    refresh_final(store)
     with _closed_gate_logged():
         transform.run_transform(store)
     return store[tables.MART].read()
@@ -67,6 +66,11 @@ def snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_snapshot(trial_store(spark, data_dir))
 
 
+def snapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the version history so that each key has one open version and no copies, overlaps or holes."""
+    return maintenance.repair_snapshot(trial_store(spark, data_dir))
+
+
 def job_daily(spark: SparkSession, data_dir: str, as_of: date = FETCHED_DAY) -> DataFrame:
     """Run a whole day, from landed responses to the snapshot, and return the mart."""
     store = trial_store(spark, data_dir)

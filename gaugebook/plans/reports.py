@@ -120,3 +120,8 @@ def nearest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of locations that are chained together by hops of at most 10 km."""
     return sites.entry_groups(read_input(spark, data_dir, "locations"))
+
+
+def site_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how far each location's coordinates changed, which explains jumps in its series."""
+    return sites.relocations(read_input(spark, data_dir, "raw_daily"))

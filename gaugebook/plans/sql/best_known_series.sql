@@ -5,4 +5,6 @@ FROM (
     SELECT location_name, forecast_date, predicted_temp_max, true, created_at FROM forecast_daily
 )
 WHERE isfinite(temp_max)
-QUALIFY 1 = row_number() OVER (PARTITION BY location_name, weather_date ORDER BY is_forecast, written_at DESC, temp_max DESC)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY location_name, weather_date ORDER BY is_forecast, written_at DESC, temp_max DESC
+)

@@ -9,7 +9,8 @@ WITH readings AS (
         precip_mm < 0 AS negative_rain
     FROM readings
 )
-SELECT location_name, rule_name, count(*) AS failures, min(weather_date) AS first_failure, max(weather_date) AS last_failure
+SELECT location_name, rule_name, count(*) AS failures, min(weather_date) AS first_failure,
+    max(weather_date) AS last_failure
 FROM (UNPIVOT verdicts ON COLUMNS(* EXCLUDE (location_name, weather_date)) INTO NAME rule_name VALUE is_broken)
 WHERE is_broken
 GROUP BY ALL

@@ -11,5 +11,6 @@ SELECT location_name, last_date, high, (DATE '2026-03-31' - last_date)::INT AS d
     high - week_before AS week_change, tomorrow_forecast
 FROM (SELECT DISTINCT location_name FROM locations WHERE location_name IS NOT NULL)
 LEFT JOIN latest USING (location_name)
-LEFT JOIN (SELECT location_name, weather_date + 7 AS last_date, high AS week_before FROM highs) USING (location_name, last_date)
+LEFT JOIN (SELECT location_name, weather_date + 7 AS last_date, high AS week_before FROM highs)
+    USING (location_name, last_date)
 LEFT JOIN tomorrow USING (location_name)

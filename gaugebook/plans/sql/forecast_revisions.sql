@@ -3,7 +3,9 @@ WITH issues AS (
     SELECT location_name, forecast_date, valid_from, max(predicted_temp_max) AS prediction
     FROM forecast_snapshot WHERE isfinite(predicted_temp_max) GROUP BY ALL
 ), moves AS (
-    SELECT *, abs(prediction - lag(prediction) OVER (PARTITION BY location_name, forecast_date ORDER BY valid_from)) AS step
+    SELECT *, abs(prediction - lag(prediction) OVER (
+        PARTITION BY location_name, forecast_date ORDER BY valid_from
+    )) AS step
     FROM issues
 )
 SELECT location_name, forecast_date, count(*) AS issue_count, arg_min(prediction, valid_from) AS first_prediction,

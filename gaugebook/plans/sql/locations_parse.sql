@@ -12,7 +12,8 @@ WITH documents AS (
     FROM elements
 )
 SELECT list_id, entry_no::INT AS entry_no, location_name, latitude, longitude,
-    CASE WHEN location_name IS NULL THEN 'no_name' WHEN latitude + longitude IS NULL THEN 'bad_coordinate' END AS problem
+    CASE WHEN location_name IS NULL THEN 'no_name' WHEN latitude + longitude IS NULL
+        THEN 'bad_coordinate' END AS problem
 FROM (${shared/with_degrees})
 UNION ALL
 SELECT list_id, 0, NULL, NULL, NULL, 'bad_list' FROM lists WHERE NOT is_sound

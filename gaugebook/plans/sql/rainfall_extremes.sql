@@ -6,7 +6,8 @@ WITH days AS (
     FROM (${shared/daily_rain})
     WINDOW five_days AS (PARTITION BY location_name ORDER BY weather_date RANGE INTERVAL 4 DAY PRECEDING)
 )
-SELECT location_name, year_no, count(*)::INT AS day_count, max(rain) AS max_1_day_mm, max(five_day_rain) AS max_5_day_mm,
+SELECT location_name, year_no, count(*)::INT AS day_count, max(rain) AS max_1_day_mm,
+    max(five_day_rain) AS max_5_day_mm,
     max(dry_days)::INT AS longest_dry_spell
 FROM (SELECT *, count(*) FILTER (rain < 1) OVER (PARTITION BY location_name, year_no, run) AS dry_days FROM days)
 GROUP BY ALL

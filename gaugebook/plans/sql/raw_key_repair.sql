@@ -8,5 +8,6 @@ FROM (
 )
 QUALIFY 1 = row_number() OVER (
     PARTITION BY location_name, weather_date
-    ORDER BY ingested_at DESC, temp_max DESC, temp_min DESC, temp_mean DESC, precip_mm DESC, latitude DESC, longitude DESC
+    ORDER BY ingested_at DESC, temp_max DESC, temp_min DESC, temp_mean DESC, precip_mm DESC, latitude DESC,
+        longitude DESC
 )

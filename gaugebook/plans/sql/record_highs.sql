@@ -1,6 +1,7 @@
 -- The highs that beat all earlier ones of their calendar month.
 WITH compared AS (
-    SELECT *, min({'depth': -high, 'day': weather_date}) OVER earlier AS record, min(weather_date) OVER earlier AS first_date
+    SELECT *, min({'depth': -high, 'day': weather_date}) OVER earlier AS record,
+        min(weather_date) OVER earlier AS first_date
     FROM (${shared/daily_highs})
     WINDOW earlier AS (
         PARTITION BY location_name, month(weather_date) ORDER BY weather_date

@@ -1,7 +1,6 @@
 -- The day's request of each usable entry.
-SELECT location_id, location_name, DATE '2026-03-31' - 60 AS start_date, DATE '2026-03-31' AS end_date,
-    'https://service.example/v1/forecast?latitude=' || replace(trim(lat, ' '), '+', '%2B')
-    || '&longitude=' || replace(trim(lon, ' '), '+', '%2B') || '&start_date=' || start_date || '&end_date=' || end_date
-    || '&daily=temperature_2m_max&daily=temperature_2m_min&daily=temperature_2m_mean&daily=precipitation_sum'
-    || '&timezone=UTC' AS url
-FROM (${shared/usable_entries})
+WITH requests AS (
+    SELECT location_id, location_name, lat, lon, DATE '2026-03-31' - 60 AS start_date, DATE '2026-03-31' AS end_date
+    FROM (${shared/usable_entries})
+)
+FROM (${shared/with_url})

@@ -2,7 +2,8 @@
 WITH expected AS (
     SELECT location_name, unnest(generate_series(
         min(weather_date),
-        CASE WHEN location_name IN (SELECT location_name FROM locations) THEN DATE '2026-03-31' ELSE max(weather_date) END,
+        CASE WHEN location_name IN (SELECT location_name FROM locations) THEN DATE '2026-03-31'
+            ELSE max(weather_date) END,
         INTERVAL 1 DAY
     ))::DATE AS weather_date
     FROM raw_daily WHERE weather_date <= DATE '2026-03-31'

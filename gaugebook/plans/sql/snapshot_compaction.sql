@@ -1,6 +1,7 @@
 -- The unbroken stretches of time in which a key held one prediction. A stretch starts where no earlier version reaches.
 WITH spans AS (
-    SELECT (location_name, forecast_date, predicted_temp_max, model_name) AS held, *, coalesce(valid_to, 'infinity') AS ends
+    SELECT (location_name, forecast_date, predicted_temp_max, model_name) AS held, *,
+        coalesce(valid_to, 'infinity') AS ends
     FROM forecast_snapshot WHERE valid_to IS NULL OR valid_to > valid_from
 ), starts AS (
     SELECT DISTINCT held, valid_from AS stretch_from FROM spans s

@@ -1,8 +1,10 @@
 """Typed readers for a folder of input tables, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugebook import schemas
+from gaugebook.operators.locations import parse_location_lists
 
 INPUT_SCHEMAS = {
     "locations": schemas.LOCATIONS,
@@ -29,3 +31,21 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several input tables."""
     return [read_input(spark, data_dir, name) for name in names]
+
+
+def read_locations(spark: SparkSession, path: str) -> DataFrame:
+    """The configured locations, from Parquet or from a ``.json`` list of ``name``, ``lat`` and ``lon``."""
+    if not path.endswith(".json"):
+        return spark.read.schema(schemas.LOCATIONS).parquet(path)
+    lists = spark.read.text(path, wholetext=True).selectExpr("0 AS list_id", "value AS locations_json")
+    is_readable = F.assert_true(~F.col("problem").eqNullSafe("bad_list"), f"{path} is no JSON list of objects").isNull()
+    return (
+        parse_location_lists(lists)
+        .filter(is_readable)
+        .select(
+            F.col("entry_no").cast("bigint").alias("location_id"),
+            "location_name",
+            F.col("latitude").cast("string").alias("lat"),
+            F.col("longitude").cast("string").alias("lon"),
+        )
+    )

@@ -40,7 +40,7 @@ class Answer:
 
     @property
     def succeeded(self) -> bool:
-        """Whether the service answered without an error status. The payload is judged at load time."""
+        """Whether the service answered without an error status. The payload is checked at load time."""
         return self.http_status is not None and self.http_status < FIRST_ERROR_STATUS
 
 

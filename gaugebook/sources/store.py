@@ -11,14 +11,14 @@ from __future__ import annotations
 import bisect
 import logging
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from gaugebook.sources.files import Files
 from gaugebook.sources.inputs import input_path
@@ -28,20 +28,27 @@ log = logging.getLogger(__name__)
 # The folders of a table version, by the first day of the period that they hold.
 Folders = dict[str, list[str]]
 
-_UNPARTITIONED = "all"
+# The period of rows without a date, and of all rows of an unpartitioned table.
+_UNDATED = date.min.isoformat()
 
 
 @dataclass(frozen=True)
 class Period:
-    """Partitioning by the day, month, quarter or year of a date or timestamp column."""
+    """Partitioning by the day, month, quarter or year of a date or timestamp column.
+
+    Attributes:
+        gather: Whether rows are shuffled into few, evenly sized files. That pays where every task
+            would otherwise write a sliver of each period.
+    """
 
     column: str
     grain: str
+    gather: bool = False
 
     def start(self) -> Column:
         """The first day of a row's period."""
-        day = F.col(self.column).cast("date")
-        return day if self.grain == "day" else F.trunc(day, self.grain)
+        day = F.to_date(self.column)
+        return F.coalesce(day if self.grain == "day" else F.trunc(day, self.grain), F.to_date(F.lit(_UNDATED)))
 
 
 @dataclass(frozen=True)
@@ -50,7 +57,7 @@ class TableSpec:
 
     name: str
     schema: str
-    required: Sequence[str] = ()
+    required: Collection[str] = ()
     period: Period | None = None
 
 
@@ -97,16 +104,26 @@ class Table:
         ceiling = 1
         while not is_free(ceiling):
             ceiling *= 2
-        return bisect.bisect_left(range(1, ceiling), True, key=is_free)
+        return bisect.bisect_left(range(1, ceiling), True, lo=ceiling // 2, key=is_free)
+
+    def periods(self, since: str = _UNDATED) -> set[str]:
+        """The periods that the written table holds, from the given one on."""
+        return {period for period in self._folders(self.version()) if period >= since}
+
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods that some rows fall into. The calendar bounds their number."""
+        starts = rows.select(self._spec.period.start().alias("start")).distinct()
+        return {row.start for row in starts.select(F.col("start").cast("string")).collect()}
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't affect the returned DataFrame."""
         version = self.version()
-        return self._scan(self._folders(version)) if version else self._seed()
+        return self._scan(self._paths(self._folders(version)) if version else self._seed_paths())
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
         """The rows of some periods of a written table, without opening the others."""
-        return self._scan({p: held for p, held in self._folders(self.version()).items() if p in periods})
+        folders = self._folders(self.version())
+        return self._scan(self._paths({period: folders[period] for period in periods if period in folders}))
 
     def read_since(self, first_day: date) -> DataFrame:
         """The rows dated ``first_day`` or later, without opening earlier periods."""
@@ -115,37 +132,34 @@ class Table:
         rows = self.read_periods(periods[first_period:]) if periods else self.read()
         return rows.filter(F.col(self._spec.period.column) >= first_day)
 
-    def periods(self) -> set[str]:
-        """The periods that the written table holds."""
-        return set(self._folders(self.version()))
-
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that some rows fall into. The calendar bounds their number."""
-        starts = rows.select(self._spec.period.start().alias("start")).distinct().dropna()
-        return {row.start for row in starts.select(F.col("start").cast("string")).collect()}
-
     def create_if_absent(self) -> DataFrame:
         """Publish the table, empty or from its seed, unless it exists already."""
         version = self.version()
-        if not version:
-            return self.replace(self._seed())
-        self._expose(self._folders(version))
-        return self.read()
+        if version:
+            return self._expose(self._folders(version))
+        return self._publish(1, self._write(self.read()) if self._seed_paths() else {})
+
+    def replace(self, rows: DataFrame, before_publishing: Callable[[DataFrame], object] | None = None) -> DataFrame:
+        """Make ``rows`` the table's whole content.
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content."""
-        return self._publish(self.version() + 1, self._write(rows))
+        ``before_publishing`` gets the written rows before anyone else sees them. If it raises, the
+        table stays as it was.
+        """
+        version, folders = self.version(), self._write(rows)
+        if before_publishing:
+            before_publishing(self._scan(self._paths(folders)))
+        return self._publish(version + 1, folders)
 
     def rewrite(self, periods: Collection[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of some periods by ``change(those rows)``; other periods keep their files."""
+        if not self.version() and self._seed_paths():
+            self.create_if_absent()
         version = self.version()
-        if not version:
-            return self.replace(change(self._seed()))
-        kept = self._folders(version)
-        if not periods:
-            return self._scan(kept)
-        outdated = {period: kept.pop(period) for period in periods if period in kept}
-        return self._publish(version + 1, kept, self._write(change(self._scan(outdated))))
+        folders = self._folders(version)
+        outdated = {period: folders.pop(period) for period in periods if period in folders}
+        for period, written in self._write(change(self._scan(self._paths(outdated)))).items():
+            folders.setdefault(period, []).extend(written)
+        return self._publish(version + 1, folders)
 
     def replace_periods(self, periods: Collection[str], rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of some periods."""
@@ -153,22 +167,18 @@ class Table:
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Rewrite the periods that ``incoming`` touches as ``combine(stored rows, incoming)``."""
-        periods = self.periods_of(incoming) if self.version() else ()
-        return self.rewrite(periods, lambda stored: combine(stored, incoming))
+        if not self.periods():
+            return self.replace(combine(self.read(), incoming))
+        touched = self.periods_of(incoming)
+        return self.rewrite(touched, lambda stored: combine(stored, incoming)) if touched else self.read()
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting any file."""
-        version = self.version()
-        if not version:
-            rows = self._seed().unionByName(rows.select(*self._schema.names))
-        return self._publish(version + 1, self._folders(version), self._write(rows))
+        return self.replace_periods((), rows)
 
     def append_new(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the rows whose key their period doesn't hold yet, so that adding them twice adds them once."""
-        if not self.version():
-            return self.append(rows.join(self._seed(), key, "left_anti"))
-        periods = self.periods_of(rows)
-        return self.append(rows.join(self.read_periods(periods), key, "left_anti")) if periods else self.read()
+        """Add the rows whose key the table doesn't hold yet, so that adding them twice adds them once."""
+        return self.append(rows.join(self.read().select(key).distinct(), key, "left_anti"))
 
     def folders_in_use(self, versions: int = 1) -> set[str]:
         """The data folders of the latest versions. A retention job must leave these alone."""
@@ -185,55 +195,51 @@ class Table:
     def _paths(self, folders: Folders) -> list[str]:
         return [f"{self.path}/{folder}" for period in sorted(folders) for folder in folders[period]]
 
-    def _scan(self, folders: Folders) -> DataFrame:
-        if not folders:
-            return self._store.spark.sql(self._empty_sql())
-        return self._store.spark.read.schema(self._schema).parquet(*self._paths(folders))
+    def _seed_paths(self) -> list[str]:
+        if self._store.seed_dir is None:
+            return []
+        path = input_path(self._store.seed_dir, self._spec.name)
+        return [path] if Files(self._store.spark, path).exists(path) else []
 
-    def _seed(self) -> DataFrame:
-        spark, seed_dir = self._store.spark, self._store.seed_dir
-        if seed_dir:
-            path = input_path(seed_dir, self._spec.name)
-            if Files(spark, path).exists(path):
-                return spark.read.schema(self._schema).parquet(path)
-        return self._scan({})
+    def _scan(self, paths: list[str]) -> DataFrame:
+        spark = self._store.spark
+        return spark.read.schema(self._spec.schema).parquet(*paths) if paths else spark.sql(self._empty_sql())
 
     def _write(self, rows: DataFrame) -> Folders:
         folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        rows = rows.select(*[self._checked(field.name).cast(field.dataType) for field in self._schema])
-        if self._spec.period is None:
+        path, period = f"{self.path}/{folder}", self._spec.period
+        rows = rows.selectExpr(*map(self._conformed, self._schema))
+        if period is None:
             rows.write.parquet(path)
-            return {_UNPARTITIONED: [folder]}
-        rows.withColumn("period", self._spec.period.start()).write.partitionBy("period").parquet(path)
+            return {_UNDATED: [folder]}
+        if period.gather:
+            rows = rows.withColumn("month", F.trunc(period.column, "month")).hint("rebalance", "month").drop("month")
+        rows.withColumn("period", period.start()).write.partitionBy("period").parquet(path)
         written = [name for name in self._store.files.names(path) if name.startswith("period=")]
         return {name.removeprefix("period="): [f"{folder}/{name}"] for name in written}
 
-    def _checked(self, name: str) -> Column:
-        if name not in self._spec.required:
-            return F.col(name)
-        return F.coalesce(name, F.raise_error(f"{self._spec.name}.{name} must not be null")).alias(name)
+    def _conformed(self, field: StructField) -> str:
+        """A column with its declared type. Parquet enforces no NOT NULL, so a null key fails the write here."""
+        value = field.name
+        if field.name in self._spec.required:
+            value = f"coalesce({field.name}, raise_error('{self._spec.name}.{field.name} must not be null'))"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
 
-    def _publish(self, version: int, *parts: Folders) -> DataFrame:
-        folders: Folders = {}
-        for part in parts:
-            for period, held in part.items():
-                folders.setdefault(period, []).extend(held)
+    def _publish(self, version: int, folders: Folders) -> DataFrame:
         self._store.files.create_json(self._version_path(version), folders)
         log.info("published version %d of %s", version, self.path)
-        self._expose(folders)
-        return self._scan(folders)
-
-    def _expose(self, folders: Folders) -> None:
-        """Point the table's catalog name at the given folders."""
-        spark, database = self._store.spark, self._store.database
-        if database is None:
-            return
-        columns = ", ".join(self._schema.names)
-        scans = [f"SELECT {columns} FROM parquet.{_quoted(path)}" for path in self._paths(folders)]
-        query = " UNION ALL ".join(scans) or self._empty_sql()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION ?", [f"{self._store.root}/catalog"])
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{self._spec.name} AS {query}")
+        return self._expose(folders)
+
+    def _expose(self, folders: Folders) -> DataFrame:
+        """Point the table's catalog name, if it has one, at the given folders, and read them."""
+        spark, paths = self._store.spark, self._paths(folders)
+        if self._store.database is not None:
+            database = _quoted(self._store.database)
+            pattern = self.path + "/{" + ",".join(folder for held in folders.values() for folder in held) + "}"
+            scan = f"SELECT {', '.join(self._schema.names)} FROM parquet.{_quoted(pattern)}"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [f"{self._store.root}/catalog"])
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{self._spec.name} AS {scan if paths else self._empty_sql()}")
+        return self._scan(paths)
 
     def _empty_sql(self) -> str:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema]

@@ -11,12 +11,15 @@ from gaugebook.sources.store import Period, TableSpec
 BY_OBSERVED_QUARTER = Period("weather_date", "quarter")
 BY_FORECAST_QUARTER = Period("forecast_date", "quarter")
 BY_RUN_DAY = Period("run_ts", "day")
+QUARANTINED_BY_MONTH = Period("run_ts", "month", gather=True)
 
 # The daily flow, from first to last.
 FETCHED_ANSWERS = TableSpec(
     "fetched_answers", f"{schemas.RESPONSES}, attempts int, succeeded boolean", period=BY_RUN_DAY
 )
-OBSERVATIONS = TableSpec("raw_daily", schemas.OBSERVATIONS, OBSERVATION_KEY, BY_OBSERVED_QUARTER)
+OBSERVATIONS = TableSpec(
+    "raw_daily", schemas.OBSERVATIONS, OBSERVATION_KEY, Period("weather_date", "quarter", gather=True)
+)
 FORECASTS = TableSpec("forecast_daily", schemas.FORECASTS, FORECAST_KEY, BY_FORECAST_QUARTER)
 FINAL = TableSpec("final_daily", schemas.FINAL)
 MART = TableSpec("daily_mart", schemas.MART, period=Period("observation_date", "year"))
@@ -30,6 +33,7 @@ COMPACT_SNAPSHOT = TableSpec(
     "location_name string, forecast_date date, predicted_temp_max double, model_name string, "
     f"{schemas.VALIDITY}, version_count bigint",
 )
+CLEAN_OBSERVATIONS = TableSpec("clean_daily", f"{schemas.OBSERVATIONS}, repairs array<string>")
 PERIOD_SUMMARY = TableSpec(
     "period_summary",
     "location_name string, grain string, period_start date, day_count int, mean_high double, "
@@ -37,11 +41,9 @@ PERIOD_SUMMARY = TableSpec(
 )
 
 # Quarantines, which keep everything that was ever set aside.
-REJECTED_RESPONSES = TableSpec("rejected_responses", f"{schemas.RESPONSES}, reason string", period=BY_RUN_DAY)
-REJECTED_ROWS = TableSpec("rejected_rows", f"{schemas.ROW_BATCHES}, problem string", period=BY_RUN_DAY)
-REMOVED_OBSERVATIONS = TableSpec(
-    "removed_observations", f"{schemas.OBSERVATIONS}, copies bigint, table_version bigint", period=BY_OBSERVED_QUARTER
-)
+REJECTED_RESPONSES = TableSpec("rejected_responses", f"{schemas.RESPONSES}, reason string", period=QUARANTINED_BY_MONTH)
+REJECTED_ROWS = TableSpec("rejected_rows", f"{schemas.ROW_BATCHES}, problem string", period=QUARANTINED_BY_MONTH)
+REMOVED_OBSERVATIONS = TableSpec("removed_observations", f"{schemas.OBSERVATIONS}, copies bigint, table_version bigint")
 
 # Reports, which describe the latest run of their job.
 _VOIDED_RUNS = "run_ts timestamp_ntz, reason string, failures bigint"

@@ -1,20 +1,23 @@
 """Streaming jobs over landed forecast runs: their version history and their scores."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook import schemas
 from gaugebook.functions.numbers import is_finite
 from gaugebook.operators.skew import lookup_table
-from gaugebook.schemas import FORECAST_KEY, FORECAST_VALUES, OBSERVATION_KEY
+from gaugebook.operators.snapshot import chain_versions
+from gaugebook.schemas import FORECAST_KEY, OBSERVATION_KEY
 from gaugebook.sources.store import Store, TableSpec
-from gaugebook.sources.tables import BY_FORECAST_QUARTER, BY_OBSERVED_QUARTER, BY_RUN_DAY
+from gaugebook.sources.tables import BY_FORECAST_QUARTER, BY_OBSERVED_QUARTER, QUARANTINED_BY_MONTH
 from gaugebook.streaming.landing import UNTIL_CAUGHT_UP, Pace, read_landed, start
 from gaugebook.streaming.observations import DAY_VALUES_SCHEMA, merge_day_values, read_day_reports
 
 LIVE_HISTORY = TableSpec("live_history", f"{schemas.PREDICTION}, {schemas.VALIDITY}", period=BY_FORECAST_QUARTER)
-REJECTED_FORECASTS = TableSpec("rejected_forecasts", f"{schemas.FORECAST_BATCHES}, batch_id bigint", period=BY_RUN_DAY)
+REJECTED_FORECASTS = TableSpec(
+    "rejected_forecasts", f"{schemas.FORECAST_BATCHES}, batch_id bigint", period=QUARANTINED_BY_MONTH
+)
 
 SCORED_DAYS = TableSpec("forecast_score_days", DAY_VALUES_SCHEMA, period=BY_OBSERVED_QUARTER)
 SCORED_ISSUES = TableSpec("forecast_score_issues", DAY_VALUES_SCHEMA, period=BY_OBSERVED_QUARTER)
@@ -58,16 +61,8 @@ def _history_batch(store: Store, runs: DataFrame, batch_id: int) -> None:
 def _slot_in(history: DataFrame, issues: DataFrame) -> DataFrame:
     """Chain the versions of the touched keys anew; other keys pass through."""
     touched = lookup_table(issues, FORECAST_KEY)
-    chained = (
-        history.join(touched, FORECAST_KEY, "left_semi")
-        .drop("valid_to")
-        .unionByName(issues)
-        .groupBy(*FORECAST_KEY, "valid_from")
-        .agg(F.max(F.struct(*FORECAST_VALUES)).alias("version"))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*FORECAST_KEY).orderBy("valid_from")))
-        .select(*FORECAST_KEY, "version.*", "valid_from", "valid_to")
-    )
-    return history.join(touched, FORECAST_KEY, "left_anti").unionByName(chained)
+    versions = history.join(touched, FORECAST_KEY, "left_semi").unionByName(issues, allowMissingColumns=True)
+    return history.join(touched, FORECAST_KEY, "left_anti").unionByName(chain_versions(versions))
 
 
 def _scoring_batch(store: Store, reports: DataFrame, _batch_id: int) -> None:

@@ -14,7 +14,6 @@ from gaugebook.operators.series import by_day
 from gaugebook.operators.staging import usable_rows
 from gaugebook.schemas import OBSERVATION_KEY
 from gaugebook.settings import DEFAULT_FORECAST, ForecastSettings
-from gaugebook.sources.scratch import cached
 from gaugebook.sources.store import Store, TableSpec
 from gaugebook.sources.tables import BY_OBSERVED_QUARTER
 from gaugebook.streaming.landing import UNTIL_CAUGHT_UP, Pace, read_landed, start
@@ -80,15 +79,16 @@ def _forecast_batch(store: Store, reports: DataFrame, _batch_id: int, settings:
     def others(rows: DataFrame) -> DataFrame:
         return rows.join(touched, "location_name", "left_anti")
 
-    with cached(days):
-        recent.replace(others(known).unionByName(days.drop("train_end_date")))
-        forecasts.replace(others(forecasts.read()).unionByName(_forecast_from(days, settings)))
+    updated = recent.replace(others(known).unionByName(days.drop("train_end_date")))
+    fresh = _forecast_from(updated.join(touched, "location_name", "left_semi"), settings)
+    forecasts.replace(others(forecasts.read()).unionByName(fresh))
 
 
 def _forecast_from(days: DataFrame, settings: ForecastSettings) -> DataFrame:
     dated_value = F.when(F.col("value").isNotNull(), F.struct("weather_date", "value"))
-    series = days.groupBy("location_name", "train_end_date").agg(
-        array_tail(F.sort_array(F.collect_list(dated_value))["value"], settings.window).alias("last_values")
+    series = days.groupBy("location_name").agg(
+        F.max("weather_date").alias("train_end_date"),
+        array_tail(F.sort_array(F.collect_list(dated_value))["value"], settings.window).alias("last_values"),
     )
     return over_horizon(series, F.date_add("train_end_date", 1), settings.horizon_days).select(
         "location_name",
@@ -100,7 +100,7 @@ def _forecast_from(days: DataFrame, settings: ForecastSettings) -> DataFrame:
 
 
 def _alert_batch(store: Store, reports: DataFrame, _batch_id: int, bound: float) -> None:
-    """Judge each touched name again from its first changed date on; earlier alerts stand."""
+    """Test each touched name again from its first changed date on; earlier alerts stand."""
     watched = store[WATCHED_DAYS]
     touched = watched.periods_of(reports)
     if not touched:
@@ -119,7 +119,7 @@ def _alert_batch(store: Store, reports: DataFrame, _batch_id: int, bound: float)
         kept = standing.join(starts, "location_name", "left").filter(F.col("changed_from").isNull() | is_earlier)
         return kept.drop("changed_from").unionByName(raised)
 
-    store[SWING_ALERTS].rewrite({period for period in watched.periods() if period >= min(touched)}, update)
+    store[SWING_ALERTS].rewrite(watched.periods(since=min(touched)), update)
 
 
 def _swings(days: DataFrame, bound: float) -> DataFrame:

@@ -73,9 +73,8 @@ def _upsert_in_any_order(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def _health_batch(store: Store, calls: DataFrame, _batch_id: int) -> None:
     """Copies share their fetch time, so only the batch's own days are searched for them and counted again."""
     ledger = store[SERVICE_CALLS]
-    with cached(calls.distinct()) as distinct:
-        ledger.append_new(distinct, "response_id")
-        days = ledger.periods_of(distinct)
+    days = ledger.periods_of(calls)
+    ledger.append(calls.dropDuplicates(["response_id"]).join(ledger.read_periods(days), "response_id", "left_anti"))
     store[FETCH_HEALTH].replace_periods(days, _calls_per_minute(ledger.read_periods(days)))
 
 

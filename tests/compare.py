@@ -26,12 +26,13 @@ def connect(data_dir):
     return connection
 
 
-def assert_matches_sql(frame, data_dir, sql):
-    with connect(data_dir) as connection:
-        expected = connection.sql(sql)
-        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert frame.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_rows(frame, expected.fetchall())
+def assert_matches_sql(frame, connection, sql):
+    expected = connection.sql(sql)
+    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert frame.dtypes == list(zip(expected.columns, types, strict=True))
+    rows = expected.fetchall()
+    assert_rows(frame, rows)
+    assert rows, "the tables give this query nothing to find"
 
 
 def assert_rows(frame, expected, tolerance=1e-9):

@@ -6,14 +6,18 @@ from pathlib import Path
 import pytest
 
 from gaugebook import Store, build_session
+from tests.awkward import write_awkward_tables
+from tests.compare import connect
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        local_cores=8,
+        local_cores=4,
         settings={
             "spark.driver.memory": "6g",
+            # The tests run many tiny plans once each, which the JVM's quick compiler suits best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving time shows that no result depends on the session's zone.
@@ -25,8 +29,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(sample_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(sample_dir, folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def awkward_db(awkward_dir):
+    with connect(awkward_dir) as connection:
+        yield connection
 
 
 @pytest.fixture
