@@ -4,19 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import is_finite, root_mean_square
+from gaugebook.operators.series import on_dates
 from gaugebook.operators.skew import lookup_table
 from gaugebook.operators.snapshot import is_valid_at
 from gaugebook.schemas import FORECAST_KEY, OBSERVATION_KEY
 
 
 def with_high_on(cases: DataFrame, observations: DataFrame, **days: str) -> DataFrame:
-    """Add the location's high on each of the given date columns, and drop the cases that lack one.
-
-    Observations of other dates are left out before they are shuffled. The calendar bounds the list
-    of dates, so it is safe to broadcast.
-    """
-    dates = cases.select(F.explode(F.array(*days.values())).alias("weather_date")).distinct()
-    wanted = observations.filter(is_finite("temp_max")).join(F.broadcast(dates), "weather_date", "left_semi")
+    """Add the location's high on each of the given date columns, and drop the cases that lack one."""
+    wanted = on_dates(observations.filter(is_finite("temp_max")), cases, *days.values())
     highs = lookup_table(wanted, OBSERVATION_KEY, F.max("temp_max").alias("value"))
     for name, day in days.items():
         cases = cases.join(highs.withColumnsRenamed({"weather_date": day, "value": name}), ["location_name", day])

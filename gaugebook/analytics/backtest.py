@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import EPSILON, percentile_rank
@@ -42,19 +42,19 @@ def window_scores(
     """Each window's next-day error per location. The smallest window among the best is marked."""
 
     def score(window: int) -> Column:
-        error = F.col(f"mean_{window}") - F.col("target")
+        error = F.col(f"mean_{window}") - F.col(_target(1))
         return F.struct(F.lit(window).alias("window_size"), F.avg(F.abs(error)).alias("mae"))
 
     origins = daily_highs(observations).select(
         "location_name",
-        _high_after(1).alias("target"),
+        *_later_highs(1),
         *[_trailing_mean(window, lookback_days).alias(f"mean_{window}") for window in windows],
     )
     least = F.array_min("scores.mae")
     best = F.array_min(F.filter("scores", lambda score: score["mae"] - least <= EPSILON)["window_size"])
     return (
         origins.groupBy("location_name")
-        .agg(F.count("target").alias("case_count"), F.array(*map(score, windows)).alias("scores"))
+        .agg(F.count(_target(1)).alias("case_count"), F.array(*map(score, windows)).alias("scores"))
         .filter(F.col("case_count") >= min_cases)
         .select("location_name", "case_count", best.alias("best"), F.inline("scores"))
         .withColumn("is_best", F.col("window_size") == F.col("best"))
@@ -103,21 +103,32 @@ def _origins(observations: DataFrame, settings: ForecastSettings) -> DataFrame:
     return daily_highs(observations).select(
         "*",
         _trailing_mean(settings.window, settings.lookback_days).alias("prediction"),
-        *[_high_after(lead).alias(_target(lead)) for lead in _leads(settings)],
+        *_later_highs(settings.horizon_days),
     )
 
 
 def _trailing_mean(window: int, lookback_days: int) -> Column:
     """The mean of the last ``window`` highs up to a day, leaving out those older than the lookback."""
-    last_rows = by_calendar().rowsBetween(1 - window, 0)
-    lookback = by_calendar().rangeBetween(-lookback_days, 0)
-    fills_window = F.count("*").over(lookback) >= window
-    return F.when(fills_window, F.avg("high").over(last_rows)).otherwise(F.avg("high").over(lookback))
-
-
-def _high_after(days: int) -> Column:
-    """The high exactly ``days`` calendar days later."""
-    return F.max("high").over(by_calendar().rangeBetween(days, days))
+    # Running totals give the lookback's size and sum without adding up its days again for every row.
+    so_far = by_calendar().rowsBetween(Window.unboundedPreceding, 0)
+    too_old = by_calendar().rangeBetween(Window.unboundedPreceding, -lookback_days - 1)
+    count = F.count("*").over(so_far) - F.count("*").over(too_old)
+    total = F.sum("high").over(so_far) - F.coalesce(F.sum("high").over(too_old), F.lit(0.0))
+    full_window = F.avg("high").over(by_calendar().rowsBetween(1 - window, 0))
+    return F.when(count >= window, full_window).otherwise(total / count)
+
+
+def _later_highs(horizon_days: int) -> list[Column]:
+    """For each lead, the high exactly that many calendar days later. Gaps can only bring it fewer rows away."""
+    series = by_calendar()
+    ahead = [
+        (F.datediff(F.lead("weather_date", rows).over(series), "weather_date"), F.lead("high", rows).over(series))
+        for rows in range(1, horizon_days + 1)
+    ]
+    return [
+        F.coalesce(*[F.when(days == lead, high) for days, high in ahead[:lead]]).alias(_target(lead))
+        for lead in range(1, horizon_days + 1)
+    ]
 
 
 def _leads(settings: ForecastSettings) -> range:

@@ -95,7 +95,8 @@ def heavy_names(observations: DataFrame, min_share: float = 0.01) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("location_name"), tracked).alias("sketch"),
         )
     )
-    merged = partials.agg(
+    # Grouping by a constant gives no row for no input, where Spark would fail to merge no sketches.
+    merged = partials.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )

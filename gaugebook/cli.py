@@ -34,7 +34,7 @@ STREAMS = {
 _OPTIONS = {
     "--store": {"required": True, "help": "folder of the stored tables"},
     "--seed": {"help": "folder of <table>.parquet files that tables start from until they are first written"},
-    "--database": {"help": "catalog database in which to keep the tables readable by name"},
+    "--database": {"help": "catalog database in which to keep the main tables readable by name"},
     "--locations": {"required": True, "help": "the configured locations, as Parquet or as a .json list"},
     "--responses": {"help": "landed responses; by default those that 'fetch' landed in the store"},
     "--batches": {"required": True, "help": "the staged rows, as Parquet"},
@@ -125,7 +125,8 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, forecast, publish, test and snapshot; resumes a run that stopped."""
-    store, clock = _store(spark, args), _clock(args)
+    store = _store(spark, args)
+    clock = daily.RunJournal(store, _clock(args), args.run_id).clock
     daily.run_day(
         store,
         read_locations(spark, args.locations),

@@ -81,5 +81,5 @@ def greatest_chord(a: Column, b: Column) -> Column:
 
 
 def _length(component: Callable[[str], Column]) -> Column:
-    x, y, z = (component(axis) for axis in AXES)
-    return F.sqrt(x * x + y * y + z * z)
+    x, y, z = (component(axis) ** 2 for axis in AXES)
+    return F.sqrt(x + y + z)

@@ -35,17 +35,15 @@ class Stage(StrEnum):
 class RunJournal:
     """A run's clock and finished stages, kept as files in the store so that they survive a stop."""
 
-    def __init__(self, store: Store, run_id: str) -> None:
+    def __init__(self, store: Store, clock: RunClock, run_id: str | None = None) -> None:
+        """Open a run's journal. ``clock`` is recorded if the run is new, and otherwise only names its day."""
         self._files = store.files
-        self._folder = f"{store.root}/runs/{run_id}"
-
-    def start(self, clock: RunClock) -> RunClock:
-        """Record the clock of a new run. Return the clock that the run was first started with."""
+        self._folder = f"{store.root}/runs/{run_id or clock.as_of}"
         path = f"{self._folder}/clock.json"
         if not self._files.exists(path):
             self._files.create_json(path, {"as_of": clock.as_of.isoformat(), "stamp": clock.stamp.isoformat()})
         recorded = self._files.read_json(path)
-        return RunClock(date.fromisoformat(recorded["as_of"]), datetime.fromisoformat(recorded["stamp"]))
+        self.clock = RunClock(date.fromisoformat(recorded["as_of"]), datetime.fromisoformat(recorded["stamp"]))
 
     def is_finished(self, stage: Stage) -> bool:
         """Whether a stage has published all it writes."""
@@ -82,8 +80,8 @@ def run_day(
     Raises:
         QualityGateError: A data test failed under ``Gate.ENFORCE``; only the snapshot is left undone.
     """
-    journal = RunJournal(store, run_id or clock.as_of.isoformat())
-    clock = journal.start(clock)
+    journal = RunJournal(store, clock, run_id)
+    clock = journal.clock
     work = {
         Stage.INGEST: lambda: load_responses(store, responses, whole_runs),
         Stage.FORECAST: lambda: issue_forecasts(store, locations, clock, settings),

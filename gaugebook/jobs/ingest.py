@@ -43,4 +43,4 @@ def flatten_archive(store: Store, responses: DataFrame) -> DataFrame:
 
 def quarantine(store: Store, decoded: DataFrame) -> DataFrame:
     """Add the bad ones of some decoded responses to ``rejected_responses``, each once, and return that table."""
-    return store[tables.REJECTED_RESPONSES].append_new(bad_responses(decoded), "response_id")
+    return store[tables.REJECTED_RESPONSES].add_missing(bad_responses(decoded), "response_id")

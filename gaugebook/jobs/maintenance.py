@@ -1,6 +1,7 @@
 """Jobs that repair, shrink or patch stored tables between daily runs."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,7 @@ from gaugebook.operators.upsert import newest_observations, superseded_observati
 from gaugebook.sources import tables
 from gaugebook.sources.store import Store
 
-# The observation table with one more column, which other readers don't see.
-_REPAIRED_OBSERVATIONS = replace(tables.OBSERVATIONS, schema=f"{tables.OBSERVATIONS.schema}, rows_removed bigint")
+_REPAIRED_OBSERVATIONS = replace(tables.OBSERVATIONS, private="rows_removed bigint")
 
 
 def repair_keys(store: Store) -> DataFrame:
@@ -28,7 +28,7 @@ def repair_keys(store: Store) -> DataFrame:
 
     def keep_removed_rows(newest: DataFrame) -> None:
         removed = superseded_observations(observations, newest).withColumn("table_version", F.lit(version))
-        store[tables.REMOVED_OBSERVATIONS].append_new(removed, "table_version")
+        store[tables.REMOVED_OBSERVATIONS].add_missing(removed, "table_version")
 
     return store[_REPAIRED_OBSERVATIONS].replace(newest_observations(observations), keep_removed_rows)
 
@@ -48,14 +48,14 @@ def refresh_mart(store: Store, batches: DataFrame) -> DataFrame:
     mart = store[tables.MART]
     if not mart.version():
         raise FileNotFoundError(f"no mart has been published at {mart.path}")
-    store[tables.REJECTED_ROWS].append_new(unusable_rows(batches), "run_ts")
+    store[tables.REJECTED_ROWS].add_missing(unusable_rows(batches), "run_ts")
     rows = usable_rows(batches)
     touched = mart.periods_of(rows.withColumnRenamed("weather_date", "observation_date"))
     if not touched:
         return mart.read()
     # A change can reach any later year, because the window counts rows, however far apart.
     first_year = min(touched)
-    refreshed = refresh_mart_rows(mart.read(), rows).filter(F.col("observation_date") >= F.to_date(F.lit(first_year)))
+    refreshed = refresh_mart_rows(mart.read(), rows, date.fromisoformat(first_year))
     return mart.replace_periods(mart.periods(since=first_year), refreshed)
 
 

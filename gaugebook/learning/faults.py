@@ -6,6 +6,8 @@ still. The usual centre and spread of each signal are learned from quantiles, wh
 themselves hardly move. A reading's score is its largest departure, in standard deviations.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ DECILE_SPAN = 2.563
 
 SIGNALS = ("season_high", "season_low", "neighbours", "daily_range", "mean_balance", "rain_amount", "stuck")
 
+# Sites that share a name are told apart by their coordinates. A missing one is NaN, which joins to itself.
+_SITE = ["site_lat", "site_lon", "location_name"]
+
 SIGNAL_NORMS = TableSpec("fault_signal_norms", "signal string, centre double, spread double")
 FAULT_SCORES = TableSpec(
     "fault_scores", f"{schemas.OBSERVATIONS}, fault_score double, main_signal string, is_suspect boolean"
@@ -61,10 +66,12 @@ def score_readings(store: Store, observations: DataFrame, suspect_score: float =
 def fault_signals(observations: DataFrame) -> DataFrame:
     """Every observation with one column per signal; a signal is null where it can't be told."""
     high, low, mean, rain = (finite(metric) for metric in schemas.METRICS)
-    # Sites that share a name are told apart by their coordinates.
-    rows = observations.withColumn("site", F.struct("location_name", "latitude", "longitude"))
+    unknown = F.lit(math.nan)
+    rows = observations.withColumns(
+        {"site_lat": F.coalesce("latitude", unknown), "site_lon": F.coalesce("longitude", unknown)}
+    )
     context = _with_cell_anomaly(materialize(_site_days(rows), "site-days"))
-    return rows.join(context, ["site", "weather_date"], "left").select(
+    return rows.join(context, [*_SITE, "weather_date"], "left").select(
         *observations.columns,
         (high - F.col("normal_high")).alias("season_high"),
         (low - F.col("normal_low")).alias("season_low"),
@@ -106,22 +113,22 @@ def _stuck_spread() -> Column:
 
 def _site_days(rows: DataFrame) -> DataFrame:
     """Per site and date: the month's median temperatures, and for how many days in all the high stood still."""
-    season = Window.partitionBy("site", "month_no")
+    season = Window.partitionBy(*_SITE, "month_no")
     cell = F.when(has_coordinates(), F.floor("latitude") * 1000 + F.floor("longitude"))
 
     def normal(name: str) -> Column:
         return F.when(F.count(name).over(season) >= MIN_SEASON_DAYS, F.median(name).over(season))
 
-    has_changed = ~F.coalesce(F.col("high") == days_earlier("high", 1, by_day(["site"])), F.lit(False))
+    has_changed = ~F.coalesce(F.col("high") == days_earlier("high", 1, by_day(_SITE)), F.lit(False))
     return (
-        rows.groupBy("site", "weather_date", cell.alias("cell"))
+        rows.groupBy(*_SITE, "weather_date", cell.alias("cell"))
         .agg(F.max(finite("temp_max")).alias("high"), F.max(finite("temp_min")).alias("low"))
         .withColumn("changed_on", F.when(has_changed, F.col("weather_date")))
-        .withColumn("unchanged_since", F.max("changed_on").over(by_day(["site"])))
-        .withColumn("unchanged_days", F.count("*").over(Window.partitionBy("site", "unchanged_since")))
+        .withColumn("unchanged_since", F.max("changed_on").over(by_day(_SITE)))
+        .withColumn("unchanged_days", F.count("*").over(Window.partitionBy(*_SITE, "unchanged_since")))
         .withColumn("month_no", F.month("weather_date"))
         .withColumns({"normal_high": normal("high"), "normal_low": normal("low")})
-        .select("site", "weather_date", "cell", "high", "normal_high", "normal_low", "unchanged_days")
+        .select(*_SITE, "weather_date", "cell", "high", "normal_high", "normal_low", "unchanged_days")
     )
 
 

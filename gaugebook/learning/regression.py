@@ -17,13 +17,16 @@ from gaugebook.operators.series import by_day, daily_highs, days_earlier
 DAYS_PER_YEAR = 365.25
 EARLIER_HIGHS = [f"high_{days}" for days in range(1, 8)]
 
+# A covariance this small beside its mean product is the error of long sums, as for a constant series.
+SUMMATION_NOISE = 1e-12
+
 
 def fit_ridge(
     cases: DataFrame, keys: Sequence[str], features: Mapping[str, str], target: str, penalty: float, *extras: Column
 ) -> DataFrame:
     """Per key, the linear model that minimises squared error plus ``penalty`` times the squared weights.
 
-    Spark reduces each group to its means and covariances, whatever its size. Only those reach
+    Spark reduces each group to its sums and sums of products, whatever its size. Only those reach
     Python, where all groups of a batch are solved at once. The intercept isn't penalised.
 
     Args:
@@ -33,17 +36,20 @@ def fit_ridge(
     Returns:
         The keys, ``case_count``, ``intercept``, the weights, ``rmse`` and the extras.
     """
-    variables = [*features.values(), target]
+    variables = [F.col(name) for name in (*features.values(), target)]
     size = len(variables)
     upper = np.triu_indices(size)
     outputs = ["intercept", *features, "rmse"]
 
     @F.pandas_udf(", ".join(f"{name} double" for name in outputs))
-    def solve(counts: pd.Series, mean_lists: pd.Series, covariance_lists: pd.Series) -> pd.DataFrame:
-        means = np.stack(mean_lists)
-        covariance = np.empty((len(counts), size, size))
-        covariance[:, upper[0], upper[1]] = covariance[:, upper[1], upper[0]] = np.stack(covariance_lists)
-        ridge = np.eye(size - 1) * (penalty / counts.to_numpy())[:, None, None]
+    def solve(counts: pd.Series, sums: pd.Series, product_sums: pd.Series) -> pd.DataFrame:
+        share = 1 / counts.to_numpy()[:, None]
+        means = np.stack(sums) * share
+        products = np.empty((len(counts), size, size))
+        products[:, upper[0], upper[1]] = products[:, upper[1], upper[0]] = np.stack(product_sums) * share
+        covariance = products - means[:, :, None] * means[:, None, :]
+        covariance[np.abs(covariance) < SUMMATION_NOISE * np.abs(products)] = 0
+        ridge = np.eye(size - 1) * penalty * share[:, :, None]
         weights = (np.linalg.pinv(covariance[:, :-1, :-1] + ridge, hermitian=True) @ covariance[:, :-1, -1:])[..., 0]
         # The residual is the target minus the weighted features; its mean is the intercept.
         residual = np.column_stack([-weights, np.ones(len(counts))])
@@ -53,12 +59,12 @@ def fit_ridge(
 
     moments = cases.groupBy(*keys).agg(
         F.count("*").alias("case_count"),
-        F.array(*[F.avg(name) for name in variables]).alias("means"),
-        F.array(*[F.covar_pop(variables[i], variables[j]) for i, j in zip(*upper, strict=True)]).alias("covariances"),
+        F.array(*[F.sum(value) for value in variables]).alias("sums"),
+        F.array(*[F.sum(variables[i] * variables[j]) for i, j in zip(*upper, strict=True)]).alias("product_sums"),
         *extras,
     )
-    extra_names = moments.drop(*keys, "case_count", "means", "covariances").columns
-    solved = moments.withColumn("model", solve("case_count", "means", "covariances"))
+    extra_names = moments.drop(*keys, "case_count", "sums", "product_sums").columns
+    solved = moments.withColumn("model", solve("case_count", "sums", "product_sums"))
     return solved.select(*keys, "case_count", "model.*", *extra_names)
 
 

@@ -13,7 +13,6 @@ from gaugebook.operators.series import daily_highs
 from gaugebook.operators.skew import first_rows, lookup_table
 from gaugebook.schemas import METRICS
 from gaugebook.settings import DEFAULT_FORECAST, ForecastSettings
-from gaugebook.sources.scratch import materialize
 
 
 def last_values(history: DataFrame, keys: Sequence[str], window: int) -> DataFrame:
@@ -192,17 +191,15 @@ def borrowed_forecasts(
         F.count("location_id").alias("entry_count"),
         F.max("mean").alias("prediction"),
     )
-    entries = materialize(usable_entries(locations).join(names, "location_name"), "entries")
-    needy = entries.filter(F.col("prediction").isNull())
+    named = usable_entries(locations).join(names, "location_name")
+    entries = as_points(named, "location_id", "location_name", "entry_count", "prediction")
+    needy = entries.filter(F.col("prediction").isNull()).select("id", "position", "location_name")
     donors = entries.filter(F.col("prediction").isNotNull() & (F.col("entry_count") == 1))
-    loans = (
-        closest(as_points(needy, "location_id"), as_points(donors, "location_id"), radius_km)
-        .select(F.col("id").alias("location_id"), F.col("neighbour_id").alias("donor_id"), "distance_km")
-        .join(donors.select(F.col("location_id").alias("donor_id"), "prediction"), "donor_id")
-    )
-    return (
-        needy.select("location_id", "location_name")
-        .join(loans, "location_id", "left")
-        .withColumn("predicted_temp_max", F.coalesce("prediction", F.lit(settings.fallback)))
-        .select("location_id", "location_name", "donor_id", "distance_km", "predicted_temp_max")
+    offers = donors.select(F.col("id").alias("neighbour_id"), "prediction")
+    return needy.join(closest(needy, donors, radius_km).join(offers, "neighbour_id"), "id", "left").select(
+        F.col("id").alias("location_id"),
+        "location_name",
+        F.col("neighbour_id").alias("donor_id"),
+        "distance_km",
+        F.coalesce("prediction", F.lit(settings.fallback)).alias("predicted_temp_max"),
     )

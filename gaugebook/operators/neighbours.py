@@ -24,10 +24,13 @@ CELL_CAPACITY = 128
 DIVISIONS = 4
 
 
-def as_points(rows: DataFrame, id_column: str) -> DataFrame:
-    """The ``id`` and ``position`` of rows that have a ``latitude`` and a ``longitude``."""
+def as_points(rows: DataFrame, id_column: str, *kept: str) -> DataFrame:
+    """The ``id`` and ``position`` of rows that have a ``latitude`` and a ``longitude``.
+
+    They are written down, or Spark would work a position out again in every distance that uses it.
+    """
     position = geo.position(F.col("latitude"), F.col("longitude"))
-    return rows.select(F.col(id_column).alias("id"), position.alias("position"))
+    return materialize(rows.select(F.col(id_column).alias("id"), position.alias("position"), *kept), "points")
 
 
 def nearest(points: DataFrame, count: int, radius_km: float, cell_capacity: int = CELL_CAPACITY) -> DataFrame:
@@ -74,7 +77,7 @@ def contenders(
     pool = first_rows(candidates, ["position"], ["id"], count).select(
         F.col("id").alias("neighbour_id"), F.col("position").alias("neighbour")
     )
-    visits = with_cells_in_reach(seekers.withColumn("reach", F.lit(reach)), _here(), reach, side)
+    visits = with_cells_in_reach(seekers.select("id", "position", F.lit(reach).alias("reach")), _here(), reach, side)
     meetings = []
     while True:
         pool = _place_in_cells(pool, side, capacity)

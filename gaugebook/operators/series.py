@@ -34,6 +34,15 @@ def daily_rain(observations: DataFrame) -> DataFrame:
     return observations.filter(has_rain_value()).groupBy(*OBSERVATION_KEY).agg(F.max("precip_mm").alias("rain"))
 
 
+def on_dates(observations: DataFrame, rows: DataFrame, *days: str) -> DataFrame:
+    """The observations of the dates that occur in the given columns of ``rows``, found without a shuffle.
+
+    The calendar bounds the list of dates, so it is safe to broadcast.
+    """
+    dates = rows.select(F.explode(F.array(*days)).alias("weather_date")).distinct()
+    return observations.join(F.broadcast(dates), "weather_date", "left_semi")
+
+
 def by_day(keys: Sequence[str] = ("location_name",)) -> WindowSpec:
     """A daily series in date order."""
     return Window.partitionBy(*keys).orderBy("weather_date")

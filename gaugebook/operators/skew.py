@@ -1,10 +1,11 @@
 """Per-key work that stays spread over the cluster when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gaugebook.session import shuffle_partitions
 from gaugebook.sources.scratch import materialize
 
 # No honest daily series comes near this length; only a name shared by many sites does.
@@ -13,6 +14,9 @@ HEAVY_SERIES_ROWS = 200_000
 # Bounds the list of series to split. Any series left out holds under 1/10,000 of the rows.
 MAX_HEAVY_SERIES = 10_000
 
+# Blocks reach their tasks by hash, so it takes several small ones per task to even the load.
+BLOCKS_PER_TASK = 4
+
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``rank_no``.
@@ -40,7 +44,7 @@ def with_trailing_columns(
     keys: Sequence[str],
     order: Sequence[str],
     depth: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    columns: Callable[[WindowSpec], dict[str, Column]],
     heavy_rows: int = HEAVY_SERIES_ROWS,
 ) -> DataFrame:
     """Add window columns that look back at most ``depth`` rows within each ordered series.
@@ -50,31 +54,31 @@ def with_trailing_columns(
     ``depth`` rows before it. Finding such series runs one count over the key columns.
     """
     series_hash = F.xxhash64(*keys)
-    heavy_hashes = _heavy_values(rows, series_hash, heavy_rows)
-    if not heavy_hashes:
-        return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
+    heavy_sizes = _frequent_values(rows, series_hash, heavy_rows)
+    if not heavy_sizes:
+        return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
 
-    is_heavy = series_hash.isin(heavy_hashes)
-    blocks = _cut_into_blocks(rows.filter(is_heavy), [*keys, *order])
+    is_heavy = series_hash.isin(*heavy_sizes)
+    tasks = min(sum(heavy_sizes.values()) // heavy_rows, shuffle_partitions(rows.sparkSession))
+    blocks = _cut_into_blocks(rows.filter(is_heavy), [*keys, *order], tasks * BLOCKS_PER_TASK)
     own_rows = rows.filter(~is_heavy).withColumn("block", F.lit(0)).unionByName(blocks)
     return (
         own_rows.withColumn("is_own", F.lit(True))
         .unionByName(_lead_in_rows(blocks, keys, order, depth).withColumn("is_own", F.lit(False)))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "block").orderBy("is_own", *order))))
+        .withColumns(columns(Window.partitionBy(*keys, "block").orderBy("is_own", *order)))
         .filter("is_own")
         .drop("block", "is_own")
     )
 
 
-def _heavy_values(rows: DataFrame, value: Column, heavy_rows: int) -> list[int]:
-    sizes = rows.groupBy(value.alias("value")).count()
-    heaviest = sizes.filter(F.col("count") > heavy_rows).orderBy(F.desc("count")).limit(MAX_HEAVY_SERIES)
-    return [row.value for row in heaviest.collect()]
+def _frequent_values(rows: DataFrame, value: Column, more_than: int) -> dict[int, int]:
+    counts = rows.groupBy(value).count().filter(F.col("count") > more_than)
+    return dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_SERIES).collect())
 
 
-def _cut_into_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _cut_into_blocks(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """Number even, consecutive ranges of the rows. Exact copies are told apart by their input partition."""
-    ranged = rows.withColumn("block", F.spark_partition_id()).repartitionByRange(*order, "block")
+    ranged = rows.withColumn("block", F.spark_partition_id()).repartitionByRange(count, *order, "block")
     # Range bounds differ from one evaluation to the next, so the blocks must be written down.
     return materialize(ranged.withColumn("block", F.spark_partition_id()), "blocks")
 

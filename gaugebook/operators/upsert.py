@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import nan_as_null
+from gaugebook.operators.series import on_dates
 from gaugebook.operators.skew import lookup_table
 from gaugebook.schemas import FORECAST_KEY, FORECAST_VALUES, METRICS, OBSERVATION_KEY
 
@@ -37,7 +38,8 @@ def keep_latest_runs(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def preview_upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per incoming key: the rows an upsert would delete and insert, and whether any value changes."""
-    rows = _with_latest_run(stored.unionByName(incoming, allowMissingColumns=True), OBSERVATION_KEY)
+    in_reach = on_dates(stored, incoming, "weather_date")
+    rows = _with_latest_run(in_reach.unionByName(incoming, allowMissingColumns=True), OBSERVATION_KEY)
     is_deleted = F.col("run_ts").isNull()
     is_inserted = F.col("run_ts") == F.col("latest_run")
     readings = (

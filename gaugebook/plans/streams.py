@@ -25,8 +25,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location's forecast, kept current as new and revised observations stream in."""
-    store = _replayed(spark, data_dir, observations.start_live_forecasts, "raw_batches")
-    return store[observations.LIVE_FORECASTS].read()
+    return observations.live_forecasts(_replayed(spark, data_dir, observations.start_live_forecasts, "raw_batches"))
 
 
 def stream_swing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

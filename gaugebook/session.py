@@ -31,3 +31,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         }
     config.update(settings or {})
     return SparkSession.builder.appName("gaugebook").config(map=config).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives its largest shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,6 +18,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path as any other session would have to write it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The names of a folder's entries."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))

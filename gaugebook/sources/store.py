@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import bisect
 import logging
+import math
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from gaugebook.session import shuffle_partitions
 from gaugebook.sources.files import Files
 from gaugebook.sources.inputs import input_path
 
@@ -31,34 +33,56 @@ Folders = dict[str, list[str]]
 # The period of rows without a date, and of all rows of an unpartitioned table.
 _UNDATED = date.min.isoformat()
 
+# A period gets so many buckets that writing this many periods occupies every shuffle partition.
+_PERIODS_TO_FILL_CLUSTER = 4
+
 
 @dataclass(frozen=True)
 class Period:
     """Partitioning by the day, month, quarter or year of a date or timestamp column.
 
     Attributes:
-        gather: Whether rows are shuffled into few, evenly sized files. That pays where every task
-            would otherwise write a sliver of each period.
+        cluster_by: A column whose rows are shuffled together into few, evenly sized files. That pays
+            where every task would otherwise write a sliver of each period.
     """
 
     column: str
     grain: str
-    gather: bool = False
+    cluster_by: str | None = None
 
     def start(self) -> Column:
         """The first day of a row's period."""
         day = F.to_date(self.column)
         return F.coalesce(day if self.grain == "day" else F.trunc(day, self.grain), F.to_date(F.lit(_UNDATED)))
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``period``, ready to be written. Spark splits an oversized bucket."""
+        rows = rows.withColumn("period", self.start())
+        if self.cluster_by is None:
+            return rows
+        buckets = math.ceil(shuffle_partitions(rows.sparkSession) / _PERIODS_TO_FILL_CLUSTER)
+        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(self.cluster_by), buckets))
+        gathered = bucketed.hint("rebalance", "period", "bucket").drop("bucket")
+        return gathered.sortWithinPartitions("period", self.cluster_by, self.column)
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, schema, never-null columns and partitioning."""
+    """The declaration of a table.
+
+    Attributes:
+        required: Columns in which a null fails the write.
+        period: How the table is partitioned, if at all.
+        in_catalog: Whether a store with a database keeps the table readable by name.
+        private: Columns, written like the schema, that this writer adds and other readers don't see.
+    """
 
     name: str
     schema: str
     required: Collection[str] = ()
     period: Period | None = None
+    in_catalog: bool = False
+    private: str | None = None
 
 
 @dataclass(frozen=True)
@@ -69,7 +93,7 @@ class Store:
         root: Where the tables are written.
         seed_dir: A folder of plain ``<name>.parquet`` tables to start from. A table is read from
             there until it is first written; the seed itself is never changed.
-        database: A catalog database in which each published table is kept readable by name.
+        database: A catalog database in which the main tables are kept readable by name.
     """
 
     spark: SparkSession
@@ -92,7 +116,7 @@ class Table:
     def __init__(self, store: Store, spec: TableSpec) -> None:
         self._store = store
         self._spec = spec
-        self._schema = StructType.fromDDL(spec.schema)
+        self._schema = StructType.fromDDL(f"{spec.schema}, {spec.private}" if spec.private else spec.schema)
         self.path = f"{store.root}/{spec.name}"
 
     def version(self) -> int:
@@ -112,6 +136,8 @@ class Table:
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that some rows fall into. The calendar bounds their number."""
+        if self._spec.period is None:
+            return {_UNDATED}
         starts = rows.select(self._spec.period.start().alias("start")).distinct()
         return {row.start for row in starts.select(F.col("start").cast("string")).collect()}
 
@@ -135,9 +161,10 @@ class Table:
     def create_if_absent(self) -> DataFrame:
         """Publish the table, empty or from its seed, unless it exists already."""
         version = self.version()
-        if version:
-            return self._expose(self._folders(version))
-        return self._publish(1, self._write(self.read()) if self._seed_paths() else {})
+        if not version:
+            return self._publish(1, self._write(self.read()) if self._seed_paths() else {})
+        self._update_catalog(self._folders(version))
+        return self.read()
 
     def replace(self, rows: DataFrame, before_publishing: Callable[[DataFrame], object] | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content.
@@ -176,9 +203,14 @@ class Table:
         """Add rows without rewriting any file."""
         return self.replace_periods((), rows)
 
-    def append_new(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the rows whose key the table doesn't hold yet, so that adding them twice adds them once."""
-        return self.append(rows.join(self.read().select(key).distinct(), key, "left_anti"))
+    def add_missing(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the rows whose key their period doesn't hold yet, so that adding them twice adds them once."""
+
+        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            missing = incoming.join(stored.select(key).distinct(), key, "left_anti")
+            return stored.unionByName(missing.select(*stored.columns))
+
+        return self.merge(rows, combine)
 
     def folders_in_use(self, versions: int = 1) -> set[str]:
         """The data folders of the latest versions. A retention job must leave these alone."""
@@ -203,7 +235,7 @@ class Table:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         spark = self._store.spark
-        return spark.read.schema(self._spec.schema).parquet(*paths) if paths else spark.sql(self._empty_sql())
+        return spark.read.schema(self._schema).parquet(*paths) if paths else spark.sql(_no_rows_sql(self._schema))
 
     def _write(self, rows: DataFrame) -> Folders:
         folder = f"data/{uuid.uuid4().hex}"
@@ -212,9 +244,7 @@ class Table:
         if period is None:
             rows.write.parquet(path)
             return {_UNDATED: [folder]}
-        if period.gather:
-            rows = rows.withColumn("month", F.trunc(period.column, "month")).hint("rebalance", "month").drop("month")
-        rows.withColumn("period", period.start()).write.partitionBy("period").parquet(path)
+        period.arrange(rows).write.partitionBy("period").parquet(path)
         written = [name for name in self._store.files.names(path) if name.startswith("period=")]
         return {name.removeprefix("period="): [f"{folder}/{name}"] for name in written}
 
@@ -228,22 +258,36 @@ class Table:
     def _publish(self, version: int, folders: Folders) -> DataFrame:
         self._store.files.create_json(self._version_path(version), folders)
         log.info("published version %d of %s", version, self.path)
-        return self._expose(folders)
-
-    def _expose(self, folders: Folders) -> DataFrame:
-        """Point the table's catalog name, if it has one, at the given folders, and read them."""
-        spark, paths = self._store.spark, self._paths(folders)
-        if self._store.database is not None:
-            database = _quoted(self._store.database)
-            pattern = self.path + "/{" + ",".join(folder for held in folders.values() for folder in held) + "}"
-            scan = f"SELECT {', '.join(self._schema.names)} FROM parquet.{_quoted(pattern)}"
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [f"{self._store.root}/catalog"])
-            spark.sql(f"CREATE OR REPLACE VIEW {database}.{self._spec.name} AS {scan if paths else self._empty_sql()}")
-        return self._scan(paths)
-
-    def _empty_sql(self) -> str:
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema]
-        return f"SELECT {', '.join(nulls)} WHERE false"
+        self._update_catalog(folders)
+        return self._scan(self._paths(folders))
+
+    def _update_catalog(self, folders: Folders) -> None:
+        """Point the table's name at the given folders. A view switches all periods at once."""
+        store = self._store
+        if store.database is None or not self._spec.in_catalog:
+            return
+        public = StructType.fromDDL(self._spec.schema)
+        scans = []
+        for path, periods in self._periods_by_write(folders).items():
+            scan = f"SELECT {', '.join(public.names)} FROM parquet.{_quoted(store.files.absolute(path))}"
+            wanted = ", ".join(f"DATE'{period}'" for period in periods)
+            scans.append(f"{scan} WHERE period IN ({wanted})" if self._spec.period else scan)
+        database, query = _quoted(store.database), " UNION ALL ".join(scans) or _no_rows_sql(public)
+        location = store.files.absolute(f"{store.root}/catalog")
+        store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [location])
+        store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{self._spec.name} AS {query}")
+
+    def _periods_by_write(self, folders: Folders) -> dict[str, list[str]]:
+        writes: dict[str, list[str]] = {}
+        for period, held in folders.items():
+            for folder in held:
+                writes.setdefault(f"{self.path}/{folder.partition('/period=')[0]}", []).append(period)
+        return writes
+
+
+def _no_rows_sql(schema: StructType) -> str:
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return f"SELECT {', '.join(nulls)} WHERE false"
 
 
 def _quoted(identifier: str) -> str:

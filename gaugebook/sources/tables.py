@@ -11,19 +11,23 @@ from gaugebook.sources.store import Period, TableSpec
 BY_OBSERVED_QUARTER = Period("weather_date", "quarter")
 BY_FORECAST_QUARTER = Period("forecast_date", "quarter")
 BY_RUN_DAY = Period("run_ts", "day")
-QUARANTINED_BY_MONTH = Period("run_ts", "month", gather=True)
+QUARANTINED_BY_DAY = Period("run_ts", "day", cluster_by="location_name")
 
 # The daily flow, from first to last.
 FETCHED_ANSWERS = TableSpec(
     "fetched_answers", f"{schemas.RESPONSES}, attempts int, succeeded boolean", period=BY_RUN_DAY
 )
 OBSERVATIONS = TableSpec(
-    "raw_daily", schemas.OBSERVATIONS, OBSERVATION_KEY, Period("weather_date", "quarter", gather=True)
+    "raw_daily",
+    schemas.OBSERVATIONS,
+    OBSERVATION_KEY,
+    Period("weather_date", "quarter", cluster_by="location_name"),
+    in_catalog=True,
 )
-FORECASTS = TableSpec("forecast_daily", schemas.FORECASTS, FORECAST_KEY, BY_FORECAST_QUARTER)
-FINAL = TableSpec("final_daily", schemas.FINAL)
-MART = TableSpec("daily_mart", schemas.MART, period=Period("observation_date", "year"))
-SNAPSHOT = TableSpec("forecast_snapshot", schemas.SNAPSHOT, FORECAST_KEY, BY_FORECAST_QUARTER)
+FORECASTS = TableSpec("forecast_daily", schemas.FORECASTS, FORECAST_KEY, BY_FORECAST_QUARTER, in_catalog=True)
+FINAL = TableSpec("final_daily", schemas.FINAL, in_catalog=True)
+MART = TableSpec("daily_mart", schemas.MART, period=Period("observation_date", "year"), in_catalog=True)
+SNAPSHOT = TableSpec("forecast_snapshot", schemas.SNAPSHOT, FORECAST_KEY, BY_FORECAST_QUARTER, in_catalog=True)
 
 # Tables derived on demand.
 FETCHED_DAYS = TableSpec("fetched_days", f"response_id bigint, day_no int, run_ts timestamp_ntz, {schemas.READING}")
@@ -38,11 +42,12 @@ PERIOD_SUMMARY = TableSpec(
     "period_summary",
     "location_name string, grain string, period_start date, day_count int, mean_high double, "
     "max_high double, min_low double, rain_mm double, wet_days int",
+    in_catalog=True,
 )
 
 # Quarantines, which keep everything that was ever set aside.
-REJECTED_RESPONSES = TableSpec("rejected_responses", f"{schemas.RESPONSES}, reason string", period=QUARANTINED_BY_MONTH)
-REJECTED_ROWS = TableSpec("rejected_rows", f"{schemas.ROW_BATCHES}, problem string", period=QUARANTINED_BY_MONTH)
+REJECTED_RESPONSES = TableSpec("rejected_responses", f"{schemas.RESPONSES}, reason string", period=QUARANTINED_BY_DAY)
+REJECTED_ROWS = TableSpec("rejected_rows", f"{schemas.ROW_BATCHES}, problem string", period=QUARANTINED_BY_DAY)
 REMOVED_OBSERVATIONS = TableSpec("removed_observations", f"{schemas.OBSERVATIONS}, copies bigint, table_version bigint")
 
 # Reports, which describe the latest run of their job.

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files land.
 
-A day can be revised at any age, so no watermark could ever release streaming state. The jobs
-therefore keep their state in stored tables, where old periods rest on disk, and fold each
-micro-batch in with a merge whose result depends neither on arrival order nor on replays.
+A day can be revised at any age, so no watermark could ever release streaming state. Spark's state
+store therefore holds only state of a fixed size per location. State that grows with time lives in
+stored tables, where old periods rest on disk. No result depends on arrival order or on replays.
 """

@@ -10,13 +10,13 @@ from gaugebook.operators.skew import lookup_table
 from gaugebook.operators.snapshot import chain_versions
 from gaugebook.schemas import FORECAST_KEY, OBSERVATION_KEY
 from gaugebook.sources.store import Store, TableSpec
-from gaugebook.sources.tables import BY_FORECAST_QUARTER, BY_OBSERVED_QUARTER, QUARANTINED_BY_MONTH
+from gaugebook.sources.tables import BY_FORECAST_QUARTER, BY_OBSERVED_QUARTER, QUARANTINED_BY_DAY
 from gaugebook.streaming.landing import UNTIL_CAUGHT_UP, Pace, read_landed, start
 from gaugebook.streaming.observations import DAY_VALUES_SCHEMA, merge_day_values, read_day_reports
 
 LIVE_HISTORY = TableSpec("live_history", f"{schemas.PREDICTION}, {schemas.VALIDITY}", period=BY_FORECAST_QUARTER)
 REJECTED_FORECASTS = TableSpec(
-    "rejected_forecasts", f"{schemas.FORECAST_BATCHES}, batch_id bigint", period=QUARANTINED_BY_MONTH
+    "rejected_forecasts", f"{schemas.FORECAST_BATCHES}, batch_id bigint", period=QUARANTINED_BY_DAY
 )
 
 SCORED_DAYS = TableSpec("forecast_score_days", DAY_VALUES_SCHEMA, period=BY_OBSERVED_QUARTER)
@@ -54,7 +54,7 @@ def _has_key() -> Column:
 
 
 def _history_batch(store: Store, runs: DataFrame, batch_id: int) -> None:
-    store[REJECTED_FORECASTS].append_new(runs.filter(~_has_key()).withColumn("batch_id", F.lit(batch_id)), "batch_id")
+    store[REJECTED_FORECASTS].add_missing(runs.filter(~_has_key()).withColumn("batch_id", F.lit(batch_id)), "batch_id")
     store[LIVE_HISTORY].merge(runs.filter(_has_key()).withColumnRenamed("run_ts", "valid_from"), _slot_in)
 
 

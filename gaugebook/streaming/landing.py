@@ -42,6 +42,7 @@ def start(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(store, batch, batch_id))
+        .outputMode("update")
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .trigger(**trigger)
         .start()

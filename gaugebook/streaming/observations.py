@@ -20,10 +20,13 @@ from gaugebook.streaming.landing import UNTIL_CAUGHT_UP, Pace, read_landed, star
 
 DAY_VALUES_SCHEMA = "location_name string, weather_date date, run_ts timestamp_ntz, value double"
 
-RECENT_DAYS = TableSpec("live_forecast_days", DAY_VALUES_SCHEMA)
-LIVE_FORECASTS = TableSpec(
-    "live_forecasts",
-    "location_name string, forecast_date date, predicted_temp_max double, values_used int, train_end_date date",
+# A batch appends the forecasts of just the names it touched. Superseded ones are dropped this often.
+COMPACT_EVERY = 20
+
+FORECAST_UPDATES = TableSpec(
+    "live_forecast_updates",
+    "location_name string, forecast_date date, predicted_temp_max double, values_used int, train_end_date date, "
+    "revision bigint",
 )
 WATCHED_DAYS = TableSpec("swing_alert_days", DAY_VALUES_SCHEMA, period=BY_OBSERVED_QUARTER)
 SWING_ALERTS = TableSpec(
@@ -36,9 +39,29 @@ SWING_ALERTS = TableSpec(
 def start_live_forecasts(
     store: Store, landing: str, pace: Pace = UNTIL_CAUGHT_UP, settings: ForecastSettings = DEFAULT_FORECAST
 ) -> StreamingQuery:
-    """Keep ``live_forecasts`` current: each name's rolling mean, counted from its latest streamed date."""
-    reports = read_day_reports(store, landing, pace, settings.target)
-    return start(store, "live_forecasts", reports, partial(_forecast_batch, settings=settings), pace)
+    """Keep each name's rolling mean current, counted from its latest streamed date; see ``live_forecasts``.
+
+    A name's state is a ring with one slot per day of the lookback. Each slot keeps its latest date
+    and that date's latest run, so the state has a fixed size and no row is ever too late. The
+    lookback can't be changed once the stream has a checkpoint.
+    """
+    slot_count = settings.lookback_days + 1
+    reports = read_day_reports(store, landing, pace, settings.target).select(
+        "location_name",
+        F.pmod(F.unix_date("weather_date"), slot_count).alias("slot"),
+        F.struct("weather_date", "run_ts", "value").alias("report"),
+    )
+    slot, report = F.col("slot"), F.col("report")
+    rings = reports.groupBy("location_name").agg(
+        F.max("report.weather_date").alias("train_end_date"),
+        F.array(*[F.max(F.when(slot == number, report)) for number in range(slot_count)]).alias("ring"),
+    )
+    return start(store, "live_forecasts", _forecast_from(rings, settings), _forecast_batch, pace)
+
+
+def live_forecasts(store: Store) -> DataFrame:
+    """The forecast that the stream last wrote for each name."""
+    return _latest_revisions(store[FORECAST_UPDATES].read()).drop("revision")
 
 
 def start_swing_alerts(
@@ -65,31 +88,10 @@ def merge_day_values(stored: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _forecast_batch(store: Store, reports: DataFrame, _batch_id: int, settings: ForecastSettings) -> None:
-    """A name's latest date never moves back, so days before its lookback are dropped for good."""
-    recent, forecasts = store[RECENT_DAYS], store[LIVE_FORECASTS]
-    known = recent.read()
-    touched = reports.select("location_name").distinct()
-    days = (
-        merge_day_values(known.join(touched, "location_name", "left_semi"), reports)
-        .withColumn("train_end_date", F.max("weather_date").over(Window.partitionBy("location_name")))
-        .filter(F.datediff("train_end_date", "weather_date") <= settings.lookback_days)
-    )
-
-    def others(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "location_name", "left_anti")
-
-    updated = recent.replace(others(known).unionByName(days.drop("train_end_date")))
-    fresh = _forecast_from(updated.join(touched, "location_name", "left_semi"), settings)
-    forecasts.replace(others(forecasts.read()).unionByName(fresh))
-
-
-def _forecast_from(days: DataFrame, settings: ForecastSettings) -> DataFrame:
-    dated_value = F.when(F.col("value").isNotNull(), F.struct("weather_date", "value"))
-    series = days.groupBy("location_name").agg(
-        F.max("weather_date").alias("train_end_date"),
-        array_tail(F.sort_array(F.collect_list(dated_value))["value"], settings.window).alias("last_values"),
-    )
+def _forecast_from(rings: DataFrame, settings: ForecastSettings) -> DataFrame:
+    first_day = F.date_sub("train_end_date", settings.lookback_days)
+    usable = F.filter("ring", lambda day: (day["weather_date"] >= first_day) & day["value"].isNotNull())
+    series = rings.withColumn("last_values", array_tail(F.sort_array(usable)["value"], settings.window))
     return over_horizon(series, F.date_add("train_end_date", 1), settings.horizon_days).select(
         "location_name",
         "forecast_date",
@@ -99,6 +101,19 @@ def _forecast_from(days: DataFrame, settings: ForecastSettings) -> DataFrame:
     )
 
 
+def _forecast_batch(store: Store, forecasts: DataFrame, _batch_id: int) -> None:
+    updates = store[FORECAST_UPDATES]
+    revision = updates.version() + 1
+    written = updates.append(forecasts.withColumn("revision", F.lit(revision)))
+    if revision % COMPACT_EVERY == 0:
+        updates.replace(_latest_revisions(written))
+
+
+def _latest_revisions(updates: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("location_name").orderBy(F.desc("revision")))
+    return updates.withColumn("age", age).filter(F.col("age") == 1).drop("age")
+
+
 def _alert_batch(store: Store, reports: DataFrame, _batch_id: int, bound: float) -> None:
     """Test each touched name again from its first changed date on; earlier alerts stand."""
     watched = store[WATCHED_DAYS]

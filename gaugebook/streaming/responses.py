@@ -19,9 +19,8 @@ from gaugebook.streaming.landing import UNTIL_CAUGHT_UP, Pace, read_landed, star
 
 THROTTLED_STATUS = 429
 
-# The observation table with one more column, which other readers don't see: the response that a
-# streamed row came from. It tells a late copy of a response from another site of the same run.
-TRACED_OBSERVATIONS = replace(tables.OBSERVATIONS, schema=f"{schemas.OBSERVATIONS}, response_id bigint")
+# A streamed row remembers its response, which tells a late copy from another site of the same run.
+TRACED_OBSERVATIONS = replace(tables.OBSERVATIONS, private="response_id bigint")
 
 _BY_FETCH_DAY = Period("minute_start", "day")
 
@@ -74,7 +73,7 @@ def _health_batch(store: Store, calls: DataFrame, _batch_id: int) -> None:
     """Copies share their fetch time, so only the batch's own days are searched for them and counted again."""
     ledger = store[SERVICE_CALLS]
     days = ledger.periods_of(calls)
-    ledger.append(calls.dropDuplicates(["response_id"]).join(ledger.read_periods(days), "response_id", "left_anti"))
+    ledger.rewrite(days, lambda seen: seen.unionByName(calls).dropDuplicates(["response_id"]))
     store[FETCH_HEALTH].replace_periods(days, _calls_per_minute(ledger.read_periods(days)))
 
 

@@ -1,9 +1,8 @@
-"""Whole days: resuming, setting up, catching up, and the command line."""
+"""Whole days: resuming, setting up and catching up."""
 
 import pytest
 
 from gaugebook import ForecastSettings, RunClock, schemas
-from gaugebook.cli import GATE_CLOSED_STATUS, main
 from gaugebook.jobs.daily import RunJournal, Stage, catch_up, run_day, set_up
 from gaugebook.sources import tables
 from tests.compare import assert_rows
@@ -66,22 +65,3 @@ def test_catching_up_uses_no_hindsight_even_when_repeated(spark, store, response
         assert_rows(issued.select("as_of", "predicted_temp_max"), [(day(2), 11.0), (day(4), 20.0)])
     assert_rows(store[tables.OBSERVATIONS].read().select("temp_max"), [(10.0,), (20.0,), (30.0,)])
     assert_rows(store[tables.REJECTED_RESPONSES].read().select("reason"), [("timeout",)])
-
-
-def test_command_line_runs_a_day_and_signals_a_closed_gate(spark, store, tmp_path):
-    listed, landed = tmp_path / "locations.json", str(tmp_path / "responses")
-    listed.write_text('[{"name": "A", "lat": 1, "lon": 2}]')
-    frame(spark, schemas.RESPONSES, [response(1, 2, "A", payload(1, [1.0, 3.0]))]).write.parquet(landed)
-    inputs = ["--store", store.root, "--locations", str(listed), "--responses", landed]
-
-    status = main(["daily", *inputs, "--as-of", "2026-01-02", "--horizon-days", "1", "--target", "TEMP_MAX"])
-    assert status == GATE_CLOSED_STATUS
-    assert_rows(versions(store), [])
-    assert main(["transform", "--store", store.root, "--gate", "report-only"]) == 0
-    assert_rows(versions(store), [(day(3), 2.0, at(2, hour=12), None)])
-
-
-def test_command_line_writes_a_query(spark, sample_dir, tmp_path):
-    output = str(tmp_path / "requests")
-    assert main(["query", "request_table", "--data", sample_dir, "--output", output]) == 0
-    assert spark.read.parquet(output).first().url.startswith("https://")

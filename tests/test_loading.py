@@ -1,6 +1,7 @@
 """Fetching, loading and repairing observations."""
 
 import io
+import random
 import urllib.error
 import urllib.response
 
@@ -34,6 +35,24 @@ def test_upsert_replaces_whole_rows_and_can_be_replayed(spark, loaded):
         assert_rows(stamped_highs(load_row_batches(loaded, batches)), expected)
 
 
+def test_one_pass_equals_loading_run_by_run(spark, store):
+    chance = random.Random(4)
+    runs = {
+        run: [(chance.choice("ABab"), chance.randrange(80, 100), chance.choice([None, 1.0, 2.0])) for _ in range(30)]
+        for run in range(12)
+    }
+    expected = []
+    for run, rows in runs.items():
+        keys = {(name, day(number)) for name, number, _ in rows}
+        expected = [row for row in expected if row[:2] not in keys]
+        expected += [(name, day(number), high, at(run)) for name, number, high in rows]
+
+    for together in (range(5), range(5, 12)):
+        rows = [staged_row(run, *row) for run in together for row in runs[run]]
+        observations = load_row_batches(store, frame(spark, schemas.ROW_BATCHES, chance.sample(rows, len(rows))))
+    assert_rows(observations.select("location_name", "weather_date", "temp_max", "ingested_at"), expected)
+
+
 def test_a_row_without_a_key_voids_its_run(spark, loaded):
     rows = [staged_row(5, "A", 1, 9.0), staged_row(5, None, 1, 9.0)]
     load_row_batches(loaded, frame(spark, schemas.ROW_BATCHES, rows))

@@ -46,25 +46,27 @@ def trailing(series):
     return {"total": F.sum("value").over(series.rowsBetween(-6, 0)), "previous": F.lag("value").over(series)}
 
 
-@pytest.mark.parametrize(("series_rows", "partitions"), [(1500, 8), (40, 40)], ids=["long blocks", "tiny blocks"])
-def test_split_series_give_the_plain_window_result(spark, series_rows, partitions):
+@pytest.mark.parametrize(("series_rows", "heavy_rows"), [(1500, 500), (40, 8)], ids=["long blocks", "tiny blocks"])
+def test_split_series_give_the_plain_window_result(spark, series_rows, heavy_rows):
     chance = random.Random(2)
     rows = [
         (name, chance.choice([None, 1, 1, 1, 2, 3]), chance.choice([None, 5, 5, *range(20)]))
-        for name, count in [("shared", series_rows), (None, series_rows), ("small", 20)]
+        for name, count in [("shared", series_rows), (None, series_rows), ("small", 8)]
         for _ in range(count)
     ]
     table = frame(spark, "name string, day int, value int", [*rows, *[("copies", 1, 1)] * series_rows])
     expected = rows_of(table.withColumns(trailing(Window.partitionBy("name").orderBy("day", "value"))))
-    with fixed_partitions(spark, partitions):
-        assert_rows(with_trailing_columns(table, ["name"], ["day", "value"], 6, trailing, heavy_rows=30), expected)
+    with fixed_partitions(spark, 16):
+        assert_rows(with_trailing_columns(table, ["name"], ["day", "value"], 6, trailing, heavy_rows), expected)
 
 
 def test_a_series_of_exact_copies_is_spread_over_tasks(spark):
     copies = spark.range(0, 32_000, 1, 32).selectExpr("'shared' AS name", "1 AS day", "1 AS value")
     with fixed_partitions(spark, 32):
         windowed = with_trailing_columns(copies, ["name"], ["day", "value"], 6, trailing, heavy_rows=1000)
-        largest_task = windowed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        # Counting a window column keeps Spark from pruning the window away.
+        per_task = windowed.groupBy(F.spark_partition_id()).agg(F.count("total").alias("rows"))
+        largest_task = per_task.agg(F.max("rows")).first()[0]
     assert largest_task <= 32_000 / 5
 
 
@@ -73,6 +75,7 @@ def test_spark_can_split_the_upsert_join_for_a_hot_key(spark):
         "IF(id % 2 = 0, 0, id) AS key", "IF(id % 99 = 0, id, NULL) AS run_ts", "sha1(string(id)) AS content"
     )
     small_limits = {
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",

@@ -69,3 +69,7 @@ def test_heavy_names_among_many_light_ones(spark):
     estimates = {row.location_name: row.estimated_rows for row in rows}
     assert estimates == pytest.approx({"": 0.333 * total, "one percent": 0.01 * total}, abs=0.005 * total)
     assert {row.total_rows for row in rows} == {total}
+
+
+def test_no_rows_have_no_heavy_names(spark):
+    assert heavy_names(spark.range(5).filter("id > 9").selectExpr("string(id) AS location_name")).collect() == []

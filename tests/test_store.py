@@ -98,7 +98,14 @@ def test_published_tables_can_be_read_by_name(spark, tmp_path, two_quarters):
     table.create_if_absent()
     assert spark.table("named_tables.raw_daily").dtypes == two_quarters.dtypes
     table.replace(two_quarters)
-    assert_highs(spark.newSession().table("named_tables.raw_daily"), 1.0, 2.0)
+    table.replace_periods({"2026-04-01"}, frame(spark, schemas.OBSERVATIONS, [observation("A", 100, 5.0)]))
+    assert_highs(spark.newSession().table("named_tables.raw_daily"), 1.0, 5.0)
+
+
+def test_a_private_column_stays_out_of_the_catalog(spark, store, two_quarters):
+    table = replace(store, database="private_columns")[replace(OBSERVATIONS, private="note double")]
+    assert "note" in table.replace(two_quarters.withColumn("note", two_quarters.temp_max)).columns
+    assert spark.table("private_columns.raw_daily").dtypes == store[OBSERVATIONS].read().dtypes == two_quarters.dtypes
 
 
 def test_scratch_lies_in_the_shared_folder(spark):

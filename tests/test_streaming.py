@@ -78,20 +78,25 @@ def test_health_counts_a_late_copy_once(store, land, run_with_crash):
     )
 
 
-def test_live_forecasts_follow_revisions_and_forget_old_days(store, land, run_with_crash):
+def test_live_forecasts_follow_revisions_and_forget_old_days(store, land, run_with_crash, monkeypatch):
     def start():
         return observations.start_live_forecasts(store, folder, settings=ForecastSettings(horizon_days=1))
 
-    first = [staged_row(5, "A", 1, 90.0), staged_row(5, "A", 2, 2.0), staged_row(5, "A", 3, 7.0)]
+    monkeypatch.setattr(observations, "COMPACT_EVERY", 4)
+    first = [staged_row(5, "A", number, high) for number, high in enumerate([1.0, 90.0, 2.0, 7.0])]
     folder = land(schemas.ROW_BATCHES, [*first, staged_row(5, "B", 1, None)])
     start().awaitTermination()
     untouched = ("B", day(2), 0.0, 0, day(1))
-    assert_rows(store[observations.LIVE_FORECASTS].read(), [("A", day(4), 33.0, 3, day(3)), untouched])
+    assert_rows(observations.live_forecasts(store), [("A", day(4), 25.0, 4, day(3)), untouched])
 
     land(schemas.ROW_BATCHES, [staged_row(6, "A", 3, None), staged_row(4, "A", 2, 99.0), staged_row(6, "A", 62, 4.0)])
-    run_with_crash(start, observations.RECENT_DAYS)
-    assert_rows(store[observations.LIVE_FORECASTS].read(), [("A", day(63), 3.0, 2, day(62)), untouched])
-    assert store[observations.RECENT_DAYS].read().count() == 4
+    run_with_crash(start, observations.FORECAST_UPDATES)
+    expected = [("A", day(63), 3.0, 2, day(62)), untouched]
+    assert_rows(observations.live_forecasts(store), expected)
+
+    land(schemas.ROW_BATCHES, [staged_row(7, "A", 1, 50.0)])
+    start().awaitTermination()
+    assert_rows(store[observations.FORECAST_UPDATES].read().drop("revision"), expected)
 
 
 def test_an_alert_is_withdrawn_when_a_late_day_explains_it(store, land, run_with_crash):
