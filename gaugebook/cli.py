@@ -47,6 +47,7 @@ _OPTIONS = {
     "--base-url": {"required": True, "help": "address of the weather service"},
     "--attempts": {"type": int, "default": DEFAULT_POLICY.attempts, "help": "calls per location before giving up"},
     "--tasks": {"type": int, "help": "Spark tasks that call the service at a time"},
+    "--backfill": {"action": "store_true", "help": "also fetch the older days that the store lacks"},
     "--skip-bad": {"action": "store_true", "help": "skip a bad response alone instead of voiding its run"},
     "--gate": {"type": transform.Gate, "choices": list(transform.Gate), "default": transform.Gate.ENFORCE},
     "--run-id": {"help": "name of the run to start or resume; by default its day"},
@@ -62,6 +63,7 @@ _OPTIONS = {
 }
 _STORE = ("--store", "--seed", "--database")
 _MODEL = ("--locations", "--lookback-days", "--horizon-days", "--window", "--target")
+_SERVICE = ("--base-url", "--attempts", "--tasks")
 _PACE = ("--interval", "--max-files")
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -91,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
 
-    add("fetch", _fetch, *_STORE, "--locations", "--base-url", "--as-of", "--lookback-days", "--attempts", "--tasks")
+    add("fetch", _fetch, *_STORE, *_SERVICE, "--locations", "--as-of", "--lookback-days", "--backfill")
     add("setup", _setup, *_STORE, *_MODEL, "--as-of", "--responses")
     add("daily", _daily, *_STORE, *_MODEL, "--as-of", "--responses", "--skip-bad", "--gate", "--run-id", "--stop-after")
     add("catch-up", _catch_up, *_STORE, *_MODEL, "--since", "--responses")
@@ -112,9 +114,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Call the weather service for every location and land the answers."""
-    policy = CallPolicy(attempts=args.attempts, tasks=args.tasks)
-    store, locations = _store(spark, args), read_locations(spark, args.locations)
-    fetch.fetch_payloads(store, locations, http_service(), args.base_url, _clock(args), args.lookback_days, policy)
+    fetch.fetch_payloads(
+        _store(spark, args),
+        read_locations(spark, args.locations),
+        http_service(),
+        args.base_url,
+        _clock(args),
+        lookback_days=args.lookback_days,
+        policy=CallPolicy(attempts=args.attempts, tasks=args.tasks),
+        backfill=args.backfill,
+    )
 
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Fetch the day's payloads and land them for the load."""
+"""Fetch payloads and land them for the load."""
 
 from datetime import date
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import instant
-from gaugebook.operators.locations import build_requests, unusable_entries
+from gaugebook.operators.locations import unusable_entries
 from gaugebook.operators.payloads import call_failure
+from gaugebook.operators.requests import daily_requests, gap_requests
 from gaugebook.settings import LOOKBACK_DAYS, RunClock
 from gaugebook.sources import tables
 from gaugebook.sources.service import DEFAULT_POLICY, CallPolicy, Service, fetch
@@ -20,15 +21,21 @@ def fetch_payloads(
     service: Service,
     base_url: str,
     clock: RunClock,
+    *,
     lookback_days: int = LOOKBACK_DAYS,
     policy: CallPolicy = DEFAULT_POLICY,
+    backfill: bool = False,
 ) -> DataFrame:
     """Call the service for every usable entry, land the answers and return them as landed.
 
+    With ``backfill``, the run also asks for the days before the lookback that the store lacks.
     Fetching again with the same clock replaces that run's answers. Entries that are unusable or
     whose calls all failed are reported in the ``fetch_failures`` table.
     """
-    requests = build_requests(locations, base_url, clock.as_of, lookback_days)
+    requests = daily_requests(locations, base_url, clock.as_of, lookback_days)
+    if backfill:
+        gaps = gap_requests(store[tables.OBSERVATIONS].read(), locations, base_url, clock.as_of, lookback_days)
+        requests = requests.unionByName(gaps.drop("missing_days"))
     answers = fetch(requests.withColumn("run_ts", instant(clock.stamp)), service, policy)
     is_this_run = F.col("run_ts") == instant(clock.stamp)
     run_day = {clock.stamp.date().isoformat()}
@@ -45,7 +52,8 @@ def fetch_payloads(
 
 
 def landed_responses(store: Store, first_day: date, last_day: date) -> DataFrame:
-    """The answers fetched on some days, as the load reads them. One without an id gets it from its entry and run."""
+    """The answers fetched on some days, as the load reads them. One without an id gets it from its request."""
     landed = store[tables.FETCHED_ANSWERS].read_since(first_day).filter(F.to_date("run_ts") <= last_day)
-    response_id = F.coalesce("response_id", F.xxhash64("run_ts").bitwiseXOR(F.col("location_id")))
-    return landed.withColumn("response_id", response_id).drop("attempts", "succeeded")
+    request_id = F.xxhash64("run_ts", "start_date").bitwiseXOR(F.col("location_id"))
+    identified = landed.withColumn("response_id", F.coalesce("response_id", request_id))
+    return identified.drop("start_date", "attempts", "succeeded")

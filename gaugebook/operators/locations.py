@@ -1,15 +1,10 @@
-"""The configured locations: parsing their lists and building their service requests."""
-
-from datetime import date, timedelta
-from urllib.parse import urlencode
+"""The configured locations: parsing their lists and telling the usable entries."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.geo import MAX_LATITUDE, MAX_LONGITUDE
 from gaugebook.functions.text import parse_degrees, parse_json
-from gaugebook.schemas import SERVICE_FIELDS
-from gaugebook.settings import LOOKBACK_DAYS
 
 # Coordinates are read as text, because lists give them both as numbers and as quoted numbers.
 _LIST_TYPE = "array<struct<name: string, lat: string, lon: string>>"
@@ -57,27 +52,6 @@ def configured_names(locations: DataFrame) -> DataFrame:
     return locations.select("location_name").dropna().distinct()
 
 
-def build_requests(locations: DataFrame, base_url: str, as_of: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """One request per usable entry, for the four daily metrics from the lookback's start to ``as_of``."""
-    dated = usable_entries(locations).withColumns(
-        {"start_date": F.lit(as_of - timedelta(days=lookback_days)), "end_date": F.lit(as_of)}
-    )
-    return dated.withColumn("url", request_url(base_url)).drop("lat", "lon")
-
-
-def request_url(base_url: str) -> Column:
-    """The address that asks for the days from ``start_date`` to ``end_date`` at ``lat`` and ``lon`` as typed."""
-    return F.format_string(
-        "%s/v1/forecast?latitude=%s&longitude=%s&start_date=%s&end_date=%s&%s",
-        F.lit(base_url.rstrip("/")),
-        F.url_encode(F.trim("lat")),
-        F.url_encode(F.trim("lon")),
-        F.col("start_date").cast("string"),
-        F.col("end_date").cast("string"),
-        F.lit(urlencode({"daily": list(SERVICE_FIELDS.values()), "timezone": "UTC"}, doseq=True)),
-    )
-
-
 def _coordinates(lat: Column, lon: Column) -> dict[str, Column]:
     return {"latitude": parse_degrees(lat, MAX_LATITUDE), "longitude": parse_degrees(lon, MAX_LONGITUDE)}
 

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugebook.session import shuffle_partitions
 from gaugebook.sources.scratch import materialize
 
 # No honest daily series comes near this length; only a name shared by many sites does.
@@ -59,7 +58,8 @@ def with_trailing_columns(
         return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
 
     is_heavy = series_hash.isin(*heavy_sizes)
-    tasks = min(sum(heavy_sizes.values()) // heavy_rows, shuffle_partitions(rows.sparkSession))
+    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(sum(heavy_sizes.values()) // heavy_rows, shuffle_partitions)
     blocks = _cut_into_blocks(rows.filter(is_heavy), [*keys, *order], tasks * BLOCKS_PER_TASK)
     own_rows = rows.filter(~is_heavy).withColumn("block", F.lit(0)).unionByName(blocks)
     return (

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gaugebook.jobs import ingest, maintenance
 from gaugebook.jobs.fetch import fetch_payloads
-from gaugebook.operators.locations import build_requests, parse_location_lists
+from gaugebook.operators.locations import parse_location_lists
 from gaugebook.operators.payloads import decode_responses
-from gaugebook.operators.series import gap_requests
+from gaugebook.operators.requests import daily_requests, gap_requests
 from gaugebook.operators.staging import normalize_rows, usable_rows
 from gaugebook.operators.upsert import preview_upsert
 from gaugebook.plans.context import FETCHED_DAY, LOADED_DAY, SERVICE_URL, trial_store
@@ -25,12 +25,13 @@ def locations_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_table(spark: SparkSession, data_dir: str, as_of: date = LOADED_DAY) -> DataFrame:
     """The day's service request for every usable location."""
-    return build_requests(read_input(spark, data_dir, "locations"), SERVICE_URL, as_of).drop("latitude", "longitude")
+    return daily_requests(read_input(spark, data_dir, "locations"), SERVICE_URL, as_of).drop("latitude", "longitude")
 
 
 def backfill_requests(spark: SparkSession, data_dir: str, as_of: date = LOADED_DAY) -> DataFrame:
     """The service requests that would fill the gaps which the daily lookback no longer reaches."""
-    return gap_requests(*read_inputs(spark, data_dir, "raw_daily", "locations"), SERVICE_URL, as_of)
+    requests = gap_requests(*read_inputs(spark, data_dir, "raw_daily", "locations"), SERVICE_URL, as_of)
+    return requests.drop("latitude", "longitude")
 
 
 def job_fetch(spark: SparkSession, data_dir: str, as_of: date = FETCHED_DAY) -> DataFrame:

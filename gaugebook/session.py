@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a small cached result shrink to few partitions, and so to few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keeps the state of the live forecasts, which grows with the number of locations, off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -31,8 +36,3 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         }
     config.update(settings or {})
     return SparkSession.builder.appName("gaugebook").config(map=config).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives its largest shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

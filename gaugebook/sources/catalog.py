@@ -1,0 +1,38 @@
+"""Making stored tables readable by name in Spark SQL."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create a catalog database unless it exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION ?", [location])
+
+
+def publish_view(
+    spark: SparkSession, database: str, name: str, schema: StructType, sources: Mapping[str, Sequence[str]]
+) -> None:
+    """Point a name at some Parquet folders. Replacing a view switches all of them at once.
+
+    Args:
+        sources: For each folder, the periods to read from it, or none if it isn't partitioned.
+    """
+    scans = []
+    for path, periods in sources.items():
+        scan = f"SELECT {', '.join(schema.names)} FROM parquet.{_quoted(path)}"
+        wanted = ", ".join(f"DATE'{period}'" for period in periods)
+        scans.append(f"{scan} WHERE period IN ({wanted})" if periods else scan)
+    query = " UNION ALL ".join(scans) or no_rows_sql(schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {query}")
+
+
+def no_rows_sql(schema: StructType) -> str:
+    """A query with the given columns that the optimizer knows to be empty."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return f"SELECT {', '.join(nulls)} WHERE false"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

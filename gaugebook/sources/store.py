@@ -9,6 +9,7 @@ that it replaces. A table has one writer at a time, and nothing here deletes any
 from __future__ import annotations
 
 import bisect
+import itertools
 import logging
 import math
 import uuid
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gaugebook.session import shuffle_partitions
+from gaugebook.sources import catalog
 from gaugebook.sources.files import Files
 from gaugebook.sources.inputs import input_path
 
@@ -33,7 +34,7 @@ Folders = dict[str, list[str]]
 # The period of rows without a date, and of all rows of an unpartitioned table.
 _UNDATED = date.min.isoformat()
 
-# A period gets so many buckets that writing this many periods occupies every shuffle partition.
+# A period gets so many buckets that writing this many periods occupies every core.
 _PERIODS_TO_FILL_CLUSTER = 4
 
 
@@ -60,7 +61,7 @@ class Period:
         rows = rows.withColumn("period", self.start())
         if self.cluster_by is None:
             return rows
-        buckets = math.ceil(shuffle_partitions(rows.sparkSession) / _PERIODS_TO_FILL_CLUSTER)
+        buckets = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / _PERIODS_TO_FILL_CLUSTER)
         bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(self.cluster_by), buckets))
         gathered = bucketed.hint("rebalance", "period", "bucket").drop("bucket")
         return gathered.sortWithinPartitions("period", self.cluster_by, self.column)
@@ -120,7 +121,10 @@ class Table:
         self.path = f"{store.root}/{spec.name}"
 
     def version(self) -> int:
-        """The number of the current version; 0 if the table was never written."""
+        """The number of the current version; 0 if the table was never written.
+
+        Versions are numbered without gaps, so a few probes find the last even among a stream's many.
+        """
 
         def is_free(number: int) -> bool:
             return not self._store.files.exists(self._version_path(number))
@@ -234,8 +238,9 @@ class Table:
         return [path] if Files(self._store.spark, path).exists(path) else []
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        spark = self._store.spark
-        return spark.read.schema(self._schema).parquet(*paths) if paths else spark.sql(_no_rows_sql(self._schema))
+        if not paths:
+            return self._store.spark.sql(catalog.no_rows_sql(self._schema))
+        return self._store.spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> Folders:
         folder = f"data/{uuid.uuid4().hex}"
@@ -262,33 +267,12 @@ class Table:
         return self._scan(self._paths(folders))
 
     def _update_catalog(self, folders: Folders) -> None:
-        """Point the table's name at the given folders. A view switches all periods at once."""
-        store = self._store
-        if store.database is None or not self._spec.in_catalog:
+        spark, files, database = self._store.spark, self._store.files, self._store.database
+        if database is None or not self._spec.in_catalog:
             return
-        public = StructType.fromDDL(self._spec.schema)
-        scans = []
-        for path, periods in self._periods_by_write(folders).items():
-            scan = f"SELECT {', '.join(public.names)} FROM parquet.{_quoted(store.files.absolute(path))}"
-            wanted = ", ".join(f"DATE'{period}'" for period in periods)
-            scans.append(f"{scan} WHERE period IN ({wanted})" if self._spec.period else scan)
-        database, query = _quoted(store.database), " UNION ALL ".join(scans) or _no_rows_sql(public)
-        location = store.files.absolute(f"{store.root}/catalog")
-        store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [location])
-        store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{self._spec.name} AS {query}")
-
-    def _periods_by_write(self, folders: Folders) -> dict[str, list[str]]:
-        writes: dict[str, list[str]] = {}
-        for period, held in folders.items():
-            for folder in held:
-                writes.setdefault(f"{self.path}/{folder.partition('/period=')[0]}", []).append(period)
-        return writes
-
-
-def _no_rows_sql(schema: StructType) -> str:
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return f"SELECT {', '.join(nulls)} WHERE false"
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+        sources: dict[str, list[str]] = {}
+        for folder in itertools.chain.from_iterable(folders.values()):
+            write, *period = folder.split("/period=")
+            sources.setdefault(files.absolute(f"{self.path}/{write}"), []).extend(period)
+        catalog.create_database(spark, database, files.absolute(f"{self._store.root}/catalog"))
+        catalog.publish_view(spark, database, self._spec.name, StructType.fromDDL(self._spec.schema), sources)

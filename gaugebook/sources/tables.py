@@ -15,7 +15,7 @@ QUARANTINED_BY_DAY = Period("run_ts", "day", cluster_by="location_name")
 
 # The daily flow, from first to last.
 FETCHED_ANSWERS = TableSpec(
-    "fetched_answers", f"{schemas.RESPONSES}, attempts int, succeeded boolean", period=BY_RUN_DAY
+    "fetched_answers", f"{schemas.RESPONSES}, start_date date, attempts int, succeeded boolean", period=BY_RUN_DAY
 )
 OBSERVATIONS = TableSpec(
     "raw_daily",

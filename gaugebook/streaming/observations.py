@@ -120,21 +120,26 @@ def _alert_batch(store: Store, reports: DataFrame, _batch_id: int, bound: float)
     touched = watched.periods_of(reports)
     if not touched:
         return
+    watched.rewrite(touched, lambda stored: merge_day_values(stored, reports))
+    recent = watched.periods(since=min(touched))
+    # Of the periods before the batch, only each name's last day can matter, so only that is shuffled.
+    older = _last_days(watched.read_periods(watched.periods() - recent))
     starts = reports.groupBy("location_name").agg(F.min("weather_date").alias("changed_from"))
+    series = older.unionByName(watched.read_periods(recent).drop("run_ts")).join(starts, "location_name")
     is_earlier = F.col("weather_date") < F.col("changed_from")
-    series = watched.rewrite(touched, lambda stored: merge_day_values(stored, reports)).join(starts, "location_name")
-    lead_in = (
-        series.filter(is_earlier)
-        .groupBy("location_name")
-        .agg(F.max("weather_date").alias("weather_date"), F.max_by("value", "weather_date").alias("value"))
-    )
-    raised = _swings(lead_in.unionByName(series.filter(~is_earlier).select(*lead_in.columns)), bound)
+    changed = series.filter(~is_earlier).drop("changed_from")
+    raised = _swings(_last_days(series.filter(is_earlier)).unionByName(changed), bound)
 
     def update(standing: DataFrame) -> DataFrame:
         kept = standing.join(starts, "location_name", "left").filter(F.col("changed_from").isNull() | is_earlier)
         return kept.drop("changed_from").unionByName(raised)
 
-    store[SWING_ALERTS].rewrite(watched.periods(since=min(touched)), update)
+    store[SWING_ALERTS].rewrite(recent, update)
+
+
+def _last_days(days: DataFrame) -> DataFrame:
+    last_value = F.max_by("value", "weather_date").alias("value")
+    return days.groupBy("location_name").agg(F.max("weather_date").alias("weather_date"), last_value)
 
 
 def _swings(days: DataFrame, bound: float) -> DataFrame:

@@ -4,9 +4,13 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 
 from gaugebook.sources.inputs import INPUT_SCHEMAS, input_path
 
+TOLERANCE = 1e-9
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -30,12 +34,18 @@ def assert_matches_sql(frame, connection, sql):
     expected = connection.sql(sql)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert frame.dtypes == list(zip(expected.columns, types, strict=True))
-    rows = expected.fetchall()
-    assert_rows(frame, rows)
-    assert rows, "the tables give this query nothing to find"
-
-
-def assert_rows(frame, expected, tolerance=1e-9):
+    wanted = _in_order(connection, expected.to_arrow_table())
+    got = _in_order(connection, frame.toArrow())
+    assert got.num_rows == wanted.num_rows > 0
+    for name in wanted.column_names:
+        if pa.types.is_floating(wanted[name].type):
+            assert got[name].is_null().equals(wanted[name].is_null()), name
+            np.testing.assert_allclose(got[name], wanted[name], rtol=1e-14, atol=TOLERANCE, err_msg=name)
+        else:
+            assert got[name].equals(wanted[name]), name
+
+
+def assert_rows(frame, expected, tolerance=TOLERANCE):
     """The frame holds exactly the expected rows, in any order, with doubles equal within the tolerance."""
     actual = sorted(rows_of(frame), key=_sort_key)
     expected = sorted(map(tuple, expected), key=_sort_key)
@@ -48,6 +58,14 @@ def rows_of(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def _in_order(connection, table):
+    """The table in an order like that of ``_sort_key``."""
+    doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in table.column_names if name not in doubles]
+    order = ", ".join([*exact, *(f"floor({name} * 1e5 + pi())" for name in doubles)])
+    return connection.from_arrow(table).order(order).to_arrow_table()
+
+
 def _sort_key(row):
     """Exact columns come first, so that rounding noise in doubles can't pair up the wrong rows."""
     exact = [repr(value) for value in row if not isinstance(value, float | list)]

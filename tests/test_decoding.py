@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 
 from gaugebook import schemas
 from gaugebook.operators.cleaning import repair_values
-from gaugebook.operators.locations import build_requests, parse_location_lists, usable_entries
+from gaugebook.operators.locations import parse_location_lists, usable_entries
 from gaugebook.operators.payloads import daily_rows, decode_responses
+from gaugebook.operators.requests import daily_requests
 from gaugebook.operators.staging import normalize_rows
 from gaugebook.sources.inputs import read_locations
 from tests.compare import assert_rows
@@ -105,7 +106,7 @@ def test_only_decimal_degrees_are_usable(spark):
 
 def test_request_keeps_coordinates_as_typed(spark):
     entries = frame(spark, schemas.LOCATIONS, [(1, "A", " +1.50", "2e+1")])
-    request = build_requests(entries, "https://weather.example//", date(2026, 3, 1), lookback_days=2).first()
+    request = daily_requests(entries, "https://weather.example//", date(2026, 3, 1), lookback_days=2).first()
     assert request.url == (
         "https://weather.example/v1/forecast?latitude=%2B1.50&longitude=2e%2B1&start_date=2026-02-27"
         "&end_date=2026-03-01&daily=temperature_2m_max&daily=temperature_2m_min&daily=temperature_2m_mean"

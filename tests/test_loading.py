@@ -1,9 +1,11 @@
 """Fetching, loading and repairing observations."""
 
 import io
+import json
 import random
 import urllib.error
 import urllib.response
+from datetime import timedelta
 
 import pytest
 
@@ -12,9 +14,9 @@ from gaugebook.jobs.fetch import fetch_payloads, landed_responses
 from gaugebook.jobs.ingest import load_responses, load_row_batches
 from gaugebook.jobs.maintenance import repair_keys
 from gaugebook.sources import tables
-from gaugebook.sources.service import CallPolicy, http_service
+from gaugebook.sources.service import Answer, CallPolicy, Service, http_service
 from tests.compare import assert_rows
-from tests.rows import at, day, frame, observation, payload, response, series, staged_row
+from tests.rows import at, day, frame, locations, observation, payload, response, series, staged_row
 
 
 @pytest.fixture
@@ -111,3 +113,17 @@ def test_fetch_retries_lands_and_reports(spark, store):
     assert_rows(failures, [(3, "http_error"), (4, "timeout"), (95, "bad_coordinate")])
     observations = load_responses(store, landed_responses(store, day(1), day(1)), whole_runs=False)
     assert_rows(observations.select("location_name", "temp_max"), [("site 1", 4.0), ("site 2", 4.0)])
+
+
+def test_a_backfill_closes_old_gaps(spark, store):
+    def answer(request, _attempt, _timeout_seconds):
+        first, last = request["start_date"], request["end_date"]
+        days = [(first + timedelta(days=number)).isoformat() for number in range((last - first).days + 1)]
+        return Answer(200, json.dumps({"daily": {"time": days}}))
+
+    store[tables.OBSERVATIONS].replace(frame(spark, schemas.OBSERVATIONS, [observation("A", -5, 1.0)]))
+    clock, url = RunClock.for_day(day(70)), "https://weather.example"
+    landed = fetch_payloads(store, locations(spark, "A"), Service(answer), url, clock, backfill=True)
+    assert_rows(landed.select("start_date"), [(day(-4),), (day(1),), (day(10),)])
+    observations = load_responses(store, landed_responses(store, day(70), day(70)))
+    assert_rows(observations.select("weather_date"), [(day(number),) for number in range(-5, 71)])
