@@ -1,11 +1,12 @@
 """Audits that find faults which the mart's own tests can't see."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import is_finite, nan_as_null
 from gaugebook.functions.windows import all_rows
 from gaugebook.operators.series import consecutive_runs, daily_highs
+from gaugebook.operators.skew import heavy_keys, with_trailing_columns
 from gaugebook.operators.staging import with_key_check
 
 # The range of air temperatures on Earth, in degrees Celsius.
@@ -82,14 +83,19 @@ def neighbour_outliers(observations: DataFrame, tolerance: float = 10.0, min_rea
 
 def revision_profile(batches: DataFrame) -> DataFrame:
     """How often and how far the next fetch revised a high, by the day's age at the earlier fetch."""
-    site_day = ["location_name", "latitude", "longitude", "weather_date"]
+    site = ["location_name", "latitude", "longitude"]
+    site_day = [*site, "weather_date"]
     rows = with_key_check(batches).filter(F.col("problem").isNull() & is_finite("temp_max"))
     reports = rows.groupBy(*site_day, "run_ts").agg(F.max("temp_max").alias("high"))
-    next_high = F.lead("high").over(Window.partitionBy(*site_day).orderBy("run_ts"))
+
+    def earlier_report(runs: WindowSpec) -> dict[str, Column]:
+        return {"earlier_high": F.lag("high").over(runs), "earlier_run": F.lag("run_ts").over(runs)}
+
     return (
-        reports.withColumn("change", F.abs(next_high - F.col("high")))
-        .filter(F.col("change").isNotNull())
-        .groupBy(F.datediff(F.col("run_ts").cast("date"), "weather_date").alias("age_days"))
+        with_trailing_columns(reports, site_day, ["run_ts"], 1, earlier_report, heavy_keys(batches, site))
+        .dropna(subset="earlier_run")
+        .withColumn("change", F.abs(F.col("high") - F.col("earlier_high")))
+        .groupBy(F.datediff(F.to_date("earlier_run"), "weather_date").alias("age_days"))
         .agg(
             F.count("*").alias("pair_count"),
             F.count_if(F.col("change") > 0).alias("revised_count"),

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gaugebook.jobs.forecast import issue_forecasts, refresh_final, training_rows
 from gaugebook.jobs.ingest import load_responses, quarantine
 from gaugebook.jobs.transform import Gate, create_staging_view, publish_mart, run_data_tests, snapshot_behind_gate
-from gaugebook.operators.forecast import rolling_mean_forecast
+from gaugebook.operators.forecast import rolling_mean_forecasts_by_day
 from gaugebook.operators.payloads import daily_rows, decode_responses
-from gaugebook.operators.upsert import upsert_observations
+from gaugebook.operators.upsert import states_by_day, upsert_observations
 from gaugebook.settings import DEFAULT_FORECAST, ForecastSettings, RunClock
 from gaugebook.sources import tables
 from gaugebook.sources.scratch import cached
@@ -126,18 +126,18 @@ def catch_up(
 ) -> DataFrame:
     """Issue the forecast that each missed day would have issued, load all days, and return ``issued_forecasts``.
 
-    A day's forecast needs only its lookback, so earlier days are applied to just those rows and the
+    The lookback is replayed as it stood on each day, so all days are forecast in one pass and the
     observation table is written once, at the end. Days that were issued before are left as they
     are, since the table may by now hold hindsight. A bad response is set aside alone.
     """
     issued = store[tables.ISSUED_FORECASTS]
-    run_day = F.col("run_ts").cast("date")
     with cached(decode_responses(responses)) as decoded:
         quarantine(store, decoded)
         rows = daily_rows(decoded)
-        for day in sorted(issued.periods_of(decoded.withColumn("as_of", run_day)) - issued.periods()):
-            as_of = date.fromisoformat(day)
-            known = upsert_observations(training_rows(store, as_of, settings), rows.filter(run_day <= as_of))
-            issued.append(rolling_mean_forecast(known, locations, as_of, settings).withColumn("as_of", F.lit(as_of)))
+        missed = issued.periods_of(responses.withColumn("as_of", F.to_date("run_ts"))) - issued.periods()
+        if missed:
+            days = sorted(map(date.fromisoformat, missed))
+            states = states_by_day(training_rows(store, days[0], settings), rows, days)
+            issued.append(rolling_mean_forecasts_by_day(states, locations, days, settings))
         store[tables.OBSERVATIONS].merge(rows, upsert_observations)
     return issued.read()

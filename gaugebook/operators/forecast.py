@@ -31,31 +31,9 @@ def training_summary(
     The training dates count valueless rows too, and the forecast starts on the day after the last
     of them, or on ``as_of`` if there is none.
     """
-    unknown = [metric for metric in metrics if metric not in METRICS or metric not in observations.columns]
-    if unknown or not metrics:
-        raise ValueError(f"metrics must be metric columns of the observations, got {list(metrics)}")
-
-    history = observations.filter(F.col("weather_date") >= settings.first_day(as_of))
-    bounds = history.groupBy("location_name").agg(
-        F.count("*").alias("history_rows"),
-        F.min("weather_date").alias("train_start_date"),
-        F.max("weather_date").alias("train_end_date"),
-    )
-    metrics = list(dict.fromkeys(metrics))
-    values = history.unpivot(["location_name", "weather_date"], metrics, "metric", "value")
-    return (
-        configured_names(locations)
-        .join(bounds, "location_name", "left")
-        .withColumn("metric", F.explode(F.lit(metrics)))
-        .join(last_values(values, ["location_name", "metric"], settings.window), ["location_name", "metric"], "left")
-        .withColumns(
-            {
-                "history_rows": F.coalesce("history_rows", F.lit(0)),
-                "last_values": F.coalesce("last_values", F.array()),
-                "first_date": F.coalesce(F.date_add("train_end_date", 1), F.lit(as_of)),
-            }
-        )
-    )
+    day = F.lit(as_of)
+    wanted = configured_names(locations).withColumn("as_of", day)
+    return _summarize(observations.withColumn("as_of", day), wanted, ["location_name"], settings, metrics)
 
 
 def over_horizon(forecasts: DataFrame, first_date: Column, horizon_days: int) -> DataFrame:
@@ -69,16 +47,16 @@ def rolling_mean_forecast(
     observations: DataFrame, locations: DataFrame, as_of: date, settings: ForecastSettings = DEFAULT_FORECAST
 ) -> DataFrame:
     """Predict the mean of each configured name's last values for every day of the horizon."""
-    summary = training_summary(observations, locations, as_of, settings, [settings.target])
-    predicted = summary.withColumn("predicted_temp_max", array_mean(F.col("last_values"), settings.fallback))
-    return over_horizon(predicted, F.col("first_date"), settings.horizon_days).select(
-        "location_name",
-        "forecast_date",
-        "predicted_temp_max",
-        F.lit(settings.model_name).alias("model_name"),
-        "train_start_date",
-        "train_end_date",
-    )
+    return _flat_forecast(training_summary(observations, locations, as_of, settings, [settings.target]), settings)
+
+
+def rolling_mean_forecasts_by_day(
+    states: DataFrame, locations: DataFrame, days: Sequence[date], settings: ForecastSettings = DEFAULT_FORECAST
+) -> DataFrame:
+    """The forecasts of several days at once. ``states`` holds the observations as they stood on each ``as_of``."""
+    wanted = configured_names(locations).withColumn("as_of", F.explode(F.lit(list(days))))
+    summary = _summarize(states, wanted, ["location_name", "as_of"], settings, [settings.target])
+    return _flat_forecast(summary, settings, "as_of")
 
 
 def metric_forecasts(
@@ -203,3 +181,44 @@ def borrowed_forecasts(
         "distance_km",
         F.coalesce("prediction", F.lit(settings.fallback)).alias("predicted_temp_max"),
     )
+
+
+def _summarize(
+    states: DataFrame, wanted: DataFrame, keys: list[str], settings: ForecastSettings, metrics: Sequence[str]
+) -> DataFrame:
+    metrics = list(dict.fromkeys(metrics))
+    if not metrics or not set(metrics) <= set(METRICS) & set(states.columns):
+        raise ValueError(f"metrics must be metric columns of the observations, got {metrics}")
+
+    history = states.filter(F.col("weather_date") >= F.date_sub("as_of", settings.lookback_days))
+    bounds = history.groupBy(*keys).agg(
+        F.count("*").alias("history_rows"),
+        F.min("weather_date").alias("train_start_date"),
+        F.max("weather_date").alias("train_end_date"),
+    )
+    values = history.unpivot([*keys, "weather_date"], metrics, "metric", "value")
+    return (
+        wanted.join(bounds, keys, "left")
+        .withColumn("metric", F.explode(F.lit(metrics)))
+        .join(last_values(values, [*keys, "metric"], settings.window), [*keys, "metric"], "left")
+        .withColumns(
+            {
+                "history_rows": F.coalesce("history_rows", F.lit(0)),
+                "last_values": F.coalesce("last_values", F.array()),
+                "first_date": F.coalesce(F.date_add("train_end_date", 1), "as_of"),
+            }
+        )
+    )
+
+
+def _flat_forecast(summary: DataFrame, settings: ForecastSettings, *kept: str) -> DataFrame:
+    predicted = summary.withColumn("predicted_temp_max", array_mean(F.col("last_values"), settings.fallback))
+    return over_horizon(predicted, F.col("first_date"), settings.horizon_days).select(
+        *kept,
+        "location_name",
+        "forecast_date",
+        "predicted_temp_max",
+        F.lit(settings.model_name).alias("model_name"),
+        "train_start_date",
+        "train_end_date",
+    )

@@ -1,6 +1,7 @@
 """Per-key work that stays spread over the cluster when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from gaugebook.sources.scratch import materialize
 
 # No honest daily series comes near this length; only a name shared by many sites does.
-HEAVY_SERIES_ROWS = 200_000
+HEAVY_KEY_ROWS = 200_000
 
-# Bounds the list of series to split. Any series left out holds under 1/10,000 of the rows.
-MAX_HEAVY_SERIES = 10_000
+# Bounds the list of keys to split. One left out holds under 1/10,000 of the rows and is computed whole.
+MAX_HEAVY_KEYS = 10_000
 
 # Blocks reach their tasks by hash, so it takes several small ones per task to even the load.
 BLOCKS_PER_TASK = 4
@@ -38,30 +39,45 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return table.select("lookup_key.*", *table.columns[1:])
 
 
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The keys that are too large for one task: a condition for their rows, and the tasks those need."""
+
+    condition: Column
+    tasks: int
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str], more_than: int = HEAVY_KEY_ROWS) -> HeavyKeys:
+    """Find the keys with over ``more_than`` rows. This runs one count over the key columns."""
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash).count().filter(F.col("count") > more_than)
+    sizes = dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
+    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return HeavyKeys(key_hash.isin(list(sizes)), min(sum(sizes.values()) // more_than, shuffle_partitions))
+
+
 def with_trailing_columns(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     depth: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
-    heavy_rows: int = HEAVY_SERIES_ROWS,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Add window columns that look back at most ``depth`` rows within each ordered series.
 
-    The result is that of a plain window over ``keys``. But a series of more than ``heavy_rows`` rows
-    is cut into consecutive blocks that are computed side by side, each led in by a copy of the
-    ``depth`` rows before it. Finding such series runs one count over the key columns.
+    The result is that of a plain window over ``keys``. But a heavy series is cut into consecutive
+    blocks that are computed side by side, each led in by a copy of the ``depth`` rows before it.
+
+    Args:
+        heavy: The series to cut, if they can be found more cheaply than by counting ``rows``.
     """
-    series_hash = F.xxhash64(*keys)
-    heavy_sizes = _frequent_values(rows, series_hash, heavy_rows)
-    if not heavy_sizes:
+    heavy = heavy or heavy_keys(rows, keys)
+    if not heavy.tasks:
         return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
 
-    is_heavy = series_hash.isin(*heavy_sizes)
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(sum(heavy_sizes.values()) // heavy_rows, shuffle_partitions)
-    blocks = _cut_into_blocks(rows.filter(is_heavy), [*keys, *order], tasks * BLOCKS_PER_TASK)
-    own_rows = rows.filter(~is_heavy).withColumn("block", F.lit(0)).unionByName(blocks)
+    blocks = _cut_into_blocks(rows.filter(heavy.condition), [*keys, *order], heavy.tasks * BLOCKS_PER_TASK)
+    own_rows = rows.filter(~heavy.condition).withColumn("block", F.lit(0)).unionByName(blocks)
     return (
         own_rows.withColumn("is_own", F.lit(True))
         .unionByName(_lead_in_rows(blocks, keys, order, depth).withColumn("is_own", F.lit(False)))
@@ -71,11 +87,6 @@ def with_trailing_columns(
     )
 
 
-def _frequent_values(rows: DataFrame, value: Column, more_than: int) -> dict[int, int]:
-    counts = rows.groupBy(value).count().filter(F.col("count") > more_than)
-    return dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_SERIES).collect())
-
-
 def _cut_into_blocks(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """Number even, consecutive ranges of the rows. Exact copies are told apart by their input partition."""
     ranged = rows.withColumn("block", F.spark_partition_id()).repartitionByRange(count, *order, "block")

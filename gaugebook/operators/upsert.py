@@ -4,6 +4,9 @@ Applying runs one after the other leaves each key as the latest run holding it w
 number of runs is applied in a single pass, and replaying them changes nothing.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,25 @@ def keep_latest_runs(rows: DataFrame, key: list[str]) -> DataFrame:
     return _with_latest_run(rows, key).filter(F.col("run_ts").eqNullSafe(F.col("latest_run"))).drop("latest_run")
 
 
+def states_by_day(stored: DataFrame, incoming: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The table as it would stand at the end of each day, told apart by ``as_of``, if runs were loaded on their day.
+
+    A row stands from the day of its run until the day of its key's next run.
+    """
+    runs = lookup_table(incoming, OBSERVATION_KEY, F.collect_set("run_ts").alias("runs"))
+    own_run, as_of = F.col("run_ts"), F.col("as_of")
+    next_run = F.array_min(F.filter("runs", lambda run: own_run.isNull() | (run > own_run)))
+    return (
+        stored.unionByName(incoming, allowMissingColumns=True)
+        .join(runs, OBSERVATION_KEY, "left")
+        .withColumns({"ingested_at": F.coalesce(own_run, "ingested_at"), "replaced_on": F.to_date(next_run)})
+        .withColumn("as_of", F.explode(F.lit(list(days))))
+        .filter(own_run.isNull() | (F.to_date(own_run) <= as_of))
+        .filter(F.col("replaced_on").isNull() | (as_of < F.col("replaced_on")))
+        .select("as_of", *stored.columns)
+    )
+
+
 def preview_upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per incoming key: the rows an upsert would delete and insert, and whether any value changes."""
     in_reach = on_dates(stored, incoming, "weather_date")

@@ -34,8 +34,9 @@ Folders = dict[str, list[str]]
 # The period of rows without a date, and of all rows of an unpartitioned table.
 _UNDATED = date.min.isoformat()
 
-# A period gets so many buckets that writing this many periods occupies every core.
-_PERIODS_TO_FILL_CLUSTER = 4
+# Clustered writes deal each period into buckets, and those onto ample partitions for Spark to even out.
+_CORES_PER_BUCKET = 4
+_PARTITIONS_PER_BUCKET = 32
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,9 @@ class Period:
         rows = rows.withColumn("period", self.start())
         if self.cluster_by is None:
             return rows
-        buckets = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / _PERIODS_TO_FILL_CLUSTER)
+        buckets = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / _CORES_PER_BUCKET)
         bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(self.cluster_by), buckets))
-        gathered = bucketed.hint("rebalance", "period", "bucket").drop("bucket")
+        gathered = bucketed.hint("rebalance", buckets * _PARTITIONS_PER_BUCKET, "period", "bucket").drop("bucket")
         return gathered.sortWithinPartitions("period", self.cluster_by, self.column)
 
 

@@ -1,5 +1,8 @@
 """Every query whose result SQL can state gives that result, on tables full of faults."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from gaugebook.plans.catalogue import all_queries, has_sql, sql_for
@@ -9,3 +12,8 @@ from tests.compare import assert_matches_sql
 @pytest.mark.parametrize("name", [name for name in all_queries() if has_sql(name)])
 def test_query_matches_its_sql(spark, awkward_dir, awkward_db, name):
     assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_db, sql_for(name))
+
+
+def test_every_query_is_documented():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert all_queries().keys() <= set(documented)

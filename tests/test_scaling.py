@@ -3,6 +3,7 @@
 import io
 import random
 from contextlib import contextmanager, redirect_stdout
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugebook.operators.forecast import rolling_mean_forecast
 from gaugebook.operators.mart import mart_rows
 from gaugebook.operators.payloads import daily_rows, decode_responses
-from gaugebook.operators.skew import with_trailing_columns
+from gaugebook.operators.skew import heavy_keys, with_trailing_columns
 from gaugebook.operators.upsert import keep_latest_runs
 from gaugebook.plans.context import LOADED_DAY, read_staging
 from gaugebook.sources.inputs import read_input, read_inputs
@@ -42,12 +43,14 @@ def fixed_partitions(spark, count):
     return settings(spark, uncoalesced)
 
 
-def trailing(series):
-    return {"total": F.sum("value").over(series.rowsBetween(-6, 0)), "previous": F.lag("value").over(series)}
+def trailing(series, depth=6):
+    return {"total": F.sum("value").over(series.rowsBetween(-depth, 0)), "previous": F.lag("value").over(series)}
 
 
+@pytest.mark.parametrize("depth", [1, 6])
 @pytest.mark.parametrize(("series_rows", "heavy_rows"), [(1500, 500), (40, 8)], ids=["long blocks", "tiny blocks"])
-def test_split_series_give_the_plain_window_result(spark, series_rows, heavy_rows):
+def test_split_series_give_the_plain_window_result(spark, series_rows, heavy_rows, depth):
+    columns = partial(trailing, depth=depth)
     chance = random.Random(2)
     rows = [
         (name, chance.choice([None, 1, 1, 1, 2, 3]), chance.choice([None, 5, 5, *range(20)]))
@@ -55,15 +58,17 @@ def test_split_series_give_the_plain_window_result(spark, series_rows, heavy_row
         for _ in range(count)
     ]
     table = frame(spark, "name string, day int, value int", [*rows, *[("copies", 1, 1)] * series_rows])
-    expected = rows_of(table.withColumns(trailing(Window.partitionBy("name").orderBy("day", "value"))))
+    expected = rows_of(table.withColumns(columns(Window.partitionBy("name").orderBy("day", "value"))))
     with fixed_partitions(spark, 16):
-        assert_rows(with_trailing_columns(table, ["name"], ["day", "value"], 6, trailing, heavy_rows), expected)
+        heavy = heavy_keys(table, ["name"], heavy_rows)
+        assert_rows(with_trailing_columns(table, ["name"], ["day", "value"], depth, columns, heavy), expected)
 
 
 def test_a_series_of_exact_copies_is_spread_over_tasks(spark):
     copies = spark.range(0, 32_000, 1, 32).selectExpr("'shared' AS name", "1 AS day", "1 AS value")
     with fixed_partitions(spark, 32):
-        windowed = with_trailing_columns(copies, ["name"], ["day", "value"], 6, trailing, heavy_rows=1000)
+        heavy = heavy_keys(copies, ["name"], more_than=1000)
+        windowed = with_trailing_columns(copies, ["name"], ["day", "value"], 6, trailing, heavy)
         # Counting a window column keeps Spark from pruning the window away.
         per_task = windowed.groupBy(F.spark_partition_id()).agg(F.count("total").alias("rows"))
         largest_task = per_task.agg(F.max("rows")).first()[0]
