@@ -13,8 +13,10 @@ from tests.compare import connect
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        local_cores=4,
+        local_cores=8,
         settings={
+            "spark.default.parallelism": "4",
+            "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
             # The tests run many tiny plans once each, which the JVM's quick compiler suits best.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state gives that result, on tables full of faults."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,22 @@ import pytest
 from gaugebook.plans.catalogue import all_queries, has_sql, sql_for
 from tests.compare import assert_matches_sql
 
+WITH_SQL = [name for name in all_queries() if has_sql(name)]
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if has_sql(name)])
-def test_query_matches_its_sql(spark, awkward_dir, awkward_db, name):
-    assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_db, sql_for(name))
+
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    """The selected queries, started side by side: on small tables each one leaves most cores idle."""
+    tests = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(all_queries()[name], spark, awkward_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(results, awkward_db, name):
+    assert_matches_sql(results[name].result(), awkward_db, sql_for(name))
 
 
 def test_every_query_is_documented():
