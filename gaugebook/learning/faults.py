@@ -28,6 +28,9 @@ IMPOSSIBLE_SCORE = 10.0
 MIN_SEASON_DAYS = 10
 MIN_CELL_SITES = 3
 
+# One-degree cells are numbered row by row, from longitude -180 to 180 inclusive.
+CELLS_PER_ROW = 361
+
 # Signals are counted in bins of this width up to this magnitude, which bounds their histograms.
 BIN_WIDTH = 0.05
 LARGEST_SIGNAL = 200.0
@@ -114,7 +117,7 @@ def _stuck_spread() -> Column:
 def _site_days(rows: DataFrame) -> DataFrame:
     """Per site and date: the month's median temperatures, and for how many days in all the high stood still."""
     season = Window.partitionBy(*_SITE, "month_no")
-    cell = F.when(has_coordinates(), F.floor("latitude") * 1000 + F.floor("longitude"))
+    cell = F.when(has_coordinates(), F.floor("latitude") * CELLS_PER_ROW + F.floor("longitude"))
 
     def normal(name: str) -> Column:
         return F.when(F.count(name).over(season) >= MIN_SEASON_DAYS, F.median(name).over(season))

@@ -116,6 +116,7 @@ def _monthly_differences(months: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per pair and month, the median of the daily differences, which single faulty days don't move."""
     theirs = months.select(F.col("location_name").alias("neighbour"), "month_start", F.col("highs").alias("theirs"))
     daily = F.array_compact(F.zip_with("highs", "theirs", lambda own, other: own - other))
+    # Passing the array through a generator makes Spark build it once for both the filter and the median.
     return (
         months.join(pairs, "location_name")
         .join(theirs, ["neighbour", "month_start"])
