@@ -16,8 +16,8 @@ BATCH_BYTES = 1 << 19
 
 
 def utf8(text: Column | str) -> Column:
-    """The bytes of a text; none for null."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    """The bytes of a text as valid UTF-8; none for null."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary")
 
 
 def byte_slices(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
@@ -60,6 +60,18 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in widened.schema[name].dataType.names}).drop(name)
 
 
-def hash_sample(rows: DataFrame, size: int, *keys: Column | str) -> DataFrame:
-    """At most ``size`` rows, picked by a hash of their keys and so the same in every run."""
-    return rows.orderBy(F.xxhash64(*keys, F.lit("sample"))).limit(size)
+def hash_sample(rows: DataFrame, size: int, key: Column | str, total: int | None = None) -> DataFrame:
+    """At most ``size`` rows with distinct keys, picked by a hash of the key and so the same in every run.
+
+    The table is thinned where it is read, so only about twice that many rows are ever shuffled.
+    ``total`` is its number of rows, if that is known already.
+    """
+    share = (2 * size + 64) / max(rows.count() if total is None else total, 1)
+    draw = work_name("draw")
+    drawn = rows.withColumn(draw, uniform_hash(key, F.lit("sample"))).filter(F.col(draw) < share)
+    return drawn.dropDuplicates([draw]).orderBy(draw).limit(size).drop(draw)
+
+
+def uniform_hash(*keys: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the keys."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53

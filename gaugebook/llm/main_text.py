@@ -57,7 +57,7 @@ def extract_main_text(
     """
 
     def extract(raw: bytes) -> tuple[str, int, int]:
-        blocks = split_blocks(raw.decode(errors="replace"))
+        blocks = split_blocks(raw.decode())
         labels = settle_by_neighbours(blocks, classify_blocks(blocks, rules))
         kept = [block.text for block, label in zip(blocks, labels) if label == GOOD]
         return separator.join(kept), len(blocks), len(kept)

@@ -116,7 +116,7 @@ def measure_text(raw: bytes) -> tuple[int, int, int, int, int, int]:
     """Words, code points in words, symbols, lines, repeated lines and words in repeated windows."""
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
-    word_chars = len(b"".join(words).decode(errors="replace"))
+    word_chars = len(b"".join(words).decode())
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
     return len(words), word_chars, symbols, len(lines), len(lines) - len(set(lines)), _repeat_words(words)
 

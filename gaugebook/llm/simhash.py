@@ -134,9 +134,10 @@ def _rooted_fingerprints(prints: DataFrame, settings: SimHashSettings) -> DataFr
 
 
 def _deal_to_shards(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
-    size = min(distinct.count() * SAMPLE_PER_SHARD // settings.shard_size, settings.max_sample)
-    sample = hash_sample(distinct.select("fingerprint"), size, "fingerprint").toArrow()[0].to_numpy().view(np.uint64)
-    trees = [fit_upper_tree(sample, half, settings.max_distance, SAMPLE_PER_SHARD) for half in HALVES]
+    total = distinct.count()
+    size = min(total * SAMPLE_PER_SHARD // settings.shard_size, settings.max_sample)
+    sample = hash_sample(distinct.select("fingerprint"), size, "fingerprint", total).toArrow()[0].to_numpy()
+    trees = [fit_upper_tree(sample.view(np.uint64), half, settings.max_distance, SAMPLE_PER_SHARD) for half in HALVES]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
