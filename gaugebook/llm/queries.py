@@ -4,11 +4,21 @@ Each applies one operator to a whole table and reduces its output to flat column
 store and compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.llm.embedding_dedup import embedding_groups
+from gaugebook.llm.language import LanguageModel, fit_language_model, identify_languages
 from gaugebook.llm.licenses import scan_licenses
 from gaugebook.llm.main_text import extract_main_text
+from gaugebook.llm.mixing import DomainModel, Mixture, assign_rates, fit_domain_model
+from gaugebook.llm.packing import pack_documents
+from gaugebook.llm.pii import find_personal_data, fit_detector
+from gaugebook.llm.pii_candidates import CERTAIN_KINDS
+from gaugebook.llm.pii_examples import planted_examples
+from gaugebook.llm.quality_model import fit_quality_model, score_quality
 from gaugebook.llm.quality_rules import apply_quality_rules
 from gaugebook.llm.simhash import simhash_groups
 from gaugebook.sources.inputs import input_path
@@ -16,12 +26,69 @@ from gaugebook.sources.inputs import input_path
 # The plain names of the three commonest licences, which the licence report counts on their own.
 BASE_LICENSE_PHRASES = ("mit license", "apache license", "general public license")
 
+# Documents whose id's checksum leaves this remainder by this divisor are never learned from.
+QUALITY_HOLDOUT = (0, 5)
+LANGUAGE_HOLDOUT = (1, 3)
+
+QUALITY_BAR = 0.3
+
+# The quality model's metadata: the recorded length, in powers of two.
+QUALITY_METADATA = ("floor(log2(n_chars))",)
+
+# Less English and far less junk than a crawl holds, reached without repeating any document.
+MIXTURE = Mixture({"en": 0.52, "de": 0.16, "fr": 0.16, "es": 0.11, "low_quality": 0.05}, budget=0.7, max_rate=1.0)
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a corpus table with all its columns."""
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def is_held_out(remainder: int, divisor: int) -> Column:
+    """Whether a row's ``doc_id`` lies in a fold. A null id lies in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % divisor).eqNullSafe(remainder)
+
+
+def language_model(docs: DataFrame) -> LanguageModel:
+    """Learn the languages from the documents that are not held out."""
+    return fit_language_model(docs.filter(~is_held_out(*LANGUAGE_HOLDOUT)))
+
+
+def domain_model(docs: DataFrame, labels: DataFrame) -> DomainModel:
+    """Learn domains from the labelled documents: good ones belong to their language, others to ``low_quality``."""
+    marks = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    domain = F.when(F.col("quality") == 0, "low_quality").when(F.col("quality") == 1, F.col("lang"))
+    return fit_domain_model(docs.select("doc_id", "text", "lang").join(marks, "doc_id").withColumn("domain", domain))
+
+
+def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents and add ``ids_crc32``, the checksum of each piece. The folder defaults to ``$TOKENIZER_DIR``."""
+    pieces = pack_documents(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the counts and a digest of the spans in strict formats, and all spans found."""
+    docs = read_table(spark, data_dir, "documents")
+    certain = F.filter("pii_spans", lambda span: span["kind"].isin(*CERTAIN_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pii_spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_personal_data(docs, fit_detector(planted_examples(docs))).select(
+        "doc_id",
+        *map(count, CERTAIN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed("pii_spans").alias("spans"),
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where the commonest licences are named, all licences found, and their terms."""
     base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_LICENSE_PHRASES))
@@ -39,6 +106,18 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the learned quality score, the label that it predicts, and whether it was held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(*QUALITY_HOLDOUT)
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").filter(~held_out), QUALITY_METADATA)
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= QUALITY_BAR).cast("int").alias("predicted"),
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its measures, whether it is too short or repetitive, and the verdict of all rules."""
     return apply_quality_rules(read_table(spark, data_dir, "documents")).select(
@@ -63,6 +142,37 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its main language with a score, all its languages' shares, and whether it was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    shares = F.transform("lang_shares", lambda part: F.format_string("%s:%.3f", part["lang"], part["share"]))
+    return identify_languages(docs, language_model(docs)).select(
+        "doc_id",
+        is_held_out(*LANGUAGE_HOLDOUT).alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        F.array_join(shares, ",").alias("shares"),
+    )
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its posterior for each target domain, its rate in the mixture and the copies drawn."""
+    docs = read_table(spark, data_dir, "documents")
+    rated = assign_rates(docs, domain_model(docs, read_table(spark, data_dir, "labels")), MIXTURE)
+    posteriors = (F.zeroifnull(F.col("posteriors")[name]).alias(f"p_{name}") for name in MIXTURE.weights)
+    return rated.select("doc_id", "source", "n_tokens", *posteriors, "rate", "copies")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding: how many others lie within a cosine of 0.95, its group, and whether it stands for that group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: where it lies in the sequences of 1,024 tokens, and a checksum of its ids."""
+    return piece_digests(read_table(spark, data_dir, "documents")).drop("token_ids")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its main text and that text's length in code points."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))
