@@ -3,7 +3,7 @@
 The corpus is divided into ranges of consecutive ids, which are packed side by side. Texts are
 shuffled once, into their range, and tokenised only there, since ids take more room than text. A task
 streams through its ranges a few megabytes at a time. Each such stretch starts a new sequence, which
-costs about half a sequence in every few thousand.
+costs about half a sequence in every fifteen hundred.
 """
 
 from collections import deque
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.llm.columns import byte_slices, hash_sample, utf8
@@ -47,7 +47,7 @@ class PackingSettings:
     truncation_penalty: int = 48
     truncation_step: int = 32
     docs_per_range: int = 4096
-    stretch_bytes: int = 6 << 20
+    stretch_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
         if min(self.max_length, self.truncation_step, self.docs_per_range, self.stretch_bytes) < 1:
@@ -136,18 +136,25 @@ def _in_ranges(rows: DataFrame, docs_per_range: int) -> DataFrame:
     sample = hash_sample(rows.select("doc_id").dropna(), size, "doc_id", total).toArrow()[0].to_numpy()
     step = min(SAMPLED_IDS_PER_RANGE, docs_per_range)
     bounds = np.unique(np.sort(sample)[step::step])
-
-    def range_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, ids.fill_null(-(2**63)).to_numpy()), pa.int32())
-
     tasks = min(len(bounds) + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
-        rows.withColumn("id_range", F.arrow_udf(range_of, "int")("doc_id"))
+        rows.withColumn("id_range", _rank_among(bounds, F.col("doc_id")))
         .repartitionById(tasks, "id_range")
         .sortWithinPartitions("doc_id", "text")
     )
 
 
+def _rank_among(bounds: np.ndarray, value: Column) -> Column:
+    """How many of the sorted bounds lie below a value, by binary search; 0 for null."""
+    listed = F.from_json(F.lit(str(bounds.tolist())), "array<bigint>")
+    steps = F.lit([1 << power for power in range(len(bounds).bit_length(), -1, -1)])
+
+    def advance(rank: Column, step: Column) -> Column:
+        return F.when(F.get(listed, rank + step - 1) < value, rank + step).otherwise(rank)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, list[int | None], list[bytes]]]:
     """Consecutive documents of one range that together hold about ``size`` bytes."""
     current, ids, texts, held = 0, [], [], 0

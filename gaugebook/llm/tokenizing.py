@@ -1,15 +1,14 @@
 """Token ids for many texts at once, exactly as the ``tokenizers`` library gives them, but faster.
 
-A byte-level BPE never merges across the space that follows a word. Texts are therefore cut there,
-and each distinct chunk of a batch is encoded only once. Ordinary words go through tiktoken, which
-applies the same merges several times faster. Everything else, and every text of any other kind of
-tokenizer, is left to ``tokenizers``.
+A byte-level BPE never merges across the space, line break or stop that follows a word. Texts are
+therefore cut there, and each distinct chunk of a batch is encoded only once. Ordinary words go through
+tiktoken, which applies the same merges several times faster. Everything else, and every text of any
+other kind of tokenizer, is left to ``tokenizers``.
 """
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -21,10 +20,8 @@ from tokenizers import Tokenizer
 # How a byte-level BPE splits text before it merges.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The bytes of a short word that begins with its space and holds only characters of one or two bytes.
-_ORDINARY_WORD = r"^ [\n!-\xdf]{0,62}[!-~]$"
-
-_CHUNKS_AT_ONCE = 256
+# The bytes of a short word with the space or line break before it, in characters of one or two bytes.
+_ORDINARY_WORD = r"^[ \n][!-\xdf]{0,62}([!-~]|[\xc3-\xdf][\x80-\xbf])$"
 
 
 @dataclass(frozen=True)
@@ -83,22 +80,17 @@ class BatchEncoder:
 
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_ends = np.cumsum([len(text) for text in texts])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-        is_cut[0] = is_cut[text_ends] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _chunk_edges(data, text_ends)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        known_ids, firsts, counts = self._encode_distinct(chunks.dictionary)
-        numbers = chunks.indices.to_numpy()
-        counts = counts[numbers]
-        before = np.concatenate([[0], np.cumsum(counts)])
-        ids = known_ids[np.repeat(firsts[numbers] - before[:-1], counts) + np.arange(before[-1])]
-        return ids, before[np.searchsorted(cuts, text_ends)]
+        known_ids, counts, places = self._encode_distinct(chunks.dictionary)
+        lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(counts)), known_ids)
+        in_order = lists.take(places[chunks.indices.to_numpy()])
+        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, text_ends)]
 
     def _encode_distinct(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all chunks, and for each chunk where its ids begin and how many they are."""
+        """The ids and id counts of the chunks with the ordinary words first, and each chunk's place in that order."""
         is_word = pc.match_substring_regex(chunks, _ORDINARY_WORD)
         for special in self._tokenizer.get_added_tokens_decoder().values():
             is_word = pc.and_not(is_word, pc.match_substring(chunks, special.content))
@@ -113,15 +105,26 @@ class BatchEncoder:
 
         counts = np.concatenate([np.diff(word_ends, prepend=0), other_counts])
         places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
-        return np.concatenate([word_ids, other_ids]), (np.cumsum(counts) - counts)[places], counts[places]
+        return np.concatenate([word_ids, other_ids]), counts, places
 
     def _encode_each(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, np.uint32)], []
-        for batch in batched(texts, _CHUNKS_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast([text.decode() for text in batch], add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
-            counts += map(len, encodings)
-        return np.concatenate(ids), np.array(counts, np.int64)
+        # A call for a whole batch would start a thread per core in every task.
+        ids = [np.array(self._tokenizer.encode(one.decode(), add_special_tokens=False).ids, np.uint32) for one in texts]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(own) for own in ids], np.int64)
+
+
+def _chunk_edges(data: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
+    """The ends of texts, and places where the byte-level pattern splits whatever lies further on either side."""
+    before, after = data[:-1], data[1:]
+    is_visible = (before > ord(" ")) & (before <= ord("~"))
+    # These bytes lead the characters from U+00C0 to U+07FF, none of which is white space.
+    is_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    is_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n")))
+    is_cut[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
+    is_cut[0] = is_cut[text_ends] = True
+    return np.flatnonzero(is_cut)
 
 
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
@@ -133,7 +136,7 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
         or splitter["add_prefix_space"]
         or not splitter["use_regex"]
         or any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        or any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in specials)
+        or any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,") for token in specials)
     ):
         return None
     # Printable bytes stand for themselves, and the others for the characters from U+0100 on.
