@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.llm.columns import hash_sample
 from gaugebook.llm.embedding_dedup import embedding_groups
 from gaugebook.llm.language import LanguageModel, fit_language_model, identify_languages
 from gaugebook.llm.licenses import scan_licenses
@@ -56,11 +57,15 @@ def language_model(docs: DataFrame) -> LanguageModel:
     return fit_language_model(docs.filter(~is_held_out(*LANGUAGE_HOLDOUT)))
 
 
-def domain_model(docs: DataFrame, labels: DataFrame) -> DomainModel:
-    """Learn domains from the labelled documents: good ones belong to their language, others to ``low_quality``."""
-    marks = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+def domain_model(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> DomainModel:
+    """Learn domains from labelled documents: good ones belong to their language, others to ``low_quality``.
+
+    At most ``max_labels`` labels, picked by hash, are used. They go to the texts, which stay where they are.
+    """
+    marks = hash_sample(labels.groupBy("doc_id").agg(F.min("quality").alias("quality")), max_labels, "doc_id")
+    labelled = docs.select("doc_id", "text", "lang").join(F.broadcast(marks), "doc_id")
     domain = F.when(F.col("quality") == 0, "low_quality").when(F.col("quality") == 1, F.col("lang"))
-    return fit_domain_model(docs.select("doc_id", "text", "lang").join(marks, "doc_id").withColumn("domain", domain))
+    return fit_domain_model(labelled.withColumn("domain", domain))
 
 
 def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
