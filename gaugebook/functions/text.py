@@ -23,14 +23,18 @@ def parse_json(text: Column, data_type: str) -> Column:
     """The document in ``text``, or null unless the whole text is JSON of the given type.
 
     On its own, ``from_json`` ignores trailing text, keeps partial results and takes an object for
-    a list of one. Parsing the text as the first field of an envelope exposes all three. The result
-    is a one-row generator, which stops Spark from parsing again in every filter that uses it.
+    a list of one. Parsing the text as the first field of an envelope exposes all three, unless the
+    text goes on with fields of its own; but then it can't also be the only element of an array. The
+    result is a one-row generator, which stops Spark from parsing again in every filter that uses it.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')),
         f"document {data_type}, complete boolean, corrupt string",
         _STRICT_JSON,
     )
-    return F.explode(
-        F.transform(F.array(envelope), lambda e: F.when(e["complete"] & e["corrupt"].isNull(), e["document"]))
-    )
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+    def document(parsed: Column) -> Column:
+        return F.when(parsed["complete"] & parsed["corrupt"].isNull() & is_one_value, parsed["document"])
+
+    return F.explode(F.transform(F.array(envelope), document))

@@ -10,7 +10,9 @@ from gaugebook.schemas import METRICS, SERVICE_FIELDS
 FIRST_ERROR_STATUS = 400
 
 _METRIC_ARRAYS = ", ".join(f"{field}: array<double>" for field in SERVICE_FIELDS.values())
-PAYLOAD_TYPE = f"struct<daily: struct<time: array<string>, {_METRIC_ARRAYS}>>"
+
+# Days are read as variants, because Spark would turn any JSON value into a string.
+PAYLOAD_TYPE = f"struct<daily: struct<time: array<variant>, {_METRIC_ARRAYS}>>"
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     daily = F.col("body.daily")
     return (
         parsed.withColumns({metric: daily[field] for metric, field in SERVICE_FIELDS.items()})
-        .withColumn("days", F.transform(daily["time"], parse_day))
+        .withColumn("days", F.transform(daily["time"], lambda day: parse_day(day.cast("string"))))
         .withColumn("reason", _reject_reason())
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         .drop("body")
@@ -58,10 +60,11 @@ def call_failure() -> Column:
 
 def _reject_reason() -> Column:
     shortest_array = F.least(*[F.array_size(metric) for metric in METRICS])
+    has_non_text = F.exists("body.daily.time", lambda day: ~F.schema_of_variant(day).isin("STRING", "VOID"))
     return (
         call_failure()
         .when(F.col("location_name").isNull(), "no_name")
-        .when(F.col("body").isNull(), "bad_json")
+        .when(F.col("body").isNull() | has_non_text, "bad_json")
         .when(shortest_array < F.array_size("days"), "short_array")
         .when(F.exists("days", lambda day: day.isNull()), "bad_date")
     )

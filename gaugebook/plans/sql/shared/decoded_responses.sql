@@ -20,6 +20,7 @@ SELECT *, CASE
         OR list_bool_or([json_type(f) NOT IN ('ARRAY', 'NULL') FOR f IN list_append(metric_fields, time_field)])
         OR list_has_any(flatten([json_type(f, '$[*]') FOR f IN metric_fields]),
                         ['VARCHAR', 'BOOLEAN', 'ARRAY', 'OBJECT'])
+        OR NOT list_has_all(['VARCHAR', 'NULL'], json_type(time_field, '$[*]'))
         THEN 'bad_json'
     WHEN list_min([len(m) FOR m IN metrics]) < len(day_texts) THEN 'short_array'
     WHEN list_bool_or([(try_cast(d AS DATE)::VARCHAR = d AND length(d) = 10) IS NOT TRUE FOR d IN day_texts])

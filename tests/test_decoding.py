@@ -40,6 +40,12 @@ REASON_BY_PAYLOAD = {
     "[{}]": "bad_json",
     "{} trailing": "bad_json",
     "{}}": "bad_json",
+    "{}]": "bad_json",
+    daily(time=TWO_DAYS) + ',"x":1': "bad_json",
+    daily(time=TWO_DAYS) + ',"complete":true} <html>': "bad_json",
+    daily(time=[20260301]): "bad_json",
+    daily(time=[TWO_DAYS[:1]]): "bad_json",
+    daily(time=[None, True], temperature_2m_max=[]): "bad_json",
     "{'daily': {}}": "bad_json",
     "<html>busy</html>": "bad_json",
     '{"daily": []}': "bad_json",
@@ -86,7 +92,7 @@ def test_location_lists_are_typed_and_marked(spark):
         {"lat": 1, "lon": 2},
         {"name": "", "lat": 90.1, "lon": True},
     ]
-    bad_lists = [None, "", "null", '{"name": "A"}', "[1]", "[null]", '[{"name": "A"}', "[] []"]
+    bad_lists = [None, "", "null", '{"name": "A"}', "[1]", "[null]", '[{"name": "A"}', "[] []", '[{}],"x":1']
     lists = frame(spark, schemas.LOCATION_LISTS, enumerate([json.dumps(entries), "[]", *bad_lists]))
     expected = [
         (0, 1, "Süd", 10.0, -180.0, None),
