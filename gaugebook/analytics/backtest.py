@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import EPSILON, percentile_rank
@@ -45,10 +45,8 @@ def window_scores(
         error = F.col(f"mean_{window}") - F.col(_target(1))
         return F.struct(F.lit(window).alias("window_size"), F.avg(F.abs(error)).alias("mae"))
 
-    origins = daily_highs(observations).select(
-        "location_name",
-        *_later_highs(1),
-        *[_trailing_mean(window, lookback_days).alias(f"mean_{window}") for window in windows],
+    origins = _with_neighbouring_highs(observations, max(windows), lookback_days, horizon_days=1).withColumns(
+        {f"mean_{window}": _trailing_mean(window) for window in windows}
     )
     least = F.array_min("scores.mae")
     best = F.array_min(F.filter("scores", lambda score: score["mae"] - least <= EPSILON)["window_size"])
@@ -100,22 +98,26 @@ def prediction_bands(
 
 def _origins(observations: DataFrame, settings: ForecastSettings) -> DataFrame:
     """Each high with the prediction made on its day and, in one column per lead, the highs that followed."""
-    return daily_highs(observations).select(
-        "*",
-        _trailing_mean(settings.window, settings.lookback_days).alias("prediction"),
-        *_later_highs(settings.horizon_days),
-    )
+    highs = _with_neighbouring_highs(observations, settings.window, settings.lookback_days, settings.horizon_days)
+    return highs.withColumn("prediction", _trailing_mean(settings.window))
+
+
+def _with_neighbouring_highs(observations: DataFrame, window: int, lookback_days: int, horizon_days: int) -> DataFrame:
+    """Each high with the rest of its window, null where older than the lookback, and with the highs that followed."""
+    series = by_calendar()
+
+    def earlier(rows: int) -> Column:
+        is_recent = F.datediff("weather_date", F.lag("weather_date", rows).over(series)) <= lookback_days
+        return F.when(is_recent, F.lag("high", rows).over(series)).alias(f"high_before_{rows}")
+
+    return daily_highs(observations).select("*", *map(earlier, range(1, window)), *_later_highs(horizon_days))
 
 
-def _trailing_mean(window: int, lookback_days: int) -> Column:
-    """The mean of the last ``window`` highs up to a day, leaving out those older than the lookback."""
-    # Running totals give the lookback's size and sum without adding up its days again for every row.
-    so_far = by_calendar().rowsBetween(Window.unboundedPreceding, 0)
-    too_old = by_calendar().rangeBetween(Window.unboundedPreceding, -lookback_days - 1)
-    count = F.count("*").over(so_far) - F.count("*").over(too_old)
-    total = F.sum("high").over(so_far) - F.coalesce(F.sum("high").over(too_old), F.lit(0.0))
-    full_window = F.avg("high").over(by_calendar().rowsBetween(1 - window, 0))
-    return F.when(count >= window, full_window).otherwise(total / count)
+def _trailing_mean(window: int) -> Column:
+    """The mean of the last ``window`` highs within the lookback. No older value enters the sum."""
+    earlier = [F.col(f"high_before_{rows}") for rows in range(1, window)]
+    count = sum((high.isNotNull().cast("int") for high in earlier), F.lit(1))
+    return sum(map(F.zeroifnull, earlier), F.col("high")) / count
 
 
 def _later_highs(horizon_days: int) -> list[Column]:

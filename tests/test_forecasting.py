@@ -82,7 +82,7 @@ def test_smoothing_follows_level_and_damped_trend(spark):
 
 
 def test_backtest_forgets_highs_beyond_the_lookback(spark):
-    history = [observation("A", n, high) for n, high in [(0, 90), (10, 2), (70, 4), (72, 7)]]
+    history = [observation("A", n, high) for n, high in [(-400, 9.97e36), (0, 90), (10, 2), (70, 4), (72, 7)]]
     assert_rows(backtest_scores(frame(spark, schemas.OBSERVATIONS, history)), [("A", 2, 1, -4.0, 4.0, 3.0)])
 
 
