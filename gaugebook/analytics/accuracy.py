@@ -8,12 +8,18 @@ from gaugebook.operators.series import on_dates
 from gaugebook.operators.skew import lookup_table
 from gaugebook.operators.snapshot import is_valid_at
 from gaugebook.schemas import FORECAST_KEY, OBSERVATION_KEY
+from gaugebook.sources.scratch import materialize
+
+UNKNOWN_MODEL = "unknown"
 
 
 def with_high_on(cases: DataFrame, observations: DataFrame, **days: str) -> DataFrame:
     """Add the location's high on each of the given date columns, and drop the cases that lack one."""
+    # Each join reads the cases and the highs once more, so for several joins they are written down.
+    keep = materialize if len(days) > 1 else lambda rows, _label: rows
+    cases = keep(cases, "cases")
     wanted = on_dates(observations.filter(is_finite("temp_max")), cases, *days.values())
-    highs = lookup_table(wanted, OBSERVATION_KEY, F.max("temp_max").alias("value"))
+    highs = keep(lookup_table(wanted, OBSERVATION_KEY, F.max("temp_max").alias("value")), "highs")
     for name, day in days.items():
         cases = cases.join(highs.withColumnsRenamed({"weather_date": day, "value": name}), ["location_name", day])
     return cases
@@ -31,7 +37,7 @@ def issued_cases(history: DataFrame, *columns: str) -> DataFrame:
 
 def accuracy_by_model(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean squared error per location and model."""
-    model = F.coalesce("model_name", F.lit("unknown")).alias("model_name")
+    model = F.coalesce("model_name", F.lit(UNKNOWN_MODEL)).alias("model_name")
     cases = forecasts.filter(is_finite("predicted_temp_max")).select(*FORECAST_KEY, model, "predicted_temp_max")
     scored = with_high_on(cases.distinct(), observations, high="forecast_date")
     return scored.groupBy("location_name", "model_name").agg(F.count("*").alias("case_count"), *_error_statistics())
@@ -51,9 +57,10 @@ def model_skill(issues: DataFrame, observations: DataFrame) -> DataFrame:
     """Each model's error per lead time, beside that of repeating the last high it was trained on.
 
     ``skill`` is the share of that simple forecast's error which the model avoids. Unlike the error
-    itself, it can be compared between models that ran on different days and locations.
+    itself, it can be compared between models that ran on different days and locations. Issues
+    without a model name count as ``unknown``.
     """
-    cases = issued_cases(issues.dropna(subset="model_name"), "model_name")
+    cases = issued_cases(issues.fillna(UNKNOWN_MODEL, "model_name"), "model_name")
     return (
         with_high_on(cases, observations, high="forecast_date", last_high="train_end_date")
         .groupBy("model_name", "lead_days")

@@ -4,9 +4,10 @@ highs AS (
     SELECT location_name, weather_date, max(temp_max) AS high
     FROM (${shared/upserted}) WHERE isfinite(temp_max) GROUP BY ALL
 ), cases AS (
-    SELECT DISTINCT location_name, forecast_date, model_name, train_end_date, predicted_temp_max
+    SELECT DISTINCT location_name, forecast_date, coalesce(model_name, 'unknown') AS model_name,
+        train_end_date, predicted_temp_max
     FROM (FROM forecast_snapshot UNION ALL BY NAME FROM forecast_batches)
-    WHERE isfinite(predicted_temp_max) AND model_name IS NOT NULL
+    WHERE isfinite(predicted_temp_max)
 )
 SELECT model_name, (forecast_date - train_end_date)::INT AS lead_days, count(*) AS case_count,
     avg(abs(predicted_temp_max - target.high)) AS mae, avg(abs(origin.high - target.high)) AS persistence_mae,
