@@ -2,40 +2,34 @@
 
 Nearby sites share their weather, so the difference between two of them is steady unless one was
 moved or got a new sensor. As in the pairwise method of Menne and Williams (2009), a site is blamed
-for a jump only if it shows against most of its neighbours. Each pass removes the clearest jump of
-every series; the next pass compares the corrected series again, until none is left. Jumps are
-dated to the month, and the past is adjusted to the level of the present.
+for a jump only if it shows against most of its neighbours. All jumps of a series are fitted together.
+A series is compared again whenever a neighbour turns out to have a jump not known before, until none
+does. Jumps are dated to the month, and the past is adjusted to the level of the present.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from gaugebook.analytics.climate import LONG_SERIES_DAYS
 from gaugebook.functions import geo
-from gaugebook.functions.numbers import EPSILON, array_median, array_sum, middle_elements
-from gaugebook.functions.windows import all_rows
+from gaugebook.functions.numbers import array_median, array_sum, is_finite
+from gaugebook.learning.steps import MIN_SIDE_MONTHS, MIN_WITNESSES, find_jumps
 from gaugebook.operators.neighbours import nearest
 from gaugebook.operators.series import daily_highs
-from gaugebook.operators.skew import first_rows
-from gaugebook.schemas import OBSERVATION_KEY
 from gaugebook.sources.scratch import materialize
 from gaugebook.sources.store import Store, TableSpec
 
 MIN_SHARED_DAYS = 15
-MIN_SIDE_MONTHS = 6
-MIN_WITNESSES = 2
 
-# Turns the mean absolute difference of successive normal values into their standard deviation.
-STEP_TO_DEVIATION = 0.886
-
-# Thermometers read to a tenth of a degree, so no difference is steadier than this.
-LEAST_NOISE = 0.05
-
-JUMPS = TableSpec("series_jumps", "location_name string, jump_date date, jump double, strength double, pass_no int")
+JUMPS = TableSpec("series_jumps", "location_name string, jump_date date, jump double, strength double")
 ADJUSTED_HIGHS = TableSpec(
-    "adjusted_highs", "location_name string, weather_date date, high double, adjustment double, adjusted_high double"
+    "adjusted_highs",
+    "location_name string, weather_date date, high double, adjustment double, adjusted_high double, status string",
 )
 
 
@@ -48,14 +42,16 @@ class JumpSearch:
         radius_km: How far away they may be.
         min_strength: The least jump, in standard errors, that most neighbours must see.
         min_jump: The least jump, in degrees, that is worth removing.
-        max_passes: How often the series are compared at most.
     """
 
     neighbours: int = 7
     radius_km: float = 300.0
     min_strength: float = 5.0
     min_jump: float = 0.5
-    max_passes: int = 6
+
+    def __post_init__(self) -> None:
+        if self.min_strength <= 0:
+            raise ValueError("min_strength must be positive")
 
 
 DEFAULT_SEARCH = JumpSearch()
@@ -64,20 +60,29 @@ DEFAULT_SEARCH = JumpSearch()
 def homogenize(store: Store, observations: DataFrame, search: JumpSearch = DEFAULT_SEARCH) -> DataFrame:
     """Write the jumps found to ``series_jumps``; write and return every high with its adjustment.
 
-    Short series, and those with fewer than two neighbours to compare with, are adjusted by 0.
+    ``status`` is ``checked`` if the series was searched for jumps. Otherwise its adjustment is 0, and
+    the status says why: it is ``short``, has ``no_single_site``, or has too ``few_neighbours``.
     """
     months = materialize(_highs_by_month(observations), "months")
-    pairs = _neighbour_pairs(observations, months, search)
-    differences = materialize(_monthly_differences(months, pairs), "differences")
-    jumps = store[JUMPS].replace(_find_jumps(differences, search))
-    adjusted = (
-        _with_adjustment(months, jumps, "location_name", "adjustment")
-        .select("location_name", "adjustment", "month_start", F.posexplode("highs").alias("day", "high"))
+    sites = materialize(_sites(observations, months, search), "sites")
+    points = sites.filter(F.col("obstacle").isNull()).select(F.col("location_name").alias("id"), "position")
+    neighbours = nearest(points, search.neighbours, search.radius_km).select(
+        F.col("id").alias("location_name"), F.col("neighbour_id").alias("neighbour")
+    )
+    checked = _find_jumps(materialize(_monthly_differences(months, neighbours), "differences"), search)
+    found = checked.select("location_name", F.inline("jumps"))
+    store[JUMPS].replace(found.withColumn("jump_date", F.expr("make_date(month_no div 12, month_no % 12 + 1, 1)")))
+
+    later = F.filter("jumps", lambda jump: jump["month_no"] > F.col("month_no"))
+    status = F.when(F.col("jumps").isNotNull(), "checked").otherwise(F.coalesce("obstacle", F.lit("few_neighbours")))
+    return store[ADJUSTED_HIGHS].replace(
+        months.join(sites.join(checked, "location_name", "left"), "location_name")
+        .withColumns({"adjustment": F.zeroifnull(array_sum(later["jump"])), "status": status})
+        .select("location_name", "adjustment", "status", "month_start", F.posexplode("highs").alias("day", "high"))
         .dropna(subset="high")
         .withColumn("weather_date", F.date_add("month_start", F.col("day")))
-        .select(*OBSERVATION_KEY, "high", "adjustment", (F.col("high") + F.col("adjustment")).alias("adjusted_high"))
+        .withColumn("adjusted_high", F.col("high") + F.col("adjustment"))
     )
-    return store[ADJUSTED_HIGHS].replace(adjusted)
 
 
 def _highs_by_month(observations: DataFrame) -> DataFrame:
@@ -89,11 +94,12 @@ def _highs_by_month(observations: DataFrame) -> DataFrame:
         .withColumn("day", F.dayofmonth("weather_date"))
         .groupBy("location_name", F.trunc("weather_date", "month").alias("month_start"))
         .agg(F.array(*by_day).alias("highs"), F.count("*").alias("day_count"))
+        .withColumn("month_no", 12 * F.year("month_start") + F.month("month_start") - 1)
     )
 
 
-def _neighbour_pairs(observations: DataFrame, months: DataFrame, search: JumpSearch) -> DataFrame:
-    """Pair the long series with their nearest ones. A name whose rows lie far apart is no single site."""
+def _sites(observations: DataFrame, months: DataFrame, search: JumpSearch) -> DataFrame:
+    """Each series' position, or its ``obstacle``. A name whose rows lie far apart or nowhere is no single site."""
     position = geo.position(F.col("latitude"), F.col("longitude"))
     box = F.col("box")
     sites = (
@@ -105,104 +111,62 @@ def _neighbour_pairs(observations: DataFrame, months: DataFrame, search: JumpSea
         .filter(geo.chord(box["low"], box["high"]) <= search.radius_km)
     )
     lengths = months.groupBy("location_name").agg(F.sum("day_count").alias("days"))
-    long_sites = sites.join(lengths.filter(F.col("days") >= LONG_SERIES_DAYS), "location_name")
-    points = materialize(long_sites.select(F.col("location_name").alias("id"), "position"), "long-sites")
-    return nearest(points, search.neighbours, search.radius_km).select(
-        F.col("id").alias("location_name"), F.col("neighbour_id").alias("neighbour")
-    )
+    obstacle = F.when(F.col("days") < LONG_SERIES_DAYS, "short").when(F.col("position").isNull(), "no_single_site")
+    return lengths.join(sites, "location_name", "left").select("location_name", "position", obstacle.alias("obstacle"))
 
 
 def _monthly_differences(months: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per pair and month, the median of the daily differences, which single faulty days don't move."""
-    theirs = months.select(F.col("location_name").alias("neighbour"), "month_start", F.col("highs").alias("theirs"))
+    """Per pair, its ``months`` and their median daily ``differences``, which single faulty days don't move."""
+    theirs = months.select(F.col("location_name").alias("neighbour"), "month_no", F.col("highs").alias("theirs"))
     daily = F.array_compact(F.zip_with("highs", "theirs", lambda own, other: own - other))
+    pair = ["location_name", "neighbour"]
     # Passing the array through a generator makes Spark build it once for both the filter and the median.
     return (
         months.join(pairs, "location_name")
-        .join(theirs, ["neighbour", "month_start"])
-        .select("location_name", "neighbour", "month_start", F.explode(F.array(F.sort_array(daily))).alias("daily"))
-        .filter(F.size("daily") >= MIN_SHARED_DAYS)
-        .select("location_name", "neighbour", "month_start", array_median(F.col("daily")).alias("difference"))
+        .join(theirs, ["neighbour", "month_no"])
+        .select(*pair, "month_no", F.explode(F.array(F.sort_array(daily))).alias("daily"))
+        .withColumn("difference", array_median(F.col("daily")))
+        .filter((F.size("daily") >= MIN_SHARED_DAYS) & is_finite("difference"))
+        .groupBy(pair)
+        .agg(F.sort_array(F.collect_list(F.struct("month_no", "difference"))).alias("course"))
+        .filter(F.size("course") >= 2 * MIN_SIDE_MONTHS)
+        .select(*pair, F.col("course.month_no").alias("months"), F.col("course.difference").alias("differences"))
     )
 
 
-def _find_jumps(differences: DataFrame, search: JumpSearch) -> DataFrame:
-    jumps = None
-    corrected = differences
-    for pass_no in range(1, search.max_passes + 1):
-        clearest = _clearest_jumps(_pair_steps(corrected), search).withColumn("pass_no", F.lit(pass_no))
-        found = materialize(clearest, "jumps")
-        jumps = found if jumps is None else jumps.unionByName(found)
-        if found.isEmpty():
-            break
-        corrected = (
-            differences.transform(_with_adjustment, jumps, "neighbour", "other")
-            .transform(_with_adjustment, jumps, "location_name", "own")
-            .withColumn("difference", F.col("difference") + F.col("own") - F.col("other"))
-        )
-    return jumps
+def _find_jumps(pairs: DataFrame, search: JumpSearch) -> DataFrame:
+    """The ``jumps`` of every series that has enough neighbours.
 
-
-def _pair_steps(differences: DataFrame) -> DataFrame:
-    """For each pair and month, the step that best explains the differences from that month on.
-
-    This is least squares with one level per calendar month, since two sites may differ more in
-    summer than in winter. Its sums run from the last month back, so all months cost one sort.
+    A series stays suspect in every month where it was ever found to jump, and its neighbours' fits
+    leave it a free step there. Suspicion only grows and the months are finite, so the passes end.
     """
-    pair = ["location_name", "neighbour"]
-    season = Window.partitionBy(*pair, "month_no").orderBy(F.desc("month_start"))
-    from_here_on = Window.partitionBy(*pair).orderBy(F.desc("month_start"))
-    whole_pair = all_rows(from_here_on)
-
-    # A calendar month with j of its n years after the step tells j(n - j)/n about it; this is the increase.
-    years = F.count("*").over(all_rows(season))
-    information_gain = (years - 2 * F.row_number().over(season) + 1) / years
-    residual = F.col("difference") - F.avg("difference").over(all_rows(season))
-    sums = (
-        differences.repartition("location_name")
-        .withColumn("month_no", F.month("month_start"))
-        .withColumns({"residual": residual, "information_gain": information_gain})
-        .withColumn("wobble", F.abs(F.col("residual") - F.lag("residual").over(from_here_on)))
-        .select(
-            *pair,
-            "month_start",
-            F.sum("residual").over(from_here_on).alias("excess"),
-            F.sum("information_gain").over(from_here_on).alias("information"),
-            F.count("*").over(from_here_on).alias("later_months"),
-            F.count("*").over(whole_pair).alias("months"),
-            F.greatest(STEP_TO_DEVIATION * F.avg("wobble").over(whole_pair), F.lit(LEAST_NOISE)).alias("noise"),
+    first = _search(pairs.withColumn("own_jumps", F.array().cast("array<int>")), search)
+    state = first.withColumns({"suspect": F.col("jumps.month_no"), "has_news": F.size("jumps") > 0})
+    while not (state := materialize(state, "jumps")).filter("has_news").isEmpty():
+        theirs = state.selectExpr("location_name AS neighbour", "suspect AS own_jumps", "has_news")
+        informed = pairs.join(theirs, "neighbour", "left")
+        due = informed.join(informed.filter("has_news").select("location_name"), "location_name", "left_semi")
+        state = (
+            state.join(_search(due, search).withColumnRenamed("jumps", "refitted"), "location_name", "left")
+            .withColumn("jumps", F.coalesce("refitted", "jumps"))
+            .withColumn("has_news", F.size(F.array_except("jumps.month_no", "suspect")) > 0)
+            .withColumn("suspect", F.array_union("suspect", "jumps.month_no"))
+            .drop("refitted")
         )
-    )
-    shorter_side = F.least("later_months", F.col("months") - F.col("later_months"))
-    return sums.filter((shorter_side >= MIN_SIDE_MONTHS) & (F.col("information") > EPSILON)).select(
-        *pair,
-        "month_start",
-        (F.col("excess") / F.col("information")).alias("step"),
-        (F.col("excess") / F.sqrt("information") / F.col("noise")).alias("t_value"),
-    )
+    return state.select("location_name", "jumps")
 
 
-def _clearest_jumps(steps: DataFrame, search: JumpSearch) -> DataFrame:
-    """Each series' clearest step among those that most of its neighbours see in the same direction."""
-    votes = steps.groupBy("location_name", F.col("month_start").alias("jump_date")).agg(
-        F.sort_array(F.collect_list("t_value")).alias("t_values"),
-        array_median(F.sort_array(F.collect_list("step"))).alias("jump"),
-    )
-    lower_median, upper_median = middle_elements(F.col("t_values"))
-    convincing = (
-        votes.filter(F.size("t_values") >= MIN_WITNESSES)
-        .withColumn("strength", F.greatest(lower_median, -upper_median))
-        .filter((F.col("strength") >= search.min_strength) & (F.abs("jump") >= search.min_jump))
-    )
-    clearest = first_rows(convincing, ["location_name"], [F.desc("strength"), "jump_date"], 1)
-    return clearest.select("location_name", "jump_date", "jump", "strength")
+def _search(pairs: DataFrame, search: JumpSearch) -> DataFrame:
+    jumps_type = DataType.fromDDL("array<struct<month_no: int, jump: double, strength: double>>")
+    arrow_type, bars = to_arrow_type(jumps_type), (search.min_strength, search.min_jump)
 
+    @F.arrow_udf(jumps_type)
+    def jumps_of(sites: pa.Array) -> pa.Array:
+        return pa.array([find_jumps(site.as_py(), *bars) for site in sites], arrow_type)
 
-def _with_adjustment(rows: DataFrame, jumps: DataFrame, site: str, name: str) -> DataFrame:
-    """Add what lifts a month of the series in column ``site`` to its present level: the sum of its later jumps."""
-    per_site = jumps.groupBy(F.col("location_name").alias(site)).agg(
-        F.sort_array(F.collect_list(F.struct("jump_date", "jump"))).alias("jumps")
+    return (
+        pairs.groupBy("location_name")
+        .agg(F.collect_list(F.struct("months", "differences", "own_jumps")).alias("pairs"))
+        .filter(F.size("pairs") >= MIN_WITNESSES)
+        .select("location_name", jumps_of("pairs").alias("jumps"))
     )
-    later = F.filter("jumps", lambda jump: jump["jump_date"] > F.col("month_start"))
-    adjustment = F.coalesce(array_sum(later["jump"]), F.lit(0.0))
-    return rows.join(per_site, site, "left").withColumn(name, adjustment).drop("jumps")

@@ -1,13 +1,16 @@
-"""Next-day models that all locations share. Each is trained on the past and scored on later days."""
+"""Next-day models that all locations share. Each is trained on the past and scored on later days.
+
+A model is saved as a one-row table of its coefficients, and predicts from that table. Where there is
+no past to train on, a plain default is saved instead, and its scores show 0 ``training_cases``.
+"""
 
 import math
-import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +34,11 @@ REGULARISATION = 1e-4
 PRIOR_WET_DAYS = 3
 PRIOR_DAYS = 10
 
-_SCORES = "model_path string, case_count bigint, predictor string, score double"
+_MODEL = "intercept double, weights array<double>, training_cases bigint"
+_SCORES = "training_cases bigint, case_count bigint, predictor string, score double"
 
+HIGH_MODEL = TableSpec("next_day_high_model", _MODEL)
+RAIN_MODEL = TableSpec("next_day_rain_model", _MODEL)
 HIGH_PREDICTIONS = TableSpec(
     "next_day_highs", "location_name string, weather_date date, high double, baseline double, prediction double"
 )
@@ -48,20 +54,20 @@ def learn_next_high(store: Store, observations: DataFrame, holdout_start: date)
 
     It works on departures from the past week's median, so one model fits all climates and a faulty
     reading does little harm. ``next_day_high_scores`` reports its mean absolute error beside those
-    of the rolling mean and of the previous day's high.
+    of the rolling mean and of the previous day's high. The default model is the rolling mean.
     """
     is_held_out = F.col("weather_date") >= holdout_start
     with cached(_high_cases(observations)) as cases:
-        featured = cases.withColumn("features", _vector(_high_features()))
-        training = featured.filter(~is_held_out).withColumn("label", _departure("high"))
-        regression = LinearRegression(solver="normal", regParam=REGULARISATION, predictionCol="departure")
-        model, path = _fit_and_save(store, "next_day_high", regression, training)
-        held_out = model.transform(featured.filter(is_held_out))
-        held_out = held_out.withColumn("prediction", F.col("level") + F.col("departure"))
+        features = _high_features()
+        training = cases.filter(~is_held_out).withColumns({"label": _departure("high"), "count": F.lit(1)})
+        regression = LinearRegression(solver="normal", regParam=REGULARISATION)
+        weekly_mean = [1 / len(EARLIER_HIGHS)] * len(EARLIER_HIGHS)
+        departure, trained_on = _fit_and_save(store, HIGH_MODEL, regression, training, features, weekly_mean)
+        held_out = cases.filter(is_held_out).withColumn("prediction", F.col("level") + departure)
 
         rivals = {"model": "prediction", "rolling_mean": "baseline", "previous_day": EARLIER_HIGHS[0]}
         errors = {name: F.abs(F.col(column) - F.col("high")) for name, column in rivals.items()}
-        store[HIGH_SCORES].replace(_mean_scores(held_out, errors, path))
+        store[HIGH_SCORES].replace(_mean_scores(held_out, errors, trained_on))
         return store[HIGH_PREDICTIONS].replace(held_out)
 
 
@@ -70,26 +76,26 @@ def learn_wet_day(store: Store, observations: DataFrame, holdout_start: date) ->
 
     The features take few distinct values, so the training cases are counted once and the solver
     iterates over those counts instead of the table. ``next_day_rain_scores`` reports the model's
-    mean squared error beside that of always answering the past share of wet days.
+    mean squared error beside that of always answering the past share of wet days. The default model
+    answers the location's own wet share so far.
     """
     signs = ["wet_yesterday", "wet_day_before", "wet_share"]
     share = F.col("wet_share")
-    features = _vector([F.col("wet_yesterday"), F.col("wet_day_before"), F.log(share / (1 - share))])
+    features = [F.log(share / (1 - share)), *(F.col(name).cast("double") for name in signs[:2])]
     outcome = F.col("is_wet").cast("double")
     is_held_out = F.col("weather_date") >= holdout_start
 
     with cached(_rain_cases(observations)) as cases:
         with cached(cases.filter(~is_held_out).groupBy(*signs, outcome.alias("label")).count()) as training:
             regression = LogisticRegression(family="binomial", weightCol="count", regParam=REGULARISATION, tol=1e-4)
-            model, path = _fit_and_save(store, "next_day_rain", regression, training.withColumn("features", features))
-            past_share = training.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()[0]
-        held_out = model.transform(cases.filter(is_held_out).withColumn("features", features))
-        predictions = store[RAIN_PREDICTIONS].replace(
-            held_out.withColumn("wet_probability", vector_to_array(F.col("probability"))[1])
-        )
+            log_odds, trained_on = _fit_and_save(store, RAIN_MODEL, regression, training, features, [1.0])
+            wet_cases = training.agg(F.sum(F.col("label") * F.col("count"))).first()[0]
+        held_out = cases.filter(is_held_out).withColumn("wet_probability", 1 / (1 + F.exp(-log_odds)))
+        predictions = store[RAIN_PREDICTIONS].replace(held_out)
 
+    past_share = wet_cases / trained_on if trained_on else PRIOR_WET_DAYS / PRIOR_DAYS
     errors = {"model": (F.col("wet_probability") - outcome) ** 2, "wet_share": (past_share - outcome) ** 2}
-    store[RAIN_SCORES].replace(_mean_scores(predictions, errors, path))
+    store[RAIN_SCORES].replace(_mean_scores(predictions, errors, trained_on))
     return predictions
 
 
@@ -133,23 +139,30 @@ def _rain_cases(observations: DataFrame) -> DataFrame:
     )
 
 
-def _vector(features: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-
-
-def _fit_and_save(store: Store, name: str, estimator: Estimator, training: DataFrame) -> tuple[Model, str]:
-    """Return the model as loaded back from a new folder, so that what is scored is what was saved."""
-    if training.isEmpty():
-        raise ValueError(f"no cases to train {name} on before the held-out days")
-    path = f"{store.root}/models/{name}/{uuid.uuid4().hex}"
-    model = estimator.fit(training)
-    model.save(path)
-    return type(model).load(path), path
-
-
-def _mean_scores(held_out: DataFrame, errors: dict[str, Column], model_path: str) -> DataFrame:
+def _fit_and_save(
+    store: Store,
+    spec: TableSpec,
+    estimator: Estimator,
+    training: DataFrame,
+    features: Sequence[Column],
+    default_weights: Sequence[float],
+) -> tuple[Column, int]:
+    """The linear predictor of the model as saved, and its training cases. The default weighs the first features."""
+    case_count = training.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    intercept, weights = 0.0, [*default_weights, *[0.0] * (len(features) - len(default_weights))]
+    if case_count:
+        model = estimator.fit(training.withColumn("features", array_to_vector(F.array(*features))))
+        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
+    values = {"intercept": intercept, "weights": weights, "training_cases": case_count}
+    row = store.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in values.items()})
+    saved = store[spec].replace(row).first()
+    terms = (weight * feature for weight, feature in zip(saved.weights, features, strict=True))
+    return saved.intercept + sum(terms), saved.training_cases
+
+
+def _mean_scores(held_out: DataFrame, errors: dict[str, Column], training_cases: int) -> DataFrame:
     return (
         held_out.agg(F.count("*").alias("case_count"), *[F.avg(error).alias(name) for name, error in errors.items()])
         .unpivot("case_count", list(errors), "predictor", "score")
-        .withColumn("model_path", F.lit(model_path))
+        .withColumn("training_cases", F.lit(training_cases))
     )

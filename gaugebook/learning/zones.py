@@ -2,30 +2,47 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import array_sum
+from gaugebook.functions.numbers import EPSILON, array_sum
 from gaugebook.operators.series import daily_highs
 from gaugebook.sources.scratch import materialize
 from gaugebook.sources.store import Store, TableSpec
 
 MONTHS = range(1, 13)
 
+# A split has settled if this share of the profiles has no nearer centre than its own.
+MIN_SETTLED_SHARE = 0.98
+
+# Each further attempt starts from other centres and may iterate ten times as long.
+ITERATIONS_BY_ATTEMPT = (100, 1_000, 10_000)
+
 ZONE_CENTRES = TableSpec("climate_zone_centres", "zone_no int, centre array<double>, location_count bigint")
 
 
-def learn_zones(store: Store, observations: DataFrame, zone_count: int = 8, seed: int = 1) -> DataFrame:
+def learn_zones(
+    store: Store, observations: DataFrame, zone_count: int = 8, seed: int = 1, max_variance_share: float = 0.2
+) -> DataFrame:
     """Split the locations that have a whole year of highs into zones, and write ``climate_zone_centres``.
 
     There are ``zone_count`` non-empty zones, or one per distinct profile if those are fewer. Each
     location is returned with its profile, its zone and its distance from the zone's centre.
+
+    Raises:
+        RuntimeError: If no attempt settles with at most ``max_variance_share`` of the profiles'
+            variance left within the zones. More zones, or a larger share, then help.
     """
     profiles = materialize(monthly_profiles(observations), "profiles")
     zone_count = min(zone_count, profiles.select("monthly_highs").distinct().count())
-    zoned = number_zones(_cluster(profiles, zone_count, seed), zone_count)
-    centres = store[ZONE_CENTRES].replace(_centres(zoned))
-    return _with_distance(zoned, centres).select("location_name", "monthly_highs", "zone_no", "centre_distance")
+    for attempt, iterations in enumerate(ITERATIONS_BY_ATTEMPT):
+        clustered = _cluster(profiles, zone_count, seed + attempt, iterations)
+        zoned = materialize(number_zones(clustered, zone_count), "zones")
+        settled, variance_share = _quality(zoned)
+        if settled >= MIN_SETTLED_SHARE and variance_share <= max_variance_share:
+            placed = _with_distance(zoned, store[ZONE_CENTRES].replace(_centres(zoned)))
+            return placed.select("location_name", "monthly_highs", "zone_no", "centre_distance")
+    raise RuntimeError(f"no good zones: {settled:.0%} settled, with {variance_share:.0%} of the variance left")
 
 
 def monthly_profiles(observations: DataFrame) -> DataFrame:
@@ -53,14 +70,34 @@ def number_zones(clustered: DataFrame, zone_count: int) -> DataFrame:
     return zoned
 
 
-def _cluster(profiles: DataFrame, zone_count: int, seed: int) -> DataFrame:
+def _cluster(profiles: DataFrame, zone_count: int, seed: int, iterations: int) -> DataFrame:
     if zone_count < 2:
         return profiles.withColumn("cluster", F.lit(0))
     featured = profiles.withColumn("features", array_to_vector(F.col("monthly_highs")))
-    model = KMeans(k=zone_count, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(featured)
+    model = KMeans(k=zone_count, seed=seed, maxIter=iterations, tol=1e-3, predictionCol="cluster").fit(featured)
     return model.transform(featured).drop("features")
 
 
+def _quality(zoned: DataFrame) -> tuple[float, float]:
+    """The share of profiles that are nearest to their own centre, and the share of the variance within zones."""
+    centres = F.lit([row.centre for row in _centres(zoned).orderBy("zone_no").collect()]).cast("array<array<double>>")
+    own = F.element_at("squares", F.col("zone_no"))
+    settled, within, total = (
+        zoned.withColumn("squares", F.transform(centres, _squared_distance))
+        .agg(
+            F.avg((own <= F.array_min("squares") + EPSILON).cast("int")),
+            F.avg(own),
+            sum(F.var_pop(F.element_at("monthly_highs", month)) for month in MONTHS),
+        )
+        .first()
+    )
+    return (settled, within / total) if (total or 0) > EPSILON else (1.0, 0.0)
+
+
+def _squared_distance(centre: Column) -> Column:
+    return array_sum(F.zip_with("monthly_highs", centre, lambda high, mean: (high - mean) ** 2))
+
+
 def _centres(zoned: DataFrame) -> DataFrame:
     centre = F.array(*[F.avg(F.element_at("monthly_highs", month)) for month in MONTHS])
     return zoned.groupBy("zone_no").agg(centre.alias("centre"), F.count("*").alias("location_count"))
@@ -68,5 +105,5 @@ def _centres(zoned: DataFrame) -> DataFrame:
 
 def _with_distance(zoned: DataFrame, centres: DataFrame) -> DataFrame:
     """There is one centre per zone, so the centres are safe to broadcast."""
-    squares = F.zip_with("monthly_highs", "centre", lambda high, centre: (high - centre) ** 2)
-    return zoned.join(F.broadcast(centres), "zone_no").withColumn("centre_distance", F.sqrt(array_sum(squares)))
+    distance = F.sqrt(_squared_distance(F.col("centre")))
+    return zoned.join(F.broadcast(centres), "zone_no").withColumn("centre_distance", distance)

@@ -148,6 +148,23 @@ def test_a_prediction_ignores_its_own_day_and_later_ones(spark, store, learn):
     assert_rows(predictions(altered), rows_of(predictions(readings)), tolerance=1e-6)
 
 
+def test_without_a_past_the_default_models_predict(spark, store):
+    days = [row | {"precip_mm": 0.0} for row in series("A", 1, range(8))]
+    observations = frame(spark, schemas.OBSERVATIONS, days)
+    assert_rows(next_day.learn_next_high(store, observations, HOLDOUT_START).select("prediction"), [(3.0,)])
+    chances = next_day.learn_wet_day(store, observations, HOLDOUT_START).filter("wet_probability BETWEEN 0.1 AND 0.3")
+    assert chances.count() == 7
+    for scores in (next_day.HIGH_SCORES, next_day.RAIN_SCORES):
+        assert_rows(store[scores].read().select("training_cases").distinct(), [(0,)])
+
+
+def test_zones_that_have_not_settled_are_refused(spark, store, awkward_dir, monkeypatch):
+    monkeypatch.setattr(zones, "_cluster", lambda rows, *_: rows.withColumn("cluster", F.hash("location_name") % 2))
+    with pytest.raises(RuntimeError, match="no good zones"):
+        zones.learn_zones(store, read_input(spark, awkward_dir, "raw_daily"), zone_count=3, max_variance_share=1.0)
+    assert store[zones.ZONE_CENTRES].version() == 0
+
+
 def test_climate_zones_are_tight_and_settled(spark, store, awkward_dir, highs):
     rows = zones.learn_zones(store, read_input(spark, awkward_dir, "raw_daily")).collect()
     whole_years = {name for name, days in highs.items() if len({day.month for day in days}) == 12}
@@ -221,6 +238,22 @@ def test_planted_jumps_are_removed_and_shared_changes_stay(spark, store):
     assert first_jump.jump_date == FIRST_DAY + timedelta(days=608)
 
 
+def test_a_series_with_eleven_jumps_loses_most_of_its_error(spark, store):
+    true = district(6, 2922, seed=4)
+    readings = true.copy()
+    for number, jump in enumerate([2, -3, 2.5, 2, -2, -2.5, 3, -2, 2, -3, 2], start=1):
+        readings[0, 0, : (date(2022 + 8 * number // 12, 8 * number % 12 + 1, 1) - FIRST_DAY).days] -= jump
+
+    short = frame(spark, schemas.OBSERVATIONS, series("too short", 1, [1.0]))
+    rows = homogenize.homogenize(store, as_observations(spark, readings).unionByName(short))
+    adjusted = rows.filter("status = 'checked'").orderBy("location_name", "weather_date").select("adjusted_high")
+    errors = np.abs(np.reshape(rows_of(adjusted), (6, 2922)) - true[0]).mean(axis=1)
+    assert errors[0] < np.abs(readings[0, 0] - true[0, 0]).mean() / 8
+    assert not errors[1:].any()
+    assert store[homogenize.JUMPS].read().count() == 11
+    assert_rows(rows.filter("status != 'checked'").select("adjustment", "status"), [(0.0, "short")])
+
+
 def test_homogenizing_keeps_every_awkward_high(spark, awkward_dir, awkward_db):
     adjusted = models.series_homogenize(spark, awkward_dir).filter("adjusted_high = high + adjustment")
     expected = awkward_db.sql(sql_for("shared/daily_highs")).fetchall()
