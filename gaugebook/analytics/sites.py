@@ -1,15 +1,14 @@
 """Reports for whoever maintains the list of locations."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions import geo
+from gaugebook.functions.windows import earlier_rows
 from gaugebook.operators.locations import parse_location_lists, usable_entries
 from gaugebook.operators.neighbours import as_points, nearest
 from gaugebook.operators.proximity import chained_groups
-from gaugebook.operators.series import by_day
-from gaugebook.schemas import OBSERVATION_KEY
+from gaugebook.operators.spellings import count_spellings
 
 
 def configuration_changes(locations: DataFrame, lists: DataFrame) -> DataFrame:
@@ -37,16 +36,8 @@ def configuration_changes(locations: DataFrame, lists: DataFrame) -> DataFrame:
 
 def name_conflicts(locations: DataFrame, observations: DataFrame) -> DataFrame:
     """Names that are configured twice, which mixes series, or spelled in several ways, which splits one."""
-    mentions = locations.select("location_name", F.lit(True).alias("is_entry")).unionByName(
-        observations.select("location_name", F.lit(False).alias("is_entry"))
-    )
-    spellings = (
-        mentions.dropna()
-        .groupBy("location_name")
-        .agg(F.count_if("is_entry").alias("entries"), F.count_if(~F.col("is_entry")).alias("rows"))
-    )
     return (
-        spellings.withColumn("folded_name", _folded(F.col("location_name")))
+        count_spellings(locations, observations)
         .groupBy("folded_name")
         .agg(
             F.sort_array(F.collect_list("location_name")).alias("spellings"),
@@ -72,23 +63,30 @@ def entry_groups(locations: DataFrame, link_km: float = 10.0) -> DataFrame:
 def relocations(observations: DataFrame, min_km: float = 0.1) -> DataFrame:
     """The dates on which a name's coordinates changed by at least ``min_km``.
 
-    Only dates whose rows all agree on one place count, so sites that share a name don't look like moves.
+    A place is in use from its first to its last date. A move is the start of one new place after all
+    earlier ones have ended, and leads away from the one that ended last. So sites that share a name
+    don't look like moves, whatever days they miss, and neither does a stay that ends with a return.
+    Coordinates with less than a row in ten days are taken for slips and ignored.
     """
-    latitude, longitude = F.min("latitude"), F.min("longitude")
-    place = F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
-    places = (
+    day, end = F.col("weather_date"), F.struct("last_date", F.struct("latitude", "longitude").alias("place"))
+    starts = (
         observations.filter(geo.has_coordinates())
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.when((latitude == F.max("latitude")) & (longitude == F.max("longitude")), place).alias("place"))
-        .dropna()
+        .groupBy("location_name", "latitude", "longitude")
+        .agg(F.min(day).alias("move_date"), F.max(day).alias("last_date"), F.count("*").alias("rows"))
+        .filter(10 * F.col("rows") > F.datediff("last_date", "move_date"))
+        # One row per first date bounds the window by the calendar, however many sites share the name.
+        .groupBy("location_name", "move_date")
+        .agg(F.count("*").alias("places"), F.max(end).alias("end"))
     )
+    latest_end = F.max("end").over(earlier_rows(Window.partitionBy("location_name").orderBy("move_date")))
     old, new = (geo.position(F.col(name)["latitude"], F.col(name)["longitude"]) for name in ("before", "place"))
     return (
-        places.withColumn("before", F.lag("place").over(by_day()))
-        .filter(F.col("before") != F.col("place"))
+        starts.withColumn("latest_end", latest_end)
+        .filter((F.col("places") == 1) & (F.col("latest_end.last_date") < F.col("move_date")))
+        .withColumns({"before": F.col("latest_end.place"), "place": F.col("end.place")})
         .select(
             "location_name",
-            F.col("weather_date").alias("move_date"),
+            "move_date",
             F.col("before.latitude").alias("old_latitude"),
             F.col("before.longitude").alias("old_longitude"),
             "place.*",
@@ -96,13 +94,3 @@ def relocations(observations: DataFrame, min_km: float = 0.1) -> DataFrame:
         )
         .filter(F.col("distance_km") >= min_km)
     )
-
-
-def _folded(name: Column) -> Column:
-    """A name without differences of Unicode form, case and white space. Spark has no NFC of its own."""
-
-    @F.pandas_udf("string")
-    def composed(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC")
-
-    return F.trim(F.regexp_replace(F.lower(composed(name)), r"[ \t\r\n]+", " "))
