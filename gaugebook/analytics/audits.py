@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugebook.functions.numbers import is_finite, nan_as_null
 from gaugebook.functions.windows import all_rows
 from gaugebook.operators.series import consecutive_runs, daily_highs
-from gaugebook.operators.skew import heavy_keys, with_trailing_columns
+from gaugebook.operators.skew import with_trailing_columns
 from gaugebook.operators.staging import with_key_check
 
 # The range of air temperatures on Earth, in degrees Celsius.
@@ -92,7 +92,7 @@ def revision_profile(batches: DataFrame) -> DataFrame:
         return {"earlier_high": F.lag("high").over(runs), "earlier_run": F.lag("run_ts").over(runs)}
 
     return (
-        with_trailing_columns(reports, site_day, ["run_ts"], 1, earlier_report, heavy_keys(batches, site))
+        with_trailing_columns(reports, site_day, ["run_ts"], 1, earlier_report, batches.select(site))
         .dropna(subset="earlier_run")
         .withColumn("change", F.abs(F.col("high") - F.col("earlier_high")))
         .groupBy(F.datediff(F.to_date("earlier_run"), "weather_date").alias("age_days"))

@@ -1,19 +1,17 @@
 """Per-key work that stays spread over the cluster when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugebook.sources.scratch import materialize
 
-# No honest daily series comes near this length; only a name shared by many sites does.
+# The session setting for the rows beyond which a key is split, and its default. No honest daily series
+# comes near that length; only a name shared by many sites does.
+HEAVY_KEY_SETTING = "spark.gaugebook.heavyKeyRows"
 HEAVY_KEY_ROWS = 200_000
 
-# Bounds the list of keys to split. One left out holds under 1/10,000 of the rows and is computed whole.
-MAX_HEAVY_KEYS = 10_000
-
 # Blocks reach their tasks by hash, so it takes several small ones per task to even the load.
 BLOCKS_PER_TASK = 4
 
@@ -39,30 +37,13 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return table.select("lookup_key.*", *table.columns[1:])
 
 
-@dataclass(frozen=True)
-class HeavyKeys:
-    """The keys that are too large for one task: a condition for their rows, and the tasks those need."""
-
-    condition: Column
-    tasks: int
-
-
-def heavy_keys(rows: DataFrame, keys: Sequence[str], more_than: int = HEAVY_KEY_ROWS) -> HeavyKeys:
-    """Find the keys with over ``more_than`` rows. This runs one count over the key columns."""
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash).count().filter(F.col("count") > more_than)
-    sizes = dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return HeavyKeys(key_hash.isin(list(sizes)), min(sum(sizes.values()) // more_than, shuffle_partitions))
-
-
 def with_trailing_columns(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     depth: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
-    heavy: HeavyKeys | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add window columns that look back at most ``depth`` rows within each ordered series.
 
@@ -70,14 +51,21 @@ def with_trailing_columns(
     blocks that are computed side by side, each led in by a copy of the ``depth`` rows before it.
 
     Args:
-        heavy: The series to cut, if they can be found more cheaply than by counting ``rows``.
+        sized_by: Cheaper rows to count instead, holding just some of the key columns. A series is
+            then cut if its values of those columns are heavy there.
     """
-    heavy = heavy or heavy_keys(rows, keys)
-    if not heavy.tasks:
+    counted = rows.select(*keys) if sized_by is None else sized_by
+    key_hash, settings = F.xxhash64(*counted.columns), rows.sparkSession.conf
+    limit = int(settings.get(HEAVY_KEY_SETTING, str(HEAVY_KEY_ROWS)))
+    sizes = counted.groupBy(key_hash.alias("heavy_key")).count().filter(F.col("count") > limit)
+    heavy_rows = sizes.agg(F.sum("count")).first()[0]
+    if not heavy_rows:
         return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
 
-    blocks = _cut_into_blocks(rows.filter(heavy.condition), [*keys, *order], heavy.tasks * BLOCKS_PER_TASK)
-    own_rows = rows.filter(~heavy.condition).withColumn("block", F.lit(0)).unionByName(blocks)
+    heavy, is_heavy = materialize(sizes.select("heavy_key"), "heavy-keys"), key_hash == F.col("heavy_key")
+    tasks = min(heavy_rows // limit, int(settings.get("spark.sql.shuffle.partitions")))
+    blocks = _cut_into_blocks(rows.join(heavy, is_heavy, "left_semi"), [*keys, *order], tasks * BLOCKS_PER_TASK)
+    own_rows = rows.join(heavy, is_heavy, "left_anti").withColumn("block", F.lit(0)).unionByName(blocks)
     return (
         own_rows.withColumn("is_own", F.lit(True))
         .unionByName(_lead_in_rows(blocks, keys, order, depth).withColumn("is_own", F.lit(False)))

@@ -2,22 +2,26 @@
 
 import io
 import random
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gaugebook.operators import skew
 from gaugebook.operators.forecast import rolling_mean_forecast
 from gaugebook.operators.mart import mart_rows
 from gaugebook.operators.payloads import daily_rows, decode_responses
-from gaugebook.operators.skew import heavy_keys, with_trailing_columns
+from gaugebook.operators.skew import HEAVY_KEY_SETTING, with_trailing_columns
 from gaugebook.operators.upsert import keep_latest_runs
+from gaugebook.plans.catalogue import all_queries, sql_for
 from gaugebook.plans.context import LOADED_DAY, read_staging
 from gaugebook.sources.inputs import read_input, read_inputs
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import frame
+from tests.work import settings
 
 
 def plan_of(rows):
@@ -26,21 +30,9 @@ def plan_of(rows):
     return text.getvalue()
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
-def fixed_partitions(spark, count):
-    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": count}
-    return settings(spark, uncoalesced)
+def splitting(spark, partitions, heavy_rows):
+    fixed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": partitions}
+    return settings(spark, {**fixed, HEAVY_KEY_SETTING: heavy_rows})
 
 
 def trailing(series, depth=6):
@@ -59,22 +51,30 @@ def test_split_series_give_the_plain_window_result(spark, series_rows, heavy_row
     ]
     table = frame(spark, "name string, day int, value int", [*rows, *[("copies", 1, 1)] * series_rows])
     expected = rows_of(table.withColumns(columns(Window.partitionBy("name").orderBy("day", "value"))))
-    with fixed_partitions(spark, 16):
-        heavy = heavy_keys(table, ["name"], heavy_rows)
-        assert_rows(with_trailing_columns(table, ["name"], ["day", "value"], depth, columns, heavy), expected)
+    with splitting(spark, 16, heavy_rows):
+        assert_rows(with_trailing_columns(table, ["name"], ["day", "value"], depth, columns), expected)
 
 
 def test_a_series_of_exact_copies_is_spread_over_tasks(spark):
     copies = spark.range(0, 32_000, 1, 32).selectExpr("'shared' AS name", "1 AS day", "1 AS value")
-    with fixed_partitions(spark, 32):
-        heavy = heavy_keys(copies, ["name"], more_than=1000)
-        windowed = with_trailing_columns(copies, ["name"], ["day", "value"], 6, trailing, heavy)
+    with splitting(spark, 32, heavy_rows=1000):
+        windowed = with_trailing_columns(copies, ["name"], ["day", "value"], 6, trailing)
         # Counting a window column keeps Spark from pruning the window away.
         per_task = windowed.groupBy(F.spark_partition_id()).agg(F.count("total").alias("rows"))
         largest_task = per_task.agg(F.max("rows")).first()[0]
     assert largest_task <= 32_000 / 5
 
 
+@pytest.mark.parametrize(
+    "name", ["job_transform", "check_swings", "job_quality_gate", "mart_incremental_refresh", "revisions_by_age"]
+)
+def test_queries_give_the_same_result_when_their_series_are_split(spark, awkward_dir, awkward_db, monkeypatch, name):
+    monkeypatch.setattr(skew, "_cut_into_blocks", cut := Mock(wraps=skew._cut_into_blocks))
+    with splitting(spark, 4, heavy_rows=50):
+        assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_db, sql_for(name))
+    assert cut.call_count == 1 + (name == "mart_incremental_refresh")
+
+
 def test_spark_can_split_the_upsert_join_for_a_hot_key(spark):
     rows = spark.range(0, 200_000, 1, 8).selectExpr(
         "IF(id % 2 = 0, 0, id) AS key", "IF(id % 99 = 0, id, NULL) AS run_ts", "sha1(string(id)) AS content"
