@@ -4,16 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook import schemas
-from gaugebook.jobs import daily, fetch, forecast, ingest, maintenance, transform
+from gaugebook.jobs import backfill, daily, fetch, forecast, ingest, maintenance, spellings, transform
 from gaugebook.plans.catalogue import all_queries
 from gaugebook.session import build_session
 from gaugebook.settings import DEFAULT_FORECAST, ForecastSettings, RunClock
 from gaugebook.sources.inputs import read_locations
+from gaugebook.sources.scratch import scratch_scope
 from gaugebook.sources.service import DEFAULT_POLICY, CallPolicy, http_service
 from gaugebook.sources.store import Store
 from gaugebook.streaming import forecasts, observations, responses
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 
 GATE_CLOSED_STATUS = 3
 
+# A query that learns a model holds out the days from this many before its --as-of.
+HOLDOUT_DAYS = 89
+
 STREAMS = {
     "ingest": responses.start_ingest,
     "fetch-health": responses.start_fetch_health,
@@ -74,8 +78,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gaugebook").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.local_cores)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.local_cores), args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except transform.QualityGateError as error:
         log.error("the snapshot was not taken: %s", error)
         return GATE_CLOSED_STATUS
@@ -97,6 +103,8 @@ def _parser() -> argparse.ArgumentParser:
     add("setup", _setup, *_STORE, *_MODEL, "--as-of", "--responses")
     add("daily", _daily, *_STORE, *_MODEL, "--as-of", "--responses", "--skip-bad", "--gate", "--run-id", "--stop-after")
     add("catch-up", _catch_up, *_STORE, *_MODEL, "--since", "--responses")
+    add("recover", _recover, *_STORE, *_MODEL, "--since", "--responses")
+    add("backfill", _backfill, *_STORE, *_SERVICE, "--locations", "--as-of", "--lookback-days")
     add("ingest", _ingest, *_STORE, "--as-of", "--responses", "--skip-bad")
     add("forecast", _forecast, *_STORE, *_MODEL, "--as-of")
     add("transform", _transform, *_STORE, "--gate")
@@ -104,11 +112,13 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-forecasts", _merge_forecasts, *_STORE, "--batches")
     add("refresh-mart", _refresh_mart, *_STORE, "--batches")
     add("repair-keys", _repair_keys, *_STORE)
+    add("merge-spellings", _merge_spellings, *_STORE, "--locations")
     add("repair-snapshot", _repair_snapshot, *_STORE)
     add("compact-snapshot", _compact_snapshot, *_STORE)
     add("stream", _stream, "job", *_STORE, "--landing", *_PACE)
     add("stream-scores", _stream_scores, *_STORE, "--landing", "--forecast-landing", *_PACE)
-    add("query", _query, "query", "--data", "--output")
+    add("load-pending", _load_pending, *_STORE)
+    add("query", _query, "query", "--data", "--as-of", "--output")
     return parser
 
 
@@ -150,11 +160,28 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load missed days and issue the forecast of each."""
+    """Load missed days and write the forecast of each to a table of its own."""
     store = _store(spark, args)
-    landed = _responses(store, args, args.since, date.max)
-    missed = landed.filter(landed.run_ts >= args.since)
-    daily.catch_up(store, read_locations(spark, args.locations), missed, _settings(args))
+    daily.catch_up(store, read_locations(spark, args.locations), _missed_responses(store, args), _settings(args))
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Catch up, and carry the missed forecasts into the forecast table, its history and the mart."""
+    store = _store(spark, args)
+    daily.recover(store, read_locations(spark, args.locations), _missed_responses(store, args), _settings(args))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch and add the missing days before the lookback, and report the gaps that remain."""
+    backfill.backfill(
+        _store(spark, args),
+        read_locations(spark, args.locations),
+        http_service(),
+        args.base_url,
+        _clock(args),
+        lookback_days=args.lookback_days,
+        policy=CallPolicy(attempts=args.attempts, tasks=args.tasks),
+    )
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -194,6 +221,11 @@ def _repair_keys(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.repair_keys(_store(spark, args))
 
 
+def _merge_spellings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reunite series that different spellings of one name have split."""
+    spellings.merge_spellings(_store(spark, args), read_locations(spark, args.locations))
+
+
 def _repair_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Chain each key's forecast versions without overlaps or holes."""
     maintenance.repair_snapshot(_store(spark, args))
@@ -215,9 +247,17 @@ def _stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     forecasts.start_scoring(_store(spark, args), args.forecast_landing, args.landing, pace).awaitTermination()
 
 
+def _load_pending(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the few rows that the stopped ingest stream still holds back."""
+    responses.load_pending(_store(spark, args))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[args.query](spark, args.data)
+    query, clock = all_queries()[args.query], _clock(args)
+    dates = {"as_of": clock.as_of, "moment": clock.stamp, "holdout_start": clock.as_of - timedelta(days=HOLDOUT_DAYS)}
+    taken = inspect.signature(query).parameters
+    result = query(spark, args.data, **{name: value for name, value in dates.items() if name in taken})
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -236,6 +276,11 @@ def _settings(args: argparse.Namespace) -> ForecastSettings:
     return ForecastSettings(args.lookback_days, args.horizon_days, args.window, args.target)
 
 
+def _missed_responses(store: Store, args: argparse.Namespace) -> DataFrame:
+    landed = _responses(store, args, args.since, date.max)
+    return landed.filter(landed.run_ts >= args.since)
+
+
 def _responses(store: Store, args: argparse.Namespace, first_day: date, last_day: date) -> DataFrame:
     if args.responses:
         return store.spark.read.schema(schemas.RESPONSES).parquet(args.responses)

@@ -1,4 +1,4 @@
-"""Whole days: the resumable daily run, the first run of a new store, and catching up on missed days."""
+"""Whole days: the resumable daily run, the first run of a new store, and making up for missed days."""
 
 import logging
 from datetime import date, datetime
@@ -7,12 +7,13 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.jobs.forecast import issue_forecasts, refresh_final, training_rows
-from gaugebook.jobs.ingest import load_responses, quarantine
-from gaugebook.jobs.transform import Gate, create_staging_view, publish_mart, run_data_tests, snapshot_behind_gate
+from gaugebook.jobs import transform
+from gaugebook.jobs.forecast import issue_forecasts, merge_runs, refresh_final, training_rows
+from gaugebook.jobs.ingest import load_responses, load_rows, quarantine
+from gaugebook.jobs.transform import Gate, create_staging_view, publish_mart, run_data_tests
 from gaugebook.operators.forecast import rolling_mean_forecasts_by_day
 from gaugebook.operators.payloads import daily_rows, decode_responses
-from gaugebook.operators.upsert import states_by_day, upsert_observations
+from gaugebook.operators.snapshot import new_versions_by_day
 from gaugebook.settings import DEFAULT_FORECAST, ForecastSettings, RunClock
 from gaugebook.sources import tables
 from gaugebook.sources.scratch import cached
@@ -37,7 +38,7 @@ class RunJournal:
 
     def __init__(self, store: Store, clock: RunClock, run_id: str | None = None) -> None:
         """Open a run's journal. ``clock`` is recorded if the run is new, and otherwise only names its day."""
-        self._files = store.files
+        self._store, self._files = store, store.files
         self._folder = f"{store.root}/runs/{run_id or clock.as_of}"
         path = f"{self._folder}/clock.json"
         if not self._files.exists(path):
@@ -51,7 +52,13 @@ class RunJournal:
 
     def finish(self, stage: Stage) -> None:
         """Record that a stage has published all it writes."""
-        self._files.create_json(f"{self._folder}/{stage}.json", {"finished_at": RunClock.now().stamp.isoformat()})
+        record = {"finished_at": RunClock.now().stamp.isoformat(), "forecasts": self._store[tables.FORECASTS].version()}
+        self._files.create_json(f"{self._folder}/{stage}.json", record)
+
+    def forecasts_changed_since(self, stage: Stage) -> bool:
+        """Whether another job has written the forecast table since a stage finished."""
+        record = self._files.read_json(f"{self._folder}/{stage}.json")
+        return record["forecasts"] != self._store[tables.FORECASTS].version()
 
 
 def run_day(
@@ -70,7 +77,8 @@ def run_day(
 
     Each stage reads what the one before has published. Starting a run again skips its finished
     stages and keeps its first clock. A stage that was cut short is repeated, which is harmless
-    because each gives the same tables however often it runs under one clock.
+    because each gives the same tables however often it runs under one clock. Forecasts that were
+    merged while the run was stopped are tested before they reach the snapshot.
 
     Args:
         whole_runs: Whether a bad response voids its whole fetch run or is skipped alone.
@@ -82,13 +90,20 @@ def run_day(
     """
     journal = RunJournal(store, clock, run_id)
     clock = journal.clock
+
+    def snapshot_tested_forecasts() -> None:
+        if journal.forecasts_changed_since(Stage.FINAL):
+            transform.run_transform(store, gate)
+        else:
+            transform.snapshot_behind_gate(store, store[tables.FORECASTS].read(), gate)
+
     work = {
         Stage.INGEST: lambda: load_responses(store, responses, whole_runs),
         Stage.FORECAST: lambda: issue_forecasts(store, locations, clock, settings),
         Stage.FINAL: lambda: refresh_final(store),
-        Stage.MART: lambda: publish_mart(store, create_staging_view(store)),
+        Stage.MART: lambda: publish_mart(store, create_staging_view(store[tables.FINAL].read())),
         Stage.TESTS: lambda: run_data_tests(store, store[tables.MART].read(), report_only=True),
-        Stage.SNAPSHOT: lambda: snapshot_behind_gate(store, gate),
+        Stage.SNAPSHOT: snapshot_tested_forecasts,
     }
     for stage in Stage:
         if journal.is_finished(stage):
@@ -130,14 +145,39 @@ def catch_up(
     observation table is written once, at the end. Days that were issued before are left as they
     are, since the table may by now hold hindsight. A bad response is set aside alone.
     """
-    issued = store[tables.ISSUED_FORECASTS]
+    table = store[tables.ISSUED_FORECASTS]
     with cached(decode_responses(responses)) as decoded:
         quarantine(store, decoded)
         rows = daily_rows(decoded)
-        missed = issued.periods_of(responses.withColumn("as_of", F.to_date("run_ts"))) - issued.periods()
-        if missed:
-            days = sorted(map(date.fromisoformat, missed))
-            states = states_by_day(training_rows(store, days[0], settings), rows, days)
-            issued.append(rolling_mean_forecasts_by_day(states, locations, days, settings))
-        store[tables.OBSERVATIONS].merge(rows, upsert_observations)
-    return issued.read()
+        if days := sorted(_days_of(responses, "run_ts") - _days_of(table.read(), "as_of")):
+            stored = training_rows(store, days[0], settings)
+            issued = rolling_mean_forecasts_by_day(stored, rows, locations, days, settings)
+            table.replace(table.read().unionByName(issued))
+        load_rows(store, rows)
+    return table.read()
+
+
+def recover(
+    store: Store, locations: DataFrame, responses: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST
+) -> DataFrame:
+    """Catch up, then bring every table to where the missed daily runs would have left it. Return the history.
+
+    Each day's forecasts are stamped at its noon and open their own versions, though every table is
+    written only once. The data tests run on the rebuilt mart, and only report.
+    """
+    issued = catch_up(store, locations, responses, settings)
+    history = store[tables.SNAPSHOT]
+    if days := _days_of(responses, "run_ts"):
+        noon = F.col("as_of").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(12))
+        issues = issued.filter(F.col("as_of").isin(*days)).withColumns({"run_ts": noon, "created_at": noon})
+        # The history comes first: after the merge, a repeated run couldn't tell what the first day had seen.
+        stored, first = store[tables.FORECASTS].read(), RunClock.for_day(min(days)).stamp
+        transform.record_versions(store, new_versions_by_day(history.read(), stored, issues, first))
+        merge_runs(store, issues)
+    run_data_tests(store, publish_mart(store, create_staging_view(refresh_final(store))), report_only=True)
+    return history.create_if_absent()
+
+
+def _days_of(rows: DataFrame, column: str) -> set[date]:
+    """The distinct days in a column. The calendar bounds their number."""
+    return {day for (day,) in rows.select(F.to_date(column)).distinct().collect()}

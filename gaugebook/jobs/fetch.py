@@ -9,6 +9,8 @@ from gaugebook.functions.dates import instant
 from gaugebook.operators.locations import unusable_entries
 from gaugebook.operators.payloads import call_failure
 from gaugebook.operators.requests import daily_requests, gap_requests
+from gaugebook.operators.series import missing_ranges
+from gaugebook.operators.skew import lookup_table
 from gaugebook.settings import LOOKBACK_DAYS, RunClock
 from gaugebook.sources import tables
 from gaugebook.sources.service import DEFAULT_POLICY, CallPolicy, Service, fetch
@@ -29,20 +31,20 @@ def fetch_payloads(
     """Call the service for every usable entry, land the answers and return them as landed.
 
     With ``backfill``, the run also asks for the days before the lookback that the store lacks.
-    Fetching again with the same clock replaces that run's answers. Entries that are unusable or
+    Fetching again with the same clock supersedes that run's answers. Entries that are unusable or
     whose calls all failed are reported in the ``fetch_failures`` table.
     """
     requests = daily_requests(locations, base_url, clock.as_of, lookback_days)
     if backfill:
-        gaps = gap_requests(store[tables.OBSERVATIONS].read(), locations, base_url, clock.as_of, lookback_days)
-        requests = requests.unionByName(gaps.drop("missing_days"))
+        gaps = missing_ranges(store[tables.OBSERVATIONS].read(), locations, clock.as_of, lookback_days)
+        older = gap_requests(gaps, locations, base_url, clock.as_of, lookback_days)
+        requests = requests.unionByName(older.drop("missing_days"))
     answers = fetch(requests.withColumn("run_ts", instant(clock.stamp)), service, policy)
-    is_this_run = F.col("run_ts") == instant(clock.stamp)
-    run_day = {clock.stamp.date().isoformat()}
+    now = instant(RunClock.now().stamp)
 
     archive = store[tables.FETCHED_ANSWERS]
-    archive.rewrite(run_day, lambda earlier: earlier.filter(~is_this_run).unionByName(answers))
-    landed = archive.read_periods(run_day).filter(is_this_run)
+    archive.append(answers.withColumn("landed_at", now))
+    landed = archive.read((F.col(tables.BY_RUN_DATE.name) == clock.stamp.date()) & (F.col("landed_at") == now))
 
     entry = ["location_id", "location_name"]
     unusable = unusable_entries(locations).select(*entry, F.lit("bad_coordinate").alias("reason"))
@@ -52,8 +54,13 @@ def fetch_payloads(
 
 
 def landed_responses(store: Store, first_day: date, last_day: date) -> DataFrame:
-    """The answers fetched on some days, as the load reads them. One without an id gets it from its request."""
-    landed = store[tables.FETCHED_ANSWERS].read_since(first_day).filter(F.to_date("run_ts") <= last_day)
+    """The answers of the latest fetch of each run on some days, as the load reads them."""
+    landed = store[tables.FETCHED_ANSWERS].read(F.col(tables.BY_RUN_DATE.name).between(first_day, last_day))
+    latest = lookup_table(landed, ["run_ts"], F.max("landed_at").alias("landed_at"))
+    return as_responses(landed.join(latest, ["run_ts", "landed_at"], "left_semi"))
+
+
+def as_responses(answers: DataFrame) -> DataFrame:
+    """Answers ready to be decoded. One without an id gets it from its request."""
     request_id = F.xxhash64("run_ts", "start_date").bitwiseXOR(F.col("location_id"))
-    identified = landed.withColumn("response_id", F.coalesce("response_id", request_id))
-    return identified.drop("start_date", "attempts", "succeeded")
+    return answers.withColumn("response_id", F.coalesce("response_id", request_id))

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import instant
 from gaugebook.operators.forecast import rolling_mean_forecast
@@ -30,12 +31,14 @@ def issue_forecasts(
     """Forecast every configured name, merge the rows into the stored forecasts and return that table."""
     issued = rolling_mean_forecast(training_rows(store, clock.as_of, settings), locations, clock.as_of, settings)
     staged = materialize(issued.withColumn("run_ts", instant(clock.stamp)), "staged-forecasts")
-    return store[tables.FORECASTS].merge(staged, merge_forecasts)
+    return merge_runs(store, staged)
 
 
 def training_rows(store: Store, as_of: date, settings: ForecastSettings) -> DataFrame:
     """The stored observations that a forecast made on ``as_of`` may use."""
-    return store[tables.OBSERVATIONS].read_since(settings.first_day(as_of))
+    first_day = settings.first_day(as_of)
+    recent_years = store[tables.OBSERVATIONS].read(F.col(tables.BY_WEATHER_YEAR.name) >= first_day.year)
+    return recent_years.filter(F.col("weather_date") >= first_day)
 
 
 def merge_forecast_batches(store: Store, batches: DataFrame) -> DataFrame:
@@ -44,9 +47,16 @@ def merge_forecast_batches(store: Store, batches: DataFrame) -> DataFrame:
     A null or repeated key voids its whole run, which is then reported in ``voided_forecast_runs``.
     """
     voided = store[tables.VOIDED_FORECAST_RUNS].replace(unsound_forecast_runs(batches))
-    return store[tables.FORECASTS].merge(batches.join(voided, "run_ts", "left_anti"), merge_forecasts)
+    return merge_runs(store, batches.join(voided, "run_ts", "left_anti"))
 
 
-def refresh_final(store: Store) -> DataFrame:
-    """Replace the final table by all stored actuals and forecasts, and return it."""
-    return store[tables.FINAL].replace(final_rows(store[tables.OBSERVATIONS].read(), store[tables.FORECASTS].read()))
+def merge_runs(store: Store, runs: DataFrame) -> DataFrame:
+    """Merge forecasts that have a ``run_ts`` into the stored ones and return that table."""
+    table = store[tables.FORECASTS]
+    return table.replace(merge_forecasts(table.read(), runs))
+
+
+def refresh_final(store: Store, forecasts: DataFrame | None = None) -> DataFrame:
+    """Replace the final table by all stored actuals and the given or stored forecasts, and return it."""
+    forecasts = store[tables.FORECASTS].read() if forecasts is None else forecasts
+    return store[tables.FINAL].replace(final_rows(store[tables.OBSERVATIONS].read(), forecasts))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from gaugebook.jobs.quarantine import set_aside
 from gaugebook.operators.payloads import bad_responses, daily_rows, decode_responses
 from gaugebook.operators.staging import failures_per_run, unusable_rows, usable_rows
 from gaugebook.operators.upsert import upsert_observations
@@ -23,7 +24,7 @@ def load_responses(store: Store, responses: DataFrame, whole_runs: bool = True)
             rows = daily_rows(decoded.join(voided, "run_ts", "left_anti"))
         else:
             rows = daily_rows(decoded)
-        return store[tables.OBSERVATIONS].merge(rows, upsert_observations)
+        return load_rows(store, rows)
 
 
 def load_row_batches(store: Store, batches: DataFrame) -> DataFrame:
@@ -33,7 +34,15 @@ def load_row_batches(store: Store, batches: DataFrame) -> DataFrame:
     """
     voided = store[tables.VOIDED_ROW_RUNS].replace(failures_per_run(unusable_rows(batches), "problem"))
     rows = usable_rows(batches).join(voided, "run_ts", "left_anti")
-    return store[tables.OBSERVATIONS].merge(rows, upsert_observations)
+    return load_rows(store, rows)
+
+
+def load_rows(store: Store, rows: DataFrame) -> DataFrame:
+    """Upsert rows that have a ``run_ts`` into the observations and return the table. No rows, no rewrite."""
+    table = store[tables.OBSERVATIONS]
+    if table.version() and rows.isEmpty():
+        return table.read()
+    return table.replace(upsert_observations(table.read(), rows))
 
 
 def flatten_archive(store: Store, responses: DataFrame) -> DataFrame:
@@ -43,4 +52,4 @@ def flatten_archive(store: Store, responses: DataFrame) -> DataFrame:
 
 def quarantine(store: Store, decoded: DataFrame) -> DataFrame:
     """Add the bad ones of some decoded responses to ``rejected_responses``, each once, and return that table."""
-    return store[tables.REJECTED_RESPONSES].add_missing(bad_responses(decoded), "response_id")
+    return set_aside(store, tables.REJECTED_RESPONSES, bad_responses(decoded))

@@ -1,22 +1,19 @@
 """Jobs that repair, shrink or patch stored tables between daily runs."""
 
-from dataclasses import replace
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.analytics.dashboards import period_summaries
+from gaugebook.jobs.quarantine import set_aside
 from gaugebook.operators.cleaning import repair_values
 from gaugebook.operators.mart import refresh_mart_rows
 from gaugebook.operators.snapshot import chain_versions, compact_history
 from gaugebook.operators.staging import unusable_rows, usable_rows
 from gaugebook.operators.upsert import newest_observations, superseded_observations
 from gaugebook.sources import tables
+from gaugebook.sources.scratch import materialize
 from gaugebook.sources.store import Store
 
-_REPAIRED_OBSERVATIONS = replace(tables.OBSERVATIONS, private="rows_removed bigint")
-
 
 def repair_keys(store: Store) -> DataFrame:
     """Keep only the newest observation of each key. Return the table with each key's ``rows_removed``.
@@ -24,13 +21,11 @@ def repair_keys(store: Store) -> DataFrame:
     The other rows first go to ``removed_observations``, marked with the table version they left.
     """
     table = store[tables.OBSERVATIONS]
-    observations, version = table.read(), table.version()
-
-    def keep_removed_rows(newest: DataFrame) -> None:
-        removed = superseded_observations(observations, newest).withColumn("table_version", F.lit(version))
-        store[tables.REMOVED_OBSERVATIONS].add_missing(removed, "table_version")
-
-    return store[_REPAIRED_OBSERVATIONS].replace(newest_observations(observations), keep_removed_rows)
+    newest = materialize(newest_observations(table.read()), "newest")
+    removed = superseded_observations(table.read(), newest).withColumn("table_version", F.lit(table.version()))
+    set_aside(store, tables.REMOVED_OBSERVATIONS, removed)
+    table.replace(newest)
+    return newest
 
 
 def publish_clean_observations(store: Store) -> DataFrame:
@@ -41,22 +36,15 @@ def publish_clean_observations(store: Store) -> DataFrame:
 def refresh_mart(store: Store, batches: DataFrame) -> DataFrame:
     """Patch the published mart with late and revised rows, and return it.
 
-    Only the touched series are recomputed, and years before the oldest of the rows keep their
-    files. Rows without a usable key go to ``rejected_rows``. The observation table is not changed:
-    load the rows there too, or the next full rebuild will undo the patch.
+    Only the touched series are recomputed. Rows without a usable key go to ``rejected_rows``. The
+    observation table is not changed: load the rows there too, or the next rebuild will undo the patch.
     """
     mart = store[tables.MART]
     if not mart.version():
         raise FileNotFoundError(f"no mart has been published at {mart.path}")
-    store[tables.REJECTED_ROWS].add_missing(unusable_rows(batches), "run_ts")
+    set_aside(store, tables.REJECTED_ROWS, unusable_rows(batches))
     rows = usable_rows(batches)
-    touched = mart.periods_of(rows.withColumnRenamed("weather_date", "observation_date"))
-    if not touched:
-        return mart.read()
-    # A change can reach any later year, because the window counts rows, however far apart.
-    first_year = min(touched)
-    refreshed = refresh_mart_rows(mart.read(), rows, date.fromisoformat(first_year))
-    return mart.replace_periods(mart.periods(since=first_year), refreshed)
+    return mart.read() if rows.isEmpty() else mart.replace(refresh_mart_rows(mart.read(), rows))
 
 
 def repair_snapshot(store: Store) -> DataFrame:

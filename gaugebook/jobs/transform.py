@@ -35,20 +35,22 @@ class QualityGateError(Exception):
 def run_transform(store: Store, gate: Gate = Gate.ENFORCE) -> DataFrame:
     """Publish the mart, test it, snapshot the forecasts if the gate allows, and return the mart.
 
+    The final table is rebuilt first, and the snapshot takes the very forecasts that went into it.
+
     Raises:
         QualityGateError: A test failed under ``Gate.ENFORCE``. The mart and the test report stay
             published, and the snapshot is unchanged.
     """
-    mart = publish_mart(store, create_staging_view(store))
+    forecasts = store[tables.FORECASTS].read()
+    mart = publish_mart(store, create_staging_view(refresh_final(store, forecasts)))
     run_data_tests(store, mart, report_only=True)
-    snapshot_behind_gate(store, gate)
+    snapshot_behind_gate(store, forecasts, gate)
     return mart
 
 
-def create_staging_view(store: Store) -> DataFrame:
-    """Register and return ``staging_daily``, the typed view of the final table, which is built if absent."""
-    final = store[tables.FINAL]
-    staging = staging_rows(final.read() if final.version() else refresh_final(store))
+def create_staging_view(final: DataFrame) -> DataFrame:
+    """Register and return ``staging_daily``, the typed view of the final table."""
+    staging = staging_rows(final)
     staging.createOrReplaceTempView(STAGING_VIEW)
     return staging
 
@@ -70,25 +72,30 @@ def run_data_tests(store: Store, mart: DataFrame, report_only: bool = False) ->
     return report
 
 
-def snapshot_behind_gate(store: Store, gate: Gate) -> DataFrame:
-    """Snapshot as much of the forecasts as the published mart's test results allow."""
+def snapshot_behind_gate(store: Store, forecasts: DataFrame, gate: Gate) -> DataFrame:
+    """Snapshot as much of the published mart's forecasts as its test results allow."""
     if gate == Gate.PER_LOCATION:
-        return snapshot_sound_locations(store, store[tables.MART].read())
+        return snapshot_sound_locations(store, forecasts, store[tables.MART].read())
     if gate == Gate.ENFORCE:
         _raise_on_failure(store[tables.TEST_REPORT].read())
-    return take_snapshot(store, store[tables.FORECASTS].read())
+    return take_snapshot(store, forecasts)
 
 
-def snapshot_sound_locations(store: Store, mart: DataFrame) -> DataFrame:
+def snapshot_sound_locations(store: Store, forecasts: DataFrame, mart: DataFrame) -> DataFrame:
     """Snapshot only the locations that pass every test, and report the others in ``blocked_locations``."""
     blocked = store[tables.BLOCKED_LOCATIONS].replace(failures_by_location(mart))
-    return take_snapshot(store, store[tables.FORECASTS].read().join(blocked, "location_name", "left_anti"))
+    return take_snapshot(store, forecasts.join(blocked, "location_name", "left_anti"))
 
 
 def take_snapshot(store: Store, forecasts: DataFrame) -> DataFrame:
     """Bring the version history up to date with some forecasts, starting it if need be, and return it."""
+    return record_versions(store, new_versions(store[tables.SNAPSHOT].read(), forecasts))
+
+
+def record_versions(store: Store, versions: DataFrame) -> DataFrame:
+    """Add new versions to the history and return it."""
     history = store[tables.SNAPSHOT]
-    return history.merge(materialize(new_versions(history.read(), forecasts), "new-versions"), add_versions)
+    return history.replace(add_versions(history.read(), materialize(versions, "new-versions")))
 
 
 def _raise_on_failure(report: DataFrame) -> None:

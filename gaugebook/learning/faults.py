@@ -17,7 +17,7 @@ from gaugebook.functions.geo import has_coordinates
 from gaugebook.functions.numbers import clamp, finite
 from gaugebook.operators.series import WET_DAY_MM, by_day, days_earlier
 from gaugebook.operators.skew import lookup_table
-from gaugebook.sources.scratch import materialize
+from gaugebook.sources.scratch import materialize, scratch_scope
 from gaugebook.sources.store import Store, TableSpec
 
 SUSPECT_SCORE = 6.0
@@ -54,16 +54,17 @@ def score_readings(store: Store, observations: DataFrame, suspect_score: float =
 
     ``main_signal`` names the signal behind the score. A row without any value scores 0.
     """
-    signals = materialize(fault_signals(observations), "fault-signals")
-    norms = store[SIGNAL_NORMS].replace(learn_norms(signals)).collect()
-
-    scores = {norm.signal: F.abs(F.col(norm.signal) - norm.centre) / norm.spread for norm in norms}
-    scores["impossible"] = F.when(F.greatest(*plausibility_rules().values()), IMPOSSIBLE_SCORE)
-    main_signal = F.coalesce(*[F.when(scores[name] == F.col("fault_score"), name) for name in sorted(scores)])
-    scored = signals.withColumn("fault_score", F.greatest(*scores.values(), F.lit(0.0))).withColumns(
-        {"main_signal": main_signal, "is_suspect": F.col("fault_score") >= suspect_score}
-    )
-    return store[FAULT_SCORES].replace(scored)
+    with scratch_scope(store.spark):
+        signals = materialize(fault_signals(observations), "fault-signals")
+        norms = store[SIGNAL_NORMS].replace(learn_norms(signals)).collect()
+
+        scores = {norm.signal: F.abs(F.col(norm.signal) - norm.centre) / norm.spread for norm in norms}
+        scores["impossible"] = F.when(F.greatest(*plausibility_rules().values()), IMPOSSIBLE_SCORE)
+        main_signal = F.coalesce(*[F.when(scores[name] == F.col("fault_score"), name) for name in sorted(scores)])
+        scored = signals.withColumn("fault_score", F.greatest(*scores.values(), F.lit(0.0))).withColumns(
+            {"main_signal": main_signal, "is_suspect": F.col("fault_score") >= suspect_score}
+        )
+        return store[FAULT_SCORES].replace(scored)
 
 
 def fault_signals(observations: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import array_mean, array_tail, is_finite
+from gaugebook.functions.numbers import array_mean, array_tail, is_finite, nan_as_null
 from gaugebook.operators.locations import configured_names, usable_entries
 from gaugebook.operators.neighbours import as_points, closest
 from gaugebook.operators.series import daily_highs
 from gaugebook.operators.skew import first_rows, lookup_table
-from gaugebook.schemas import METRICS
+from gaugebook.schemas import METRICS, OBSERVATION_KEY
 from gaugebook.settings import DEFAULT_FORECAST, ForecastSettings
 
 
@@ -31,9 +31,20 @@ def training_summary(
     The training dates count valueless rows too, and the forecast starts on the day after the last
     of them, or on ``as_of`` if there is none.
     """
-    day = F.lit(as_of)
-    wanted = configured_names(locations).withColumn("as_of", day)
-    return _summarize(observations.withColumn("as_of", day), wanted, ["location_name"], settings, metrics)
+    metrics = list(dict.fromkeys(metrics))
+    if not metrics or not set(metrics) <= set(METRICS) & set(observations.columns):
+        raise ValueError(f"metrics must be metric columns of the observations, got {metrics}")
+
+    history = observations.filter(F.col("weather_date") >= settings.first_day(as_of))
+    bounds = history.groupBy("location_name").agg(F.count("*").alias("history_rows"), *_training_dates())
+    values, series = history.unpivot(OBSERVATION_KEY, metrics, "metric", "value"), ["location_name", "metric"]
+    return (
+        configured_names(locations)
+        .join(bounds, "location_name", "left")
+        .withColumn("metric", F.explode(F.lit(metrics)))
+        .join(last_values(values, series, settings.window), series, "left")
+        .withColumns({"history_rows": F.zeroifnull("history_rows"), **_with_cold_start(F.lit(as_of))})
+    )
 
 
 def over_horizon(forecasts: DataFrame, first_date: Column, horizon_days: int) -> DataFrame:
@@ -51,11 +62,38 @@ def rolling_mean_forecast(
 
 
 def rolling_mean_forecasts_by_day(
-    states: DataFrame, locations: DataFrame, days: Sequence[date], settings: ForecastSettings = DEFAULT_FORECAST
+    stored: DataFrame,
+    incoming: DataFrame,
+    locations: DataFrame,
+    days: Sequence[date],
+    settings: ForecastSettings = DEFAULT_FORECAST,
 ) -> DataFrame:
-    """The forecasts of several days at once. ``states`` holds the observations as they stood on each ``as_of``."""
-    wanted = configured_names(locations).withColumn("as_of", F.explode(F.lit(list(days))))
-    summary = _summarize(states, wanted, ["location_name", "as_of"], settings, [settings.target])
+    """The forecast of each of several days, ``as_of``, had the incoming runs been loaded on their own day.
+
+    Each run's rows of a name and date are first cut down to one row with the values that can matter.
+    That row stands until the day of the key's next run. It is copied to its days only after the last
+    shuffle, so the days add nothing to what is shuffled.
+    """
+    value, version = nan_as_null(settings.target).alias("value"), [*OBSERVATION_KEY, "run_ts"]
+    rows = stored.select(*OBSERVATION_KEY, value).unionByName(incoming.select(*version, value), True)
+    recent = rows.filter(F.col("weather_date") >= settings.first_day(min(days)))
+    as_of, each_day = F.col("as_of"), F.explode(F.lit(list(days)))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("weather_date", "values")))["values"])
+    summaries = (
+        first_rows(recent, version, [F.desc("value")], settings.window)
+        .groupBy(version)
+        .agg(F.sort_array(F.collect_list("value")).alias("values"))
+        .repartition("location_name")
+        .withColumn("next_run", F.lead("run_ts").over(Window.partitionBy(*OBSERVATION_KEY).orderBy("run_ts")))
+        .withColumn("as_of", each_day)
+        .filter(F.col("run_ts").isNull() | (F.to_date("run_ts") <= as_of))
+        .filter(F.col("next_run").isNull() | (F.to_date("next_run") > as_of))
+        .filter(F.col("weather_date") >= F.date_sub(as_of, settings.lookback_days))
+        .groupBy("location_name", "as_of")
+        .agg(*_training_dates(), array_tail(in_order, settings.window).alias("last_values"))
+    )
+    wanted = configured_names(locations).withColumn("as_of", each_day)
+    summary = wanted.join(summaries, ["location_name", "as_of"], "left").withColumns(_with_cold_start(as_of))
     return _flat_forecast(summary, settings, "as_of")
 
 
@@ -183,32 +221,15 @@ def borrowed_forecasts(
     )
 
 
-def _summarize(
-    states: DataFrame, wanted: DataFrame, keys: list[str], settings: ForecastSettings, metrics: Sequence[str]
-) -> DataFrame:
-    metrics = list(dict.fromkeys(metrics))
-    if not metrics or not set(metrics) <= set(METRICS) & set(states.columns):
-        raise ValueError(f"metrics must be metric columns of the observations, got {metrics}")
+def _training_dates() -> list[Column]:
+    return [F.min("weather_date").alias("train_start_date"), F.max("weather_date").alias("train_end_date")]
 
-    history = states.filter(F.col("weather_date") >= F.date_sub("as_of", settings.lookback_days))
-    bounds = history.groupBy(*keys).agg(
-        F.count("*").alias("history_rows"),
-        F.min("weather_date").alias("train_start_date"),
-        F.max("weather_date").alias("train_end_date"),
-    )
-    values = history.unpivot([*keys, "weather_date"], metrics, "metric", "value")
-    return (
-        wanted.join(bounds, keys, "left")
-        .withColumn("metric", F.explode(F.lit(metrics)))
-        .join(last_values(values, [*keys, "metric"], settings.window), [*keys, "metric"], "left")
-        .withColumns(
-            {
-                "history_rows": F.coalesce("history_rows", F.lit(0)),
-                "last_values": F.coalesce("last_values", F.array()),
-                "first_date": F.coalesce(F.date_add("train_end_date", 1), "as_of"),
-            }
-        )
-    )
+
+def _with_cold_start(as_of: Column) -> dict[str, Column]:
+    return {
+        "last_values": F.coalesce("last_values", F.array()),
+        "first_date": F.coalesce(F.date_add("train_end_date", 1), as_of),
+    }
 
 
 def _flat_forecast(summary: DataFrame, settings: ForecastSettings, *kept: str) -> DataFrame:

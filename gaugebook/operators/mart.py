@@ -1,13 +1,12 @@
 """The reporting models: actuals and forecasts in one shape, and the mart built on them."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugebook import schemas
 from gaugebook.functions.numbers import nan_as_null, percent_change
+from gaugebook.operators.reach import with_reach
 from gaugebook.operators.skew import first_rows, with_trailing_columns
 from gaugebook.operators.upsert import replace_keys
 from gaugebook.sources.scratch import materialize
@@ -64,27 +63,25 @@ def mart_rows(staging: DataFrame) -> DataFrame:
     return rows.withColumn(PERCENT_CHANGE, percent_change(F.col("temp_max"), F.col("previous"))).drop("previous")
 
 
-def refresh_mart_rows(mart: DataFrame, incoming: DataFrame, first_day: date) -> DataFrame:
-    """The mart from ``first_day`` on, as a full rebuild would give it after upserting ``incoming``.
+def refresh_mart_rows(mart: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The mart as a full rebuild would give it after upserting ``incoming``.
 
-    No incoming observation may be older than ``first_day``. Only the touched series are recomputed,
-    each from its first changed date on. The six rows before that date lead the window in.
+    Only the touched series are recomputed, each from its first changed date on. Their earlier rows
+    are trimmed, before any shuffle, to the six that lead the window in. All other rows are just copied.
     """
     arrivals = incoming.withColumnRenamed("weather_date", "observation_date").withColumns(
         {"is_forecast": F.lit(False), "model_name": F.lit(None).cast("string")}
     )
-    starts = materialize(arrivals.groupBy(*SERIES_KEY).agg(F.min("observation_date").alias("changed_from")), "starts")
-    marked = mart.join(starts, SERIES_KEY, "left")
-    recent = marked.filter(F.col("observation_date") >= first_day)
-    is_earlier = F.col("observation_date") < F.col("changed_from")
+    marked = with_reach(mart, arrivals, "observation_date")
+    # This is null for forecasts and for series out of reach.
+    is_due = F.when(~F.col("is_forecast"), F.col("observation_date") >= F.col("reach_from"))
     inputs = [*SERIES_KEY, *SERIES_ORDER]
 
     latest_first = [F.desc(name) for name in SERIES_ORDER]
-    lead_in = first_rows(marked.filter(is_earlier), SERIES_KEY, latest_first, MOVING_AVERAGE_ROWS - 1)
-    changed = replace_keys(recent.filter(~is_earlier).select(*inputs), arrivals, ["location_name", "observation_date"])
+    lead_in = first_rows(marked.filter(~is_due).select(inputs), SERIES_KEY, latest_first, MOVING_AVERAGE_ROWS - 1)
+    changed = replace_keys(marked.filter(is_due).select(inputs), arrivals, ["location_name", "observation_date"])
     tails = changed.withColumn("is_changed", F.lit(True)).unionByName(
         lead_in.select(*inputs, F.lit(False).alias("is_changed"))
     )
     recomputed = mart_rows(materialize(tails, "tails")).filter("is_changed")
-    unchanged = recent.filter(F.col("changed_from").isNull() | is_earlier)
-    return unchanged.select(*mart.columns).unionByName(recomputed.select(*mart.columns))
+    return marked.filter(~is_due.eqNullSafe(True)).select(mart.columns).unionByName(recomputed.select(mart.columns))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.operators.locations import usable_entries
-from gaugebook.operators.series import missing_ranges
 from gaugebook.schemas import SERVICE_FIELDS
 from gaugebook.settings import LOOKBACK_DAYS
 
@@ -19,18 +18,19 @@ def daily_requests(locations: DataFrame, base_url: str, as_of: date, lookback_da
 
 
 def gap_requests(
-    observations: DataFrame, locations: DataFrame, base_url: str, as_of: date, lookback_days: int = LOOKBACK_DAYS
+    gaps: DataFrame, locations: DataFrame, base_url: str, as_of: date, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The requests that would fetch all missing days before the lookback: at most one per entry and year.
 
-    A request spans the year's first to last missing day, of which ``missing_days`` are really absent.
+    ``gaps`` are the ranges of ``missing_ranges``. A request spans the year's first to last missing
+    day, of which ``missing_days`` are really absent.
     """
-    gaps = missing_ranges(observations, locations, as_of, lookback_days).filter("needs_backfill")
     end = F.least("gap_end", F.lit(as_of - timedelta(days=lookback_days + 1)))
     first = F.greatest("gap_start", F.make_date("year_no", F.lit(1), F.lit(1)))
     last = F.least(end, F.make_date("year_no", F.lit(12), F.lit(31)))
     spans = (
-        gaps.withColumn("year_no", F.explode(F.sequence(F.year("gap_start"), F.year(end))))
+        gaps.filter("needs_backfill")
+        .withColumn("year_no", F.explode(F.sequence(F.year("gap_start"), F.year(end))))
         .groupBy("location_name", "year_no")
         .agg(
             F.min(first).alias("start_date"),

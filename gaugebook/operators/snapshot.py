@@ -22,28 +22,47 @@ def new_versions(history: DataFrame, forecasts: DataFrame) -> DataFrame:
     The stamp alone decides, so a forecast that was issued again unchanged opens a version too.
     """
     offered = forecasts.select(*FORECAST_KEY, F.struct("created_at", *FORECAST_VALUES).alias("forecast"))
-    standing = history.filter(F.col("valid_to").isNull()).select(*FORECAST_KEY, "valid_from")
     keys = lookup_table(
-        offered.unionByName(standing, allowMissingColumns=True),
+        offered.unionByName(_open_starts(history), allowMissingColumns=True),
         FORECAST_KEY,
         F.max("forecast").alias("forecast"),
         F.max("valid_from").alias("open_since"),
     )
-    stamp = F.col("forecast.created_at")
-    return keys.filter(stamp.isNotNull() & (F.col("open_since").isNull() | (F.col("open_since") < stamp))).select(
-        _version_id(stamp).alias("scd_id"),
-        *FORECAST_KEY,
-        *[F.col("forecast")[name].alias(name) for name in FORECAST_VALUES],
-        *[stamp.alias(name) for name in ("created_at", "updated_at", "valid_from")],
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+    return _as_versions(keys.filter(_is_newer(F.col("forecast"), F.col("open_since"))), F.lit(None))
+
+
+def new_versions_by_day(history: DataFrame, forecasts: DataFrame, issues: DataFrame, first: datetime) -> DataFrame:
+    """The versions that would open if each day's ``issues`` were merged into ``forecasts`` and snapshotted in turn.
+
+    Issues have one ``created_at`` per day, the earliest being ``first``. The first day's snapshot
+    also sees the stored forecasts that its issues left alone; later ones can only see further issues.
+    """
+    state = F.struct("created_at", *FORECAST_VALUES)
+    rows = (
+        forecasts.select(*FORECAST_KEY, state.alias("stored"))
+        .unionByName(issues.select(*FORECAST_KEY, state.alias("issue")), allowMissingColumns=True)
+        .unionByName(_open_starts(history), allowMissingColumns=True)
+    )
+    is_left_alone = F.count_if(F.col("issue.created_at") == instant(first)) == 0
+    keys = rows.groupBy(*FORECAST_KEY).agg(
+        F.when(is_left_alone, F.max("stored")).alias("stored"),
+        F.sort_array(F.collect_list("issue")).alias("issues"),
+        F.max("valid_from").alias("open_since"),
+    )
+    opening = F.concat(
+        F.filter(F.array("stored"), lambda stored: _is_newer(stored, F.col("open_since"))),
+        F.filter("issues", lambda issue: _is_newer(issue, F.greatest("open_since", "stored.created_at"))),
     )
+    chains = keys.withColumn("chain", opening).select("*", F.posexplode("chain").alias("place", "forecast"))
+    return _as_versions(chains, F.get("chain", F.col("place") + 1)["created_at"])
 
 
 def add_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add at most one new version per key, closing the key's open versions where it begins."""
-    closings = versions.select(*FORECAST_KEY, F.col("valid_from").alias("closed_at"))
-    closed = history.join(closings, FORECAST_KEY, "left").withColumn("valid_to", F.coalesce("valid_to", "closed_at"))
-    return closed.select(*history.columns).unionByName(versions)
+    """Add new versions, closing each key's open ones where its first new one begins. Closed ones just pass."""
+    is_open = F.col("valid_to").isNull()
+    closings = lookup_table(versions, FORECAST_KEY, F.min("valid_from").alias("valid_to"))
+    closed = history.filter(is_open).drop("valid_to").join(closings, FORECAST_KEY, "left")
+    return history.filter(~is_open).unionByName(closed).unionByName(versions)
 
 
 def chain_versions(versions: DataFrame) -> DataFrame:
@@ -161,6 +180,25 @@ def broken_histories(history: DataFrame) -> DataFrame:
     )
 
 
+def _open_starts(history: DataFrame) -> DataFrame:
+    return history.filter(F.col("valid_to").isNull()).select(*FORECAST_KEY, "valid_from")
+
+
+def _is_newer(forecast: Column, than: Column) -> Column:
+    return forecast["created_at"].isNotNull() & (than.isNull() | (forecast["created_at"] > than))
+
+
+def _as_versions(keys: DataFrame, valid_to: Column) -> DataFrame:
+    stamp = F.col("forecast.created_at")
+    return keys.select(
+        _version_id(stamp).alias("scd_id"),
+        *FORECAST_KEY,
+        *[F.col("forecast")[name].alias(name) for name in FORECAST_VALUES],
+        *[stamp.alias(name) for name in ("created_at", "updated_at", "valid_from")],
+        valid_to.cast("timestamp_ntz").alias("valid_to"),
+    )
+
+
 def _version_id(stamp: Column) -> Column:
     day = F.col("forecast_date").cast("string")
     # Formatting the stamp field by field keeps the session's time zone out of it.

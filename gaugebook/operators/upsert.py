@@ -1,17 +1,15 @@
 """Keyed writes, expressed as joins.
 
 Applying runs one after the other leaves each key as the latest run holding it wrote it. So any
-number of runs is applied in a single pass, and replaying them changes nothing.
+number of runs is applied in a single pass, and replaying them changes nothing. Stored rows beyond the
+batch's reach pass around the joins, so they are never shuffled.
 """
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import nan_as_null
-from gaugebook.operators.series import on_dates
+from gaugebook.operators.reach import split_by_reach
 from gaugebook.operators.skew import lookup_table
 from gaugebook.schemas import FORECAST_KEY, FORECAST_VALUES, METRICS, OBSERVATION_KEY
 
@@ -24,8 +22,8 @@ def upsert_observations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Whole rows are replaced, so a null overwrites a value. ``run_ts`` becomes ``ingested_at``.
     """
-    stamped = incoming.withColumn("ingested_at", F.col("run_ts"))
-    return replace_keys(stored, stamped, OBSERVATION_KEY)
+    near, far = split_by_reach(stored, incoming, "weather_date")
+    return far.unionByName(replace_keys(near, incoming.withColumn("ingested_at", F.col("run_ts")), OBSERVATION_KEY))
 
 
 def replace_keys(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
@@ -39,28 +37,9 @@ def keep_latest_runs(rows: DataFrame, key: list[str]) -> DataFrame:
     return _with_latest_run(rows, key).filter(F.col("run_ts").eqNullSafe(F.col("latest_run"))).drop("latest_run")
 
 
-def states_by_day(stored: DataFrame, incoming: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The table as it would stand at the end of each day, told apart by ``as_of``, if runs were loaded on their day.
-
-    A row stands from the day of its run until the day of its key's next run.
-    """
-    runs = lookup_table(incoming, OBSERVATION_KEY, F.collect_set("run_ts").alias("runs"))
-    own_run, as_of = F.col("run_ts"), F.col("as_of")
-    next_run = F.array_min(F.filter("runs", lambda run: own_run.isNull() | (run > own_run)))
-    return (
-        stored.unionByName(incoming, allowMissingColumns=True)
-        .join(runs, OBSERVATION_KEY, "left")
-        .withColumns({"ingested_at": F.coalesce(own_run, "ingested_at"), "replaced_on": F.to_date(next_run)})
-        .withColumn("as_of", F.explode(F.lit(list(days))))
-        .filter(own_run.isNull() | (F.to_date(own_run) <= as_of))
-        .filter(F.col("replaced_on").isNull() | (as_of < F.col("replaced_on")))
-        .select("as_of", *stored.columns)
-    )
-
-
 def preview_upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per incoming key: the rows an upsert would delete and insert, and whether any value changes."""
-    in_reach = on_dates(stored, incoming, "weather_date")
+    in_reach, _ = split_by_reach(stored, incoming, "weather_date")
     rows = _with_latest_run(in_reach.unionByName(incoming, allowMissingColumns=True), OBSERVATION_KEY)
     is_deleted = F.col("run_ts").isNull()
     is_inserted = F.col("run_ts") == F.col("latest_run")
@@ -89,13 +68,14 @@ def merge_forecasts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     def merged(name: str) -> Column:
         return F.when(F.col("update").isNull(), F.col(name)).otherwise(F.col("update")[name])
 
+    near, far = split_by_reach(stored, incoming, "forecast_date")
     updated = (
-        stored.join(updates, FORECAST_KEY, "left")
+        near.join(updates, FORECAST_KEY, "left")
         .withColumns({name: merged(name) for name in [*FORECAST_VALUES, "created_at"]})
         .select(*stored.columns)
     )
-    inserted = updates.join(stored.select(*FORECAST_KEY).distinct(), FORECAST_KEY, "left_anti")
-    return updated.unionByName(inserted.select(*FORECAST_KEY, "update.*"))
+    inserted = updates.join(near.select(*FORECAST_KEY).distinct(), FORECAST_KEY, "left_anti")
+    return far.unionByName(updated).unionByName(inserted.select(*FORECAST_KEY, "update.*"))
 
 
 def newest_observations(observations: DataFrame) -> DataFrame:
@@ -112,7 +92,8 @@ def newest_observations(observations: DataFrame) -> DataFrame:
 def superseded_observations(observations: DataFrame, newest: DataFrame) -> DataFrame:
     """Each distinct row that ``newest`` leaves out, with the number of its ``copies`` that go."""
     contested = newest.filter(F.col("rows_removed") > 0).drop("rows_removed")
-    rivals = _without_nan(observations).join(lookup_table(contested, OBSERVATION_KEY), OBSERVATION_KEY, "left_semi")
+    near, _ = split_by_reach(observations, contested, "weather_date")
+    rivals = _without_nan(near).join(lookup_table(contested, OBSERVATION_KEY), OBSERVATION_KEY, "left_semi")
     return (
         rivals.withColumn("copies", F.lit(1))
         .unionByName(contested.withColumn("copies", F.lit(-1)))

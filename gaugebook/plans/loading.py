@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.jobs import ingest, maintenance
+from gaugebook.jobs.backfill import backfill
 from gaugebook.jobs.fetch import fetch_payloads
+from gaugebook.jobs.spellings import merge_spellings
 from gaugebook.operators.locations import parse_location_lists
 from gaugebook.operators.payloads import decode_responses
 from gaugebook.operators.requests import daily_requests, gap_requests
+from gaugebook.operators.series import missing_ranges
 from gaugebook.operators.staging import normalize_rows, usable_rows
 from gaugebook.operators.upsert import preview_upsert
 from gaugebook.plans.context import FETCHED_DAY, LOADED_DAY, SERVICE_URL, trial_store
 from gaugebook.settings import RunClock
 from gaugebook.sources.inputs import read_input, read_inputs
-from gaugebook.sources.service import CallPolicy, recorded_service
+from gaugebook.sources.service import CallPolicy, archived_service, recorded_service
 
 
 def locations_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +33,23 @@ def request_table(spark: SparkSession, data_dir: str, as_of: date = LOADED_DAY)
 
 def backfill_requests(spark: SparkSession, data_dir: str, as_of: date = LOADED_DAY) -> DataFrame:
     """The service requests that would fill the gaps which the daily lookback no longer reaches."""
-    requests = gap_requests(*read_inputs(spark, data_dir, "raw_daily", "locations"), SERVICE_URL, as_of)
+    observations, locations = read_inputs(spark, data_dir, "raw_daily", "locations")
+    requests = gap_requests(missing_ranges(observations, locations, as_of), locations, SERVICE_URL, as_of)
     return requests.drop("latitude", "longitude")
 
 
+def job_backfill(spark: SparkSession, data_dir: str, as_of: date = LOADED_DAY) -> DataFrame:
+    """Load old missing days from the service's archive, and list the added rows and the days still missing."""
+    return backfill(
+        trial_store(spark, data_dir),
+        read_input(spark, data_dir, "locations"),
+        archived_service(*read_inputs(spark, data_dir, "service_archive", "archive_outages")),
+        SERVICE_URL,
+        RunClock.for_day(as_of),
+        policy=CallPolicy(pause_seconds=0, calls_per_task=1),
+    )
+
+
 def job_fetch(spark: SparkSession, data_dir: str, as_of: date = FETCHED_DAY) -> DataFrame:
     """Fetch and land a day's payloads, with retries, from the responses recorded on that day."""
     recorded = read_input(spark, data_dir, "api_responses").filter(F.col("run_ts").cast("date") == as_of)
@@ -84,6 +100,11 @@ def raw_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.repair_keys(trial_store(spark, data_dir))
 
 
+def job_merge_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reunite series that were split by spellings of one name, and return the final table with former names."""
+    return merge_spellings(trial_store(spark, data_dir), read_input(spark, data_dir, "locations"))
+
+
 def raw_value_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the observations with missing marks, swapped extremes and mistyped highs put right."""
     return maintenance.publish_clean_observations(trial_store(spark, data_dir))

@@ -53,7 +53,8 @@ def snapshot_initial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_gate_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the version history of just the locations that pass the data tests."""
-    return transform.snapshot_sound_locations(trial_store(spark, data_dir), with_changes(read_staging(spark, data_dir)))
+    forecasts, tested = read_input(spark, data_dir, "forecast_daily"), with_changes(read_staging(spark, data_dir))
+    return transform.snapshot_sound_locations(trial_store(spark, data_dir), forecasts, tested)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, moment: datetime = PAST_MOMENT) -> DataFrame:
@@ -89,6 +90,11 @@ def job_daily_restart(spark: SparkSession, data_dir: str, as_of: date = FETCHED_
     return store[tables.SNAPSHOT].read()
 
 
+def job_outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring every table up to date after missed days, and return the version history."""
+    return daily.recover(trial_store(spark, data_dir), *read_inputs(spark, data_dir, "locations", "api_responses"))
+
+
 def job_first_run(spark: SparkSession, data_dir: str, as_of: date = FETCHED_DAY) -> DataFrame:
     """Set up a new store from the first responses, and read its final table back by name."""
     store = replace(trial_store(spark), database=f"trial_{uuid.uuid4().hex}")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook.plans.context import trial_store
-from gaugebook.sources import tables
 from gaugebook.sources.inputs import read_input
 from gaugebook.sources.store import Store
 from gaugebook.streaming import forecasts, observations, responses
@@ -15,12 +14,12 @@ from gaugebook.streaming.landing import replay
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations, kept current from a stream of responses."""
-    return _replayed(spark, data_dir, responses.start_ingest, "api_responses")[tables.OBSERVATIONS].read()
+    return responses.load_pending(_replayed(spark, data_dir, responses.start_ingest, "api_responses"))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather service's calls, errors, timeouts and delay per minute."""
-    return _replayed(spark, data_dir, responses.start_fetch_health, "api_responses")[responses.FETCH_HEALTH].read()
+    return responses.fetch_health(_replayed(spark, data_dir, responses.start_fetch_health, "api_responses"))
 
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,18 +29,18 @@ def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_swing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swing alerts that still stand after all streamed revisions."""
-    return _replayed(spark, data_dir, observations.start_swing_alerts, "raw_batches")[observations.SWING_ALERTS].read()
+    return observations.swing_alerts(_replayed(spark, data_dir, observations.start_swing_alerts, "raw_batches"))
 
 
 def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A version history with every streamed forecast run, late ones slotted in."""
-    return _replayed(spark, data_dir, forecasts.start_live_history, "forecast_batches")[forecasts.LIVE_HISTORY].read()
+    return forecasts.live_history(_replayed(spark, data_dir, forecasts.start_live_history, "forecast_batches"))
 
 
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of every streamed forecast against the latest streamed observation of its day."""
     store = _replayed(spark, data_dir, forecasts.start_scoring, "forecast_batches", "raw_batches")
-    return store[forecasts.FORECAST_SCORES].read()
+    return forecasts.forecast_scores(store)
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *inputs: str) -> Store:

@@ -30,8 +30,12 @@ RESPONSES = (
     f"response_id bigint, location_id bigint, {_SITE}, run_ts timestamp_ntz, "
     "fetched_at timestamp_ntz, http_status int, payload string"
 )
+ANSWERS = f"{RESPONSES}, start_date date, attempts int, succeeded boolean"
+SERVICE_ARCHIVE = f"location_id bigint, weather_date date, {_METRICS}"
+ARCHIVE_OUTAGES = "location_id bigint, failed_calls int, http_status int"
 ROW_BATCHES = f"run_ts timestamp_ntz, {_SITE}, date_text string, {_METRICS}"
 FORECAST_BATCHES = f"run_ts timestamp_ntz, {PREDICTION}"
+FETCHED_DAYS = f"response_id bigint, day_no int, run_ts timestamp_ntz, {READING}"
 
 OBSERVATIONS = f"{READING}, ingested_at timestamp_ntz"
 FORECASTS = f"{PREDICTION}, created_at timestamp_ntz"

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Looks up, reads and creates files through Hadoop. It never deletes or overwrites one."""
+    """Looks up, reads and creates files through Hadoop. It never overwrites one."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -23,9 +23,19 @@ class Files:
         return self._system.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str) -> list[str]:
-        """The names of a folder's entries."""
+        """The names of a folder's entries; none if it isn't there."""
+        if not self.exists(folder):
+            return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def touch(self, path: str) -> None:
+        """Create an empty file."""
+        self._system.create(self._path(path), False).close()
+
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder of this run's own making."""
+        self._system.delete(self._path(folder), True)
+
     def read_json(self, path: str) -> Any:
         """The document in a file."""
         stream = self._system.open(self._path(path))

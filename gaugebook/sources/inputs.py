@@ -15,6 +15,8 @@ INPUT_SCHEMAS = {
     "forecast_daily": schemas.FORECASTS,
     "forecast_batches": schemas.FORECAST_BATCHES,
     "forecast_snapshot": schemas.SNAPSHOT,
+    "service_archive": schemas.SERVICE_ARCHIVE,
+    "archive_outages": schemas.ARCHIVE_OUTAGES,
 }
 
 

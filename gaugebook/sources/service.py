@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugebook import schemas
+from gaugebook.functions.numbers import finite
 from gaugebook.operators.payloads import FIRST_ERROR_STATUS
 from gaugebook.operators.skew import first_rows
-from gaugebook.sources.tables import FETCHED_ANSWERS
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The most requests that the loss of one task repeats.
+REQUESTS_PER_TASK = 2000
+
 Request = Mapping[str, Any]
 
 
@@ -52,7 +56,7 @@ class CallPolicy:
         attempts: Calls per location before giving up.
         timeout_seconds: Time allowed for one call.
         pause_seconds: Wait before the first retry; it doubles with each further one.
-        tasks: Spark tasks that make calls; by default one per core of the cluster.
+        tasks: Spark tasks that make calls; by default short ones that keep every core busy.
         calls_per_task: Calls that one task has under way at a time.
     """
 
@@ -122,12 +126,43 @@ def recorded_service(responses: DataFrame) -> Service:
     return Service(call, prepare)
 
 
+def archived_service(archive: DataFrame, outages: DataFrame) -> Service:
+    """Answer requests for any past days from an archive of daily rows by ``location_id``.
+
+    For an entry in ``outages``, the first ``failed_calls`` calls of every request fail.
+    """
+
+    def prepare(requests: DataFrame, _policy: CallPolicy) -> DataFrame:
+        span = ["location_id", "start_date", "end_date"]
+        fields = {"time": F.col("weather_date").cast("string")}
+        fields |= {field: finite(metric) for metric, field in schemas.SERVICE_FIELDS.items()}
+        day = F.struct(*(value.alias(name) for name, value in fields.items()))
+        daily = F.struct(*(F.col("days")[name].alias(name) for name in fields))
+        payloads = (
+            archive.join(requests.select(span), "location_id")
+            .filter(F.col("weather_date").between(F.col("start_date"), F.col("end_date")))
+            .groupBy(span)
+            .agg(F.sort_array(F.collect_list(day)).alias("days"))
+            .select(*span, F.to_json(F.struct(daily.alias("daily"))).alias("archived"))
+        )
+        return requests.join(payloads, span, "left").join(outages, "location_id", "left")
+
+    def call(request: Request, attempt: int, timeout_seconds: float) -> Answer:
+        if attempt > (request["failed_calls"] or 0):
+            return Answer(200, request["archived"] or "{}")
+        if (request["http_status"] or 0) < FIRST_ERROR_STATUS:
+            raise TimeoutError(f"no answer within {timeout_seconds} seconds")
+        return Answer(request["http_status"])
+
+    return Service(call, prepare)
+
+
 def fetch(requests: DataFrame, service: Service, policy: CallPolicy) -> DataFrame:
     """One row per request with its last answer and the number of calls it took.
 
     Every action on the result calls the service again, so write it once and read that.
     """
-    schema = StructType.fromDDL(FETCHED_ANSWERS.schema)
+    schema = StructType.fromDDL(schemas.ANSWERS)
     arrow_schema = to_arrow_schema(schema)
     call = service.call
 
@@ -137,7 +172,8 @@ def fetch(requests: DataFrame, service: Service, policy: CallPolicy) -> DataFram
                 rows = pool.map(lambda request: _call_with_retries(request, call, policy), batch.to_pylist())
                 yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
-    tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks = policy.tasks or max(cores, -(-requests.count() // REQUESTS_PER_TASK))
     prepared = service.prepare(requests, policy) if service.prepare else requests
     return prepared.repartition(tasks, "location_id").mapInArrow(answer_all, schema)
 

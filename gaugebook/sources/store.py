@@ -1,90 +1,52 @@
 """Parquet tables that are replaced safely.
 
-Spark writes every change into a new folder. Only when that write has succeeded is a numbered
-version file created, which lists the folders that now make up the table. So readers never see a
-half-written table, a failed job leaves the previous content readable, and a job may read the table
-that it replaces. A table has one writer at a time, and nothing here deletes anything.
+Spark writes a table's new content into a fresh, numbered folder, and a marker file then publishes
+that folder. The table is the last folder with a marker: plain Parquet that any Spark job can read.
+So a failed job changes nothing, and a job may read the table that it replaces. A table has one
+writer at a time, and nothing here deletes anything.
 """
 
 from __future__ import annotations
 
-import bisect
-import itertools
 import logging
-import math
-import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gaugebook.sources import catalog
 from gaugebook.sources.files import Files
 from gaugebook.sources.inputs import input_path
 
 log = logging.getLogger(__name__)
 
-# The folders of a table version, by the first day of the period that they hold.
-Folders = dict[str, list[str]]
-
-# The period of rows without a date, and of all rows of an unpartitioned table.
-_UNDATED = date.min.isoformat()
-
-# Clustered writes deal each period into buckets, and those onto ample partitions for Spark to even out.
-_CORES_PER_BUCKET = 4
-_PARTITIONS_PER_BUCKET = 32
+MARKER = "_PUBLISHED"
 
 
 @dataclass(frozen=True)
-class Period:
-    """Partitioning by the day, month, quarter or year of a date or timestamp column.
+class Partition:
+    """A partition column, and the SQL that derives it from a table's other columns."""
 
-    Attributes:
-        cluster_by: A column whose rows are shuffled together into few, evenly sized files. That pays
-            where every task would otherwise write a sliver of each period.
-    """
-
-    column: str
-    grain: str
-    cluster_by: str | None = None
-
-    def start(self) -> Column:
-        """The first day of a row's period."""
-        day = F.to_date(self.column)
-        return F.coalesce(day if self.grain == "day" else F.trunc(day, self.grain), F.to_date(F.lit(_UNDATED)))
+    name: str
+    data_type: str
+    expression: str
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``period``, ready to be written. Spark splits an oversized bucket."""
-        rows = rows.withColumn("period", self.start())
-        if self.cluster_by is None:
-            return rows
-        buckets = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / _CORES_PER_BUCKET)
-        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(self.cluster_by), buckets))
-        gathered = bucketed.hint("rebalance", buckets * _PARTITIONS_PER_BUCKET, "period", "bucket").drop("bucket")
-        return gathered.sortWithinPartitions("period", self.cluster_by, self.column)
+    def holding(self, rows: DataFrame) -> Column:
+        """A condition for the partitions that some rows belong in. The calendar bounds their number."""
+        values = [value for (value,) in rows.selectExpr(self.expression).distinct().collect()]
+        return F.col(self.name).isin(values) | F.col(self.name).isNull()
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The declaration of a table.
-
-    Attributes:
-        required: Columns in which a null fails the write.
-        period: How the table is partitioned, if at all.
-        in_catalog: Whether a store with a database keeps the table readable by name.
-        private: Columns, written like the schema, that this writer adds and other readers don't see.
-    """
+    """The declaration of a table. A null in a ``required`` column fails the write."""
 
     name: str
     schema: str
     required: Collection[str] = ()
-    period: Period | None = None
-    in_catalog: bool = False
-    private: str | None = None
+    partition: Partition | None = None
 
 
 @dataclass(frozen=True)
@@ -95,7 +57,7 @@ class Store:
         root: Where the tables are written.
         seed_dir: A folder of plain ``<name>.parquet`` tables to start from. A table is read from
             there until it is first written; the seed itself is never changed.
-        database: A catalog database in which the main tables are kept readable by name.
+        database: A catalog database in which the tables are kept readable by name.
     """
 
     spark: SparkSession
@@ -116,143 +78,70 @@ class Table:
     """One table of a store. Methods that write return the table as read back."""
 
     def __init__(self, store: Store, spec: TableSpec) -> None:
-        self._store = store
-        self._spec = spec
-        self._schema = StructType.fromDDL(f"{spec.schema}, {spec.private}" if spec.private else spec.schema)
+        self._store, self._spec = store, spec
+        self._fields = StructType.fromDDL(spec.schema)
+        partition = spec.partition
+        self._derived = {partition.name: F.expr(partition.expression)} if partition else {}
+        self._stored = f"{spec.schema}, {partition.name} {partition.data_type}" if partition else spec.schema
         self.path = f"{store.root}/{spec.name}"
 
     def version(self) -> int:
-        """The number of the current version; 0 if the table was never written.
-
-        Versions are numbered without gaps, so a few probes find the last even among a stream's many.
-        """
-
-        def is_free(number: int) -> bool:
-            return not self._store.files.exists(self._version_path(number))
-
-        ceiling = 1
-        while not is_free(ceiling):
-            ceiling *= 2
-        return bisect.bisect_left(range(1, ceiling), True, lo=ceiling // 2, key=is_free)
+        """The number of the published folder; 0 if the table was never written."""
+        return next((n for n in self._numbers() if self._store.files.exists(f"{self._folder(n)}/{MARKER}")), 0)
 
-    def periods(self, since: str = _UNDATED) -> set[str]:
-        """The periods that the written table holds, from the given one on."""
-        return {period for period in self._folders(self.version()) if period >= since}
-
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that some rows fall into. The calendar bounds their number."""
-        if self._spec.period is None:
-            return {_UNDATED}
-        starts = rows.select(self._spec.period.start().alias("start")).distinct()
-        return {row.start for row in starts.select(F.col("start").cast("string")).collect()}
-
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't affect the returned DataFrame."""
+    def location(self) -> str | None:
+        """The published folder, if there is one."""
         version = self.version()
-        return self._scan(self._paths(self._folders(version)) if version else self._seed_paths())
-
-    def read_periods(self, periods: Collection[str]) -> DataFrame:
-        """The rows of some periods of a written table, without opening the others."""
-        folders = self._folders(self.version())
-        return self._scan(self._paths({period: folders[period] for period in periods if period in folders}))
+        return self._folder(version) if version else None
 
-    def read_since(self, first_day: date) -> DataFrame:
-        """The rows dated ``first_day`` or later, without opening earlier periods."""
-        periods = sorted(self.periods())
-        first_period = max(bisect.bisect_right(periods, first_day.isoformat()) - 1, 0)
-        rows = self.read_periods(periods[first_period:]) if periods else self.read()
-        return rows.filter(F.col(self._spec.period.column) >= first_day)
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows in the declared columns. ``where`` may also use the partition column."""
+        rows = self._scan()
+        return (rows if where is None else rows.filter(where)).select(self._fields.names)
 
     def create_if_absent(self) -> DataFrame:
         """Publish the table, empty or from its seed, unless it exists already."""
-        version = self.version()
-        if not version:
-            return self._publish(1, self._write(self.read()) if self._seed_paths() else {})
-        self._update_catalog(self._folders(version))
+        if not self.version():
+            return self.replace(self.read())
+        self._point_catalog()
         return self.read()
 
-    def replace(self, rows: DataFrame, before_publishing: Callable[[DataFrame], object] | None = None) -> DataFrame:
-        """Make ``rows`` the table's whole content.
-
-        ``before_publishing`` gets the written rows before anyone else sees them. If it raises, the
-        table stays as it was.
-        """
-        version, folders = self.version(), self._write(rows)
-        if before_publishing:
-            before_publishing(self._scan(self._paths(folders)))
-        return self._publish(version + 1, folders)
-
-    def rewrite(self, periods: Collection[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the rows of some periods by ``change(those rows)``; other periods keep their files."""
-        if not self.version() and self._seed_paths():
-            self.create_if_absent()
-        version = self.version()
-        folders = self._folders(version)
-        outdated = {period: folders.pop(period) for period in periods if period in folders}
-        for period, written in self._write(change(self._scan(self._paths(outdated)))).items():
-            folders.setdefault(period, []).extend(written)
-        return self._publish(version + 1, folders)
-
-    def replace_periods(self, periods: Collection[str], rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of some periods."""
-        return self.rewrite(periods, lambda _outdated: rows)
-
-    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Rewrite the periods that ``incoming`` touches as ``combine(stored rows, incoming)``."""
-        if not self.periods():
-            return self.replace(combine(self.read(), incoming))
-        touched = self.periods_of(incoming)
-        return self.rewrite(touched, lambda stored: combine(stored, incoming)) if touched else self.read()
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content, all at once."""
+        folder = self._folder(max(self._numbers(), default=0) + 1)
+        self._write(rows, folder, "errorifexists")
+        self._store.files.touch(f"{folder}/{MARKER}")
+        log.info("published %s", folder)
+        self._point_catalog()
+        return self.read()
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting any file."""
-        return self.replace_periods((), rows)
-
-    def add_missing(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the rows whose key their period doesn't hold yet, so that adding them twice adds them once."""
-
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            missing = incoming.join(stored.select(key).distinct(), key, "left_anti")
-            return stored.unionByName(missing.select(*stored.columns))
-
-        return self.merge(rows, combine)
-
-    def folders_in_use(self, versions: int = 1) -> set[str]:
-        """The data folders of the latest versions. A retention job must leave these alone."""
-        current = self.version()
-        numbers = range(max(current - versions, 0) + 1, current + 1)
-        return {path for number in numbers for path in self._paths(self._folders(number))}
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/versions/{number:08d}.json"
-
-    def _folders(self, version: int) -> Folders:
-        return self._store.files.read_json(self._version_path(version)) if version else {}
-
-    def _paths(self, folders: Folders) -> list[str]:
-        return [f"{self.path}/{folder}" for period in sorted(folders) for folder in folders[period]]
-
-    def _seed_paths(self) -> list[str]:
-        if self._store.seed_dir is None:
-            return []
-        path = input_path(self._store.seed_dir, self._spec.name)
-        return [path] if Files(self._store.spark, path).exists(path) else []
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self._store.spark.sql(catalog.no_rows_sql(self._schema))
-        return self._store.spark.read.schema(self._schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> Folders:
-        folder = f"data/{uuid.uuid4().hex}"
-        path, period = f"{self.path}/{folder}", self._spec.period
-        rows = rows.selectExpr(*map(self._conformed, self._schema))
-        if period is None:
-            rows.write.parquet(path)
-            return {_UNDATED: [folder]}
-        period.arrange(rows).write.partitionBy("period").parquet(path)
-        written = [name for name in self._store.files.names(path) if name.startswith("period=")]
-        return {name.removeprefix("period="): [f"{folder}/{name}"] for name in written}
+        """Add files to the published folder. A crash while Spark commits them can leave some behind."""
+        location = self.location()
+        if location is None:
+            return self.replace(self.read().unionByName(rows.select(self._fields.names)))
+        self._write(rows, location, "append")
+        self._point_catalog()
+        return self.read()
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number:08d}"
+
+    def _numbers(self) -> list[int]:
+        return sorted(map(int, filter(str.isdecimal, self._store.files.names(self.path))), reverse=True)
+
+    def _scan(self) -> DataFrame:
+        spark, seed_dir = self._store.spark, self._store.seed_dir
+        if location := self.location():
+            return spark.read.schema(self._stored).parquet(location)
+        if seed_dir and Files(spark, seed_dir).exists(seed := input_path(seed_dir, self._spec.name)):
+            return spark.read.schema(self._fields).parquet(seed).withColumns(self._derived)
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields)
+        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false").withColumns(self._derived)
+
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
+        typed = rows.selectExpr(*map(self._conformed, self._fields)).withColumns(self._derived)
+        typed.write.parquet(folder, mode, partitionBy=list(self._derived))
 
     def _conformed(self, field: StructField) -> str:
         """A column with its declared type. Parquet enforces no NOT NULL, so a null key fails the write here."""
@@ -261,19 +150,18 @@ class Table:
             value = f"coalesce({field.name}, raise_error('{self._spec.name}.{field.name} must not be null'))"
         return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
 
-    def _publish(self, version: int, folders: Folders) -> DataFrame:
-        self._store.files.create_json(self._version_path(version), folders)
-        log.info("published version %d of %s", version, self.path)
-        self._update_catalog(folders)
-        return self._scan(self._paths(folders))
-
-    def _update_catalog(self, folders: Folders) -> None:
+    def _point_catalog(self) -> None:
         spark, files, database = self._store.spark, self._store.files, self._store.database
-        if database is None or not self._spec.in_catalog:
+        if database is None:
             return
-        sources: dict[str, list[str]] = {}
-        for folder in itertools.chain.from_iterable(folders.values()):
-            write, *period = folder.split("/period=")
-            sources.setdefault(files.absolute(f"{self.path}/{write}"), []).extend(period)
-        catalog.create_database(spark, database, files.absolute(f"{self._store.root}/catalog"))
-        catalog.publish_view(spark, database, self._spec.name, StructType.fromDDL(self._spec.schema), sources)
+        database = "`" + database.replace("`", "``") + "`"
+        name, location = f"{database}.{self._spec.name}", files.absolute(self.location())
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [files.absolute(self._store.root)])
+        if not spark.catalog.tableExists(name):
+            # Such a table finds its partitions in its folder, so one new location switches all of them.
+            creator = spark.newSession()
+            creator.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+            layout = "".join(f"PARTITIONED BY ({column})" for column in self._derived)
+            creator.sql(f"CREATE TABLE {name} ({self._stored}) USING parquet {layout} LOCATION ?", [location])
+        spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [location])
+        spark.catalog.refreshTable(name)

@@ -1,37 +1,32 @@
 """The tables that the batch jobs keep in a store.
 
-Tables that change a little at a time are partitioned by date, never by location: a load of the
-last 60 days then rewrites one or two quarters, and no name, however common, gets a folder.
+Tables that are read by date are partitioned by date, never by location, so no name, however common,
+gets a folder.
 """
 
 from gaugebook import schemas
 from gaugebook.schemas import FORECAST_KEY, OBSERVATION_KEY
-from gaugebook.sources.store import Period, TableSpec
+from gaugebook.sources.store import Partition, TableSpec
 
-BY_OBSERVED_QUARTER = Period("weather_date", "quarter")
-BY_FORECAST_QUARTER = Period("forecast_date", "quarter")
-BY_RUN_DAY = Period("run_ts", "day")
-QUARANTINED_BY_DAY = Period("run_ts", "day", cluster_by="location_name")
+BY_WEATHER_YEAR = Partition("weather_year", "int", "year(weather_date)")
+BY_RUN_DATE = Partition("run_date", "date", "to_date(run_ts)")
 
 # The daily flow, from first to last.
-FETCHED_ANSWERS = TableSpec(
-    "fetched_answers", f"{schemas.RESPONSES}, start_date date, attempts int, succeeded boolean", period=BY_RUN_DAY
-)
-OBSERVATIONS = TableSpec(
-    "raw_daily",
-    schemas.OBSERVATIONS,
-    OBSERVATION_KEY,
-    Period("weather_date", "quarter", cluster_by="location_name"),
-    in_catalog=True,
-)
-FORECASTS = TableSpec("forecast_daily", schemas.FORECASTS, FORECAST_KEY, BY_FORECAST_QUARTER, in_catalog=True)
-FINAL = TableSpec("final_daily", schemas.FINAL, in_catalog=True)
-MART = TableSpec("daily_mart", schemas.MART, period=Period("observation_date", "year"), in_catalog=True)
-SNAPSHOT = TableSpec("forecast_snapshot", schemas.SNAPSHOT, FORECAST_KEY, BY_FORECAST_QUARTER, in_catalog=True)
+FETCHED_ANSWERS = TableSpec("fetched_answers", f"{schemas.ANSWERS}, landed_at timestamp_ntz", partition=BY_RUN_DATE)
+OBSERVATIONS = TableSpec("raw_daily", schemas.OBSERVATIONS, OBSERVATION_KEY, BY_WEATHER_YEAR)
+FORECASTS = TableSpec("forecast_daily", schemas.FORECASTS, FORECAST_KEY)
+FINAL = TableSpec("final_daily", schemas.FINAL)
+MART = TableSpec("daily_mart", schemas.MART, partition=Partition("observation_year", "int", "year(observation_date)"))
+SNAPSHOT = TableSpec("forecast_snapshot", schemas.SNAPSHOT, FORECAST_KEY)
 
 # Tables derived on demand.
-FETCHED_DAYS = TableSpec("fetched_days", f"response_id bigint, day_no int, run_ts timestamp_ntz, {schemas.READING}")
-ISSUED_FORECASTS = TableSpec("issued_forecasts", f"as_of date, {schemas.PREDICTION}", period=Period("as_of", "day"))
+FETCHED_DAYS = TableSpec("fetched_days", schemas.FETCHED_DAYS)
+ISSUED_FORECASTS = TableSpec("issued_forecasts", f"as_of date, {schemas.PREDICTION}")
+BACKFILL_ANSWERS = TableSpec("backfill_answers", schemas.ANSWERS)
+SPELLING_MAP = TableSpec(
+    "spelling_map", "location_name string, kept_name string, entries bigint, rows bigint, spelling_count bigint"
+)
+MERGED_LOCATIONS = TableSpec("merged_locations", schemas.LOCATIONS)
 COMPACT_SNAPSHOT = TableSpec(
     "forecast_snapshot_compact",
     "location_name string, forecast_date date, predicted_temp_max double, model_name string, "
@@ -42,13 +37,14 @@ PERIOD_SUMMARY = TableSpec(
     "period_summary",
     "location_name string, grain string, period_start date, day_count int, mean_high double, "
     "max_high double, min_low double, rain_mm double, wet_days int",
-    in_catalog=True,
 )
 
 # Quarantines, which keep everything that was ever set aside.
-REJECTED_RESPONSES = TableSpec("rejected_responses", f"{schemas.RESPONSES}, reason string", period=QUARANTINED_BY_DAY)
-REJECTED_ROWS = TableSpec("rejected_rows", f"{schemas.ROW_BATCHES}, problem string", period=QUARANTINED_BY_DAY)
+REJECTED_RESPONSES = TableSpec("rejected_responses", f"{schemas.RESPONSES}, reason string", partition=BY_RUN_DATE)
+REJECTED_ROWS = TableSpec("rejected_rows", f"{schemas.ROW_BATCHES}, problem string", partition=BY_RUN_DATE)
 REMOVED_OBSERVATIONS = TableSpec("removed_observations", f"{schemas.OBSERVATIONS}, copies bigint, table_version bigint")
+OUTRANKED_OBSERVATIONS = TableSpec("outranked_observations", f"{schemas.OBSERVATIONS}, kept_name string")
+OUTRANKED_FORECASTS = TableSpec("outranked_forecasts", f"{schemas.FORECASTS}, kept_name string")
 
 # Reports, which describe the latest run of their job.
 _VOIDED_RUNS = "run_ts timestamp_ntz, reason string, failures bigint"
@@ -57,5 +53,8 @@ FETCH_FAILURES = TableSpec("fetch_failures", "location_id bigint, location_name
 VOIDED_FETCH_RUNS = TableSpec("voided_fetch_runs", _VOIDED_RUNS)
 VOIDED_ROW_RUNS = TableSpec("voided_row_runs", _VOIDED_RUNS)
 VOIDED_FORECAST_RUNS = TableSpec("voided_forecast_runs", _VOIDED_RUNS)
+REMAINING_GAPS = TableSpec(
+    "remaining_gaps", "location_name string, start_date date, end_date date, day_count int, outcome string"
+)
 TEST_REPORT = TableSpec("test_report", "check_name string, failures bigint, passed boolean, snapshot_allowed boolean")
 BLOCKED_LOCATIONS = TableSpec("blocked_locations", "location_name string, check_name string, failures bigint")

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files land.
 
-A day can be revised at any age, so no watermark could ever release streaming state. Spark's state
-store therefore holds only state of a fixed size per location. State that grows with time lives in
-stored tables, where old periods rest on disk. No result depends on arrival order or on replays.
+A day can be revised at any age, so no watermark could ever release state. State of a fixed size per
+key lives in Spark's state store. State that grows with time lives in change logs, of which a batch
+shuffles only the keys that it touches. Either way a batch writes only the rows that it changes, and
+no result depends on arrival order or on replays.
 """

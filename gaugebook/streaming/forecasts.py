@@ -6,47 +6,69 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook import schemas
 from gaugebook.functions.numbers import is_finite
-from gaugebook.operators.skew import lookup_table
+from gaugebook.jobs.quarantine import set_aside
 from gaugebook.operators.snapshot import chain_versions
-from gaugebook.schemas import FORECAST_KEY, OBSERVATION_KEY
-from gaugebook.sources.store import Store, TableSpec
-from gaugebook.sources.tables import BY_FORECAST_QUARTER, BY_OBSERVED_QUARTER, QUARANTINED_BY_DAY
+from gaugebook.schemas import FORECAST_KEY
+from gaugebook.sources.store import Partition, Store, TableSpec
+from gaugebook.sources.tables import BY_RUN_DATE
+from gaugebook.streaming.changes import ChangeLog
 from gaugebook.streaming.landing import UNTIL_CAUGHT_UP, Pace, read_landed, start
-from gaugebook.streaming.observations import DAY_VALUES_SCHEMA, merge_day_values, read_day_reports
+from gaugebook.streaming.observations import LATEST_RUN_FIRST, read_day_reports
 
-LIVE_HISTORY = TableSpec("live_history", f"{schemas.PREDICTION}, {schemas.VALIDITY}", period=BY_FORECAST_QUARTER)
+_BY_MONTH = Partition("forecast_month", "date", "trunc(forecast_date, 'month')")
+_KEY = "location_name string, forecast_date date"
+
+LIVE_HISTORY = ChangeLog(
+    TableSpec("live_history", f"{schemas.PREDICTION}, {schemas.VALIDITY}, batch_id bigint", partition=_BY_MONTH),
+    [*FORECAST_KEY, "valid_from"],
+)
 REJECTED_FORECASTS = TableSpec(
-    "rejected_forecasts", f"{schemas.FORECAST_BATCHES}, batch_id bigint", period=QUARANTINED_BY_DAY
+    "rejected_forecasts", f"{schemas.FORECAST_BATCHES}, batch_id bigint", partition=BY_RUN_DATE
 )
 
-SCORED_DAYS = TableSpec("forecast_score_days", DAY_VALUES_SCHEMA, period=BY_OBSERVED_QUARTER)
-SCORED_ISSUES = TableSpec("forecast_score_issues", DAY_VALUES_SCHEMA, period=BY_OBSERVED_QUARTER)
-FORECAST_SCORES = TableSpec(
-    "forecast_scores",
-    "location_name string, forecast_date date, issued_at timestamp_ntz, predicted_temp_max double, "
-    "observed_temp_max double, forecast_error double",
-    period=BY_FORECAST_QUARTER,
+SCORED_DAYS = ChangeLog(
+    TableSpec("forecast_score_days", f"{_KEY}, run_ts timestamp_ntz, value double", partition=_BY_MONTH),
+    FORECAST_KEY,
+    LATEST_RUN_FIRST,
+)
+FORECAST_SCORES = ChangeLog(
+    TableSpec(
+        "forecast_scores",
+        f"{_KEY}, issued_at timestamp_ntz, predicted_temp_max double, observed_temp_max double, "
+        "forecast_error double, batch_id bigint",
+        partition=_BY_MONTH,
+    ),
+    [*FORECAST_KEY, "issued_at"],
 )
 
 
 def start_live_history(store: Store, landing: str, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep ``live_history`` current with one version per key and run. A late run is slotted in."""
+    """Keep :func:`live_history` current with one version per key and run. A late run is slotted in."""
     runs = read_landed(store, landing, schemas.FORECAST_BATCHES, pace)
     return start(store, "live_history", runs, _history_batch, pace)
 
 
+def live_history(store: Store) -> DataFrame:
+    """The versions of all streamed forecasts."""
+    return LIVE_HISTORY.current(store)
+
+
 def start_scoring(
     store: Store, forecast_landing: str, observation_landing: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep ``forecast_scores`` current, whichever of a forecast and its observation comes first or is revised."""
+    """Keep :func:`forecast_scores` current, whichever of forecast and observation comes first or is revised."""
     issues = (
         read_landed(store, forecast_landing, schemas.FORECAST_BATCHES, pace)
         .filter(_has_key() & is_finite("predicted_temp_max"))
-        .withColumnsRenamed({"forecast_date": "weather_date", "predicted_temp_max": "value"})
-        .select(*OBSERVATION_KEY, "run_ts", "value", F.lit(True).alias("is_forecast"))
+        .select(*FORECAST_KEY, F.col("run_ts").alias("issued_at"), "predicted_temp_max")
     )
-    observed = read_day_reports(store, observation_landing, pace).withColumn("is_forecast", F.lit(False))
-    return start(store, "forecast_scores", issues.unionByName(observed), _scoring_batch, pace)
+    observed = read_day_reports(store, observation_landing, pace).withColumnRenamed("weather_date", "forecast_date")
+    return start(store, "forecast_scores", issues.unionByName(observed, allowMissingColumns=True), _scoring_batch, pace)
+
+
+def forecast_scores(store: Store) -> DataFrame:
+    """The error of every streamed forecast whose day has an observation."""
+    return FORECAST_SCORES.current(store).filter(F.col("observed_temp_max").isNotNull())
 
 
 def _has_key() -> Column:
@@ -54,37 +76,28 @@ def _has_key() -> Column:
 
 
 def _history_batch(store: Store, runs: DataFrame, batch_id: int) -> None:
-    store[REJECTED_FORECASTS].add_missing(runs.filter(~_has_key()).withColumn("batch_id", F.lit(batch_id)), "batch_id")
-    store[LIVE_HISTORY].merge(runs.filter(_has_key()).withColumnRenamed("run_ts", "valid_from"), _slot_in)
-
-
-def _slot_in(history: DataFrame, issues: DataFrame) -> DataFrame:
-    """Chain the versions of the touched keys anew; other keys pass through."""
-    touched = lookup_table(issues, FORECAST_KEY)
-    versions = history.join(touched, FORECAST_KEY, "left_semi").unionByName(issues, allowMissingColumns=True)
-    return history.join(touched, FORECAST_KEY, "left_anti").unionByName(chain_versions(versions))
-
-
-def _scoring_batch(store: Store, reports: DataFrame, _batch_id: int) -> None:
-    days, issues = store[SCORED_DAYS], store[SCORED_ISSUES]
-    periods = days.periods_of(reports)
-    observed, issued = (reports.filter(F.col("is_forecast") == kind).drop("is_forecast") for kind in (False, True))
-    days.rewrite(periods, lambda stored: merge_day_values(stored, observed))
-    issues.rewrite(periods, lambda stored: _merge_issues(stored, issued))
-    store[FORECAST_SCORES].replace_periods(periods, _scores(issues.read_periods(periods), days.read_periods(periods)))
-
-
-def _merge_issues(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return stored.unionByName(incoming).groupBy(*OBSERVATION_KEY, "run_ts").agg(F.max("value").alias("value"))
-
-
-def _scores(issues: DataFrame, days: DataFrame) -> DataFrame:
-    observed = days.dropna(subset="value").select(*OBSERVATION_KEY, F.col("value").alias("observed_temp_max"))
-    return issues.join(observed, OBSERVATION_KEY).select(
-        "location_name",
-        F.col("weather_date").alias("forecast_date"),
-        F.col("run_ts").alias("issued_at"),
-        F.col("value").alias("predicted_temp_max"),
-        "observed_temp_max",
-        (F.col("value") - F.col("observed_temp_max")).alias("forecast_error"),
+    """Chain the versions of the touched keys anew, and write those that differ."""
+    keyless = runs.filter(~_has_key())
+    if not keyless.isEmpty():
+        set_aside(store, REJECTED_FORECASTS, keyless.withColumn("batch_id", F.lit(batch_id)))
+    issues = runs.filter(_has_key()).withColumnRenamed("run_ts", "valid_from")
+    standing = LIVE_HISTORY.current_near(store, issues, "forecast_date")
+    chained = chain_versions(standing.unionByName(issues, allowMissingColumns=True))
+    LIVE_HISTORY.record(store, chained.exceptAll(standing), batch_id)
+
+
+def _scoring_batch(store: Store, reports: DataFrame, batch_id: int) -> None:
+    """Score the issues of the touched keys anew. One that has no observation waits with a null error."""
+    is_issue = F.col("predicted_temp_max").isNotNull()
+    observed = SCORED_DAYS.latest(reports.filter(~is_issue).select(*FORECAST_KEY, *LATEST_RUN_FIRST))
+    SCORED_DAYS.record(store, observed, batch_id)
+    days = SCORED_DAYS.current_near(store, reports, "forecast_date").withColumnRenamed("value", "observed_temp_max")
+    standing = FORECAST_SCORES.current_near(store, reports, "forecast_date")
+    scores = (
+        standing.unionByName(reports.filter(is_issue), allowMissingColumns=True)
+        .groupBy(*FORECAST_SCORES.key)
+        .agg(F.max("predicted_temp_max").alias("predicted_temp_max"))
+        .join(days, FORECAST_KEY, "left")
+        .withColumn("forecast_error", F.col("predicted_temp_max") - F.col("observed_temp_max"))
     )
+    FORECAST_SCORES.record(store, scores.select(standing.columns).exceptAll(standing), batch_id)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugebook.sources.scratch import scratch_scope
 from gaugebook.sources.store import Store
 
 
@@ -39,9 +40,14 @@ def start(
 
     A batch that was cut short is applied again, so ``apply_batch`` must be safe to repeat.
     """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            apply_batch(store, batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(store, batch, batch_id))
+        stream.writeStream.foreachBatch(apply)
         .outputMode("update")
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .trigger(**trigger)

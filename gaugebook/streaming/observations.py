@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,29 +10,43 @@ from gaugebook import schemas
 from gaugebook.functions.numbers import array_mean, array_tail, finite, percent_change
 from gaugebook.operators.forecast import over_horizon
 from gaugebook.operators.quality import SWING_BOUND_PERCENT, is_swing
+from gaugebook.operators.reach import split_by_name, with_reach
 from gaugebook.operators.series import by_day
+from gaugebook.operators.skew import first_rows
 from gaugebook.operators.staging import usable_rows
 from gaugebook.schemas import OBSERVATION_KEY
 from gaugebook.settings import DEFAULT_FORECAST, ForecastSettings
-from gaugebook.sources.store import Store, TableSpec
-from gaugebook.sources.tables import BY_OBSERVED_QUARTER
+from gaugebook.sources.scratch import materialize
+from gaugebook.sources.store import Partition, Store, TableSpec
+from gaugebook.streaming.changes import ChangeLog
 from gaugebook.streaming.landing import UNTIL_CAUGHT_UP, Pace, read_landed, start
 
-DAY_VALUES_SCHEMA = "location_name string, weather_date date, run_ts timestamp_ntz, value double"
+# A day's value is the greatest of its latest run, so a revision can remove a value.
+LATEST_RUN_FIRST = ("run_ts", "value")
 
-# A batch appends the forecasts of just the names it touched. Superseded ones are dropped this often.
-COMPACT_EVERY = 20
+_BY_MONTH = Partition("weather_month", "date", "trunc(weather_date, 'month')")
+_KEY = "location_name string, weather_date date"
 
-FORECAST_UPDATES = TableSpec(
-    "live_forecast_updates",
-    "location_name string, forecast_date date, predicted_temp_max double, values_used int, train_end_date date, "
-    "revision bigint",
+LIVE_FORECASTS = ChangeLog(
+    TableSpec(
+        "live_forecasts",
+        "location_name string, step_no int, forecast_date date, predicted_temp_max double, values_used int, "
+        "train_end_date date, batch_id bigint",
+    ),
+    ["location_name", "step_no"],
 )
-WATCHED_DAYS = TableSpec("swing_alert_days", DAY_VALUES_SCHEMA, period=BY_OBSERVED_QUARTER)
-SWING_ALERTS = TableSpec(
-    "swing_alerts",
-    "location_name string, weather_date date, temp_max double, previous_temp_max double, pct_change double",
-    period=BY_OBSERVED_QUARTER,
+WATCHED_DAYS = ChangeLog(
+    TableSpec("swing_alert_days", f"{_KEY}, run_ts timestamp_ntz, value double", partition=_BY_MONTH),
+    OBSERVATION_KEY,
+    LATEST_RUN_FIRST,
+)
+SWING_ALERTS = ChangeLog(
+    TableSpec(
+        "swing_alerts",
+        f"{_KEY}, temp_max double, previous_temp_max double, pct_change double, stands boolean, batch_id bigint",
+        partition=_BY_MONTH,
+    ),
+    OBSERVATION_KEY,
 )
 
 
@@ -43,7 +57,7 @@ def start_live_forecasts(
 
     A name's state is a ring with one slot per day of the lookback. Each slot keeps its latest date
     and that date's latest run, so the state has a fixed size and no row is ever too late. The
-    lookback can't be changed once the stream has a checkpoint.
+    lookback and horizon can't be changed once the stream has a checkpoint.
     """
     slot_count = settings.lookback_days + 1
     reports = read_day_reports(store, landing, pace, settings.target).select(
@@ -56,44 +70,40 @@ def start_live_forecasts(
         F.max("report.weather_date").alias("train_end_date"),
         F.array(*[F.max(F.when(slot == number, report)) for number in range(slot_count)]).alias("ring"),
     )
-    return start(store, "live_forecasts", _forecast_from(rings, settings), _forecast_batch, pace)
+    return start(store, "live_forecasts", _forecast_from(rings, settings), LIVE_FORECASTS.record, pace)
 
 
 def live_forecasts(store: Store) -> DataFrame:
     """The forecast that the stream last wrote for each name."""
-    return _latest_revisions(store[FORECAST_UPDATES].read()).drop("revision")
+    return LIVE_FORECASTS.current(store).drop("step_no")
 
 
 def start_swing_alerts(
     store: Store, landing: str, pace: Pace = UNTIL_CAUGHT_UP, bound: float = SWING_BOUND_PERCENT
 ) -> StreamingQuery:
-    """Keep ``swing_alerts`` current: raise an alert for a swing, and withdraw it if a revision clears it."""
+    """Keep :func:`swing_alerts` current: raise an alert for a swing, and withdraw it if a revision clears it."""
     reports = read_day_reports(store, landing, pace)
     return start(store, "swing_alerts", reports, partial(_alert_batch, bound=bound), pace)
 
 
+def swing_alerts(store: Store) -> DataFrame:
+    """The alerts that have not been withdrawn."""
+    return SWING_ALERTS.current(store).filter("stands").drop("stands")
+
+
 def read_day_reports(store: Store, landing: str, pace: Pace, metric: str = "temp_max") -> DataFrame:
     """The stream of what each run reported for a name and date; ``value`` is null unless finite."""
     rows = usable_rows(read_landed(store, landing, schemas.ROW_BATCHES, pace))
     return rows.select(*OBSERVATION_KEY, "run_ts", finite(metric).alias("value"))
 
 
-def merge_day_values(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """One row per name and date: the greatest value of its latest run, so a revision can remove a value."""
-    return (
-        stored.unionByName(reports)
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.max(F.struct("run_ts", "value")).alias("latest"))
-        .select(*OBSERVATION_KEY, "latest.*")
-    )
-
-
 def _forecast_from(rings: DataFrame, settings: ForecastSettings) -> DataFrame:
     first_day = F.date_sub("train_end_date", settings.lookback_days)
     usable = F.filter("ring", lambda day: (day["weather_date"] >= first_day) & day["value"].isNotNull())
     series = rings.withColumn("last_values", array_tail(F.sort_array(usable)["value"], settings.window))
     return over_horizon(series, F.date_add("train_end_date", 1), settings.horizon_days).select(
         "location_name",
+        "step_no",
         "forecast_date",
         array_mean(F.col("last_values"), settings.fallback).alias("predicted_temp_max"),
         F.size("last_values").alias("values_used"),
@@ -101,51 +111,40 @@ def _forecast_from(rings: DataFrame, settings: ForecastSettings) -> DataFrame:
     )
 
 
-def _forecast_batch(store: Store, forecasts: DataFrame, _batch_id: int) -> None:
-    updates = store[FORECAST_UPDATES]
-    revision = updates.version() + 1
-    written = updates.append(forecasts.withColumn("revision", F.lit(revision)))
-    if revision % COMPACT_EVERY == 0:
-        updates.replace(_latest_revisions(written))
-
-
-def _latest_revisions(updates: DataFrame) -> DataFrame:
-    age = F.rank().over(Window.partitionBy("location_name").orderBy(F.desc("revision")))
-    return updates.withColumn("age", age).filter(F.col("age") == 1).drop("age")
-
-
-def _alert_batch(store: Store, reports: DataFrame, _batch_id: int, bound: float) -> None:
-    """Test each touched name again from its first changed date on; earlier alerts stand."""
-    watched = store[WATCHED_DAYS]
-    touched = watched.periods_of(reports)
-    if not touched:
+def _alert_batch(store: Store, reports: DataFrame, batch_id: int, bound: float) -> None:
+    """Test each touched name again, from its first changed date to the day that follows its last."""
+    if reports.isEmpty():
         return
-    watched.rewrite(touched, lambda stored: merge_day_values(stored, reports))
-    recent = watched.periods(since=min(touched))
-    # Of the periods before the batch, only each name's last day can matter, so only that is shuffled.
-    older = _last_days(watched.read_periods(watched.periods() - recent))
-    starts = reports.groupBy("location_name").agg(F.min("weather_date").alias("changed_from"))
-    series = older.unionByName(watched.read_periods(recent).drop("run_ts")).join(starts, "location_name")
-    is_earlier = F.col("weather_date") < F.col("changed_from")
-    changed = series.filter(~is_earlier).drop("changed_from")
-    raised = _swings(_last_days(series.filter(is_earlier)).unionByName(changed), bound)
-
-    def update(standing: DataFrame) -> DataFrame:
-        kept = standing.join(starts, "location_name", "left").filter(F.col("changed_from").isNull() | is_earlier)
-        return kept.drop("changed_from").unionByName(raised)
-
-    store[SWING_ALERTS].rewrite(recent, update)
-
-
-def _last_days(days: DataFrame) -> DataFrame:
-    last_value = F.max_by("value", "weather_date").alias("value")
-    return days.groupBy("location_name").agg(F.max("weather_date").alias("weather_date"), last_value)
-
-
-def _swings(days: DataFrame, bound: float) -> DataFrame:
-    return (
-        days.withColumnRenamed("value", "temp_max")
+    WATCHED_DAYS.record(store, WATCHED_DAYS.latest(reports), batch_id)
+    days = (
+        _days_around(store, reports)
+        .withColumnRenamed("value", "temp_max")
         .withColumn("previous_temp_max", F.lag("temp_max").over(by_day()))
+        .filter(F.col("weather_date") >= F.col("reach_from"))
+        .select(*OBSERVATION_KEY, "temp_max", "previous_temp_max")
         .withColumn("pct_change", percent_change(F.col("temp_max"), F.col("previous_temp_max")))
-        .filter(is_swing(F.col("pct_change"), bound))
+        .withColumn("stands", is_swing(F.col("pct_change"), bound).eqNullSafe(True))
     )
+    tested = materialize(days, "tested-days")
+    standing = SWING_ALERTS.current_near(store, tested, "weather_date").filter("stands")
+    withdrawn = tested.filter(~F.col("stands")).join(standing, OBSERVATION_KEY, "left_semi")
+    SWING_ALERTS.record(store, tested.filter("stands").exceptAll(standing).unionByName(withdrawn), batch_id)
+
+
+def _days_around(store: Store, reports: DataFrame) -> DataFrame:
+    """Each reported name's watched days within the batch's reach, and the nearest one on either side."""
+    log, day = store[WATCHED_DAYS.spec], F.col("weather_date")
+    first_month = reports.agg(F.unix_date(F.trunc(F.date_sub(F.min(day), 1), "month"))).first()[0]
+    is_recent = F.col(_BY_MONTH.name) >= F.date_from_unix_date(F.lit(first_month))
+    recent = with_reach(log.read(is_recent), reports, "weather_date").dropna(subset="reach_from")
+    names = reports.select("location_name").distinct()
+    # Older months are opened only if some name has no earlier day in the recent ones.
+    led_in = recent.filter(day < F.col("reach_from")).select("location_name").distinct()
+    older, _ = split_by_name(log.read(~is_recent), names.join(led_in, "location_name", "left_anti"))
+    days = recent.unionByName(with_reach(older, reports, "weather_date"))
+
+    # All days beyond one end of the reach compete for a single slot, which the nearest wins.
+    slot = F.least(F.greatest(day, F.date_sub("reach_from", 1)), F.date_add("reach_to", 1))
+    nearest = [F.abs(F.datediff(day, "slot")), *map(F.desc, LATEST_RUN_FIRST)]
+    kept = first_rows(days.withColumn("slot", slot), ["location_name", "slot"], nearest, 1)
+    return kept.join(names, "location_name", "left_semi")

@@ -1,49 +1,81 @@
 """Streaming jobs over landed responses of the weather service."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook import schemas
 from gaugebook.functions.dates import minute_start, seconds_between
-from gaugebook.jobs.ingest import quarantine
+from gaugebook.jobs.ingest import load_rows, quarantine
 from gaugebook.operators.payloads import FIRST_ERROR_STATUS, daily_rows, decode_responses
-from gaugebook.operators.upsert import keep_latest_runs
+from gaugebook.operators.reach import split_by_reach
+from gaugebook.operators.upsert import keep_latest_runs, upsert_observations
 from gaugebook.schemas import OBSERVATION_KEY
 from gaugebook.sources import tables
-from gaugebook.sources.scratch import cached
-from gaugebook.sources.store import Period, Store, TableSpec
+from gaugebook.sources.scratch import cached, materialize
+from gaugebook.sources.store import Store, TableSpec
+from gaugebook.streaming.changes import ChangeLog
 from gaugebook.streaming.landing import UNTIL_CAUGHT_UP, Pace, read_landed, start
 
 THROTTLED_STATUS = 429
 
-# A streamed row remembers its response, which tells a late copy from another site of the same run.
-TRACED_OBSERVATIONS = replace(tables.OBSERVATIONS, private="response_id bigint")
+# Streamed rows keep their response and place in it, which tells a late copy from another site of the same run.
+PENDING_DAYS = TableSpec("pending_days", schemas.FETCHED_DAYS)
+STREAMED_DAYS = TableSpec("streamed_days", schemas.FETCHED_DAYS)
+
+FETCH_HEALTH = ChangeLog(
+    TableSpec(
+        "fetch_health",
+        "minute_start timestamp_ntz, call_count bigint, timeouts bigint, throttled bigint, other_errors bigint, "
+        "payload_bytes bigint, longest_delay_seconds double, batch_id bigint",
+    ),
+    ["minute_start"],
+)
 
-_BY_FETCH_DAY = Period("minute_start", "day")
 
-SERVICE_CALLS = TableSpec(
-    "service_calls",
-    "response_id bigint, minute_start timestamp_ntz, http_status int, payload_bytes bigint, delay_seconds double",
-    period=_BY_FETCH_DAY,
-)
-FETCH_HEALTH = TableSpec(
-    "fetch_health",
-    "minute_start timestamp_ntz, call_count bigint, timeouts bigint, throttled bigint, other_errors bigint, "
-    "payload_bytes bigint, longest_delay_seconds double",
-    period=_BY_FETCH_DAY,
-)
+def start_ingest(store: Store, landing: str, pace: Pace = UNTIL_CAUGHT_UP, max_copies: int = 50) -> StreamingQuery:
+    """Keep the observations current from landed responses. A bad one is quarantined alone.
+
+    An upsert copies the table, so a batch goes into it at once only if that copies at most
+    ``max_copies`` stored rows for each streamed one. Smaller batches gather in ``pending_days`` until
+    they do. :func:`live_observations` shows them meanwhile, and :func:`load_pending` loads them early.
+    """
+    stored_rows = store[tables.OBSERVATIONS].read().count()
+
+    def ingest(store: Store, responses: DataFrame, _batch_id: int) -> None:
+        nonlocal stored_rows
+        with cached(decode_responses(responses)) as decoded:
+            quarantine(store, decoded)
+            pending = store[PENDING_DAYS].append(daily_rows(decoded))
+        if pending.count() * max_copies >= stored_rows:
+            stored_rows = load_pending(store).count()
 
+    return start(store, "ingest", read_landed(store, landing, schemas.RESPONSES, pace), ingest, pace)
 
-def start_ingest(store: Store, landing: str, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep the observation table current from landed responses. A bad one is quarantined alone."""
-    return start(store, "ingest", read_landed(store, landing, schemas.RESPONSES, pace), _ingest_batch, pace)
+
+def live_observations(store: Store) -> DataFrame:
+    """The observations with all streamed rows, loaded or pending."""
+    return upsert_observations(store[tables.OBSERVATIONS].read(), _streamed_days(store)[0])
+
+
+def load_pending(store: Store) -> DataFrame:
+    """Upsert the pending rows into the observations and return those. Only a stream may call this while it runs."""
+    pending = store[PENDING_DAYS].read()
+    if pending.isEmpty():
+        return store[tables.OBSERVATIONS].create_if_absent()
+    contested, settled = _streamed_days(store)
+    winners = materialize(contested, "streamed-days")
+    observations = load_rows(store, winners)
+    store[STREAMED_DAYS].replace(settled.unionByName(winners))
+    store[PENDING_DAYS].replace(pending.limit(0))
+    return observations
 
 
 def start_fetch_health(store: Store, landing: str, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep ``fetch_health`` current: the service's calls, errors, timeouts and delay per minute."""
+    """Keep the service's calls, errors, timeouts and delay per minute current; see :func:`fetch_health`.
+
+    The state holds one id per response, since a copy may come at any time, and one row per minute.
+    """
     calls = read_landed(store, landing, schemas.RESPONSES, pace).select(
         "response_id",
         minute_start(F.col("fetched_at")).alias("minute_start"),
@@ -51,30 +83,23 @@ def start_fetch_health(store: Store, landing: str, pace: Pace = UNTIL_CAUGHT_UP)
         F.coalesce(F.octet_length("payload"), F.lit(0)).alias("payload_bytes"),
         seconds_between(F.col("run_ts"), F.col("fetched_at")).alias("delay_seconds"),
     )
-    return start(store, "fetch_health", calls, _health_batch, pace)
-
+    minutes = _calls_per_minute(calls.dropDuplicates(["response_id"]))
+    return start(store, "fetch_health", minutes, FETCH_HEALTH.record, pace)
 
-def _ingest_batch(store: Store, responses: DataFrame, _batch_id: int) -> None:
-    with cached(decode_responses(responses)) as decoded:
-        quarantine(store, decoded)
-        store[TRACED_OBSERVATIONS].merge(daily_rows(decoded), _upsert_in_any_order)
 
+def fetch_health(store: Store) -> DataFrame:
+    """The counts that the stream last wrote for each minute."""
+    return FETCH_HEALTH.current(store)
 
-def _upsert_in_any_order(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Let the rows streamed so far compete with the incoming ones, so that a late run can't undo a newer one."""
-    is_streamed = F.col("response_id").isNotNull()
-    unseen = incoming.join(stored.filter(is_streamed).select("response_id").distinct(), "response_id", "left_anti")
-    earlier = stored.withColumn("run_ts", F.when(is_streamed, F.col("ingested_at")))
-    rows = earlier.unionByName(unseen.withColumn("ingested_at", F.col("run_ts")).select(*earlier.columns))
-    return keep_latest_runs(rows, OBSERVATION_KEY)
 
+def _streamed_days(store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each streamed key's rows of its latest run: within reach of the pending rows, and beyond it.
 
-def _health_batch(store: Store, calls: DataFrame, _batch_id: int) -> None:
-    """Copies share their fetch time, so only the batch's own days are searched for them and counted again."""
-    ledger = store[SERVICE_CALLS]
-    days = ledger.periods_of(calls)
-    ledger.rewrite(days, lambda seen: seen.unionByName(calls).dropDuplicates(["response_id"]))
-    store[FETCH_HEALTH].replace_periods(days, _calls_per_minute(ledger.read_periods(days)))
+    Pending rows compete with all that were streamed before, so a late run can't undo a newer one.
+    """
+    pending = store[PENDING_DAYS].read()
+    near, far = split_by_reach(store[STREAMED_DAYS].read(), pending, "weather_date")
+    return keep_latest_runs(near.unionByName(pending).dropDuplicates(["response_id", "day_no"]), OBSERVATION_KEY), far
 
 
 def _calls_per_minute(calls: DataFrame) -> DataFrame:

@@ -18,7 +18,10 @@ ALWAYS_FILLED = {
     "forecast_daily": {"location_name", "forecast_date", "created_at"},
     "forecast_batches": {"run_ts"},
     "forecast_snapshot": {"scd_id", "location_name", "forecast_date", "created_at", "updated_at", "valid_from"},
+    "service_archive": {"location_id", "weather_date"},
+    "archive_outages": {"location_id"},
 }
+UNIQUE_IDS = {"locations", "location_lists", "archive_outages"}
 KEYS = {"location_name", "forecast_date", "date_text", "http_status", "payload"}
 
 # A time that the clocks of the test session's zone skip.
@@ -45,7 +48,7 @@ def _awkward_rows(table_name, rows, chance):
         fate = random.Random(row["response_id"]) if "response_id" in row else chance
         damaged = _damaged(row, ALWAYS_FILLED[table_name] | (set() if may_void else KEYS), fate)
         yield damaged
-        if table_name.startswith("location") or (table_name == "forecast_batches" and not may_void):
+        if table_name in UNIQUE_IDS or (table_name == "forecast_batches" and not may_void):
             continue
         if chance.random() < 0.03:
             yield from [damaged] * chance.choice([1, 1, 9])

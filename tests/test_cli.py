@@ -57,24 +57,28 @@ def test_fetched_answers_feed_the_loads(store, run, locations, monkeypatch):
     assert_rows(store[tables.FINAL].read().select("temp_max"), [(4.0,), (6.0,), (5.0,)])
     run("catch-up", *locations, "--since", "2026-01-02", "--horizon-days", "1", "--window", "1")
     assert_rows(store[tables.ISSUED_FORECASTS].read().select("as_of", "predicted_temp_max"), [(day(2), 6.0)])
+    run("recover", *locations, "--since", "2026-01-02")
+    assert_rows(store[tables.SNAPSHOT].read().select("predicted_temp_max"), [(6.0,)])
+    run("backfill", *locations, "--as-of", "2026-01-03", "--base-url", "https://weather.example", "--tasks", "1")
+    assert_rows(store[tables.REMAINING_GAPS].read(), [("A", day(3), day(3), 1, "in_lookback")])
 
 
 def test_staged_input_in_batches_and_as_streams(store, run, parquet, locations):
     rows = parquet("rows", schemas.ROW_BATCHES, [staged_row(3, "A", 1, 1.0), *[staged_row(3, "A", 2, 3.0)] * 2])
     issues = parquet("issues", schemas.FORECAST_BATCHES, [forecast("A", 2, 9.0, 1)])
     run("load-rows", "--batches", rows)
-    run("repair-keys")
+    assert run("repair-keys") == run("load-pending") == run("merge-spellings", *locations) == 0
     run("merge-forecasts", "--batches", issues)
     run("forecast", *locations, "--as-of", "2026-01-02", "--horizon-days", "1")
     assert_rows(store[tables.FINAL].read().select("temp_max"), [(1.0,), (3.0,), (9.0,), (2.0,)])
 
     run("stream", "swing-alerts", "--landing", rows)
-    assert_rows(store[observations.SWING_ALERTS].read().select("pct_change"), [(200.0,)])
+    assert_rows(observations.swing_alerts(store).select("pct_change"), [(200.0,)])
     run("stream-scores", "--landing", rows, "--forecast-landing", issues)
-    assert_rows(store[forecasts.FORECAST_SCORES].read().select("forecast_error"), [(6.0,)])
+    assert_rows(forecasts.forecast_scores(store).select("forecast_error"), [(6.0,)])
 
 
-def test_a_query_is_written_to_a_folder(spark, sample_dir, tmp_path):
+def test_a_query_takes_its_day_and_is_written_to_a_folder(spark, sample_dir, tmp_path):
     output = str(tmp_path / "requests")
-    assert cli.main(["query", "request_table", "--data", sample_dir, "--output", output]) == 0
-    assert spark.read.parquet(output).first().url.startswith("https://")
+    assert cli.main(["query", "request_table", "--data", sample_dir, "--as-of", "2026-01-09", "--output", output]) == 0
+    assert spark.read.parquet(output).first().end_date == day(9)

@@ -2,11 +2,14 @@
 
 import pytest
 
-from gaugebook import ForecastSettings, RunClock, schemas
-from gaugebook.jobs.daily import RunJournal, Stage, catch_up, run_day, set_up
+from gaugebook import ForecastSettings, RunClock, Store, schemas
+from gaugebook.jobs.daily import RunJournal, Stage, catch_up, recover, run_day, set_up
+from gaugebook.jobs.forecast import issue_forecasts, merge_forecast_batches
+from gaugebook.jobs.ingest import load_responses
+from gaugebook.jobs.transform import QualityGateError, take_snapshot
 from gaugebook.sources import tables
-from tests.compare import assert_rows
-from tests.rows import at, day, frame, locations, payload, response
+from tests.compare import assert_rows, rows_of
+from tests.rows import at, day, forecast, frame, locations, payload, response
 
 ONE_DAY = ForecastSettings(horizon_days=1)
 
@@ -48,6 +51,37 @@ def test_a_crash_between_any_stage_and_its_record_is_harmless(spark, store, resp
     assert_rows(versions(store), [(day(3), 11.0, at(2), None)])
 
 
+def test_a_forecast_merged_while_a_run_is_stopped_does_not_slip_past_the_gate(spark, store, responses):
+    clock = RunClock.for_day(day(2))
+    run_day(store, locations(spark, "A"), responses, clock, ONE_DAY, stop_after=Stage.TESTS)
+    merge_forecast_batches(store, frame(spark, schemas.FORECAST_BATCHES, [forecast("A", 9, None, 3)]))
+    with pytest.raises(QualityGateError):
+        run_day(store, locations(spark, "A"), responses, clock, ONE_DAY)
+    assert store[tables.SNAPSHOT].version() == 0
+
+
+def test_recovering_equals_running_day_by_day_even_when_repeated(spark, store, responses, tmp_path):
+    later = frame(spark, schemas.RESPONSES, [response(2, 4, "A", payload(2, [20.0, 30.0])), response(3, 4, "A", "{")])
+    configured, three_days = locations(spark, "A", "new"), ForecastSettings(horizon_days=3)
+    # Stamps lie before, between and after the missed days, on keys that the days issue and on others.
+    recorded = [forecast("A", 3, 1.0, 1), forecast("A", 4, 1.0, 3), forecast("new", 4, 1.0, 9)]
+    stored = [forecast("A", 5, 2.0, 9), forecast("A", 6, 2.0, 1), forecast("new", 6, 2.0, 9), forecast("B", 1, 2.0, 1)]
+    by_day = Store(spark, str(tmp_path / "by day"))
+    for own in (store, by_day):
+        take_snapshot(own, frame(spark, schemas.FORECASTS, recorded))
+        own[tables.FORECASTS].replace(frame(spark, schemas.FORECASTS, stored * 2))
+    for number, landed in ((2, responses), (4, later)):
+        load_responses(by_day, landed, whole_runs=False)
+        take_snapshot(by_day, issue_forecasts(by_day, configured, RunClock.for_day(day(number)), three_days))
+
+    for _ in range(2):
+        recover(store, configured, responses.unionByName(later), three_days)
+        for spec in (tables.OBSERVATIONS, tables.FORECASTS, tables.SNAPSHOT):
+            assert_rows(store[spec].read(), rows_of(by_day[spec].read()))
+    assert store[tables.MART].read().count() == 3 + store[tables.FORECASTS].read().count()
+    assert store[tables.TEST_REPORT].read().count() == 5
+
+
 def test_setting_up_twice_loses_and_adds_nothing(spark, store, responses):
     for _ in range(2):
         final = set_up(store, locations(spark, "A", "B"), responses, RunClock.for_day(day(2)), ONE_DAY)

@@ -1,117 +1,105 @@
-"""Stored tables change all at once or not at all, and scratch space is shared."""
+"""Stored tables are plain Parquet that changes all at once or not at all, and scratch space is shared."""
 
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
-from gaugebook import Store, schemas
-from gaugebook.operators.staging import usable_rows
-from gaugebook.operators.upsert import upsert_observations
-from gaugebook.sources.scratch import materialize, new_folder
+from gaugebook import ForecastSettings, Store, schemas
+from gaugebook.jobs.forecast import training_rows
+from gaugebook.sources.files import Files
+from gaugebook.sources.scratch import materialize, new_folder, scratch_scope
 from gaugebook.sources.tables import OBSERVATIONS
 from tests.compare import assert_rows
-from tests.rows import day, frame, observation, staged_row
+from tests.rows import day, frame, observation
 
 
 @pytest.fixture
-def two_quarters(spark):
-    return frame(spark, schemas.OBSERVATIONS, [observation("A", 1, 1.0), observation("A", 100, 2.0)])
+def two_years(spark):
+    return frame(spark, schemas.OBSERVATIONS, [observation("A", -100, 1.0), observation("A", 100, 2.0)])
 
 
 def assert_highs(rows, *highs):
     assert_rows(rows.select("temp_max"), [(high,) for high in highs])
 
 
-def test_a_new_table_is_empty_and_typed(store, two_quarters):
+def test_a_new_table_is_empty_and_typed(store, two_years):
     created = store[OBSERVATIONS].create_if_absent()
-    assert created.dtypes == two_quarters.dtypes
+    assert created.dtypes == two_years.dtypes
     assert created.isEmpty()
 
 
-def test_creating_leaves_existing_rows_alone(store, two_quarters):
-    store[OBSERVATIONS].replace(two_quarters)
+def test_creating_leaves_existing_rows_alone(store, two_years):
+    store[OBSERVATIONS].replace(two_years)
     assert_highs(store[OBSERVATIONS].create_if_absent(), 1.0, 2.0)
     assert store[OBSERVATIONS].version() == 1
 
 
-def test_a_null_key_fails_the_write_and_keeps_the_table(spark, store, two_quarters):
+def test_a_null_key_fails_the_write_and_keeps_the_table(spark, store, two_years):
     table = store[OBSERVATIONS]
-    table.replace(two_quarters)
-    with pytest.raises(PySparkException, match="location_name must not be null"):
-        table.replace(frame(spark, schemas.OBSERVATIONS, [observation("B", 1, 3.0), observation(None, 1, 3.0)]))
-    assert_highs(table.read(), 1.0, 2.0)
-
-
-def test_readers_see_a_table_only_once_it_is_published(store, two_quarters):
-    table = store[OBSERVATIONS]
-    opened_earlier = table.replace(two_quarters)
-    table.replace(two_quarters.filter("temp_max = 2"), lambda _written: assert_highs(table.read(), 1.0, 2.0))
-    assert_highs(table.read(), 2.0)
-    assert_highs(opened_earlier, 1.0, 2.0)
+    table.replace(two_years)
+    for write in (table.replace, table.append):
+        with pytest.raises(PySparkException, match="location_name must not be null"):
+            write(frame(spark, schemas.OBSERVATIONS, [observation("B", 1, 3.0), observation(None, 1, 3.0)]))
+        assert_highs(table.read(), 1.0, 2.0)
+    assert_highs(table.replace(table.read().filter("temp_max = 2")), 2.0)
 
 
-def test_the_slower_of_two_writers_fails(store, two_quarters):
-    table = store[OBSERVATIONS]
-    with pytest.raises(FileExistsError):
-        table.replace(two_quarters, lambda _written: table.replace(two_quarters.filter("temp_max = 2")))
-    assert_highs(table.read(), 2.0)
+def test_readers_see_a_table_only_once_it_is_published(store, two_years, monkeypatch):
+    table, touch = store[OBSERVATIONS], Files.touch
+    opened_earlier = table.replace(two_years)
 
+    def look_then_publish(files, path):
+        assert_highs(table.read(), 1.0, 2.0)
+        touch(files, path)
 
-def test_a_merge_rewrites_only_the_periods_it_touches(spark, store, two_quarters):
-    table = store[OBSERVATIONS]
-    before = set(table.replace(two_quarters).inputFiles())
-    revision = usable_rows(frame(spark, schemas.ROW_BATCHES, [staged_row(1, "A", 100, 5.0)]))
-    merged = table.merge(revision, upsert_observations)
-    assert_highs(merged, 1.0, 5.0)
-    assert [Path(file).parent.name for file in before & set(merged.inputFiles())] == ["period=2026-01-01"]
-    assert (len(table.folders_in_use()), len(table.folders_in_use(versions=2))) == (2, 3)
+    monkeypatch.setattr(Files, "touch", look_then_publish)
+    assert_highs(table.replace(two_years.filter("temp_max = 2")), 2.0)
+    assert_highs(opened_earlier, 1.0, 2.0)
 
 
-def test_reading_recent_days_skips_earlier_periods(store, two_quarters):
-    store[OBSERVATIONS].replace(two_quarters)
-    recent = store[OBSERVATIONS].read_since(day(95))
-    assert_highs(recent, 2.0)
-    assert len(recent.inputFiles()) == 1
+def test_the_lookback_opens_no_earlier_year(store, two_years):
+    store[OBSERVATIONS].replace(two_years)
+    # The damage is made up for the test: a reader that opened these files would fail.
+    for file in Path(store[OBSERVATIONS].location()).glob("weather_year=2025/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    assert_highs(training_rows(store, day(120), ForecastSettings()), 2.0)
 
 
-def test_a_seed_is_read_until_the_first_write_and_never_changed(spark, store, two_quarters, tmp_path):
+def test_a_seed_is_read_until_the_first_write_and_never_changed(spark, store, two_years, tmp_path):
     seed = str(tmp_path / "raw_daily.parquet")
-    two_quarters.write.parquet(seed)
+    two_years.write.parquet(seed)
     table = replace(store, seed_dir=str(tmp_path))[OBSERVATIONS]
     assert_highs(table.read(), 1.0, 2.0)
-    assert_highs(table.replace_periods({"2026-04-01"}, two_quarters.limit(0)), 1.0)
+    assert_highs(table.append(two_years.filter("temp_max = 2")), 1.0, 2.0, 2.0)
     assert_highs(spark.read.parquet(seed), 1.0, 2.0)
 
 
-def test_the_current_version_is_the_highest(store):
-    table = store[OBSERVATIONS]
-    for number in range(1, 20):
-        assert table.version() == number - 1
-        store.files.create_json(f"{table.path}/versions/{number:08d}.json", {})
-
-
-def test_published_tables_can_be_read_by_name(spark, tmp_path, two_quarters):
+def test_plain_spark_reads_a_table_by_name_and_by_path(spark, tmp_path, two_years):
     table = Store(spark, str(tmp_path / "it's here"), database="named_tables")[OBSERVATIONS]
     table.create_if_absent()
-    assert spark.table("named_tables.raw_daily").dtypes == two_quarters.dtypes
-    table.replace(two_quarters)
-    table.replace_periods({"2026-04-01"}, frame(spark, schemas.OBSERVATIONS, [observation("A", 100, 5.0)]))
-    assert_highs(spark.newSession().table("named_tables.raw_daily"), 1.0, 5.0)
-
-
-def test_a_private_column_stays_out_of_the_catalog(spark, store, two_quarters):
-    table = replace(store, database="private_columns")[replace(OBSERVATIONS, private="note double")]
-    assert "note" in table.replace(two_quarters.withColumn("note", two_quarters.temp_max)).columns
-    assert spark.table("private_columns.raw_daily").dtypes == store[OBSERVATIONS].read().dtypes == two_quarters.dtypes
-
-
-def test_scratch_lies_in_the_shared_folder(spark):
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert spark.table("named_tables.raw_daily").dtypes == [*two_years.dtypes, ("weather_year", "int")]
+    table.replace(two_years)
+    table.replace(frame(spark, schemas.OBSERVATIONS, [observation("A", 100, 5.0)]))
+    table.append(frame(spark, schemas.OBSERVATIONS, [observation("A", 900, 6.0)]))
+    assert spark.catalog.getTable("named_tables.raw_daily").tableType == "EXTERNAL"
+    for session in (spark, spark.newSession()):
+        assert_highs(session.table("named_tables.raw_daily"), 5.0, 6.0)
+    assert_highs(spark.read.parquet(table.location()).filter("weather_year = 2028"), 6.0)
+
+
+def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
+    def first_file():
+        return Path(urlparse(materialize(spark.range(3), "numbers").inputFiles()[0]).path)
+
+    outside = first_file()
+    with scratch_scope(spark):
+        inside = first_file()
+        assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert (outside.exists(), inside.exists()) == (True, False)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from gaugebook import ForecastSettings, schemas
 from gaugebook.sources import tables
-from gaugebook.sources.files import Files
-from gaugebook.streaming import forecasts, observations, responses
+from gaugebook.sources.store import Table
+from gaugebook.streaming import changes, forecasts, observations, responses
 from gaugebook.streaming.landing import Pace
 from tests.compare import assert_rows
 from tests.rows import arrow_table, at, day, forecast, frame, observation, payload, response, staged_row
@@ -32,16 +32,20 @@ def land(spark, tmp_path):
 @pytest.fixture
 def run_with_crash(monkeypatch):
     """Run a job that dies right after publishing the given table, then start it again."""
-    create_json = Files.create_json
 
-    def run(start, spec):
-        def publish_and_crash(files, path, document):
-            create_json(files, path, document)
-            if f"/{spec.name}/" in path:
+    def crashing(write, spec):
+        def write_and_crash(table, rows):
+            written = write(table, rows)
+            if table.path.endswith(f"/{spec.name}"):
                 raise InterruptedError("crash made up for the test")
+            return written
+
+        return write_and_crash
 
+    def run(start, spec):
         with monkeypatch.context() as patch:
-            patch.setattr(Files, "create_json", publish_and_crash)
+            patch.setattr(Table, "replace", crashing(Table.replace, spec))
+            patch.setattr(Table, "append", crashing(Table.append, spec))
             with pytest.raises(StreamingQueryException, match="crash made up"):
                 start().awaitTermination()
         start().awaitTermination()
@@ -66,14 +70,27 @@ def test_ingest_ends_with_all_rows_of_the_latest_run(spark, store, land, run_wit
     assert_rows(store[tables.REJECTED_RESPONSES].read().select("response_id", "reason"), [(2, "bad_json")])
 
 
+def test_a_small_batch_is_visible_at_once_and_loaded_with_the_next(spark, store, land):
+    store[tables.OBSERVATIONS].replace(frame(spark, schemas.OBSERVATIONS, [observation("A", n, 0.0) for n in range(4)]))
+    folder = land(schemas.RESPONSES, [response(1, 5, "A", payload(1, [1.0]))])
+    responses.start_ingest(store, folder, max_copies=2).awaitTermination()
+    assert store[tables.OBSERVATIONS].version() == 1
+    assert_rows(responses.live_observations(store).select("temp_max"), [(0.0,)] * 3 + [(1.0,)])
+
+    land(schemas.RESPONSES, [response(2, 5, "A", payload(2, [2.0]))])
+    responses.start_ingest(store, folder, max_copies=2).awaitTermination()
+    assert_rows(store[tables.OBSERVATIONS].read().select("temp_max"), [(0.0,), (0.0,), (1.0,), (2.0,)])
+    assert store[responses.PENDING_DAYS].read().isEmpty()
+
+
 def test_health_counts_a_late_copy_once(store, land, run_with_crash):
     first = response(1, 1, "A", "é")
     folder = land(schemas.RESPONSES, [first, response(2, 1, "A", None, http_status=None)])
     slow = response(3, 1, "A", "x", http_status=429, fetched_at=at(1, hour=1) + timedelta(seconds=59.5))
     land(schemas.RESPONSES, [first, slow, response(4, 2, "A", "", http_status=500)])
-    run_with_crash(lambda: responses.start_fetch_health(store, folder, Pace(max_files=1)), responses.SERVICE_CALLS)
+    run_with_crash(lambda: responses.start_fetch_health(store, folder, Pace(max_files=1)), responses.FETCH_HEALTH.spec)
     assert_rows(
-        store[responses.FETCH_HEALTH].read(),
+        responses.fetch_health(store),
         [(at(1, hour=1), 3, 1, 1, 0, 3, 3659.5), (at(2, hour=1), 1, 0, 0, 1, 0, 3600.0)],
     )
 
@@ -82,7 +99,7 @@ def test_live_forecasts_follow_revisions_and_forget_old_days(store, land, run_wi
     def start():
         return observations.start_live_forecasts(store, folder, settings=ForecastSettings(horizon_days=1))
 
-    monkeypatch.setattr(observations, "COMPACT_EVERY", 4)
+    monkeypatch.setattr(changes, "FIRST_COMPACTION", 2)
     first = [staged_row(5, "A", number, high) for number, high in enumerate([1.0, 90.0, 2.0, 7.0])]
     folder = land(schemas.ROW_BATCHES, [*first, staged_row(5, "B", 1, None)])
     start().awaitTermination()
@@ -90,35 +107,35 @@ def test_live_forecasts_follow_revisions_and_forget_old_days(store, land, run_wi
     assert_rows(observations.live_forecasts(store), [("A", day(4), 25.0, 4, day(3)), untouched])
 
     land(schemas.ROW_BATCHES, [staged_row(6, "A", 3, None), staged_row(4, "A", 2, 99.0), staged_row(6, "A", 62, 4.0)])
-    run_with_crash(start, observations.FORECAST_UPDATES)
+    run_with_crash(start, observations.LIVE_FORECASTS.spec)
     expected = [("A", day(63), 3.0, 2, day(62)), untouched]
     assert_rows(observations.live_forecasts(store), expected)
 
     land(schemas.ROW_BATCHES, [staged_row(7, "A", 1, 50.0)])
     start().awaitTermination()
-    assert_rows(store[observations.FORECAST_UPDATES].read().drop("revision"), expected)
+    assert_rows(store[observations.LIVE_FORECASTS.spec].read().drop("step_no", "batch_id"), expected)
 
 
 def test_an_alert_is_withdrawn_when_a_late_day_explains_it(store, land, run_with_crash):
     tripled = [staged_row(1, name, number, high) for name in "AB" for number, high in [(1, 1), (200, 3)]]
     folder = land(schemas.ROW_BATCHES, tripled)
     observations.start_swing_alerts(store, folder).awaitTermination()
-    assert_rows(store[observations.SWING_ALERTS].read(), [(name, day(200), 3.0, 1.0, 200.0) for name in "AB"])
+    assert_rows(observations.swing_alerts(store), [(name, day(200), 3.0, 1.0, 200.0) for name in "AB"])
 
     land(schemas.ROW_BATCHES, [staged_row(2, "A", 100, 4.0)])
-    run_with_crash(lambda: observations.start_swing_alerts(store, folder), observations.WATCHED_DAYS)
+    run_with_crash(lambda: observations.start_swing_alerts(store, folder), observations.WATCHED_DAYS.spec)
     expected = [("A", day(100), 4.0, 1.0, 300.0), ("B", day(200), 3.0, 1.0, 200.0)]
-    assert_rows(store[observations.SWING_ALERTS].read(), expected)
+    assert_rows(observations.swing_alerts(store), expected)
 
 
 def test_a_late_run_is_slotted_into_the_history(store, land, run_with_crash):
     keyless = forecast(None, 9, 0.0, 1)
     folder = land(schemas.FORECAST_BATCHES, [forecast("A", 9, 1.0, 1), forecast("A", 9, 3.0, 3), keyless])
-    run_with_crash(lambda: forecasts.start_live_history(store, folder), forecasts.LIVE_HISTORY)
+    run_with_crash(lambda: forecasts.start_live_history(store, folder), forecasts.LIVE_HISTORY.spec)
     land(schemas.FORECAST_BATCHES, [forecast("A", 9, 1.0, 2), forecast("A", 9, 4.0, 3), keyless])
     forecasts.start_live_history(store, folder).awaitTermination()
     assert_rows(
-        store[forecasts.LIVE_HISTORY].read().select("predicted_temp_max", "valid_from", "valid_to"),
+        forecasts.live_history(store).select("predicted_temp_max", "valid_from", "valid_to"),
         [(1.0, at(1), at(2)), (1.0, at(2), at(3)), (4.0, at(3), None)],
     )
     assert store[forecasts.REJECTED_FORECASTS].read().count() == 2
@@ -127,7 +144,7 @@ def test_a_late_run_is_slotted_into_the_history(store, land, run_with_crash):
 def test_scores_follow_either_side_while_the_stream_runs(store, land):
     def errors():
         stream.processAllAvailable()
-        return store[forecasts.FORECAST_SCORES].read().select("forecast_date", "forecast_error")
+        return forecasts.forecast_scores(store).select("forecast_date", "forecast_error")
 
     issued = land(schemas.FORECAST_BATCHES, [forecast("A", 1, 10.0, 0), forecast("A", 3, 10.0, 0)], "forecasts")
     observed = land(schemas.ROW_BATCHES, [staged_row(5, "A", 2, 8.0), staged_row(5, "A", 3, 7.0)])

@@ -6,6 +6,8 @@ from datetime import datetime
 import pytest
 
 from gaugebook import schemas
+from gaugebook.jobs.forecast import merge_forecast_batches
+from gaugebook.jobs.ingest import load_row_batches
 from gaugebook.jobs.maintenance import refresh_mart
 from gaugebook.jobs.transform import Gate, QualityGateError, publish_mart, run_data_tests, run_transform, take_snapshot
 from gaugebook.operators.mart import MOVING_AVERAGE, PERCENT_CHANGE, final_rows, mart_rows, staging_rows
@@ -75,6 +77,17 @@ def test_a_closed_gate_leaves_the_mart_published_and_takes_no_snapshot(spark, on
     assert one_faulty_series[tables.SNAPSHOT].version() == 0
 
 
+def test_a_forecast_merged_into_a_used_store_is_tested_before_it_is_snapshotted(spark, store):
+    store[tables.FORECASTS].replace(frame(spark, schemas.FORECASTS, [forecast("A", 3, 10.5, 2)]))
+    run_transform(store)
+    load_row_batches(store, frame(spark, schemas.ROW_BATCHES, [staged_row(3, "A", 2, 11.0)]))
+    merge_forecast_batches(store, frame(spark, schemas.FORECAST_BATCHES, [forecast("A", 4, None, 3)]))
+    with pytest.raises(QualityGateError):
+        run_transform(store)
+    assert_rows(store[tables.MART].read().select("temp_max"), [(10.5,), (11.0,), (None,)])
+    assert_rows(store[tables.SNAPSHOT].read().select("predicted_temp_max"), [(10.5,)])
+
+
 def test_lenient_gates_snapshot_sound_locations_or_all(one_faulty_series):
     run_transform(one_faulty_series, Gate.PER_LOCATION)
     assert_rows(one_faulty_series[tables.SNAPSHOT].read().select("location_name"), [("sound",)])
@@ -108,7 +121,7 @@ def test_a_repaired_history_passes_the_interval_check(spark, awkward_dir):
     assert broken_histories(chain_versions(history)).isEmpty()
 
 
-def test_a_refresh_equals_a_rebuild_and_keeps_earlier_years(spark, store):
+def test_a_refresh_equals_a_rebuild(spark, store):
     def staging(observations):
         return staging_rows(final_rows(observations, frame(spark, schemas.FORECASTS, [forecast("A", 1, 9.0, 0)])))
 
@@ -116,15 +129,21 @@ def test_a_refresh_equals_a_rebuild_and_keeps_earlier_years(spark, store):
     stored = frame(spark, schemas.OBSERVATIONS, rows)
     late = [staged_row(1, "A", 280, 40.0), staged_row(1, "A", 1, 3.0), staged_row(1, "C", 2000, 1.0)]
     batches = frame(spark, schemas.ROW_BATCHES, [*late, staged_row(1, None, 1, 1.0)])
-    published = set(publish_mart(store, staging(stored)).inputFiles())
+    publish_mart(store, staging(stored))
     rebuilt = rows_of(mart_rows(staging(upsert_observations(stored, usable_rows(batches)))))
     for _ in range(2):
         assert_rows(refresh_mart(store, batches), rebuilt)
-    kept = published & set(store[tables.MART].read().inputFiles())
-    assert {file.split("period=")[1][:4] for file in kept} == {"2023", "2024", "2025"}
     assert_rows(store[tables.REJECTED_ROWS].read().select("problem"), [("no_name",)])
 
 
+def test_every_delivery_of_a_run_has_its_skipped_rows_set_aside(spark, store):
+    publish_mart(store, frame(spark, schemas.STAGING, []))
+    first, second = staged_row(1, None, 1, 1.0), staged_row(1, None, 1, 2.0)
+    for delivery in ([first], [second, second], [second, second]):
+        refresh_mart(store, frame(spark, schemas.ROW_BATCHES, delivery))
+    assert_rows(store[tables.REJECTED_ROWS].read().select("temp_max"), [(1.0,), (2.0,), (2.0,)])
+
+
 def test_a_refresh_needs_a_published_mart(spark, store):
     with pytest.raises(FileNotFoundError):
         refresh_mart(store, frame(spark, schemas.ROW_BATCHES, []))
