@@ -1,6 +1,7 @@
 """Cutting a web page into blocks of text, and noting where in the page each one stands."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -49,12 +50,22 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Eight digits are already beyond Unicode, and Python refuses to read numbers of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False)
 class Element:
-    """An element of the page. ``box`` is the nearest block element around it, or itself."""
+    """An element of the page.
+
+    ``box`` is the nearest block element around it, or itself. The blocks inside it have the places
+    from ``start`` up to ``end``.
+    """
 
     tag: str
+    classes: str = ""
+    start: int = 0
+    end: int = sys.maxsize
     parent: "Element | None" = None
     box: "Element | None" = None
     region: int = UNMARKED
@@ -68,6 +79,7 @@ class Element:
 class Block:
     """A run of text between block tags, with its white space collapsed."""
 
+    place: int
     text: str
     link_density: float
     box: Element
@@ -76,19 +88,20 @@ class Block:
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order. Unclosed and stray tags are tolerated as browsers do."""
     parser = _BlockParser()
-    parser.feed(html.removeprefix("\ufeff"))
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     parser.close()
     for element in parser.elements:
         element.is_furniture |= element.is_suspect or element.parent.is_furniture
-    return [block for block in map(_block_of, filter(None, parser.runs)) if block.text]
+    blocks = (_block_of(place, run) for place, run in enumerate(parser.runs) if run)
+    return [block for block in blocks if block.text]
 
 
-def _block_of(run: list[tuple[str, Element]]) -> Block:
+def _block_of(place: int, run: list[tuple[str, Element]]) -> Block:
     box = run[0][1].box
     pieces = [(data, element) for data, element in run if box.is_furniture or not element.is_furniture]
     text = " ".join("".join(data for data, _ in pieces).split())
     linked = sum(len(" ".join(data.split())) for data, element in pieces if element.is_link)
-    return Block(text, linked / max(len(text), 1), box)
+    return Block(place, text, linked / max(len(text), 1), box)
 
 
 class _BlockParser(HTMLParser):
@@ -123,6 +136,7 @@ class _BlockParser(HTMLParser):
                 self._open_suspects.pop()
             if self.current.tag in BLOCK_TAGS:
                 self._end_block()
+            self.current.end = len(self.runs) - (not self.runs[-1])
             self.current = self.current.parent
 
     def handle_data(self, data: str) -> None:
@@ -142,7 +156,9 @@ class _BlockParser(HTMLParser):
         region = _region(tag, attrs)
         element = Element(
             tag,
-            parent,
+            attrs.get("class", ""),
+            start=len(self.runs) - 1,
+            parent=parent,
             region=max(region, parent.region),
             is_unseen=parent.is_unseen or tag in UNSEEN_TAGS or _is_hidden(attrs),
             is_link=parent.is_link or (tag == "a" and "href" in attrs),

@@ -5,13 +5,15 @@ where the markup places it. The second gives every block left open the label of
 neighbours. Pages are independent of each other, so nothing is shuffled.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from gaugebook.llm.columns import over_texts, with_fields
-from gaugebook.llm.html_blocks import HEADING_TAGS, UNMARKED, Block, split_blocks
+from gaugebook.llm.html_blocks import ARTICLE, HEADING_TAGS, UNMARKED, Block, Element, split_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -29,6 +31,7 @@ STOP_WORDS = frozenset(
 
 GOOD, BAD, LIKELY, SHORT = "good", "bad", "likely", "short"
 
+_WHOLE_PAGE = ("", "html", "body")
 _PUNCTUATION = ".,;:!?\"'()«»“”¿¡"
 
 
@@ -42,6 +45,7 @@ class BlockRules:
     high_stop_density: float = 0.18
     max_link_density: float = 0.4
     max_article_link_density: float = 0.7
+    min_story_share: float = 0.4
     stop_words: frozenset[str] = STOP_WORDS
 
 
@@ -68,15 +72,22 @@ def extract_main_text(
 def classify_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> list[str]:
     """First pass: label each block ``GOOD`` or ``BAD``, or leave it open as ``LIKELY`` or ``SHORT``.
 
-    Where a page marks its article, everything outside is bad. Where no block is good, the longest
-    open one is, so that a brief page keeps its text.
+    Everything outside the article is bad, whether the page marks it or its headline gives it away.
+    So that a brief article keeps its text, the longest open block beside the headline, or else in
+    the page, is good if none there is.
     """
     labels = [_classify(block, rules) for block in blocks]
-    region = max((block.box.region for block, label in zip(blocks, labels) if label != BAD), default=UNMARKED)
-    labels = [label if block.box.region == region else BAD for block, label in zip(blocks, labels)]
-    undecided = [index for index, label in enumerate(labels) if label != BAD]
-    if undecided and GOOD not in labels:
-        labels[max(undecided, key=lambda index: len(blocks[index].text))] = GOOD
+    candidates = [block for block, label in zip(blocks, labels) if label != BAD]
+    region = max((block.box.region for block in candidates), default=UNMARKED)
+    headline = next((block for block in candidates if block.box.tag == "h1"), None)
+    story = _story(headline, candidates, rules) if headline and region != ARTICLE else Element("")
+    is_inside = [block.box.region == region and story.start <= block.place < story.end for block in blocks]
+    labels = [label if inside else BAD for label, inside in zip(labels, is_inside)]
+    inside = [index for index, label in enumerate(labels) if label != BAD]
+    beside = [index for index in inside if headline and blocks[index].box.parent is headline.box.parent]
+    core = beside if len(beside) > 1 and headline.box.parent.tag not in _WHOLE_PAGE else inside
+    if core and all(labels[index] != GOOD for index in core):
+        labels[max(core, key=lambda index: len(blocks[index].text))] = GOOD
     return labels
 
 
@@ -84,18 +95,21 @@ def settle_by_neighbours(blocks: Sequence[Block], labels: Sequence[str]) -> list
     """Second pass: give each open block the label of the nearest decided blocks before and after it.
 
     Where those disagree, a likely block is good. A short one is good if it shares its container with
-    the good neighbour or is a heading above it. Furniture set into a marked article is looked past.
+    the good neighbour or is a heading above it. Furniture set into the article is looked past.
     """
     is_marked = any(label == GOOD and block.box.region != UNMARKED for block, label in zip(blocks, labels))
+    containers = {block.box.parent.box for block, label in zip(blocks, labels) if label == GOOD and block.box.parent}
+    containers = {container for container in containers if container.tag not in _WHOLE_PAGE}
     decides = [label == GOOD or (label == BAD and not is_marked) for label in labels]
     before = _nearest_decided(decides, range(len(blocks)))
     after = _nearest_decided(decides, reversed(range(len(blocks))))
 
     def settle(index: int) -> str:
         good = [other for other in (before[index], after[index]) if other is not None and labels[other] == GOOD]
+        box = blocks[index].box
         if len(good) != 1:
-            return GOOD if good else BAD
-        box, neighbour = blocks[index].box, blocks[good[0]].box
+            return GOOD if good or (box.parent and box.parent.box in containers) else BAD
+        neighbour = blocks[good[0]].box
         is_heading = box.tag in HEADING_TAGS and good[0] > index
         container = box.parent.parent if box.tag == "li" else box.parent
         is_beside = neighbour in (box, container) or neighbour.parent in (box, container)
@@ -124,6 +138,22 @@ def _classify(block: Block, rules: BlockRules) -> str:
     return LIKELY if stop_density >= rules.low_stop_density else SHORT
 
 
+def _story(headline: Block, candidates: Sequence[Block], rules: BlockRules) -> Element:
+    """The smallest element around the headline that holds a large share of the page's text."""
+    places, lengths = [block.place for block in candidates], [0, *accumulate(len(block.text) for block in candidates)]
+    last_like = {(box.tag, box.classes): box for block in candidates if (box := block.box.parent)}
+    story = headline.box.parent
+    while story.parent:
+        length = lengths[bisect_left(places, story.end)] - lengths[bisect_left(places, story.start)]
+        # One of several parts that look alike is not the whole story.
+        has_twin = last_like.get((story.tag, story.classes), story) is not story
+        is_part = has_twin and (story.tag == "section" or bool(story.classes))
+        if length - len(headline.text) >= rules.min_story_share * lengths[-1] and not is_part:
+            break
+        story = story.parent
+    return story
+
+
 def _nearest_decided(decides: Sequence[bool], order: Iterable[int]) -> dict[int, int | None]:
     nearest, last = {}, None
     for index in order:

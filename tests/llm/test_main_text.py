@@ -30,8 +30,9 @@ def test_open_blocks_take_their_neighbours_labels():
 def test_only_the_article_is_kept(spark):
     furniture = (
         f"<header>{PARAGRAPH}</header><nav>{MENU}</nav><div class='cookie-notice'>{PARAGRAPH}</div>"
-        f"<aside><article>{PARAGRAPH}</article></aside><form><p>{PARAGRAPH}</form><div id=userComments>{PARAGRAPH}</div>"
-        f"<div hidden>{PARAGRAPH}</div><script>var end = '</p>';</script><style>p {{}}</style><footer>{SENTENCE}</footer>"
+        f"<aside><article>{PARAGRAPH}</article></aside><form><p>{PARAGRAPH}</form><div hidden>{PARAGRAPH}</div>"
+        f"<div id=userComments>{PARAGRAPH}</div><script>var end = '</p>';</script><style>p {{}}</style>"
+        f"<footer>{SENTENCE}</footer>"
     )
     expected = {
         f"<title>Site</title>{furniture}<article><h1>Flood</h1><p>Yes.</article>{furniture}": "Flood Yes.",
@@ -43,7 +44,12 @@ def test_only_the_article_is_kept(spark):
         f"<article><p>See <a href=/map>the map</a> of it.<pre>a | b</pre>{'<p><b>z' * 5000}": (
             "See the map of it. a | b" + " z" * 5000
         ),
+        f"<div>{PARAGRAPH}</div><div><h1>Flood</h1><p>{PARAGRAPH}<p>{PARAGRAPH}{MENU}<p>End.</div><p>{PARAGRAPH}": (
+            f"Flood {PARAGRAPH} {PARAGRAPH} End."
+        ),
+        f"<section><h1>Flood</h1><p>{PARAGRAPH}</section><section><p>{SENTENCE}": f"Flood {PARAGRAPH} {SENTENCE}",
         "<div>" * 5000 + "<![odd]>plain text": "plain text",
+        f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
         f"<nav>{MENU}</nav>": "",
         "": "",
         None: "",
