@@ -28,6 +28,7 @@ CUE_WORDS = (
     "commit sha md checksum hash digest revision version build uuid etag",
 )
 CONTEXT_CHARS = 40
+MIN_SECRET_CHARS = 6
 
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
@@ -40,7 +41,7 @@ _GENERATORS = [
         ("ipv6", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
         ("card_embedded", r"(?<!\d)(?=(\d{13,19}|\d{4}([ ./-])\d{4,6}\2\d{4,5}(?:\2\d{4})?)(?!\d))"),
         ("phone_local", r"(?<![\d(])(?=((?:\(\d{2,5}\) ?)?\d{1,12}+(?:[ ./-]\d{2,8}+){0,4}+))"),
-        ("phone_local", r"(?<![\d(])((?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)"),
+        ("phone_local", r"(?<![\d(])((?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)"),
         ("ssn", r"(?<!\d)(\d{3}([ -]?)\d\d\2\d{4})(?!\d)"),
         ("iban", r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
         ("secret", r"[=:] ?[\"']?([^\s\"'=:,;]{6,}+={0,2})"),
@@ -76,7 +77,10 @@ class Span(NamedTuple):
 
 
 def propose(text: str) -> tuple[list[Span], list[Span]]:
-    """The certain spans of a text, and the candidates that touch none of them."""
+    """The certain spans of a text, and the candidates that touch none of them.
+
+    A secret may touch one, since a random key can hold a run of digits that passes for a card.
+    """
     certain, candidates, offset = [], [], 0
     for line in text.split("\n"):
         if _SIGN.search(line) or any(word in line for word in _SIGN_WORDS):
@@ -85,7 +89,7 @@ def propose(text: str) -> tuple[list[Span], list[Span]]:
                 certain.append(Span(kind, offset + start, offset + end))
                 taken[start:end] = b"\1" * (end - start)
             for kind, start, end in dict.fromkeys(_candidate_spans(line)):
-                if taken.find(1, start, end) < 0:
+                if taken.count(0, start, end) >= (MIN_SECRET_CHARS if kind == "secret" else end - start):
                     candidates.append(Span(kind, offset + start, offset + end))
         offset += len(line) + 1
     return certain, candidates

@@ -40,6 +40,7 @@ PERSONAL = (
         "(###) N##-####|N##-N##-####|N##.N##.####|0# ## ## ## ##|0## #### ####|(0###) #{6}|0##/#{7}",
     ),
     ("phone_local", "call {}|Tel. {}|phone: {}|mobile {}", "N#{9}|N##-####|N## ### ###|0#{10}"),
+    ("phone_local", "{} 20240315|call {} 90210 4711", "+1 (###) N##-####|+1-N##-N##-####|+N# N## N## ####"),
     ("ssn", "{}|SSN {}|social security number: {}", "###-##-####"),
     ("ssn", "SSN {}|social security {}", "#{9}|### ## ####"),
     ("iban", "{}|IBAN {}|account: {}", "DE00#{18}|FR00 #{4} #{4} #{4} #{4} #{4} ###|ES00#{20}|GB00^{4}#{14}"),
@@ -65,11 +66,13 @@ HARMLESS = (
     (None, "{}|ISBN {}|version {}", "978-#-##-#{6}-#|978#{10}|##.#.####.###|#.##.#{5}"),
     (None, '{}|commit {}|sha256: {}|checksum = "{}"', "%{32}|%{40}|%{64}|%{8}-%{4}-%{4}-%{4}-%{12}"),
     (None, '{}|note: {}|name={}|password: {}|key = "{}"', "~~|~~~~~|~_~_~_~|~-~-~-~|<~_~>|x{12}"),
+    (None, "{}|mail: {}|url={}", "mailto:~@~.org?~|http://1#.1#.#.##/~/~|<~@~.com>/~~"),
     (None, "{}|see {}", "https://~.org/~/~/####|/~/~/~/~#|~ at ~.com|~ at ~.~|~ at ~ dot ~|%%:%%:%%:%%"),
 )
 
 PLANTS_PER_TEXT = 12
 SHOUTED_SHARE = 0.1
+LONGEST_WORD = 24
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
@@ -90,18 +93,22 @@ def planted_examples(docs: DataFrame, n_texts: int = 1000, text: str = "text") -
     texts = docs.select(F.coalesce(text, F.lit("")).alias("text"))
     sample = materialize(hash_sample(texts, n_texts, "text"), "sampled-texts")
     uses = -(-n_texts // max(sample.count(), 1))
-    seeds = sample.select("text", F.explode(F.sequence(F.lit(1), F.lit(uses))).alias("use_no"))
-    example = over_texts(write_example, f"text string, spans {SPANS_TYPE}", F.concat_ws(" ", "use_no", "text"))
-    return seeds.select(example.alias("example")).select("example.*")
+    fields = f"examples array<struct<text: string, spans: {SPANS_TYPE}>>"
+    written = sample.select(over_texts(lambda raw: (write_examples(raw, uses),), fields, "text").alias("written"))
+    return written.select(F.inline("written.examples"))
 
 
-def write_example(raw: bytes) -> tuple[str, list[Span]]:
-    """Lines of a document's words with one plant each, and the spans of the plants that are personal."""
-    random = Random(zlib.crc32(raw))
+def write_examples(raw: bytes, count: int = 1) -> list[tuple[str, list[Span]]]:
+    """Texts of a document's words with one plant per line, each with the spans of the plants that are personal."""
     # Only plain words are borrowed, so that the document's own personal data can't pass as harmless.
-    words = [word for word in raw.decode().split() if word.rstrip(".,").isalpha() and word[1:].islower()] or ["text"]
+    short = (word for word in raw.decode().split() if len(word) <= LONGEST_WORD)
+    words = [word for word in short if word.rstrip(".,").isalpha() and word[1:].islower()] or ["text"]
     names = [word.lower() for word in words if word.isascii() and word.isalpha()] or ["name"]
+    random = Random(zlib.crc32(raw))
+    return [_write_example(words, names, random) for _ in range(count)]
+
 
+def _write_example(words: list[str], names: list[str], random: Random) -> tuple[str, list[Span]]:
     text, spans = "", []
     for _ in range(PLANTS_PER_TEXT):
         kind, lead_ins, formats = random.choice(random.choice([PERSONAL, HARMLESS]))
