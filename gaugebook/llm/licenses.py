@@ -143,9 +143,11 @@ def _notice_choices(notices: Sequence[_Hit], words: Sequence[bytes]) -> list[set
 
 
 def _tag_values(raw: bytes, tags: Sequence[_Hit]) -> Iterator[str]:
-    """What follows each tag on its line, without the end of a comment or sentence."""
-    raw_words, passed = _WORD.finditer(raw), 0
+    """What follows each tag up to the next or the end of its line, without the end of a comment or sentence."""
+    raw_words, passed, edges = _WORD.finditer(raw), 0, []
     for tag in tags:
-        last_word = next(islice(raw_words, tag.end - passed - 1, None))
+        first_word, *_, last_word = islice(raw_words, tag.word - passed, tag.end - passed)
+        edges += [first_word.start(), last_word.end()]
         passed = tag.end
-        yield " ".join(_TAG_VALUE.match(raw, last_word.end())[1].decode().split()).rstrip(".- ")
+    for start, end in zip(edges[1::2], [*edges[2::2], len(raw)]):
+        yield " ".join(_TAG_VALUE.match(raw, start, end)[1].decode().split()).rstrip(".- ")

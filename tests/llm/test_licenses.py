@@ -55,7 +55,7 @@ def test_tags_and_notices_become_one_expression(spark):
 def test_the_report_equals_a_word_by_word_search(spark, tmp_path):
     chance = random.Random(1)
     words = ["MIT", "mit", "Apache", "license", "LICENSE", "lesser", "general", "public", "émit", "2"]
-    gaps = [" ", " ", "\n", "-", "_, ", " ", ""]
+    gaps = [" ", " ", "\n", "-", "_, ", "\xa0", ""]
     texts = ["".join(chance.choice(words) + chance.choice(gaps) for _ in range(60)) for _ in range(200)] + ODD_TEXTS
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
