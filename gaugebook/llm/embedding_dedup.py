@@ -69,7 +69,8 @@ def _is_usable(vector: Column) -> Column:
 def _with_leaves(distinct: DataFrame, threshold: float, settings: ForestSettings) -> DataFrame:
     """Add the ``leaves`` of all trees that each vector reaches, and its ``crowd`` or -1."""
     n_vectors = distinct.count()
-    sample = hash_sample(distinct, settings.max_sample, "node", total=n_vectors).select("vector").toArrow()
+    size = min(n_vectors // 2, settings.max_sample)
+    sample = hash_sample(distinct, size, "node", n_vectors).select("vector").toArrow()
     forest = fit_forest([units for _, units in _by_length(sample[0].combine_chunks())], n_vectors, threshold, settings)
 
     def route(vectors: pa.Array) -> pa.Array:
