@@ -4,16 +4,21 @@ Each stage takes the documents that the one before it kept, and its result is wr
 folder before the next begins. Losing an executor therefore never repeats an earlier stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook import build_session
 from gaugebook.llm import queries
 from gaugebook.llm.language import identify_languages
 from gaugebook.llm.mixing import assign_rates, draw_mixture
+from gaugebook.llm.packing import assemble_sequences
 from gaugebook.llm.pii import fit_detector, redact_personal_data
 from gaugebook.llm.pii_examples import planted_examples
 from gaugebook.llm.simhash import drop_near_duplicates
-from gaugebook.sources.scratch import materialize
+from gaugebook.sources.scratch import materialize, scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -68,3 +73,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write a corpus's training sequences, and remove the stages' intermediate tables."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(args.local_cores)
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
