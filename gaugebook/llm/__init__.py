@@ -3,7 +3,8 @@
 They share these rules:
 
 - A null text counts as an empty one, and bytes that are not UTF-8 count as U+FFFD.
-- Texts are processed whole, and an empty table gives an empty result with the usual columns.
+- Texts are processed whole. A task's memory follows its longest text, not the size of its partition.
+- An empty table gives an empty result with the usual columns.
 - Repeated rows each get their own result, unless removing them is the operator's purpose.
 - A result column replaces an input column of the same name. No other column is disturbed.
 - Results depend neither on partitioning nor on tasks being run again.

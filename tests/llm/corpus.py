@@ -23,7 +23,7 @@ def prose(seed, words=80, lang="en"):
     return " ".join(word() for _ in range(words))
 
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\x00", "😀 é ß İ", "a" * 200_000, prose("long", 40_000)]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\x00", "😀 é\xa0ß İ", "a" * 200_000, prose("long", 40_000)]
 
 
 def documents(spark, texts, ids=None, **columns):

@@ -44,7 +44,7 @@ def in_order(pieces):
     return sorted(pieces.toArrow().to_pylist(), key=lambda piece: (piece["sequence_id"], piece["offset"]))
 
 
-FRAGMENTS = [*"    \n\t\r\x0b\x1c\x85 　'.!0", "'s", "'ll", "the", "Straße", "мир", "中", "😀", "<|endoftext|>"]
+FRAGMENTS = [*"    \n\t\r\x0b\x1c\x85\xa0\u3000'.!0", "'s", "'ll", "the", "Straße", "мир", "中", "😀", "<|endoftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1, max_size=4))

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from gaugebook.llm import queries
 from gaugebook.sources.scratch import materialize
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.rows import frame
 
 
@@ -41,7 +41,8 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert list(distinct) == list(redacted) == [*range(120), 122]
     assert [doc_id for doc_id in distinct if redacted[doc_id] != distinct[doc_id]] == [122]
     assert (redacted[122]["text"], redacted[122]["n_chars"]) == (prose(200) + " [EMAIL]", len(prose(200)) + 8)
-    assert all(row == redacted[row["doc_id"]] and list(row) == corpus_pipeline.DOCUMENT_COLUMNS for row in mixed.values())
+    assert all(row == redacted[doc_id] for doc_id, row in mixed.items())
+    assert all(list(row) == corpus_pipeline.DOCUMENT_COLUMNS for row in mixed.values())
     assert np.mean([row["lang"] == "de" for row in mixed.values()]) == pytest.approx(0.16 / 0.68, abs=0.1)
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
@@ -51,6 +52,19 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
         assert tokenizer.decode(ids[:-1].tolist()) == row["text"]
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "fewest", "most"),
+    [("language_id", 4, 4), ("simhash_dedup", 6, 6), ("pii_redaction", 16, 16), ("source_mixing", 0, 16)],
+)
+def test_each_stage_takes_odd_and_repeated_rows_on_its_own(spark, tmp_path, name, fewest, most):
+    write_corpus(spark, tmp_path, ODD_TEXTS, ["en"] * len(ODD_TEXTS))
+    odd = documents(spark, ODD_TEXTS, [None, *range(1, 8)], lang=["en"] * 8).withColumn("lang_score", F.lit("own"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd.union(odd), str(tmp_path))
+    assert result.dtypes == documents(spark, []).dtypes
+    assert fewest <= len(by_id(result)) <= most
+
+
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/sequences"])
+    assert spark.read.parquet(f"{tmp_path}/sequences").select("token_ids").isEmpty()

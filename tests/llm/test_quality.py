@@ -70,7 +70,7 @@ def test_without_labels_every_score_is_one_half(spark):
     assert score_quality(documents(spark, []), model).isEmpty()
 
 
-@given(st.lists(st.sampled_from(["a ", "a ", "b ", "é#", "\n", "\n", "\r", "\x0b", " ", "\x1c", "😀|"])).map("".join))
+@given(st.lists(st.sampled_from(["a ", "a ", "b ", "é#", "\n", "\n", "\r", "\x0b", "\xa0", "\x1c", "😀|"])).map("".join))
 @settings(max_examples=400, deadline=None, database=None)
 def test_measures_equal_a_direct_count(text):
     pattern = r"[^\x20\x09-\x0D]+"
