@@ -60,11 +60,12 @@ def call_failure() -> Column:
 
 def _reject_reason() -> Column:
     shortest_array = F.least(*[F.array_size(metric) for metric in METRICS])
+    has_bad_day = F.exists("days", lambda day: day.isNull())
     has_non_text = F.exists("body.daily.time", lambda day: ~F.schema_of_variant(day).isin("STRING", "VOID"))
     return (
         call_failure()
         .when(F.col("location_name").isNull(), "no_name")
-        .when(F.col("body").isNull() | has_non_text, "bad_json")
+        .when(F.col("body").isNull() | (has_bad_day & has_non_text), "bad_json")
         .when(shortest_array < F.array_size("days"), "short_array")
-        .when(F.exists("days", lambda day: day.isNull()), "bad_date")
+        .when(has_bad_day, "bad_date")
     )
