@@ -12,7 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a small cached result shrink to few partitions, and so to few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Keeps the state of the live forecasts, which grows with the number of locations, off the heap.
+    # Streams and iterations repeat plans of more than the 100 pieces of code that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One job owns the session, so its streams can share that code instead of each compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Keeps the streams' state, which grows with the number of locations and responses, off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
