@@ -82,14 +82,15 @@ def drop_near_duplicates(
     one stays.
     """
     rooted = _rooted_fingerprints(_fingerprints(docs, settings, text, doc_id), settings)
-    node, copy = work_name("node"), work_name("copy")
-    keepers = rooted.filter(F.col("node") == F.col("root")).select(F.col("node").alias(node))
+    key, copy = {work_name(field): field for field in ("id", "content")}, work_name("copy")
+    keepers = rooted.filter(F.col("node") == F.col("root")).select("node.*").toDF(*key)
+    # On flat keys, the window and the join share one shuffle of the texts. A struct would be cast between them.
     return (
-        docs.withColumn(node, node_of(doc_id, text))
-        .withColumn(copy, F.row_number().over(Window.partitionBy(node).orderBy(doc_id)))
+        docs.withColumns({name: node_of(doc_id, text)[field] for name, field in key.items()})
+        .withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(doc_id)))
         .filter(F.col(copy) == 1)
-        .join(keepers, node, "left_semi")
-        .drop(node, copy)
+        .join(keepers, list(key))
+        .drop(*key, copy)
     )
 
 

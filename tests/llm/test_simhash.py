@@ -12,8 +12,9 @@ from gaugebook.llm.links import node_of
 from gaugebook.llm.simhash import SimHashSettings, drop_near_duplicates, link_fingerprints, simhash_groups
 from gaugebook.llm.vantage_tree import HALVES, close_pairs, fit_upper_tree, route
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, least_reachable, prose
+from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, prose
 from tests.rows import frame
+from tests.work import counted_work
 
 
 def plain_fingerprint(text):
@@ -78,5 +79,13 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     assert_rows(kept.select("doc_id", "text"), [(5, one), (5, two), (None, three), (7, " ")])
 
 
+def test_dropping_shuffles_the_texts_once(spark, tmp_path):
+    kept = drop_near_duplicates(documents(spark, [prose(1), prose(2)] * 100))
+    with counted_work(spark, tmp_path) as work:
+        assert kept.toArrow().num_rows == 2
+    # Beside the texts, the two groups' keys are shuffled for each of their two joins.
+    assert work["shuffled"] <= 200 + 2 * 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash_groups(documents(spark, [])).isEmpty()
