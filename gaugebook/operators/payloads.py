@@ -10,9 +10,7 @@ from gaugebook.schemas import METRICS, SERVICE_FIELDS
 FIRST_ERROR_STATUS = 400
 
 _METRIC_ARRAYS = ", ".join(f"{field}: array<double>" for field in SERVICE_FIELDS.values())
-
-# Days are read as variants, because Spark would turn any JSON value into a string.
-PAYLOAD_TYPE = f"struct<daily: struct<time: array<variant>, {_METRIC_ARRAYS}>>"
+PAYLOAD_TYPE = f"struct<daily: struct<time: array<string>, {_METRIC_ARRAYS}>>"
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -25,7 +23,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     daily = F.col("body.daily")
     return (
         parsed.withColumns({metric: daily[field] for metric, field in SERVICE_FIELDS.items()})
-        .withColumn("days", F.transform(daily["time"], lambda day: parse_day(day.cast("string"))))
+        .withColumn("days", F.transform(daily["time"], parse_day))
         .withColumn("reason", _reject_reason())
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         .drop("body")
@@ -61,7 +59,9 @@ def call_failure() -> Column:
 def _reject_reason() -> Column:
     shortest_array = F.least(*[F.array_size(metric) for metric in METRICS])
     has_bad_day = F.exists("days", lambda day: day.isNull())
-    has_non_text = F.exists("body.daily.time", lambda day: ~F.schema_of_variant(day).isin("STRING", "VOID"))
+    # Spark reads any JSON value as a string. Only a text can pass for a day, so just the failures are looked at again.
+    time_type = F.schema_of_variant(F.try_parse_json(F.get_json_object("payload", "$.daily.time")))
+    has_non_text = ~time_type.isin("ARRAY<STRING>", "ARRAY<VOID>").eqNullSafe(True)
     return (
         call_failure()
         .when(F.col("location_name").isNull(), "no_name")
