@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.llm.columns import uniform_hash, work_name
+from gaugebook.llm.hot_keys import join_back
 from gaugebook.llm.links import node_of
 from gaugebook.sources.scratch import materialize
 
@@ -123,12 +124,10 @@ def assign_rates(
         "rate": F.col("rate"),
         "copies": F.floor(F.col("rate") + chance).cast("int"),
     }
-    key, result = work_name("key"), work_name("mix")
-    packed = rates.select(
-        F.col("key").alias(key), F.struct(*(value.alias(name) for name, value in results.items())).alias(result)
-    )
-    joined = docs.withColumn(key, node_of(doc_id, text)).join(packed, key)
-    return joined.withColumns({name: F.col(result)[name] for name in results}).drop(key, result)
+    key, repeats, result = map(work_name, ("key", "repeats", "mix"))
+    packed = rates.select("key", "repeats", F.struct(*(value.alias(name) for name, value in results.items())))
+    joined = join_back(docs.withColumn(key, node_of(doc_id, text)), packed.toDF(key, repeats, result), key, repeats)
+    return joined.withColumns({name: F.col(result)[name] for name in results}).drop(key, repeats, result)
 
 
 def draw_mixture(rated: DataFrame) -> DataFrame:
@@ -173,7 +172,7 @@ def fit_rates(memberships: DataFrame, weights: Sequence[float], mixture: Mixture
 
 
 def _memberships(docs: DataFrame, model: DomainModel, text: str, doc_id: str) -> DataFrame:
-    """Per distinct id and text: ``key``, ``n_tokens``, the ``mass`` of all its rows, and ``posteriors``."""
+    """Per distinct id and text: ``key``, ``n_tokens``, its ``repeats``, their ``mass`` and ``posteriors``."""
     # A text's words are summed before they leave its task, so the shuffle carries one row per document.
     keyed = docs.select(node_of(doc_id, text).alias("key"), _pieces(text).alias("words"))
     sums = (
@@ -194,6 +193,7 @@ def _memberships(docs: DataFrame, model: DomainModel, text: str, doc_id: str) ->
     return sums.select(
         F.struct("id", "content").alias("key"),
         n_tokens.alias("n_tokens"),
+        "repeats",
         "mass",
         F.array(*(own / sum(odds) for own in odds)).cast("array<double>").alias("posteriors"),
     )

@@ -1,7 +1,8 @@
 """Quality rules for documents, and verdicts on the hosts whose documents keep failing them.
 
 Texts are measured once, where they are read. Only the measures are kept and summed per host, on the
-map side first, so a host with a third of the corpus costs no more than any other.
+map side first. The verdicts on the largest hosts are sent to their documents, so a host with a third
+of the corpus costs no more than any other.
 """
 
 from collections import Counter
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.llm.columns import over_texts
+from gaugebook.llm.hot_keys import join_back
 from gaugebook.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -63,8 +65,9 @@ def apply_quality_rules(
     checked = materialize(measured.select("doc_id", "host", "m.*"), "measures").withColumn(
         "failed_rules", _failed_rules(rules)
     )
+    hosted = join_back(checked.dropna(subset="host"), judge_hosts(checked, rules), "host", "documents")
     is_blocked = F.coalesce("host_blocked", F.lit(False))
-    return checked.join(judge_hosts(checked, rules), "host", "left").select(
+    return hosted.unionByName(checked.filter(F.col("host").isNull()), allowMissingColumns=True).select(
         *checked.columns,
         "host_rate",
         is_blocked.alias("host_blocked"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gaugebook.llm.columns import hash_sample, over_texts, work_name
+from gaugebook.llm.hot_keys import join_back
 from gaugebook.llm.links import NODE, id_of, merge_groups, node_of, with_roots
 from gaugebook.llm.vantage_tree import HALVES, close_pairs, fit_upper_tree, route
 from gaugebook.sources.scratch import materialize
@@ -67,8 +68,8 @@ def simhash_groups(
     components. A null id names a component only if all of its ids are null.
     """
     prints = _fingerprints(docs, settings, text, doc_id)
-    roots = _rooted_fingerprints(prints, settings).select("fingerprint", "root")
-    return prints.join(roots, "fingerprint").select(
+    roots = materialize(_rooted_fingerprints(prints, settings).drop("node"), "roots")
+    return join_back(prints, roots, "fingerprint", "copies").select(
         "doc_id", "fingerprint", F.coalesce(id_of(F.col("root")), "doc_id").alias("component_id")
     )
 
@@ -129,8 +130,9 @@ def _fingerprints(docs: DataFrame, settings: SimHashSettings, text: str, doc_id:
 
 
 def _rooted_fingerprints(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Each distinct ``fingerprint`` with its least ``node`` and the ``root`` of its group."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("node").alias("node")), "distinct-fingerprints")
+    """Each distinct ``fingerprint`` with its least ``node``, its ``copies`` and the ``root`` of its group."""
+    copies = prints.groupBy("fingerprint").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+    distinct = materialize(copies, "distinct-fingerprints")
     return with_roots(distinct, link_fingerprints(distinct, settings))
 
 
