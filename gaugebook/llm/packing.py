@@ -7,8 +7,9 @@ costs about half a sequence in every fifteen hundred.
 """
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.llm.columns import byte_slices, hash_sample, utf8
+from gaugebook.llm.hot_keys import hot_limit
 from gaugebook.llm.tokenizing import BatchEncoder, Vocabulary
 
 # Range bounds are read from a sample of at most MAX_SAMPLED_IDS ids. Beyond that, ranges get longer.
 SAMPLED_IDS_PER_RANGE = 32
 MAX_SAMPLED_IDS = 4_000_000
 
+_LEAST_ID = -(2**63)
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, token_ids binary"
 )
@@ -71,7 +74,7 @@ def pack_documents(
 
     Every token lies in exactly one piece. A null or empty text is the end id alone, and a long one
     spans as many sequences as it needs. Null ids come first. Rows that share an id are all packed, in
-    the order of their texts.
+    the order of their texts. An id with more rows than fit a range is first dealt over several by hash.
     """
     vocabulary = Vocabulary.from_file(tokenizer_file)
 
@@ -130,23 +133,57 @@ def choose_cuts(places: Sequence[int], penalties: Sequence[int], max_length: int
 
 
 def _in_ranges(rows: DataFrame, docs_per_range: int) -> DataFrame:
-    """Number even ranges of ids and deal them, sorted, to tasks in turn. The bounds depend on the ids alone."""
+    """Number even ranges of ids and deal them, sorted, to tasks in turn. The bounds depend on the ids alone.
+
+    A hot id is the bound of as many ranges as its rows fill.
+    """
     total = rows.count()
     size = min(total * SAMPLED_IDS_PER_RANGE // docs_per_range, MAX_SAMPLED_IDS)
     sample = hash_sample(rows.select("doc_id").dropna(), size, "doc_id", total).toArrow()[0].to_numpy()
     step = min(SAMPLED_IDS_PER_RANGE, docs_per_range)
-    bounds = np.unique(np.sort(sample)[step::step])
-    tasks = min(len(bounds) + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    place = F.coalesce("doc_id", F.lit(_LEAST_ID))
+    hot = rows.groupBy(place).count().filter(F.col("count") > max(hot_limit(total), docs_per_range))
+    spans = {hot_id: -(-count // docs_per_range) for hot_id, count in hot.collect()}
+    bounds = np.union1d(np.sort(sample)[step::step], np.array(list(spans), np.int64))
+    firsts = np.cumsum([0, *(spans.get(bound, 1) for bound in bounds.tolist())])
+
+    lots = _in_lots(rows.withColumn("place", place), spans, docs_per_range)
+    id_range = F.get(_array_of(firsts), _rank_among(bounds, F.col("place"))) + F.col("part")
+    tasks = min(int(firsts[-1]) + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
-        rows.withColumn("id_range", _rank_among(bounds, F.col("doc_id")))
+        lots.select("doc_id", "text", id_range.cast("int").alias("id_range"), "copies")
         .repartitionById(tasks, "id_range")
-        .sortWithinPartitions("doc_id", "text")
+        .sortWithinPartitions("id_range", "doc_id", "text")
+    )
+
+
+def _in_lots(rows: DataFrame, spans: Mapping[int, int], docs_per_range: int) -> DataFrame:
+    """Add the ``part`` of its id's span of ranges that a row goes to, and the ``copies`` that it stands for.
+
+    No hash tells exact copies apart. Those of a hot id are therefore counted, and dealt out in lots.
+    """
+    single = rows.withColumns({"part": F.lit(0), "copies": F.lit(1)})
+    if not spans:
+        return single
+    is_hot, count = F.col("place").isin(*spans), F.col("count")
+    span = F.map_from_arrays(_array_of(list(spans)), _array_of(list(spans.values())))[F.col("place")]
+    counted = rows.filter(is_hot).groupBy(*rows.columns).count()
+    lots = counted.withColumn("dealt", F.explode(F.sequence(F.lit(0), count - 1, F.lit(docs_per_range)))).select(
+        *rows.columns,
+        F.pmod(F.pmod(F.xxhash64("text"), span) + F.floor(F.col("dealt") / docs_per_range), span).alias("part"),
+        F.least(count - F.col("dealt"), F.lit(docs_per_range)).alias("copies"),
     )
+    return single.filter(~is_hot).unionByName(lots)
+
+
+def _array_of(numbers: Sequence[int]) -> Column:
+    """A constant array that takes one literal in the plan, however long it is."""
+    return F.from_json(F.lit(str([int(number) for number in numbers])), "array<bigint>")
 
 
 def _rank_among(bounds: np.ndarray, value: Column) -> Column:
     """How many of the sorted bounds lie below a value, by binary search; 0 for null."""
-    listed = F.from_json(F.lit(str(bounds.tolist())), "array<bigint>")
+    listed = _array_of(bounds)
     steps = F.lit([1 << power for power in range(len(bounds).bit_length(), -1, -1)])
 
     def advance(rank: Column, step: Column) -> Column:
@@ -155,18 +192,24 @@ def _rank_among(bounds: np.ndarray, value: Column) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The id, text and range of every document, with each lot of copies spelled out."""
+    for batch in batches:
+        for run in byte_slices(batch["text"]):
+            for *document, copies in zip(*(column[run].to_pylist() for column in batch.columns)):
+                yield from repeat(document, copies)
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, list[int | None], list[bytes]]]:
     """Consecutive documents of one range that together hold about ``size`` bytes."""
     current, ids, texts, held = 0, [], [], 0
-    for batch in batches:
-        for run in byte_slices(batch["text"]):
-            for doc_id, text, id_range in zip(*(column[run].to_pylist() for column in batch.columns)):
-                if ids and (id_range != current or held >= size):
-                    yield current, ids, texts
-                    ids, texts, held = [], [], 0
-                current, held = id_range, held + len(text) + 1
-                ids.append(doc_id)
-                texts.append(text)
+    for doc_id, text, id_range in _documents(batches):
+        if ids and (id_range != current or held >= size):
+            yield current, ids, texts
+            ids, texts, held = [], [], 0
+        current, held = id_range, held + len(text) + 1
+        ids.append(doc_id)
+        texts.append(text)
     if ids:
         yield current, ids, texts
 
