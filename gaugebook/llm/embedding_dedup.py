@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.llm.columns import hash_sample, with_fields
+from gaugebook.llm.hot_keys import join_back
 from gaugebook.llm.links import NODE, id_of, merge_groups, node_of, with_roots
-from gaugebook.llm.projection_forest import ForestSettings, fit_forest
+from gaugebook.llm.projection_forest import Forest, ForestSettings, fit_forest
 from gaugebook.sources.scratch import materialize
 
 _ROWS_AT_ONCE = 256
@@ -44,16 +45,24 @@ def embedding_groups(
         raise ValueError("threshold must be above 0 and at most 1")
     rows = embeddings.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
     is_usable = _is_usable(F.col("vector"))
-    copies = rows.filter(is_usable).groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    distinct = materialize(copies.select(node_of("first", "vector").alias("node"), "vector", "copies"), "vectors")
+    # Results find their way back to the rows by 128 bits of hash, so the vectors need not travel again.
+    digest = F.struct(F.xxhash64(F.lit(0), "vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
+    members = materialize(rows.select("vec_id", F.when(is_usable, digest).alias("digest")), "members")
+    (n_vectors,) = members.agg(F.count_distinct("digest")).first()
+    forest = _fitted_forest(rows.filter(is_usable), n_vectors, threshold, settings)
 
+    copies = rows.filter(is_usable).groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    distinct = copies.select(node_of("first", "vector").alias("node"), digest.alias("digest"), "vector", "copies")
     # Every task must see the same leaves for a vector, down to rounding, so they are written down.
-    routed = materialize(_with_leaves(distinct, threshold, settings), "leaves")
+    routed = materialize(_with_leaves(distinct, forest), "leaves")
     found = materialize(_leaf_links(routed, threshold, settings).unionByName(_crowd_links(routed)), "neighbours")
-    counted = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    linked = rows.filter(is_usable).join(with_roots(counted, found), "vector")
+
+    totals = found.groupBy("node").agg(F.sum("links").alias("links"))
+    counted = routed.select("node", "digest", "copies").join(totals, "node", "left")
+    groups = materialize(with_roots(counted, found).drop("node"), "groups")
+    linked = join_back(members.filter(F.col("digest").isNotNull()), groups, "digest", "copies")
     component = F.coalesce(id_of(F.col("root")), F.col("vec_id").cast("bigint"))
-    return linked.unionByName(rows.filter(~is_usable), allowMissingColumns=True).select(
+    return linked.unionByName(members.filter(F.col("digest").isNull()), allowMissingColumns=True).select(
         "vec_id",
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -66,12 +75,15 @@ def _is_usable(vector: Column) -> Column:
     return vector.isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _with_leaves(distinct: DataFrame, threshold: float, settings: ForestSettings) -> DataFrame:
-    """Add the ``leaves`` of all trees that each vector reaches, and its ``crowd`` or -1."""
-    n_vectors = distinct.count()
+def _fitted_forest(usable: DataFrame, n_vectors: int, threshold: float, settings: ForestSettings) -> Forest:
+    """A forest for rows that hold ``n_vectors`` distinct vectors."""
     size = min(n_vectors // 2, settings.max_sample)
-    sample = hash_sample(distinct, size, "node", n_vectors).select("vector").toArrow()
-    forest = fit_forest([units for _, units in _by_length(sample[0].combine_chunks())], n_vectors, threshold, settings)
+    sample = hash_sample(usable.select("vector"), size, "vector", n_vectors).toArrow()
+    return fit_forest([units for _, units in _by_length(sample[0].combine_chunks())], n_vectors, threshold, settings)
+
+
+def _with_leaves(distinct: DataFrame, forest: Forest) -> DataFrame:
+    """Add the ``leaves`` of all trees that each vector reaches, and its ``crowd`` or -1."""
 
     def route(vectors: pa.Array) -> pa.Array:
         crowds, visits = np.empty(len(vectors), np.int32), []
@@ -101,7 +113,7 @@ def _leaf_links(routed: DataFrame, threshold: float, settings: ForestSettings) -
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
-    tiles = _in_tiles(routed.withColumn("leaf", F.explode("leaves")), settings.leaf_size)
+    tiles = _in_tiles(routed.drop("digest").withColumn("leaf", F.explode("leaves")), settings.leaf_size)
     fields = f"node {NODE}, local_root {NODE}, links bigint"
     return tiles.groupBy("leaf", "length", "low", "high").applyInArrow(compare, fields)
 
