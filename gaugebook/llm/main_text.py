@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from gaugebook.llm.columns import over_texts, with_fields
 from gaugebook.llm.html_blocks import ARTICLE, HEADING_TAGS, UNMARKED, Block, Element, split_blocks
+from gaugebook.llm.html_furniture import unnamed_furniture
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -72,15 +73,18 @@ def extract_main_text(
 def classify_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> list[str]:
     """First pass: label each block ``GOOD`` or ``BAD``, or leave it open as ``LIKELY`` or ``SHORT``.
 
-    Everything outside the article is bad, whether the page marks it or its headline gives it away.
+    Everything outside the article is bad, whether the page marks it or its headline gives it away, and
+    so are notices and comments that only their wording or shape betrays.
     So that a brief article keeps its text, the longest open block beside the headline, or else in
     the page, is good if none there is.
     """
     labels = [_classify(block, rules) for block in blocks]
+    is_prose = [label != BAD and len(block.text) >= rules.short_length for block, label in zip(blocks, labels)]
+    is_furniture = unnamed_furniture(blocks, is_prose, rules.short_length)
+    labels = [BAD if furniture else label for label, furniture in zip(labels, is_furniture)]
     candidates = [block for block, label in zip(blocks, labels) if label != BAD]
-    region = max((block.box.region for block in candidates), default=UNMARKED)
     headline = next((block for block in candidates if block.box.tag == "h1"), None)
-    story = _story(headline, candidates, rules) if headline and region != ARTICLE else Element("")
+    region, story = _whereabouts(headline, candidates, rules)
     is_inside = [block.box.region == region and story.start <= block.place < story.end for block in blocks]
     labels = [label if inside else BAD for label, inside in zip(labels, is_inside)]
     inside = [index for index, label in enumerate(labels) if label != BAD]
@@ -138,6 +142,29 @@ def _classify(block: Block, rules: BlockRules) -> str:
     return LIKELY if stop_density >= rules.low_stop_density else SHORT
 
 
+def _whereabouts(headline: Block | None, candidates: Sequence[Block], rules: BlockRules) -> tuple[int, Element]:
+    """The region of the main text and an element around it. Pages also mark mere teasers as articles."""
+    region = max((block.box.region for block in candidates), default=UNMARKED)
+    if headline is None:
+        return region, Element("")
+    if region != ARTICLE:
+        return region, _story(headline, candidates, rules)
+
+    marked = [block for block in candidates if block.box.region == ARTICLE]
+    if headline.box.region != ARTICLE:
+        beside = [block for block in candidates if block.box.parent is headline.box.parent and block.box.tag == "p"]
+        if sum(len(block.text) for block in beside) > sum(len(block.text) for block in marked):
+            return headline.box.region, _story(headline, candidates, rules)
+        return region, Element("")
+
+    article = headline.box
+    while article.parent.region == ARTICLE:
+        article = article.parent
+    others = [block for block in marked if not article.start <= block.place < article.end]
+    stands_alone = len(marked) - len(others) > 1 and all(block.box.tag != "h1" for block in others)
+    return region, article if stands_alone else Element("")
+
+
 def _story(headline: Block, candidates: Sequence[Block], rules: BlockRules) -> Element:
     """The smallest element around the headline that holds a large share of the page's text."""
     places, lengths = [block.place for block in candidates], [0, *accumulate(len(block.text) for block in candidates)]

@@ -3,6 +3,7 @@
 import html
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugebook.llm import queries
@@ -59,6 +60,51 @@ def test_only_the_article_is_kept(spark):
     assert extract_main_text(frame(spark, PAGES, [])).isEmpty()
 
 
+STORY = f"<h1>Flood</h1><p>{PARAGRAPH}</p>"
+REMARK = "I was there at the time and it was not as bad as they say in the paper. " * 3
+TEASER = f"<article><h3>Drought</h3><p>{SENTENCE}</article>"
+
+
+def main_text(page):
+    blocks = split_blocks(page)
+    labels = settle_by_neighbours(blocks, classify_blocks(blocks))
+    return " ".join(block.text for block, label in zip(blocks, labels, strict=True) if label == GOOD)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{STORY}</div><div><h3>Your say</h3>{f'<div><b>ann, 3 May</b><p>{REMARK}</div>' * 3}</div>",
+        f"<main><div>{STORY}</div><ol>{f'<li><div><p>{REMARK}</div><div>by bo</div>' * 2}</ol></main>",
+        f"<div>{STORY}{f'<div><div><a href=/ann>ann</a></div><p>{REMARK}<div>Reply</div></div>' * 2}</div>",
+        f"<article>{STORY}<h2>1 Comment</h2><h4>ann</h4><p>{REMARK}</article>",
+        f"<article>{STORY}<div>Advertisement</div></article>",
+        f"<p>We use cookies. {REMARK}</p>{STORY}<p>Sign up for our newsletter. {REMARK}",
+        f"{TEASER}<article>{STORY}</article><div>{TEASER}<article><p>{REMARK}</article></div>",
+        f"<div>{STORY}</div><div>{TEASER}</div>",
+    ],
+    ids=["thread", "signed list", "linked bylines", "trailer", "advert", "notices", "teasers", "only teasers marked"],
+)
+def test_furniture_without_a_name_is_left_out(page):
+    assert main_text(page) == f"Flood {PARAGRAPH}"
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        f"<div><h2>Day</h2><p>{PARAGRAPH}</div>" * 3,
+        f"<div><b>The miller</b><p>{PARAGRAPH}</div>" * 2 + f"<p>{PARAGRAPH}",
+        f"<ol>{f'<li><b>Step</b><p>{PARAGRAPH}' * 2}</ol>",
+        f"<table>{f'<tr><td>Monday<td>{PARAGRAPH}' * 2}</table>",
+        f"<h2>Comments from the mayor</h2><p>{PARAGRAPH}",
+    ],
+    ids=["sections", "interview", "steps", "table", "heading"],
+)
+def test_an_articles_own_repeated_parts_stay(rest):
+    page = f"<div>{STORY}{rest}</div>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
 def test_sample_pages_give_exactly_their_article(spark, sample_dir):
     pages = by_id(queries.read_table(spark, sample_dir, "pages"), "page_id")
     for page, row in zip(pages, by_id(queries.page_texts(spark, sample_dir), "page_id"), strict=True):
