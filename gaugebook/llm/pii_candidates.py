@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
-LEARNED_KINDS = ("email_spelled", "ipv6", "card_embedded", "phone_local", "ssn", "iban", "secret")
+LEARNED_KINDS = tuple("email_spelled ipv6 card_embedded phone_local ssn iban secret birth_date street".split())
 KINDS = CERTAIN_KINDS + LEARNED_KINDS
 
 # Words before a span that speak for one kind or, in the last two groups, for something harmless.
@@ -24,20 +24,35 @@ CUE_WORDS = (
     "ssn social security taxpayer",
     "iban account bank transfer konto compte cuenta",
     "password passwd pwd secret token key apikey bearer auth passwort contraseña",
-    "order invoice ref reference isbn serial part item ticket tracking id no total price timestamp",
+    "born birth birthday birthdate dob geboren geburtsdatum né née naissance nacido nacida nacimiento",
+    "lives live ship deliver home wohnt anschrift adresse habite vive dirección",
+    "order invoice ref reference isbn serial part item ticket tracking id no total price timestamp chapter page",
     "commit sha md checksum hash digest revision version build uuid etag",
 )
 CONTEXT_CHARS = 40
-MIN_SECRET_CHARS = 6
+
+# The kinds that may overlap certain spans, and the characters that they must have beyond those.
+OWN_CHARS = {"secret": 6, "iban": 2}
 
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
+_MAILBOX = rf"[\w.%+-]{{1,64}}+(?:{_DOT}[\w%+-]{{1,64}}+){{0,3}}"
+
+# Words for a street: those that follow its name, those that end it, and those that lead it.
+_STREET_AFTER = "street|st|avenue|ave|road|rd|lane|drive|boulevard|blvd|terrace"
+_STREET_ENDING = r"straße|strasse|str\.|weg|gasse|allee|platz"
+_STREET_BEFORE = "rue|avenue|boulevard|calle|avenida|paseo"
+_NAME = r"[A-ZÀ-Þ][A-Za-zÀ-ÿ'-]{1,30}"
+_LED_STREET = rf"(?i:(?:{_STREET_BEFORE})(?: d[eu][sl]?)?(?: l[ae]s?)?)(?: {_NAME}){{1,2}}"
+_MONTH = r"(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[A-Za-z]{0,6}"
+_YEAR = r"(?:19|20)\d\d"
+_DAY = rf"{_YEAR}-\d\d-\d\d|(?:\d\d?[./-]\d\d?[./-]|\d\d?\.? {_MONTH} |{_MONTH} \d\d?, ){_YEAR}"
 
 # Loose patterns by kind. The span is the first group.
 _GENERATORS = [
     (kind, re.compile(pattern, re.ASCII))
     for kind, pattern in (
-        ("email_spelled", rf"(?i)(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}[a-z0-9-]{{1,63}}+(?:{_DOT}[a-z0-9-]{{2,63}}+)+)"),
+        ("email_spelled", rf"(?i)(?<![\w.%+-])({_MAILBOX}{_AT}[a-z0-9-]{{1,63}}+(?:{_DOT}[a-z0-9-]{{2,63}}+)+)"),
         ("ipv6", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
         ("card_embedded", r"(?<!\d)(?=(\d{13,19}|\d{4}([ ./-])\d{4,6}\2\d{4,5}(?:\2\d{4})?)(?!\d))"),
         ("phone_local", r"(?<![\d(])(?=((?:\(\d{2,5}\) ?)?\d{1,12}+(?:[ ./-]\d{2,8}+){0,4}+))"),
@@ -46,6 +61,11 @@ _GENERATORS = [
         ("iban", r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
         ("secret", r"[=:] ?[\"']?([^\s\"'=:,;]{6,}+={0,2})"),
         ("secret", r"(?<![\w+/-])([\w+/-]{16,}+={0,2})"),
+        ("secret", r"(?<![\w-])([\w-]{16,}+(?:\.[\w-]{16,}+){2})"),
+        ("secret", r"(?i)\bpass(?:word|wort|phrase) (?:ist? |was )?([^\s\"'=:,;]{6,}+)"),
+        ("birth_date", rf"\b({_DAY})\b"),
+        ("street", rf"\b(\d{{1,5}}(?: {_NAME}){{1,3}} (?i:{_STREET_AFTER})|\d{{1,4}},? {_LED_STREET})(?!\w)"),
+        ("street", rf"(?<![\wÀ-ÿ])((?:{_NAME}(?i:{_STREET_ENDING})|{_LED_STREET},?) \d{{1,4}}[a-z]?)\b"),
     )
 ]
 
@@ -79,7 +99,7 @@ class Span(NamedTuple):
 def propose(text: str) -> tuple[list[Span], list[Span]]:
     """The certain spans of a text, and the candidates that touch none of them.
 
-    A secret may touch one, since a random key can hold a run of digits that passes for a card.
+    A secret or an IBAN may touch one, since it can hold a run of digits that passes for a card.
     """
     certain, candidates, offset = [], [], 0
     for line in text.split("\n"):
@@ -89,7 +109,7 @@ def propose(text: str) -> tuple[list[Span], list[Span]]:
                 certain.append(Span(kind, offset + start, offset + end))
                 taken[start:end] = b"\1" * (end - start)
             for kind, start, end in dict.fromkeys(_candidate_spans(line)):
-                if taken.count(0, start, end) >= (MIN_SECRET_CHARS if kind == "secret" else end - start):
+                if taken.count(0, start, end) >= OWN_CHARS.get(kind, end - start):
                     candidates.append(Span(kind, offset + start, offset + end))
         offset += len(line) + 1
     return certain, candidates

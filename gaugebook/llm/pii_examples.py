@@ -15,14 +15,16 @@ from gaugebook.llm.columns import hash_sample, over_texts
 from gaugebook.llm.pii_candidates import Span, iban_remainder, passes_luhn
 from gaugebook.sources.scratch import materialize
 
+_DAYS = "19##-0#-1#|2#.0#.19##|0#/1#/19##|N/N/200#|1# March 19##|June N, 19##|200#-1#-0#"
+
 # Each entry has lead-ins, in which {} is the value, and formats; "|" separates the choices. In a format,
 # "#" is a digit, "N" one from 2 to 9, "%" a hex digit, "^" a capital or digit, "*" any letter or digit,
-# "~" a word of the text, and {n} repeats the sign before it n times.
+# "~" a word of the text, "§" one with a capital, and {n} repeats the sign before it n times.
 PERSONAL = (
     (
         "email_spelled",
         "{}|contact {}|email: {}|write to {}",
-        "~ [at] ~ [dot] com|~.~(at)~(dot)org|~## at ~ dot com|~ @ ~.net|~[at]~.de|~ at ~ dot ~ dot edu",
+        "~ [at] ~ [dot] com|~.~(at)~(dot)org|~## at ~ dot com|~ @ ~.net|~[at]~.de|~ dot ~ at ~ dot ~ dot edu",
     ),
     (
         "ipv6",
@@ -51,9 +53,16 @@ PERSONAL = (
     ),
     (
         "secret",
-        """password={}|token = "{}"|secret: {}|api_key='{}'|DB_PASSWORD={}|"password": "{}"|pwd={}""",
+        """password={}|token = "{}"|secret: {}|api_key='{}'|DB_PASSWORD={}|"password": "{}"|pwd={}|password is {}""",
         "%{12}|%{16}|%{20}|%{32}|%{40}|%{64}|*{8}|*{12}|*{24}|^{20}|^{40}|~##!|~~####",
     ),
+    ("secret", "{}|Authorization: Bearer {}|token={}", "eyJ*{33}.eyJ*{60}.*{43}|eyJ*{17}.*{40}.*{20}-*{22}"),
+    ("birth_date", "born {}|born on {}|DOB: {}|date of birth: {}|geboren am {}|née le {}|nacido el {}", _DAYS),
+    (
+        "street",
+        "{}|{}|lives at {}|address: {}|ship to {}",
+        "N# § Street|N## § § Ave|N### § Road|N § Lane|§strasse N#|§weg N|N# rue de §|N, avenue § §|Calle § N#",
+    ),
 )
 
 # Harmless text that the loose patterns also match.
@@ -62,6 +71,9 @@ HARMLESS = (
     (None, "{} 12/29|{} 315|2024 {}", "#{14}|#{16}|4#{15}|#### #### #### ####|####.####.####.####"),
     (None, "order {}|part {}|ref {}|ticket {}", "###-##-####|N##-####|^^##^{12}|####-####-####-####"),
     (None, "{}|on {}|date: {}", "20##-0#-1#|1#.0#.19##|0#/2#/20##|19##-20##|20##-1#-0# 1#:3#:0#|1#:2#:4#"),
+    (None, "{}|on {}|date: {}|published {}|am {}|le {}", _DAYS),
+    (None, "chapter {}|page {}", "N# § Road|N § § Street"),
+    (None, "password is {}|password {}", "~~|~~~"),
     (None, "{}|total {}|${}", "N ### ###|##.###.###|#.#{8}|#{5}.##|## ## ##|### #### ## ###|N##-N###"),
     (None, "{}|ISBN {}|version {}", "978-#-##-#{6}-#|978#{10}|##.#.####.###|#.##.#{5}"),
     (None, '{}|commit {}|sha256: {}|checksum = "{}"', "%{32}|%{40}|%{64}|%{8}-%{4}-%{4}-%{4}-%{12}"),
@@ -129,7 +141,8 @@ def _fill(pattern: str, names: list[str], random: Random) -> str:
     signs = "".join(
         literal + literal[-1] * (int(count or 1) - 1) for literal, count, _, _ in string.Formatter().parse(pattern)
     )
-    return "".join(random.choice(names if sign == "~" else _ALPHABETS.get(sign, sign)) for sign in signs)
+    drawn = (random.choice(names if sign in "~§" else _ALPHABETS.get(sign, sign)) for sign in signs)
+    return "".join(part.capitalize() if sign == "§" else part for sign, part in zip(signs, drawn))
 
 
 def _with_check_digits(kind: str | None, value: str) -> str:
