@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.operators.skew import lookup_table
+from gaugebook.operators.skew import lookup_table, salted_lookup
 from gaugebook.sources.scratch import materialize
 
 
@@ -11,39 +11,44 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """Link each ``node`` of an undirected graph to ``root``, the least node of its component.
 
     ``edges`` has the columns ``a`` and ``b``. Roots get no row of their own. Every pass about
-    halves the longest chain, so even a continent of linked sites takes few passes.
+    halves the longest chain, so even a continent of linked sites takes few passes. The links of a
+    hub, which the root of a large component soon becomes, are shared out among several tasks.
     """
     downward = edges.filter(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
     links = materialize(downward.distinct(), "links")
-    while not _are_stars(links):
-        links = materialize(_small_stars(_large_stars(links)), "links")
-    return links
+    while True:
+        unsettled, degree = _progress(links)
+        if not unsettled:
+            return links
+        # The first step gives no node more lesser neighbours than it had, so the degree bounds both joins.
+        links = materialize(_small_stars(_large_stars(links, degree), degree), "links")
 
 
 def _least_links(links: DataFrame) -> DataFrame:
     return lookup_table(links, ["node"], F.min("root").alias("least"))
 
 
-def _large_stars(links: DataFrame) -> DataFrame:
+def _large_stars(links: DataFrame, degree: int) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
     onward = _least_links(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return salted_lookup(links, onward, ["root"], degree).select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_stars(links: DataFrame) -> DataFrame:
+def _small_stars(links: DataFrame, degree: int) -> DataFrame:
     """Link each node and all its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_least_links(links), "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    joined = salted_lookup(links, _least_links(links), ["node"], degree)
+    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points at a root has no other link."""
+def _progress(links: DataFrame) -> tuple[int, int]:
+    """How many nodes point at a root and have another link too, and the most links that any node has."""
     return (
         links.unpivot([], ["node", "root"], "role", "member")
         .groupBy("member")
         .agg(F.count("*").alias("links"), F.bool_or(F.col("role") == "node").alias("points"))
-        .filter(F.col("points") & (F.col("links") > 1))
-        .isEmpty()
+        .agg(F.count_if(F.col("points") & (F.col("links") > 1)), F.zeroifnull(F.max("links")))
+        .first()
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugebook.sources.scratch import materialize
@@ -16,6 +16,11 @@ HEAVY_KEY_ROWS = 200_000
 BLOCKS_PER_TASK = 4
 
 
+def heavy_key_rows(spark: SparkSession) -> int:
+    """The rows beyond which this session splits a key."""
+    return int(spark.conf.get(HEAVY_KEY_SETTING, str(HEAVY_KEY_ROWS)))
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``rank_no``.
 
@@ -37,6 +42,20 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return table.select("lookup_key.*", *table.columns[1:])
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], largest: int) -> DataFrame:
+    """The left join of rows to a table with one row per key, where no key has more than ``largest`` rows.
+
+    If that is heavy, each key's rows are dealt into lots by their hash. A row of the table is copied
+    only to the lots that its key really has, so the copies never outnumber the rows.
+    """
+    limit = heavy_key_rows(rows.sparkSession)
+    if largest <= limit:
+        return rows.join(table, list(keys), "left")
+    dealt = rows.withColumn("lot", F.pmod(F.xxhash64(*rows.columns), F.lit(-(-largest // limit) * BLOCKS_PER_TASK)))
+    copies = dealt.select(*keys, "lot").distinct().join(table, list(keys))
+    return dealt.join(copies, [*keys, "lot"], "left").drop("lot")
+
+
 def with_trailing_columns(
     rows: DataFrame,
     keys: Sequence[str],
@@ -56,7 +75,7 @@ def with_trailing_columns(
     """
     counted = rows.select(*keys) if sized_by is None else sized_by
     key_hash, settings = F.xxhash64(*counted.columns), rows.sparkSession.conf
-    limit = int(settings.get(HEAVY_KEY_SETTING, str(HEAVY_KEY_ROWS)))
+    limit = heavy_key_rows(rows.sparkSession)
     sizes = counted.groupBy(key_hash.alias("heavy_key")).count().filter(F.col("count") > limit)
     heavy_rows = sizes.agg(F.sum("count")).first()[0]
     if not heavy_rows:

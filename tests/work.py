@@ -23,7 +23,10 @@ def settings(spark, values):
 
 @contextmanager
 def counted_work(spark, folder):
-    """Rows ``shuffled`` and ``written``, read afterwards from an event log. No join is broadcast by its size."""
+    """Rows ``shuffled``, ``written`` and sent to the ``busiest`` task, read afterwards from an event log.
+
+    No join is broadcast by its size.
+    """
     jvm, context, name = spark._jvm, spark._jsc.sc(), uuid.uuid4().hex
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -44,3 +47,4 @@ def counted_work(spark, folder):
         for metrics in filter(None, (json.loads(line).get("Task Metrics") for line in log)):
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["written"] += metrics["Output Metrics"]["Records Written"]
+            work["busiest"] = max(work["busiest"], metrics["Shuffle Read Metrics"]["Total Records Read"])
