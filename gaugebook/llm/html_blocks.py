@@ -2,9 +2,11 @@
 
 import re
 import sys
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # Elements that begin and end a block.
 BLOCK_TAGS = frozenset(
@@ -46,6 +48,14 @@ IMPLIED_ENDS = {
 # How plainly the markup says that a place holds the page's content.
 UNMARKED, MAIN, ARTICLE = range(3)
 
+# HTML allows no main element inside these, so one that is still open there has lost its end tag.
+ENDED_BY_MAIN = ("aside", "footer", "nav")
+
+# A layout wrapper holds at least this share of a page's unlinked text, and this many characters of it.
+MIN_WRAPPED_SHARE = 0.6
+MIN_WRAPPED_LENGTH = 300
+
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -90,12 +100,25 @@ def split_blocks(html: str) -> list[Block]:
     parser = _BlockParser()
     parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     parser.close()
+    if not parser.has_clear_content:
+        _clear_wrappers(parser.elements, parser.runs)
     for element in parser.elements:
         element.is_furniture |= element.is_suspect or element.parent.is_furniture
     blocks = (_block_of(place, run) for place, run in enumerate(parser.runs) if run)
     return [block for block in blocks if block.text]
 
 
+def _clear_wrappers(elements: list[Element], runs: list[list[tuple[str, Element]]]) -> None:
+    """Lift the suspicion from a form or oddly named element that holds a headline and most of the page's text."""
+    headlines = [element.start for element in elements if element.tag == "h1"]
+    lengths = [0, *accumulate(sum(len(data.strip()) for data, owner in run if not owner.is_link) for run in runs)]
+    least = max(MIN_WRAPPED_SHARE * lengths[-1], MIN_WRAPPED_LENGTH)
+    for element in elements:
+        start, end = element.start, min(element.end, len(runs))
+        if element.is_suspect and element.tag != "header" and lengths[end] - lengths[start] >= least:
+            element.is_suspect = bisect_left(headlines, start) == bisect_left(headlines, end)
+
+
 def _block_of(place: int, run: list[tuple[str, Element]]) -> Block:
     box = run[0][1].box
     pieces = [(data, element) for data, element in run if box.is_furniture or not element.is_furniture]
@@ -111,10 +134,14 @@ class _BlockParser(HTMLParser):
         self.current.box = self.current
         self.elements: list[Element] = []
         self.runs: list[list[tuple[str, Element]]] = [[]]
+        self.has_clear_content = False
         self._open_tags: Counter[str] = Counter()
         self._open_suspects: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        for unclosed in ENDED_BY_MAIN if tag == "main" else ():
+            while self._open_tags[unclosed]:
+                self.handle_endtag(unclosed)
         if tag in BLOCK_TAGS:
             self._end_block()
             while self.current.box.tag == "p" or self.current.box.tag in IMPLIED_ENDS.get(tag, ()):
@@ -143,6 +170,11 @@ class _BlockParser(HTMLParser):
         if not self.current.is_unseen:
             self.runs[-1].append((data, self.current))
 
+    def close(self) -> None:
+        """Drop a tag or comment that never ends, as browsers do. Older parsers retry it in quadratic time."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...]>`` as browsers do; older parsers raise on keywords that they don't know."""
         return self.parse_bogus_comment(i, report)
@@ -175,6 +207,8 @@ class _BlockParser(HTMLParser):
                 self._open_suspects.pop().is_suspect = False
         if element.is_suspect:
             self._open_suspects.append(element)
+        if (tag == "h1" or region != UNMARKED) and not self._open_suspects:
+            self.has_clear_content = True
         self._open_tags[tag] += 1
         self.elements.append(element)
         self.current = element

@@ -58,7 +58,8 @@ def extract_main_text(
     Menus, page headers and footers, sidebars, notices, adverts, forms, scripts and reader comments
     are left out. Character references are decoded, white space within a block becomes one space,
     and the kept blocks are joined in page order by ``separator``. A null or empty page, or one of
-    nothing but furniture, gives an empty text. Broken markup never raises.
+    nothing but furniture, gives an empty text. Broken markup never raises, and a tag or comment
+    that never ends is left out with all that follows it.
     """
 
     def extract(raw: bytes) -> tuple[str, int, int]:

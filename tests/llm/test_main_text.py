@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,44 @@ def test_an_articles_own_repeated_parts_stay(rest):
     assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        f"<form id=page>{MENU}<div>{{}}</div><form><p>{REMARK}</form></form>",
+        f"<div class='layout sidebar-right'><div>{{}}</div><div class=sidebar><p>{REMARK}</div></div>",
+        f"<header><h1>The Paper</h1></header><div class=social-layout>{{}}</div><footer>{SENTENCE}</footer>",
+        f"<nav>{MENU}<main>{{}}</main><p>{REMARK}",
+    ],
+    ids=["form", "named after its sidebar", "below the site's name", "unclosed menu"],
+)
+def test_a_wrapper_that_looks_like_furniture_keeps_its_article(layout):
+    assert main_text(layout.format(f"{STORY}<p>{PARAGRAPH}</p>")) == f"Flood {PARAGRAPH} {PARAGRAPH}"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<div>{STORY}</div><div id=comments><h1>Your say</h1><p>{REMARK * 9}</div>", f"Flood {PARAGRAPH}"),
+        (f"<div class=banner><h1>The Paper</h1><p>{SENTENCE}</div>", ""),
+        (f"<header><h1>The Paper</h1></header><div class=consent><p>{REMARK * 9}</div>", ""),
+    ],
+    ids=["titled comments", "banner", "long notice"],
+)
+def test_large_furniture_is_no_wrapper(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<!--", "</", "<?", "<![", '<a href="'])
+def test_markup_that_never_ends_is_dropped_in_linear_time(unit):
+    started = time.process_time()
+    assert main_text(f"<p>{PARAGRAPH}{unit * 100_000}") == PARAGRAPH
+    assert time.process_time() - started < 5
+
+
+def test_text_at_the_very_end_stays():
+    assert [main_text(f"<p>Fish {end}") for end in ("&amp", "&", "<")] == ["Fish &", "Fish &", "Fish <"]
+
+
 def test_sample_pages_give_exactly_their_article(spark, sample_dir):
     pages = by_id(queries.read_table(spark, sample_dir, "pages"), "page_id")
     for page, row in zip(pages, by_id(queries.page_texts(spark, sample_dir), "page_id"), strict=True):
