@@ -31,6 +31,22 @@ def family_of(identifier: str) -> str:
     return match[0] if match else "other"
 
 
+def leading_expression(text: str) -> str:
+    """The expression that a text begins with, without the prose that may follow it on the same line.
+
+    It ends with a sentence, or where a whole expression is followed by words that name no licence.
+    An operator in capitals always continues it, and so does one in lower case before an identifier.
+    """
+    tokens, depth = list(_TOKEN.finditer(text)), 0
+    for place, token in enumerate(tokens):
+        depth += (token[0] == "(") - (token[0] == ")")
+        if depth or token[0].lower() in _PRECEDENCE:
+            continue
+        if token[0].endswith(".") or not _continues(*(later[0] for later in tokens[place + 1 : place + 3])):
+            return text[: token.end()].rstrip(".")
+    return text
+
+
 def to_postfix(expression: str) -> list[str]:
     """Parse an expression into lower-case postfix tokens. WITH binds tightest, then AND, then OR.
 
@@ -82,3 +98,11 @@ def evaluate(postfix: Sequence[str]) -> tuple[str, set[str]]:
             stack.append((min(left, right) if token == "or" else max(left, right), families | right_families, token))
     rank, families, _ = stack.pop()
     return TERMS[rank], families
+
+
+def _continues(first: str = "", second: str = "") -> bool:
+    """Whether the two tokens after a whole expression still belong to it."""
+    if first.lower() not in _PRECEDENCE:
+        return family_of((second if first == "(" else first).lower()) != "other"
+    word = second.rstrip(".")
+    return first.isupper() or not (word.isalpha() and word.islower()) or family_of(word) != "other"

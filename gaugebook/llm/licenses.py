@@ -13,31 +13,64 @@ import ahocorasick
 from pyspark.sql import DataFrame
 
 from gaugebook.llm.columns import over_texts, with_fields
-from gaugebook.llm.license_expressions import evaluate, to_postfix
+from gaugebook.llm.license_expressions import evaluate, leading_expression, to_postfix
 
 # Phrases that announce a licence, as lower-case words, by licence family.
 NOTICES = {
-    "agpl": ("affero general public license", "gnu agpl", "agplv3"),
+    "agpl": ("affero general public license", "affero general public licence", "gnu agpl", "agplv3", "agpl 3 0"),
     "all-rights-reserved": (
         "all rights reserved",
         "alle rechte vorbehalten",
         "todos los derechos reservados",
         "tous droits réservés",
     ),
-    "apache": ("apache license", "apache licence", "apache software license", "apache org licenses"),
+    "apache": (
+        "apache license",
+        "apache licence",
+        "apache software license",
+        "apache org licenses",
+        "apache 2 0 license",
+        "license apache 2 0",
+        "under apache 2 0",
+    ),
     "bsd": ("bsd license", "bsd 2 clause", "bsd 3 clause", "redistribution and use in source and binary forms"),
     "cc-by": ("cc by", "creative commons attribution", "creativecommons org licenses by"),
-    "cc-by-nc": ("cc by nc", "creative commons attribution noncommercial", "creativecommons org licenses by nc"),
-    "cc-by-nd": ("cc by nd", "creative commons attribution noderivatives", "creativecommons org licenses by nd"),
-    "cc-by-sa": ("cc by sa", "creative commons attribution sharealike", "creativecommons org licenses by sa"),
+    "cc-by-nc": (
+        "cc by nc",
+        "creative commons attribution noncommercial",
+        "creative commons attribution non commercial",
+        "creativecommons org licenses by nc",
+    ),
+    "cc-by-nd": (
+        "cc by nd",
+        "creative commons attribution noderivatives",
+        "creative commons attribution noderivs",
+        "creative commons attribution no derivatives",
+        "creative commons attribution no derivative works",
+        "creativecommons org licenses by nd",
+    ),
+    "cc-by-sa": (
+        "cc by sa",
+        "creative commons attribution sharealike",
+        "creative commons attribution share alike",
+        "creativecommons org licenses by sa",
+    ),
     "cc0": ("cc0", "creativecommons org publicdomain zero"),
-    "epl": ("eclipse public license",),
+    "epl": ("eclipse public license", "epl 1 0", "epl 2 0"),
     "gfdl": ("gnu free documentation license",),
-    "gpl": ("general public license", "general public licence", "gnu gpl", "gplv2", "gplv3"),
+    "gpl": ("general public license", "general public licence", "gnu gpl", "gplv2", "gplv3", "gpl 2 0", "gpl 3 0"),
     "isc": ("isc license",),
-    "lgpl": ("lesser general public license", "library general public license", "gnu lgpl", "lgplv3"),
+    "lgpl": (
+        "lesser general public license",
+        "lesser general public licence",
+        "library general public license",
+        "gnu lgpl",
+        "lgplv3",
+        "lgpl 2 1",
+        "lgpl 3 0",
+    ),
     "mit": ("mit license", "mit licence", "permission is hereby granted free of charge"),
-    "mpl": ("mozilla public license",),
+    "mpl": ("mozilla public license", "mpl 2 0"),
     "unlicense": ("free and unencumbered software released into the public domain",),
 }
 TAG = "spdx license identifier"
@@ -77,8 +110,9 @@ def scan_licenses(docs: DataFrame, text: str = "text", notices: Mapping[str, Seq
     Adds:
         n_words: The number of words.
         notices: Every place of every phrase: its first ``word`` (from 0), ``phrase`` and ``label``.
-        expression: All tags and notices as one expression. A notice inside a longer one, such as the
-            GPL's name inside the LGPL's, doesn't count; a malformed tag counts as ``unreadable``.
+        expression: All tags and notices as one expression. A notice inside a tag or a longer notice,
+            such as the GPL's name inside the LGPL's, doesn't count. Prose may follow a tag on its
+            line; a malformed tag counts as ``unreadable``.
         labels: The sorted licence families that the expression names.
         terms: The expression's value, one of ``license_expressions.TERMS``.
         score: The confidence, from 0 to 1, that the text states a licence.
@@ -106,15 +140,9 @@ def _scan(raw: bytes, automaton: ahocorasick.Automaton) -> tuple:
         return len(words), [], [], None, None, 0.0
 
     notices = [hit for hit in hits if hit.label]
-    choices = _notice_choices(notices, words)
-    statements = {" OR ".join(sorted(choice)): NOTICE_CONFIDENCE for choice in choices}
-    for value in _tag_values(raw, [hit for hit in hits if not hit.label]):
-        try:
-            to_postfix(value)
-            statements[value] = TAG_CONFIDENCE
-        except ValueError:
-            statements["unreadable"] = BROKEN_TAG_CONFIDENCE
-
+    tagged, tagged_words = _read_tags(raw, [hit for hit in hits if not hit.label])
+    choices = _notice_choices([hit for hit in notices if hit.end - 1 not in tagged_words], words)
+    statements = {" OR ".join(sorted(choice)): NOTICE_CONFIDENCE for choice in choices} | tagged
     expression = " AND ".join(f"({part})" if " " in part and len(statements) > 1 else part for part in statements)
     terms, families = evaluate(to_postfix(expression))
     labels = sorted((families - {"other"}).union(*choices))
@@ -142,6 +170,20 @@ def _notice_choices(notices: Sequence[_Hit], words: Sequence[bytes]) -> list[set
     return choices
 
 
+def _read_tags(raw: bytes, tags: Sequence[_Hit]) -> tuple[dict[str, float], set[int]]:
+    """The tags' expressions with their confidence, and the places of the words in those that are well formed."""
+    statements, places = {}, set()
+    for tag, value in zip(tags, map(leading_expression, _tag_values(raw, tags))):
+        try:
+            to_postfix(value)
+        except ValueError:
+            statements["unreadable"] = BROKEN_TAG_CONFIDENCE
+        else:
+            statements[value] = TAG_CONFIDENCE
+            places.update(range(tag.end, tag.end + len(_WORD.findall(value.encode()))))
+    return statements, places
+
+
 def _tag_values(raw: bytes, tags: Sequence[_Hit]) -> Iterator[str]:
     """What follows each tag up to the next or the end of its line, without the end of a comment or sentence."""
     raw_words, passed, edges = _WORD.finditer(raw), 0, []

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugebook.llm import queries
-from gaugebook.llm.license_expressions import evaluate, to_postfix
+from gaugebook.llm.license_expressions import evaluate, leading_expression, to_postfix
 from gaugebook.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
@@ -34,6 +34,24 @@ def test_malformed_expressions_are_refused(expression):
         to_postfix(expression)
 
 
+@pytest.mark.parametrize(
+    ("expression", "rest"),
+    [
+        ("MIT", " This file is part of it"),
+        ("Apache-2.0 OR MIT", ". ISC is not offered"),
+        ("MIT", " and then we left"),
+        ("GPL-2.0", " (see the file)"),
+        ("(mit or isc) and LicenseRef-own", " with thanks"),
+        ("mit or zlib", ""),
+        ("MIT GPL-3.0", ""),
+        ("MIT OR", ""),
+        ("", ""),
+    ],
+)
+def test_an_expression_ends_where_prose_begins(expression, rest):
+    assert leading_expression(expression + rest) == expression
+
+
 def test_tags_and_notices_become_one_expression(spark):
     expected = {
         "é /* SPDX-License-Identifier: (MIT OR GPL-2.0) */ x": ("(MIT OR GPL-2.0)", "permissive", ["gpl", "mit"]),
@@ -43,6 +61,12 @@ def test_tags_and_notices_become_one_expression(spark):
         "the GNU GPL or, if you prefer, the MIT license": ("gpl OR mit", "permissive", ["gpl", "mit"]),
         "GPLv2 or later. Icons: MIT License": ("gpl AND mit", "copyleft", ["gpl", "mit"]),
         "Licensed under CC BY-NC 4.0.": ("cc-by-nc", "non_commercial", ["cc-by-nc"]),
+        "Creative Commons Attribution Non-Commercial 4.0": ("cc-by-nc", "non_commercial", ["cc-by-nc"]),
+        "Creative Commons Attribution-NoDerivs 3.0": ("cc-by-nd", "proprietary", ["cc-by-nd"]),
+        "Creative Commons Attribution-Share Alike 3.0": ("cc-by-sa", "copyleft", ["cc-by-sa"]),
+        "released under LGPL-2.1": ("lgpl", "weak_copyleft", ["lgpl"]),
+        "SPDX-License-Identifier: CC-BY-NC-4.0 OR MIT": ("CC-BY-NC-4.0 OR MIT", "permissive", ["cc-by-nc", "mit"]),
+        "SPDX-License-Identifier: MIT The icons are GPL-3.0": ("gpl AND MIT", "copyleft", ["gpl", "mit"]),
         "Tous droits réservés": ("all-rights-reserved", "proprietary", ["all-rights-reserved"]),
         "submit license plates to mit licensees": (None, None, []),
     } | dict.fromkeys(ODD_TEXTS, (None, None, []))
