@@ -12,7 +12,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
-LEARNED_KINDS = tuple("email_spelled ipv6 card_embedded phone_local ssn iban secret birth_date street".split())
+LEARNED_KINDS = tuple(
+    "email_spelled email_accented ipv6 card_embedded phone_local ssn iban secret birth_date street".split()
+)
 KINDS = CERTAIN_KINDS + LEARNED_KINDS
 
 # Words before a span that speak for one kind or, in the last two groups, for something harmless.
@@ -32,11 +34,20 @@ CUE_WORDS = (
 CONTEXT_CHARS = 40
 
 # The kinds that may overlap certain spans, and the characters that they must have beyond those.
-OWN_CHARS = {"secret": 6, "iban": 2}
+OWN_CHARS = {"secret": 6, "iban": 2, "email_accented": 1}
+
+# Typographic spaces, dashes and full-width signs, each with the one ASCII character that candidates see instead.
+_PLAIN_FORMS = (
+    dict.fromkeys("\xa0\u2007\u2009\u202f\u3000", " ")
+    | dict.fromkeys("\u2010\u2011\u2012\u2013\u2212", "-")
+    | {chr(code + 0xFEE0): chr(code) for code in range(ord("!"), ord("~") + 1)}
+)
+_TYPOGRAPHIC = re.compile(f"[{''.join(_PLAIN_FORMS)}]")
 
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 _MAILBOX = rf"[\w.%+-]{{1,64}}+(?:{_DOT}[\w%+-]{{1,64}}+){{0,3}}"
+_LATIN_LABEL = r"[A-Za-z0-9À-ɏ-]++"
 
 # Words for a street: those that follow its name, those that end it, and those that lead it.
 _STREET_AFTER = "street|st|avenue|ave|road|rd|lane|drive|boulevard|blvd|terrace"
@@ -53,6 +64,7 @@ _GENERATORS = [
     (kind, re.compile(pattern, re.ASCII))
     for kind, pattern in (
         ("email_spelled", rf"(?i)(?<![\w.%+-])({_MAILBOX}{_AT}[a-z0-9-]{{1,63}}+(?:{_DOT}[a-z0-9-]{{2,63}}+)+)"),
+        ("email_accented", rf"(?<![\w.%+À-ɏ-])([\w.%+À-ɏ-]{{1,64}}+@{_LATIN_LABEL}(?:\.{_LATIN_LABEL})++)"),
         ("ipv6", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
         ("card_embedded", r"(?<!\d)(?=(\d{13,19}|\d{4}([ ./-])\d{4,6}\2\d{4,5}(?:\2\d{4})?)(?!\d))"),
         ("phone_local", r"(?<![\d(])(?=((?:\(\d{2,5}\) ?)?\d{1,12}+(?:[ ./-]\d{2,8}+){0,4}+))"),
@@ -63,6 +75,7 @@ _GENERATORS = [
         ("secret", r"(?<![\w+/-])([\w+/-]{16,}+={0,2})"),
         ("secret", r"(?<![\w-])([\w-]{16,}+(?:\.[\w-]{16,}+){2})"),
         ("secret", r"(?i)\bpass(?:word|wort|phrase) (?:ist? |was )?([^\s\"'=:,;]{6,}+)"),
+        ("secret", r"://[^\s:/@]{0,64}+:([^\s/@]{3,128}+)@"),
         ("birth_date", rf"\b({_DAY})\b"),
         ("street", rf"\b(\d{{1,5}}(?: {_NAME}){{1,3}} (?i:{_STREET_AFTER})|\d{{1,4}},? {_LED_STREET})(?!\w)"),
         ("street", rf"(?<![\wÀ-ÿ])((?:{_NAME}(?i:{_STREET_ENDING})|{_LED_STREET},?) \d{{1,4}}[a-z]?)\b"),
@@ -73,8 +86,8 @@ _GENERATORS = [
 _DIGIT_RANGES = {"card_embedded": (13, 19), "phone_local": (7, 15)}
 
 # Lines of nothing but prose are passed over; these are the signs of anything else.
-_SIGN = re.compile(r"[0-9@=:_\[({]")
-_SIGN_WORDS = ("AKIA", "ASIA", " dot ", " DOT ")
+_SIGN = re.compile(r"[0-9@=:_\[({０-９＠]")
+_SIGN_WORDS = ("AKIA", "ASIA", "AIza", "sk-", " dot ", " DOT ")
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -99,7 +112,8 @@ class Span(NamedTuple):
 def propose(text: str) -> tuple[list[Span], list[Span]]:
     """The certain spans of a text, and the candidates that touch none of them.
 
-    A secret or an IBAN may touch one, since it can hold a run of digits that passes for a card.
+    A secret or an IBAN may touch one, since it can hold a run of digits that passes for a card. So
+    may an address with accents, whose plain end passes for an address of its own.
     """
     certain, candidates, offset = [], [], 0
     for line in text.split("\n"):
@@ -108,7 +122,7 @@ def propose(text: str) -> tuple[list[Span], list[Span]]:
             for kind, start, end in _certain_spans(line):
                 certain.append(Span(kind, offset + start, offset + end))
                 taken[start:end] = b"\1" * (end - start)
-            for kind, start, end in dict.fromkeys(_candidate_spans(line)):
+            for kind, start, end in dict.fromkeys(_candidate_spans(_plain(line))):
                 if taken.count(0, start, end) >= OWN_CHARS.get(kind, end - start):
                     candidates.append(Span(kind, offset + start, offset + end))
         offset += len(line) + 1
@@ -117,9 +131,9 @@ def propose(text: str) -> tuple[list[Span], list[Span]]:
 
 def span_features(text: str, span: Span) -> list[float]:
     """What the trees know of a candidate: its kind, its format and its surroundings."""
-    value = text[span.start : span.end]
-    before = text[max(0, span.start - CONTEXT_CHARS) : span.start].rpartition("\n")[2]
-    after = text[span.end : span.end + CONTEXT_CHARS].partition("\n")[0]
+    value = _plain(text[span.start : span.end])
+    before = _plain(text[max(0, span.start - CONTEXT_CHARS) : span.start]).rpartition("\n")[2]
+    after = _plain(text[span.end : span.end + CONTEXT_CHARS]).partition("\n")[0]
     return [*(span.kind == kind for kind in LEARNED_KINDS), *_format_features(value), *_context_features(before, after)]
 
 
@@ -134,6 +148,11 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(char, 36)) for char in account[4:] + account[:4])) % 97
 
 
+def _plain(text: str) -> str:
+    """The text with typographic signs in their ASCII form. Every character keeps its place."""
+    return text if text.isascii() else _TYPOGRAPHIC.sub(lambda sign: _PLAIN_FORMS[sign[0]], text)
+
+
 def _certain_spans(line: str) -> Iterator[Span]:
     # Searching from the "@" finds what a scan from the left would, without retrying long words.
     floor = 0
@@ -203,4 +222,5 @@ def _context_features(before: str, after: str) -> list[float]:
         after[1:2].isdigit(),
         before.endswith((".", "-", "/", "#", "$", ",")),
         after.startswith(("-", "/", ":")),
+        "://" in before and after.startswith("@"),
     ]

@@ -26,6 +26,7 @@ PERSONAL = (
         "{}|contact {}|email: {}|write to {}",
         "~ [at] ~ [dot] com|~.~(at)~(dot)org|~## at ~ dot com|~ @ ~.net|~[at]~.de|~ dot ~ at ~ dot ~ dot edu",
     ),
+    ("email_accented", "{}|mail {}|Kontakt: {}", "~ü~@~.de|é~.~@~.fr|~@~ö~.com|~.~ñ~@~.org"),
     (
         "ipv6",
         "{}|client {}|login from {}|IP: {}",
@@ -57,6 +58,7 @@ PERSONAL = (
         "%{12}|%{16}|%{20}|%{32}|%{40}|%{64}|*{8}|*{12}|*{24}|^{20}|^{40}|~##!|~~####",
     ),
     ("secret", "{}|Authorization: Bearer {}|token={}", "eyJ*{33}.eyJ*{60}.*{43}|eyJ*{17}.*{40}.*{20}-*{22}"),
+    ("secret", "postgres://app:{}@db/main|redis://:{}@cache:6379|https://me:{}@localhost", "*{8}|*{20}|~#|~#!~|~~"),
     ("birth_date", "born {}|born on {}|DOB: {}|date of birth: {}|geboren am {}|née le {}|nacido el {}", _DAYS),
     (
         "street",
