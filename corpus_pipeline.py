@@ -48,9 +48,13 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the documents whose languages and quality give the target mixture. None is repeated."""
+    """Draw the documents whose languages and quality give the target mixture.
+
+    None is repeated, so if a domain is too scarce for its share, fewer documents of the others are drawn.
+    """
     model = queries.domain_model(docs, queries.read_table(spark, sf_dir, "labels"))
-    return draw_mixture(assign_rates(docs.select(DOCUMENT_COLUMNS), model, queries.MIXTURE)).select(DOCUMENT_COLUMNS)
+    rated = assign_rates(docs.select(DOCUMENT_COLUMNS), model, queries.UNREPEATED_MIXTURE)
+    return draw_mixture(rated).select(DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

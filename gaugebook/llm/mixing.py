@@ -9,9 +9,11 @@ Everything is a DataFrame expression. The classifier has a fixed number of bucke
 descent is one aggregate of fixed size, and nothing is ever grouped by source.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +43,8 @@ MIN_GAIN = 1e-3
 
 _STEPS_BETWEEN_WRITES = 6
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DomainModel:
@@ -59,18 +63,22 @@ class Mixture:
         weights: The domains' relative shares of the tokens. A domain that isn't named gets none, and
             the share of one that the classifier doesn't know goes to the others.
         budget: The tokens of the mixture, as a multiple of the corpus's.
-        max_rate: The most times that a document may be expected. At 1 or less nothing is repeated.
+        max_rate: The most times that a document may be expected, or ``math.inf``. At 1 or less nothing is repeated.
         seed: Picks which documents a fractional rate keeps.
+        keep_shares: Whether the budget gives way, instead of the shares, when ``max_rate`` leaves a domain short.
     """
 
     weights: Mapping[str, float]
     budget: float = 1.0
     max_rate: float = 4.0
     seed: int = 0
+    keep_shares: bool = False
 
     def __post_init__(self) -> None:
-        if not all(0 <= value < math.inf for value in (*self.weights.values(), self.budget, self.max_rate)):
-            raise ValueError("weights, budget and max_rate must be finite and not negative")
+        if not all(0 <= value < math.inf for value in (*self.weights.values(), self.budget)):
+            raise ValueError("weights and budget must be finite and not negative")
+        if not self.max_rate >= 0:
+            raise ValueError("max_rate must be a number and not negative")
 
 
 def fit_domain_model(labelled: DataFrame, text: str = "text", domain: str = "domain") -> DomainModel:
@@ -142,32 +150,56 @@ def fit_rates(memberships: DataFrame, weights: Sequence[float], mixture: Mixture
     rates between 0 and ``max_rate``. Scaled by each row's mass, the gradient is the posterior-weighted
     mean of the domains' relative excesses. The descent starts from equal rates, and so stays as near
     to them as the targets allow.
+
+    With ``keep_shares``, the budget is lowered, with a warning, to what the scarcest domain can fill.
     """
-    rates = memberships.withColumn("rate", F.lit(float(min(mixture.budget, mixture.max_rate))))
     if not sum(weights):
-        return rates
-    (available,) = _totals(rates, [F.lit(1.0)], len(weights))
-    budget = mixture.budget * sum(available)
-    targets = [budget * weight / sum(weights) for weight in weights]
+        return memberships.withColumn("rate", F.lit(float(min(mixture.budget, mixture.max_rate))))
+    (available,) = _totals(memberships, [F.lit(1.0)], len(weights))
+    shares = [weight / sum(weights) for weight in weights]
+    descend = partial(_descend, memberships, available, shares)
+    if not (mixture.keep_shares and sum(available)):
+        return descend(mixture.budget, mixture.max_rate)[0]
+
+    scarcest = min(tokens / sum(available) / share for tokens, share in zip(available, shares) if share)
+    budget = min(mixture.budget, mixture.max_rate * scarcest)
+    rates, filled = descend(budget, mixture.max_rate)
+    # Some of a scarce domain's tokens lie in documents of other domains, which can't all be taken.
+    # A still smaller budget helps only if the shares are in reach without the cap.
+    if filled < 1 and descend(budget, math.inf)[1] == 1:
+        while filled < 1:
+            budget *= filled
+            rates, filled = descend(budget, mixture.max_rate)
+    if budget < mixture.budget:
+        _log.warning("a domain is scarce, so the mixture's budget falls from %.4g to %.4g", mixture.budget, budget)
+    return rates
+
+
+def _descend(
+    memberships: DataFrame, available: Sequence[float], shares: Sequence[float], budget: float, max_rate: float
+) -> tuple[DataFrame, float]:
+    """The rated rows, and 1 if they meet the targets or else about the least part of a target that they fill."""
+    rates = memberships.withColumn("rate", F.lit(float(min(budget, max_rate))))
+    targets = [budget * sum(available) * share for share in shares]
     scales = [1 / max(tokens, 1.0) for tokens in available]
 
     def error(totals: Sequence[float]) -> float:
         return sum((total - target) ** 2 * scale for total, target, scale in zip(totals, targets, scales))
 
-    totals = [tokens * min(mixture.budget, mixture.max_rate) for tokens in available]
+    totals = [tokens * min(budget, max_rate) for tokens in available]
     for number in count(1):
         excesses = [total - target for total, target in zip(totals, targets)]
-        if sum(map(abs, excesses)) <= TOLERANCE * budget:
-            return rates
+        if sum(map(abs, excesses)) <= TOLERANCE * sum(targets):
+            return rates, 1.0
         if number % _STEPS_BETWEEN_WRITES == 0:
             rates = materialize(rates, "rates")
         slope = sum(F.col("posteriors")[d] * (excess * scales[d]) for d, excess in enumerate(excesses))
         sloped = rates.withColumn("slope", slope)
-        trials = [_clip(F.col("rate") - step * F.col("slope"), mixture.max_rate) for step in STEPS]
-        reached, rate = min(zip(_totals(sloped, trials, len(weights)), trials), key=lambda trial: error(trial[0]))
+        trials = [_clip(F.col("rate") - step * F.col("slope"), max_rate) for step in STEPS]
+        reached, rate = min(zip(_totals(sloped, trials, len(shares)), trials), key=lambda trial: error(trial[0]))
         rates = sloped.withColumn("rate", rate).drop("slope")
         if error(reached) >= (1 - MIN_GAIN) * error(totals):
-            return rates
+            return rates, min(1 - TOLERANCE, *(total / target for total, target in zip(reached, targets) if target))
         totals = reached
 
 

@@ -4,7 +4,9 @@ Each applies one operator to a whole table and reduces its output to flat column
 store and compare.
 """
 
+import math
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +38,11 @@ QUALITY_BAR = 0.3
 # The quality model's metadata: the recorded length, in powers of two.
 QUALITY_METADATA = ("floor(log2(n_chars))",)
 
-# Less English and far less junk than a crawl holds, reached without repeating any document.
-MIXTURE = Mixture({"en": 0.52, "de": 0.16, "fr": 0.16, "es": 0.11, "low_quality": 0.05}, budget=0.7, max_rate=1.0)
+# Less English and far less junk than a crawl holds. A scarce domain is repeated as often as its target takes.
+MIXTURE = Mixture({"en": 0.52, "de": 0.16, "fr": 0.16, "es": 0.11, "low_quality": 0.05}, budget=0.7, max_rate=math.inf)
+
+# The same shares where no document may repeat: a scarce domain makes the whole mixture smaller.
+UNREPEATED_MIXTURE = replace(MIXTURE, max_rate=1.0, keep_shares=True)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gaugebook.llm import queries
 from gaugebook.llm.mixing import Mixture, assign_rates, draw_mixture, fit_domain_model, fit_rates
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -17,6 +18,17 @@ def model(spark):
     return fit_domain_model(documents(spark, [*texts, "unlabelled"], lang=[*langs, None]), domain="lang")
 
 
+def write_skewed_corpus(spark, folder, copies):
+    """Made-up documents of equal length: 1,000 with a crawl's shares, and one group of English copies."""
+    sizes = {"en": 560, "de": 130, "fr": 130, "es": 80, "low_quality": 100}
+    domains = [name for name, size in sizes.items() for _ in range(size)] + ["en"] * copies
+    texts = [f"{name} " * 20 + str(min(number, 1000)) for number, name in enumerate(domains)]
+    documents(spark, texts, lang=domains).write.parquet(f"{folder}/documents.parquet")
+    labels = [(number, int(name != "low_quality")) for number, name in enumerate(domains[:1000])]
+    frame(spark, "doc_id bigint, quality int", labels).write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("max_rate", [6.0, 1.1], ids=["within reach", "out of reach"])
 def test_rates_reach_the_least_squares_optimum(spark, max_rate):
     chance = np.random.default_rng(0)
@@ -38,6 +50,13 @@ def test_rates_reach_the_least_squares_optimum(spark, max_rate):
     assert excess(rates) == pytest.approx(excess(best), abs=0.01 * mass.sum())
 
 
+def test_the_budget_gives_way_no_further_than_mixed_documents_need(spark):
+    rows = [(0, 900, [0.9, 0.1]), (1, 100, [0.1, 0.9])]
+    table = frame(spark, "doc_id int, mass bigint, posteriors array<double>", rows)
+    rated = fit_rates(table, [1, 1], Mixture({}, max_rate=1.0, keep_shares=True))
+    assert [row["rate"] for row in by_id(rated)] == pytest.approx([1 / 9, 1], rel=0.01)
+
+
 def test_a_rare_domain_is_repeated_and_odd_rows_are_rated(spark, model):
     langs = ["en"] * 180 + ["de"] * 20
     texts = [prose(seed, 100, lang) for seed, lang in enumerate(langs, start=100)]
@@ -75,3 +94,20 @@ def test_the_sample_meets_its_targets(spark, sample_dir):
     for name, weight in queries.MIXTURE.weights.items():
         expected = sum(row["rate"] * row["n_tokens"] * row[f"p_{name}"] for row in rows)
         assert expected / budget == pytest.approx(weight, abs=0.005)
+
+
+@pytest.mark.parametrize("copies", [500, 9000], ids=["a third", "nine tenths"])
+def test_targets_are_met_beside_a_large_english_group(spark, tmp_path, copies):
+    rows = by_id(queries.mixing_rates(spark, write_skewed_corpus(spark, tmp_path, copies)))
+    budget = queries.MIXTURE.budget * sum(row["n_tokens"] for row in rows)
+    for name, weight in queries.MIXTURE.weights.items():
+        expected = sum(row["rate"] * row["n_tokens"] * row[f"p_{name}"] for row in rows)
+        assert expected / budget == pytest.approx(weight, abs=0.001)
+
+
+def test_the_pipeline_keeps_the_shares_without_repeating_a_document(spark, tmp_path):
+    folder = write_skewed_corpus(spark, tmp_path, 500)
+    rows = by_id(corpus_pipeline.mix(spark, queries.read_table(spark, folder, "documents"), folder))
+    assert len({row["doc_id"] for row in rows}) == len(rows) == pytest.approx(80 / 0.11, rel=0.05)
+    for name, weight in queries.MIXTURE.weights.items():
+        assert np.mean([row["lang"] == name for row in rows]) == pytest.approx(weight, abs=0.025)
