@@ -25,7 +25,7 @@ CUE_WORDS = (
     "call phone tel fax mobile cell dial telefon téléphone teléfono handy",
     "ssn social security taxpayer",
     "iban account bank transfer konto compte cuenta",
-    "password passwd pwd secret token key apikey bearer auth passwort contraseña",
+    "password passphrase passwd pwd secret token key apikey bearer auth passwort contraseña",
     "born birth birthday birthdate dob geboren geburtsdatum né née naissance nacido nacida nacimiento",
     "lives live ship deliver home wohnt anschrift adresse habite vive dirección",
     "order invoice ref reference isbn serial part item ticket tracking id no total price timestamp chapter page",
@@ -85,9 +85,12 @@ _GENERATORS = [
 # The least and the most digits of the kinds that are numbers.
 _DIGIT_RANGES = {"card_embedded": (13, 19), "phone_local": (7, 15)}
 
-# Lines of nothing but prose are passed over; these are the signs of anything else.
-_SIGN = re.compile(r"[0-9@=:_\[({０-９＠]")
-_SIGN_WORDS = ("AKIA", "ASIA", "AIza", "sk-", " dot ", " DOT ")
+# Every certain span and every generator needs one of these signs or words, or a long run of token characters.
+# Lines without any are passed over, so a new generator must be covered here too.
+_SIGN = re.compile(r"[0-9@=:\[({]")
+_SIGN_WORDS = (b" at ", b"password", b"passwort", b"passphrase")
+_TOKEN_MARKS = bytes(chr(code) in string.ascii_letters + string.digits + "_+/-" for code in range(256))
+_LONG_TOKEN = b"\1" * 16
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -117,12 +120,12 @@ def propose(text: str) -> tuple[list[Span], list[Span]]:
     """
     certain, candidates, offset = [], [], 0
     for line in text.split("\n"):
-        if _SIGN.search(line) or any(word in line for word in _SIGN_WORDS):
+        if _may_hold_spans(plain := _plain(line)):
             taken = bytearray(len(line))
             for kind, start, end in _certain_spans(line):
                 certain.append(Span(kind, offset + start, offset + end))
                 taken[start:end] = b"\1" * (end - start)
-            for kind, start, end in dict.fromkeys(_candidate_spans(_plain(line))):
+            for kind, start, end in dict.fromkeys(_candidate_spans(plain)):
                 if taken.count(0, start, end) >= OWN_CHARS.get(kind, end - start):
                     candidates.append(Span(kind, offset + start, offset + end))
         offset += len(line) + 1
@@ -153,6 +156,14 @@ def _plain(text: str) -> str:
     return text if text.isascii() else _TYPOGRAPHIC.sub(lambda sign: _PLAIN_FORMS[sign[0]], text)
 
 
+def _may_hold_spans(plain: str) -> bool:
+    """False only if no pattern can match a line, which is given in its plain form."""
+    if _SIGN.search(plain):
+        return True
+    folded = plain.encode("ascii", "replace").lower()
+    return any(word in folded for word in _SIGN_WORDS) or _LONG_TOKEN in folded.translate(_TOKEN_MARKS)
+
+
 def _certain_spans(line: str) -> Iterator[Span]:
     # Searching from the "@" finds what a scan from the left would, without retrying long words.
     floor = 0

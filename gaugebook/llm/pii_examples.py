@@ -16,10 +16,11 @@ from gaugebook.llm.pii_candidates import Span, iban_remainder, passes_luhn
 from gaugebook.sources.scratch import materialize
 
 _DAYS = "19##-0#-1#|2#.0#.19##|0#/1#/19##|N/N/200#|1# March 19##|June N, 19##|200#-1#-0#"
+_PASSWORD_PROSE = "password is {}|password was {}|password {}|Passwort ist {}|passphrase is {}|passphrase was {}"
 
 # Each entry has lead-ins, in which {} is the value, and formats; "|" separates the choices. In a format,
 # "#" is a digit, "N" one from 2 to 9, "%" a hex digit, "^" a capital or digit, "*" any letter or digit,
-# "~" a word of the text, "§" one with a capital, and {n} repeats the sign before it n times.
+# "&" any letter, "~" a word of the text, "§" one with a capital, and {n} repeats the sign before it n times.
 PERSONAL = (
     (
         "email_spelled",
@@ -57,6 +58,7 @@ PERSONAL = (
         """password={}|token = "{}"|secret: {}|api_key='{}'|DB_PASSWORD={}|"password": "{}"|pwd={}|password is {}""",
         "%{12}|%{16}|%{20}|%{32}|%{40}|%{64}|*{8}|*{12}|*{24}|^{20}|^{40}|~##!|~~####",
     ),
+    ("secret", _PASSWORD_PROSE, "&{8}|&{10}|&{14}|&{20}|*{8}|*{12}"),
     ("secret", "{}|Authorization: Bearer {}|token={}", "eyJ*{33}.eyJ*{60}.*{43}|eyJ*{17}.*{40}.*{20}-*{22}"),
     ("secret", "postgres://app:{}@db/main|redis://:{}@cache:6379|https://me:{}@localhost", "*{8}|*{20}|~#|~#!~|~~"),
     ("birth_date", "born {}|born on {}|DOB: {}|date of birth: {}|geboren am {}|née le {}|nacido el {}", _DAYS),
@@ -75,7 +77,7 @@ HARMLESS = (
     (None, "{}|on {}|date: {}", "20##-0#-1#|1#.0#.19##|0#/2#/20##|19##-20##|20##-1#-0# 1#:3#:0#|1#:2#:4#"),
     (None, "{}|on {}|date: {}|published {}|am {}|le {}", _DAYS),
     (None, "chapter {}|page {}", "N# § Road|N § § Street"),
-    (None, "password is {}|password {}", "~~|~~~"),
+    (None, _PASSWORD_PROSE, "~~|~~~|§~"),
     (None, "{}|total {}|${}", "N ### ###|##.###.###|#.#{8}|#{5}.##|## ## ##|### #### ## ###|N##-N###"),
     (None, "{}|ISBN {}|version {}", "978-#-##-#{6}-#|978#{10}|##.#.####.###|#.##.#{5}"),
     (None, '{}|commit {}|sha256: {}|checksum = "{}"', "%{32}|%{40}|%{64}|%{8}-%{4}-%{4}-%{4}-%{12}"),
@@ -95,6 +97,7 @@ _ALPHABETS = {
     "N": string.digits[2:],
     "%": string.hexdigits[:16],
     "^": string.ascii_uppercase + string.digits,
+    "&": string.ascii_letters,
     "*": string.ascii_letters + string.digits,
 }
 
