@@ -15,12 +15,32 @@ HEAVY_KEY_ROWS = 200_000
 # Blocks reach their tasks by hash, so it takes several small ones per task to even the load.
 BLOCKS_PER_TASK = 4
 
+# A task that gathers whole keys gets about as many rows as this many of the largest ordinary keys have.
+KEYS_PER_TASK = 3
+
 
 def heavy_key_rows(spark: SparkSession) -> int:
     """The rows beyond which this session splits a key."""
     return int(spark.conf.get(HEAVY_KEY_SETTING, str(HEAVY_KEY_ROWS)))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks that none grows with the input. Spark alone would size them by compressed bytes."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // (KEYS_PER_TASK * heavy_key_rows(spark))))
+
+
+def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of ordinary keys, those of heavy keys, and the number of tasks to gather the ordinary ones in."""
+    key_hash, is_heavy = F.xxhash64(key), F.col("count") > heavy_key_rows(rows.sparkSession)
+    sizes = rows.groupBy(key_hash.alias("heavy_key")).count()
+    heavy_keys, ordinary_rows = sizes.agg(F.count_if(is_heavy), F.sum(F.when(~is_heavy, F.col("count")))).first()
+    tasks = task_count(rows.sparkSession, ordinary_rows or 0)
+    if not heavy_keys:
+        return rows, rows.limit(0), tasks
+    heavy, is_listed = F.broadcast(sizes.filter(is_heavy).select("heavy_key")), key_hash == F.col("heavy_key")
+    return rows.join(heavy, is_listed, "left_anti"), rows.join(heavy, is_listed, "left_semi"), tasks
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``rank_no``.
 

@@ -5,12 +5,14 @@ number of runs is applied in a single pass, and replaying them changes nothing.
 batch's reach pass around the joins, so they are never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import nan_as_null
 from gaugebook.operators.reach import split_by_reach
-from gaugebook.operators.skew import lookup_table
+from gaugebook.operators.skew import lookup_table, split_heavy
 from gaugebook.schemas import FORECAST_KEY, FORECAST_VALUES, METRICS, OBSERVATION_KEY
 
 # Of rival observations, the one that is greatest by these columns is kept.
@@ -29,7 +31,22 @@ def upsert_observations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def replace_keys(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """Delete and insert by key. ``incoming`` has the stored columns and a ``run_ts``."""
     rows = stored.unionByName(incoming.select(*stored.columns, "run_ts"), allowMissingColumns=True)
-    return keep_latest_runs(rows, key).select(*stored.columns)
+    return keep_latest_days(rows, key).select(*stored.columns)
+
+
+def keep_latest_days(rows: DataFrame, key: list[str], row_id: Sequence[str] = ()) -> DataFrame:
+    """:func:`keep_latest_runs` for a key of name and date. A key's rows with the same ``row_id``, if given, count once.
+
+    An ordinary name is shuffled once and whole, so its rows lie together and compress well. Only heavy
+    names take the join, which spreads them by date.
+    """
+    name = key[0]
+    ordinary, heavy, tasks = split_heavy(rows, name)
+    latest_run = F.max("run_ts").over(Window.partitionBy(*key))
+    marked = ordinary.repartition(tasks, name).withColumn("is_latest", F.col("run_ts").eqNullSafe(latest_run))
+    parts = [marked.filter("is_latest").drop("is_latest"), keep_latest_runs(heavy, key)]
+    gathered, spread = (part.dropDuplicates([*key, *row_id]) if row_id else part for part in parts)
+    return gathered.unionByName(spread)
 
 
 def keep_latest_runs(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -9,7 +9,8 @@ writer at a time, and nothing here deletes anything.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,6 +25,10 @@ log = logging.getLogger(__name__)
 
 MARKER = "_PUBLISHED"
 
+# The session setting for the files that one writing task may keep open, and its value where the session has none.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 32
+
 
 @dataclass(frozen=True)
 class Partition:
@@ -141,7 +146,8 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         typed = rows.selectExpr(*map(self._conformed, self._fields)).withColumns(self._derived)
-        typed.write.parquet(folder, mode, partitionBy=list(self._derived))
+        with _open_file_per_partition(typed.sparkSession):
+            typed.write.parquet(folder, mode, partitionBy=list(self._derived))
 
     def _conformed(self, field: StructField) -> str:
         """A column with its declared type. Parquet enforces no NOT NULL, so a null key fails the write here."""
@@ -165,3 +171,16 @@ class Table:
             creator.sql(f"CREATE TABLE {name} ({self._stored}) USING parquet {layout} LOCATION ?", [location])
         spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [location])
         spark.catalog.refreshTable(name)
+
+
+@contextmanager
+def _open_file_per_partition(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write each row as it comes. With one open file, they would first sort and spill all that they read."""
+    if int(spark.conf.get(OPEN_FILES_SETTING)):
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)

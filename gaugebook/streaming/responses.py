@@ -9,7 +9,7 @@ from gaugebook.functions.dates import minute_start, seconds_between
 from gaugebook.jobs.ingest import load_rows, quarantine
 from gaugebook.operators.payloads import FIRST_ERROR_STATUS, daily_rows, decode_responses
 from gaugebook.operators.reach import split_by_reach
-from gaugebook.operators.upsert import keep_latest_runs, upsert_observations
+from gaugebook.operators.upsert import keep_latest_days, upsert_observations
 from gaugebook.schemas import OBSERVATION_KEY
 from gaugebook.sources import tables
 from gaugebook.sources.scratch import cached, materialize
@@ -99,7 +99,7 @@ def _streamed_days(store: Store) -> tuple[DataFrame, DataFrame]:
     """
     pending = store[PENDING_DAYS].read()
     near, far = split_by_reach(store[STREAMED_DAYS].read(), pending, "weather_date")
-    return keep_latest_runs(near.unionByName(pending).dropDuplicates(["response_id", "day_no"]), OBSERVATION_KEY), far
+    return keep_latest_days(near.unionByName(pending), OBSERVATION_KEY, ["response_id", "day_no"]), far
 
 
 def _calls_per_minute(calls: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Changing session settings for a while, and counting the rows that Spark moves meanwhile."""
 
 import json
+import re
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -25,7 +26,7 @@ def settings(spark, values):
 def counted_work(spark, folder):
     """Rows ``shuffled``, ``written`` and sent to the ``busiest`` task, read afterwards from an event log.
 
-    No join is broadcast by its size.
+    ``sorts by <column>`` counts the planned sorts that begin with that column. No join is broadcast by its size.
     """
     jvm, context, name = spark._jvm, spark._jsc.sc(), uuid.uuid4().hex
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -48,3 +49,5 @@ def counted_work(spark, folder):
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["written"] += metrics["Output Metrics"]["Records Written"]
             work["busiest"] = max(work["busiest"], metrics["Shuffle Read Metrics"]["Total Records Read"])
+    sorts = re.findall(r'"Sort \[(\w+)#', (folder / name).read_text(encoding="utf-8"))
+    work.update(f"sorts by {column}" for column in sorts)
