@@ -16,7 +16,7 @@ from gaugebook.analytics.audits import plausibility_rules
 from gaugebook.functions.geo import has_coordinates
 from gaugebook.functions.numbers import clamp, finite
 from gaugebook.operators.series import WET_DAY_MM, by_day, days_earlier
-from gaugebook.operators.skew import lookup_table
+from gaugebook.operators.skew import lookup_table, split_heavy
 from gaugebook.sources.scratch import materialize, scratch_scope
 from gaugebook.sources.store import Store, TableSpec
 
@@ -43,6 +43,9 @@ SIGNALS = ("season_high", "season_low", "neighbours", "daily_range", "mean_balan
 # Sites that share a name are told apart by their coordinates. A missing one is NaN, which joins to itself.
 _SITE = ["site_lat", "site_lon", "location_name"]
 
+# What a reading is compared with.
+_CONTEXT = ["high", "normal_high", "normal_low", "unchanged_days", "cell_anomaly"]
+
 SIGNAL_NORMS = TableSpec("fault_signal_norms", "signal string, centre double, spread double")
 FAULT_SCORES = TableSpec(
     "fault_scores", f"{schemas.OBSERVATIONS}, fault_score double, main_signal string, is_suspect boolean"
@@ -70,12 +73,11 @@ def score_readings(store: Store, observations: DataFrame, suspect_score: float =
 def fault_signals(observations: DataFrame) -> DataFrame:
     """Every observation with one column per signal; a signal is null where it can't be told."""
     high, low, mean, rain = (finite(metric) for metric in schemas.METRICS)
-    unknown = F.lit(math.nan)
-    rows = observations.withColumns(
-        {"site_lat": F.coalesce("latitude", unknown), "site_lon": F.coalesce("longitude", unknown)}
-    )
-    context = _with_cell_anomaly(materialize(_site_days(rows), "site-days"))
-    return rows.join(context, [*_SITE, "weather_date"], "left").select(
+    # All that a reading is compared with lies in its area: its cell, or its own site if it has none.
+    areas = _placed(observations).select(*observations.columns, F.coalesce("cell", F.xxhash64(*_SITE)).alias("area"))
+    ordinary, crowded, tasks = split_heavy(areas, "area")
+    gathered = _with_gathered_context(_placed(ordinary.repartition(tasks, "area")))
+    return gathered.unionByName(_with_joined_context(_placed(crowded))).select(
         *observations.columns,
         (high - F.col("normal_high")).alias("season_high"),
         (low - F.col("normal_low")).alias("season_low"),
@@ -115,30 +117,76 @@ def _stuck_spread() -> Column:
     return 1 / F.sqrt(-2 * F.log(chance))
 
 
-def _site_days(rows: DataFrame) -> DataFrame:
-    """Per site and date: the month's median temperatures, and for how many days in all the high stood still."""
-    season = Window.partitionBy(*_SITE, "month_no")
+def _placed(rows: DataFrame) -> DataFrame:
+    """Add the site's coordinates and its one-degree ``cell``."""
+    unknown = F.lit(math.nan)
     cell = F.when(has_coordinates(), F.floor("latitude") * CELLS_PER_ROW + F.floor("longitude"))
+    return rows.withColumns(
+        {"site_lat": F.coalesce("latitude", unknown), "site_lon": F.coalesce("longitude", unknown), "cell": cell}
+    )
+
+
+def _with_gathered_context(rows: DataFrame) -> DataFrame:
+    """Add the context to rows that are partitioned by area, without another shuffle."""
+    site = ["area", *_SITE]
+    series = by_day(site)
+    same_day = series.rangeBetween(Window.currentRow, Window.currentRow)
+    days = rows.withColumns(
+        {
+            "high": F.max(finite("temp_max")).over(same_day),
+            "low": F.max(finite("temp_min")).over(same_day),
+            "opens_day": ~F.lag("weather_date").over(series).eqNullSafe(F.col("weather_date")),
+        }
+    )
+    anomaly = F.when(F.col("opens_day") & F.col("cell").isNotNull(), F.col("high") - F.col("normal_high"))
+    sites, median = (total.over(Window.partitionBy("area", "cell", "weather_date")) for total in _cell_totals(anomaly))
+    has_key = F.col("location_name").isNotNull() & F.col("weather_date").isNotNull()
+    return (
+        _with_site_context(days, site, F.col("opens_day"))
+        .withColumn("cell_anomaly", F.when(sites >= MIN_CELL_SITES, median))
+        .select(*rows.columns, *[F.when(has_key, F.col(name)).alias(name) for name in _CONTEXT])
+    )
+
+
+def _with_joined_context(rows: DataFrame) -> DataFrame:
+    """Add the context to the rows of areas too crowded for one task, from one row per site and date."""
+    key = [*_SITE, "weather_date"]
+    extremes = F.max(finite("temp_max")).alias("high"), F.max(finite("temp_min")).alias("low")
+    days = _with_site_context(rows.groupBy(*key, "cell").agg(*extremes), _SITE, F.lit(True))
+    context = _with_cell_anomaly(materialize(days.drop("low"), "site-days"))
+    return rows.join(context.select(*key, *_CONTEXT), key, "left")
+
+
+def _with_site_context(days: DataFrame, site: list[str], is_counted: Column) -> DataFrame:
+    """Add the month's median temperatures, and for how many days in all the high stood still.
+
+    ``is_counted`` holds for one row of each site and date.
+    """
+    season = Window.partitionBy(*site, "month_no")
 
     def normal(name: str) -> Column:
-        return F.when(F.count(name).over(season) >= MIN_SEASON_DAYS, F.median(name).over(season))
+        value = F.when(is_counted, F.col(name))
+        return F.when(F.count(value).over(season) >= MIN_SEASON_DAYS, F.median(value).over(season))
 
-    has_changed = ~F.coalesce(F.col("high") == days_earlier("high", 1, by_day(_SITE)), F.lit(False))
+    has_changed = ~F.coalesce(F.col("high") == days_earlier("high", 1, by_day(site)), F.lit(False))
     return (
-        rows.groupBy(*_SITE, "weather_date", cell.alias("cell"))
-        .agg(F.max(finite("temp_max")).alias("high"), F.max(finite("temp_min")).alias("low"))
-        .withColumn("changed_on", F.when(has_changed, F.col("weather_date")))
-        .withColumn("unchanged_since", F.max("changed_on").over(by_day(_SITE)))
-        .withColumn("unchanged_days", F.count("*").over(Window.partitionBy(*_SITE, "unchanged_since")))
+        days.withColumn("changed_on", F.when(is_counted & has_changed, F.col("weather_date")))
+        .withColumn("unchanged_since", F.max("changed_on").over(by_day(site)))
+        .withColumn("unchanged_days", F.count_if(is_counted).over(Window.partitionBy(*site, "unchanged_since")))
         .withColumn("month_no", F.month("weather_date"))
         .withColumns({"normal_high": normal("high"), "normal_low": normal("low")})
-        .select(*_SITE, "weather_date", "cell", "high", "normal_high", "normal_low", "unchanged_days")
+        .drop("changed_on", "unchanged_since", "month_no")
     )
 
 
 def _with_cell_anomaly(site_days: DataFrame) -> DataFrame:
-    """Add that day's median departure of the sites in the same one-degree cell, from a bounded sketch."""
-    anomaly = F.col("high") - F.col("normal_high")
-    median = F.when(F.count(anomaly) >= MIN_CELL_SITES, F.percentile_approx(anomaly, 0.5, 100))
-    cells = lookup_table(site_days.dropna(subset="cell"), ["cell", "weather_date"], median.alias("cell_anomaly"))
+    """Add that day's median departure of the sites in the same one-degree cell."""
+    sites, median = _cell_totals(F.col("high") - F.col("normal_high"))
+    cell_anomaly = F.when(sites >= MIN_CELL_SITES, median).alias("cell_anomaly")
+    cells = lookup_table(site_days.dropna(subset="cell"), ["cell", "weather_date"], cell_anomaly)
     return site_days.join(cells.dropna(), ["cell", "weather_date"], "left")
+
+
+def _cell_totals(anomaly: Column) -> tuple[Column, Column]:
+    """Aggregates: the number of departures, and their median from a bounded sketch."""
+    return F.count(anomaly), F.percentile_approx(anomaly, 0.5, 100)

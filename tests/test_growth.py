@@ -3,8 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugebook import schemas
+from gaugebook.learning.faults import fault_signals
 from gaugebook.operators.skew import HEAVY_KEY_SETTING
 from gaugebook.operators.upsert import keep_latest_days
 from gaugebook.sources import tables
@@ -50,3 +52,18 @@ def test_heavy_and_ordinary_names_keep_their_latest_runs_alike(spark, heavy_rows
     rows = frame(spark, "name string, day int, run_ts int, id int", kept + dropped)
     with settings(spark, {HEAVY_KEY_SETTING: heavy_rows}):
         assert Counter(keep_latest_days(rows, ["name", "day"], ["id"]).collect()) == Counter(kept)
+
+
+def test_fault_signals_take_one_shuffle_and_agree_with_those_of_crowded_cells(spark, history, tmp_path):
+    site, chance = F.substring("location_name", 6, 3).cast("int"), F.pmod(F.hash("location_name", "weather_date"), 7)
+    placed = history.withColumns(
+        {"latitude": F.when(site > 2, F.sqrt(site)), "longitude": F.lit(8.0), "temp_max": chance % 3 + 20.0}
+    )
+    rivals = placed.filter(chance == 1).withColumn("temp_max", F.lit(22.0))
+    rows = placed.filter(chance > 0).unionByName(rivals)
+    with counted_work(spark, tmp_path) as work:
+        signals = Counter(fault_signals(rows).collect())
+    assert work["shuffled"] < 1.2 * signals.total()
+    assert any(row.neighbours and row.stuck for row in signals)
+    with settings(spark, {HEAVY_KEY_SETTING: 300}):
+        assert Counter(fault_signals(rows).collect()) == signals
