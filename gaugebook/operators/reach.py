@@ -26,6 +26,14 @@ def split_by_name(stored: DataFrame, names: DataFrame) -> tuple[DataFrame, DataF
     return stored.join(buckets, is_listed, "left_semi"), stored.join(buckets, is_listed, "left_anti")
 
 
+def near_keys(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows that may share a key with the batch. Each key sets one bit, which suits scattered dates."""
+    bucket = F.pmod(F.xxhash64(*key), F.lit(NAME_BUCKETS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*key), F.lit(64)))
+    summary = F.broadcast(batch.groupBy(bucket.alias("key_bucket")).agg(F.bit_or(bit).alias("key_bits")))
+    return stored.join(summary, (bucket == F.col("key_bucket")) & (F.col("key_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def with_reach(stored: DataFrame, batch: DataFrame, day: str) -> DataFrame:
     """Add the batch's dates in each row's name bucket; all null if it has none there.
 

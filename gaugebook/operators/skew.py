@@ -41,6 +41,24 @@ def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame, int]:
     return rows.join(heavy, is_listed, "left_anti"), rows.join(heavy, is_listed, "left_semi"), tasks
 
 
+def reduce_series(rows: DataFrame, key: Sequence[str], **reducers: Callable[[str], Column]) -> DataFrame:
+    """One row per ``key`` of name and date, partitioned by name over tasks that don't grow with the input.
+
+    An ordinary name hardly repeats a date, so reducing it before the shuffle would only hold a whole
+    input split in memory. Heavy names are reduced both before and after the shuffle.
+
+    Args:
+        reducers: For each column, an aggregate that may be applied to its own results, such as ``max``.
+    """
+
+    def reduced(part: DataFrame) -> DataFrame:
+        aggregates = [reducer(name).alias(name) for name, reducer in reducers.items()]
+        return part.groupBy(*key).agg(*aggregates) if aggregates else part.distinct()
+
+    ordinary, heavy, tasks = split_heavy(rows.select(*key, *reducers), key[0])
+    return reduced(ordinary.unionByName(reduced(heavy)).repartition(tasks, key[0]))
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``rank_no``.
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import nan_as_null
-from gaugebook.operators.reach import split_by_reach
-from gaugebook.operators.skew import lookup_table, split_heavy
+from gaugebook.operators.reach import near_keys, split_by_reach
+from gaugebook.operators.skew import lookup_table, reduce_series, split_heavy
 from gaugebook.schemas import FORECAST_KEY, FORECAST_VALUES, METRICS, OBSERVATION_KEY
 
 # Of rival observations, the one that is greatest by these columns is kept.
@@ -97,11 +97,10 @@ def merge_forecasts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def newest_observations(observations: DataFrame) -> DataFrame:
     """The newest row of each key, NaN as null, with the number of the key's other rows."""
+    rows = _without_nan(observations).withColumns({"newest": F.struct(*_PRECEDENCE), "size": F.lit(1)})
     return (
-        _without_nan(observations)
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("newest"), (F.count("*") - 1).alias("rows_removed"))
-        .select(*OBSERVATION_KEY, "newest.*", "rows_removed")
+        reduce_series(rows, OBSERVATION_KEY, newest=F.max, size=F.sum)
+        .select(*OBSERVATION_KEY, "newest.*", (F.col("size") - 1).alias("rows_removed"))
         .select(*observations.columns, "rows_removed")
     )
 
@@ -109,7 +108,7 @@ def newest_observations(observations: DataFrame) -> DataFrame:
 def superseded_observations(observations: DataFrame, newest: DataFrame) -> DataFrame:
     """Each distinct row that ``newest`` leaves out, with the number of its ``copies`` that go."""
     contested = newest.filter(F.col("rows_removed") > 0).drop("rows_removed")
-    near, _ = split_by_reach(observations, contested, "weather_date")
+    near = near_keys(observations, contested, OBSERVATION_KEY)
     rivals = _without_nan(near).join(lookup_table(contested, OBSERVATION_KEY), OBSERVATION_KEY, "left_semi")
     return (
         rivals.withColumn("copies", F.lit(1))

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugebook import schemas
+from gaugebook.jobs.maintenance import repair_keys
 from gaugebook.learning.faults import fault_signals
 from gaugebook.operators.skew import HEAVY_KEY_SETTING
 from gaugebook.operators.upsert import keep_latest_days
 from gaugebook.sources import tables
 from gaugebook.streaming.responses import start_ingest
-from tests.rows import frame, payload, response, series
+from tests.rows import day, frame, payload, response, series
 from tests.work import counted_work, settings
 
 SITES = [f"site {number}" for number in range(120)]
@@ -67,3 +68,14 @@ def test_fault_signals_take_one_shuffle_and_agree_with_those_of_crowded_cells(sp
     assert any(row.neighbours and row.stuck for row in signals)
     with settings(spark, {HEAVY_KEY_SETTING: 300}):
         assert Counter(fault_signals(rows).collect()) == signals
+
+
+@pytest.mark.parametrize("heavy_rows", [50, 1000])
+def test_a_key_repair_shuffles_the_days_between_repeated_keys_once(spark, store, history, tmp_path, heavy_rows):
+    repeated = history.filter(F.col("weather_date").isin(day(1), day(40)) | (F.col("location_name") == SITES[0]))
+    store[tables.OBSERVATIONS].replace(history.unionByName(repeated))
+    with settings(spark, {HEAVY_KEY_SETTING: heavy_rows}), counted_work(spark, tmp_path) as work:
+        repaired = repair_keys(store)
+    assert work["shuffled"] < 1.8 * ROWS
+    assert repaired.agg(F.count("*"), F.sum("rows_removed")).first() == (ROWS, repeated.count())
+    assert store[tables.REMOVED_OBSERVATIONS].read().count() == repeated.count()
