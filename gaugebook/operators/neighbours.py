@@ -56,7 +56,10 @@ def closest(
 
 
 def with_cells_in_reach(rows: DataFrame, box: Column, reach: float, side: float) -> DataFrame:
-    """Repeat each row for every grid ``cell`` that comes within ``reach`` of its box."""
+    """Repeat each row for every grid ``cell`` that comes within ``reach`` of its box.
+
+    Spark takes the copies for no more than the rows they come from, so a hint keeps it from broadcasting them.
+    """
     for axis in geo.AXES:
         span = F.sequence(F.floor((box["low"][axis] - reach) / side), F.floor((box["high"][axis] + reach) / side))
         rows = rows.withColumn(axis, F.explode(span))
@@ -64,7 +67,8 @@ def with_cells_in_reach(rows: DataFrame, box: Column, reach: float, side: float)
         geo.per_axis(lambda axis: F.col(axis) * side).alias("low"),
         geo.per_axis(lambda axis: (F.col(axis) + 1) * side).alias("high"),
     )
-    return rows.filter(geo.least_chord(box, cube) <= reach).withColumn("cell", geo.per_axis(F.col)).drop(*geo.AXES)
+    copies = rows.filter(geo.least_chord(box, cube) <= reach).withColumn("cell", geo.per_axis(F.col))
+    return copies.drop(*geo.AXES).hint("merge")
 
 
 def contenders(

@@ -9,17 +9,20 @@ pairs are divided further, until they are small enough to compare point by point
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions import geo
 from gaugebook.operators.components import component_roots
 from gaugebook.operators.neighbours import DIVISIONS, TIE_KM, with_cells_in_reach
-from gaugebook.operators.skew import lookup_table
+from gaugebook.operators.skew import lookup_table, task_count
 from gaugebook.sources.scratch import materialize
 
 PAIR_CAPACITY = 1024
 
+# A cube's links reach into at most three cells of the next coarser grid along each axis.
+MOST_CELLS_IN_REACH = 27
+
 
 def chained_groups(points: DataFrame, link_km: float, pair_capacity: int = PAIR_CAPACITY) -> DataFrame:
     """Give each point the lowest id and the size of the group that links of at most ``link_km`` join it to."""
@@ -73,10 +76,16 @@ def _linked_cubes(points: DataFrame, cubes: DataFrame, side: float, link: float,
 
 
 def _adjacent_pairs(cubes: DataFrame, side: float, link: float) -> DataFrame:
-    """Each unordered pair of cubes whose boxes come within a link, as ``left`` and ``right``."""
+    """Each unordered pair of cubes whose boxes come within a link, as ``left`` and ``right``.
+
+    They meet in a coarser grid, where a cube reaches a handful of cells instead of dozens of mostly empty ones.
+    """
     cube = F.struct(*cubes.columns)
-    lefts = with_cells_in_reach(cubes.select(cube.alias("left")), F.col("left.box"), link, side)
-    pairs = lefts.filter(F.col("cell") > F.col("left.cell")).join(cubes.select("cell", cube.alias("right")), "cell")
+    lefts = with_cells_in_reach(cubes.select(cube.alias("left")), F.col("left.box"), link, side * DIVISIONS)
+    rights = cubes.select(_parent_cell().alias("cell"), cube.alias("right"))
+    tasks = task_count(cubes.sparkSession, cubes.count() * MOST_CELLS_IN_REACH)
+    lefts, rights = (ends.withColumn("cell", F.xxhash64("cell")).repartition(tasks, "cell") for ends in (lefts, rights))
+    pairs = lefts.join(rights, "cell").filter(F.col("right.cell") > F.col("left.cell"))
     return _within(pairs, link).select(
         F.col("left.first_id").alias("a"), F.col("right.first_id").alias("b"), "left", "right"
     )
@@ -84,9 +93,8 @@ def _adjacent_pairs(cubes: DataFrame, side: float, link: float) -> DataFrame:
 
 def _divide_pairs(pairs: DataFrame, parts: DataFrame, link: float) -> DataFrame:
     """Replace both cubes of each pair by their parts, keeping the pairs that still come within a link."""
-    parent = geo.per_axis(lambda axis: F.floor(F.col("cell")[axis] / DIVISIONS))
     for end in ("left", "right"):
-        replacements = parts.select(parent.alias("parent"), F.struct(*parts.columns).alias(end))
+        replacements = parts.select(_parent_cell().alias("parent"), F.struct(*parts.columns).alias(end))
         divided = pairs.withColumn("parent", F.col(end)["cell"]).drop(end).join(replacements, "parent")
         pairs = _within(divided.drop("parent"), link)
     return pairs
@@ -99,5 +107,9 @@ def _compare_points(pairs: DataFrame, points: DataFrame, side: float, link: floa
     return pairs.filter(geo.chord(F.col("left"), F.col("right")) <= link).select("a", "b")
 
 
+def _parent_cell() -> Column:
+    return geo.per_axis(lambda axis: F.floor(F.col("cell")[axis] / DIVISIONS))
+
+
 def _within(pairs: DataFrame, link: float) -> DataFrame:
     return pairs.filter(geo.least_chord(F.col("left.box"), F.col("right.box")) <= link)

@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugebook import schemas
+from gaugebook.functions import geo
 from gaugebook.jobs.maintenance import repair_keys
 from gaugebook.learning.faults import fault_signals
+from gaugebook.operators.neighbours import as_points, with_cells_in_reach
+from gaugebook.operators.proximity import chained_groups
 from gaugebook.operators.skew import HEAVY_KEY_SETTING
 from gaugebook.operators.upsert import keep_latest_days
 from gaugebook.sources import tables
 from gaugebook.streaming.responses import start_ingest
 from tests.rows import day, frame, payload, response, series
+from tests.test_scaling import plan_of
 from tests.work import counted_work, settings
 
 SITES = [f"site {number}" for number in range(120)]
@@ -79,3 +83,18 @@ def test_a_key_repair_shuffles_the_days_between_repeated_keys_once(spark, store,
     assert work["shuffled"] < 1.8 * ROWS
     assert repaired.agg(F.count("*"), F.sum("rows_removed")).first() == (ROWS, repeated.count())
     assert store[tables.REMOVED_OBSERVATIONS].read().count() == repeated.count()
+
+
+def test_a_lone_site_is_not_copied_to_every_empty_cube_around_it(spark, tmp_path):
+    sites = spark.range(400).selectExpr("id", "double(id div 20) AS latitude", "double(id % 20) AS longitude")
+    with counted_work(spark, tmp_path) as work:
+        groups = chained_groups(as_points(sites, "id"), 10.0).collect()
+    assert [group.group_size for group in groups] == [1] * 400
+    assert work["shuffled"] < 20 * 400
+
+
+def test_copies_for_the_cells_in_reach_are_not_broadcast(spark):
+    points = as_points(spark.range(9).selectExpr("id", "double(id) AS latitude", "0D AS longitude"), "id")
+    copies = with_cells_in_reach(points, geo.point_box(F.col("position")), 10.0, 5.0)
+    cells = points.select(geo.cell_of(F.col("position"), 5.0).alias("cell"))
+    assert "BroadcastExchange" not in plan_of(copies.join(cells, "cell"))
