@@ -10,7 +10,7 @@ from gaugebook.functions.numbers import array_mean, array_tail, is_finite, nan_a
 from gaugebook.operators.locations import configured_names, usable_entries
 from gaugebook.operators.neighbours import as_points, closest
 from gaugebook.operators.series import daily_highs
-from gaugebook.operators.skew import first_rows, lookup_table
+from gaugebook.operators.skew import first_rows, lookup_table, split_heavy
 from gaugebook.schemas import METRICS, OBSERVATION_KEY
 from gaugebook.settings import DEFAULT_FORECAST, ForecastSettings
 
@@ -72,18 +72,23 @@ def rolling_mean_forecasts_by_day(
 
     Each run's rows of a name and date are first cut down to one row with the values that can matter.
     That row stands until the day of the key's next run. It is copied to its days only after the last
-    shuffle, so the days add nothing to what is shuffled.
+    shuffle, so the days add nothing to what is shuffled. Only heavy names are cut down before that
+    shuffle too; all others are shuffled once.
     """
     value, version = nan_as_null(settings.target).alias("value"), [*OBSERVATION_KEY, "run_ts"]
     rows = stored.select(*OBSERVATION_KEY, value).unionByName(incoming.select(*version, value), True)
     recent = rows.filter(F.col("weather_date") >= settings.first_day(min(days)))
     as_of, each_day = F.col("as_of"), F.explode(F.lit(list(days)))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("weather_date", "values")))["values"])
+
+    def greatest(part: DataFrame) -> DataFrame:
+        return first_rows(part, version, [F.desc("value")], settings.window).drop("rank_no")
+
+    ordinary, heavy, tasks = split_heavy(recent, "location_name")
     summaries = (
-        first_rows(recent, version, [F.desc("value")], settings.window)
+        greatest(ordinary.unionByName(greatest(heavy)).repartition(tasks, "location_name"))
         .groupBy(version)
         .agg(F.sort_array(F.collect_list("value")).alias("values"))
-        .repartition("location_name")
         .withColumn("next_run", F.lead("run_ts").over(Window.partitionBy(*OBSERVATION_KEY).orderBy("run_ts")))
         .withColumn("as_of", each_day)
         .filter(F.col("run_ts").isNull() | (F.to_date("run_ts") <= as_of))

@@ -9,13 +9,15 @@ from gaugebook import schemas
 from gaugebook.functions import geo
 from gaugebook.jobs.maintenance import repair_keys
 from gaugebook.learning.faults import fault_signals
+from gaugebook.operators.forecast import rolling_mean_forecasts_by_day
 from gaugebook.operators.neighbours import as_points, with_cells_in_reach
+from gaugebook.operators.payloads import daily_rows, decode_responses
 from gaugebook.operators.proximity import chained_groups
 from gaugebook.operators.skew import HEAVY_KEY_SETTING
 from gaugebook.operators.upsert import keep_latest_days
 from gaugebook.sources import tables
 from gaugebook.streaming.responses import start_ingest
-from tests.rows import day, frame, payload, response, series
+from tests.rows import day, frame, locations, payload, response, series
 from tests.test_scaling import plan_of
 from tests.work import counted_work, settings
 
@@ -98,3 +100,12 @@ def test_copies_for_the_cells_in_reach_are_not_broadcast(spark):
     copies = with_cells_in_reach(points, geo.point_box(F.col("position")), 10.0, 5.0)
     cells = points.select(geo.cell_of(F.col("position"), 5.0).alias("cell"))
     assert "BroadcastExchange" not in plan_of(copies.join(cells, "cell"))
+
+
+def test_missed_days_shuffle_their_lookback_once(spark, history, answers, tmp_path):
+    incoming, names = daily_rows(decode_responses(answers)), locations(spark, *SITES)
+    with counted_work(spark, tmp_path) as work:
+        issued = Counter(rolling_mean_forecasts_by_day(history, incoming, names, [day(41)]).collect())
+    assert work["shuffled"] < 1.3 * (ROWS + incoming.count())
+    with settings(spark, {HEAVY_KEY_SETTING: 50}):
+        assert Counter(rolling_mean_forecasts_by_day(history, incoming, names, [day(41)]).collect()) == issued
