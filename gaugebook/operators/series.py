@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import is_finite, percent_change
 from gaugebook.operators.locations import configured_names
+from gaugebook.operators.skew import reduce_series
 from gaugebook.schemas import OBSERVATION_KEY
 from gaugebook.settings import LOOKBACK_DAYS
 
@@ -126,8 +127,7 @@ def missing_ranges(
     # A marker on the day after as_of turns a series that has stopped into an ordinary gap.
     end_markers = configured_names(locations).withColumn("weather_date", F.lit(as_of + timedelta(days=1)))
     return (
-        present.unionByName(end_markers)
-        .distinct()
+        reduce_series(present.unionByName(end_markers), OBSERVATION_KEY)
         .withColumn("next_date", F.lead("weather_date").over(by_day()))
         .select(
             "location_name",

@@ -13,6 +13,7 @@ from gaugebook.operators.forecast import rolling_mean_forecasts_by_day
 from gaugebook.operators.neighbours import as_points, with_cells_in_reach
 from gaugebook.operators.payloads import daily_rows, decode_responses
 from gaugebook.operators.proximity import chained_groups
+from gaugebook.operators.series import missing_ranges
 from gaugebook.operators.skew import HEAVY_KEY_SETTING
 from gaugebook.operators.upsert import keep_latest_days
 from gaugebook.sources import tables
@@ -109,3 +110,12 @@ def test_missed_days_shuffle_their_lookback_once(spark, history, answers, tmp_pa
     assert work["shuffled"] < 1.3 * (ROWS + incoming.count())
     with settings(spark, {HEAVY_KEY_SETTING: 50}):
         assert Counter(rolling_mean_forecasts_by_day(history, incoming, names, [day(41)]).collect()) == issued
+
+
+def test_gaps_are_found_in_one_shuffle_into_small_tasks(spark, history, tmp_path):
+    holed = history.filter(F.col("weather_date") != day(9))
+    with settings(spark, {HEAVY_KEY_SETTING: 100}), counted_work(spark, tmp_path) as work:
+        gaps = missing_ranges(holed, locations(spark, *SITES), day(40)).collect()
+    assert [(gap.gap_start, gap.gap_end) for gap in gaps] == [(day(9), day(9))] * len(SITES)
+    assert work["shuffled"] < 1.2 * ROWS
+    assert work["busiest"] < ROWS / 5
