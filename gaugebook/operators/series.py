@@ -105,14 +105,13 @@ def best_known_values(observations: DataFrame, forecasts: DataFrame) -> DataFram
             "location_name", F.col(day).alias("weather_date"), claim.alias("claim")
         )
 
-    best = F.max("claim")
-    return (
-        candidates(observations, "weather_date", "temp_max", "ingested_at", is_observed=True)
-        .unionByName(candidates(forecasts, "forecast_date", "predicted_temp_max", "created_at", is_observed=False))
-        .groupBy(*OBSERVATION_KEY)
-        .agg(
-            best["value"].alias("temp_max"), (~best["is_observed"]).alias("is_forecast"), best["at"].alias("written_at")
-        )
+    observed = candidates(observations, "weather_date", "temp_max", "ingested_at", is_observed=True)
+    predicted = candidates(forecasts, "forecast_date", "predicted_temp_max", "created_at", is_observed=False)
+    return reduce_series(observed.unionByName(predicted), OBSERVATION_KEY, claim=F.max).select(
+        *OBSERVATION_KEY,
+        F.col("claim.value").alias("temp_max"),
+        (~F.col("claim.is_observed")).alias("is_forecast"),
+        F.col("claim.at").alias("written_at"),
     )
 
 

@@ -13,7 +13,7 @@ from gaugebook.operators.forecast import rolling_mean_forecasts_by_day
 from gaugebook.operators.neighbours import as_points, with_cells_in_reach
 from gaugebook.operators.payloads import daily_rows, decode_responses
 from gaugebook.operators.proximity import chained_groups
-from gaugebook.operators.series import missing_ranges
+from gaugebook.operators.series import best_known_values, missing_ranges
 from gaugebook.operators.skew import HEAVY_KEY_SETTING
 from gaugebook.operators.upsert import keep_latest_days
 from gaugebook.sources import tables
@@ -119,3 +119,10 @@ def test_gaps_are_found_in_one_shuffle_into_small_tasks(spark, history, tmp_path
     assert [(gap.gap_start, gap.gap_end) for gap in gaps] == [(day(9), day(9))] * len(SITES)
     assert work["shuffled"] < 1.2 * ROWS
     assert work["busiest"] < ROWS / 5
+
+
+def test_best_values_are_chosen_in_small_tasks(spark, history, tmp_path):
+    forecasts = frame(spark, schemas.FORECASTS, [])
+    with settings(spark, {HEAVY_KEY_SETTING: 100}), counted_work(spark, tmp_path) as work:
+        assert len(best_known_values(history, forecasts).collect()) == ROWS
+    assert work["busiest"] < ROWS / 5
