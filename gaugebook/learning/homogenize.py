@@ -20,7 +20,8 @@ from gaugebook.functions import geo
 from gaugebook.functions.numbers import array_median, array_sum, is_finite
 from gaugebook.learning.steps import MIN_SIDE_MONTHS, MIN_WITNESSES, find_jumps
 from gaugebook.operators.neighbours import nearest
-from gaugebook.operators.series import daily_highs
+from gaugebook.operators.reach import split_by_name
+from gaugebook.operators.series import gathered_highs
 from gaugebook.sources.scratch import materialize
 from gaugebook.sources.store import Store, TableSpec
 
@@ -89,8 +90,7 @@ def _highs_by_month(observations: DataFrame) -> DataFrame:
     """One row per location and month, with its highs in an array by day of the month."""
     by_day = [F.max(F.when(F.col("day") == day, F.col("high"))) for day in range(1, 32)]
     return (
-        daily_highs(observations)
-        .repartition("location_name")
+        gathered_highs(observations)
         .withColumn("day", F.dayofmonth("weather_date"))
         .groupBy("location_name", F.trunc("weather_date", "month").alias("month_start"))
         .agg(F.array(*by_day).alias("highs"), F.count("*").alias("day_count"))
@@ -118,12 +118,16 @@ def _sites(observations: DataFrame, months: DataFrame, search: JumpSearch) -> Da
 def _monthly_differences(months: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per pair, its ``months`` and their median daily ``differences``, which single faulty days don't move."""
     theirs = months.select(F.col("location_name").alias("neighbour"), "month_no", F.col("highs").alias("theirs"))
+    # With its months in one row, a series is joined by name alone, and each pair's months end up in one task.
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_no", "highs")))
+    series = months.dropna(subset="month_no").groupBy("location_name").agg(by_month.alias("by_month"))
     daily = F.array_compact(F.zip_with("highs", "theirs", lambda own, other: own - other))
     pair = ["location_name", "neighbour"]
     # Passing the array through a generator makes Spark build it once for both the filter and the median.
     return (
-        months.join(pairs, "location_name")
-        .join(theirs, ["neighbour", "month_no"])
+        theirs.join(pairs, "neighbour")
+        .join(series, "location_name")
+        .select(*pair, "month_no", "theirs", F.try_element_at("by_month", "month_no").alias("highs"))
         .select(*pair, "month_no", F.explode(F.array(F.sort_array(daily))).alias("daily"))
         .withColumn("difference", array_median(F.col("daily")))
         .filter((F.size("daily") >= MIN_SHARED_DAYS) & is_finite("difference"))
@@ -144,8 +148,10 @@ def _find_jumps(pairs: DataFrame, search: JumpSearch) -> DataFrame:
     state = first.withColumns({"suspect": F.col("jumps.month_no"), "has_news": F.size("jumps") > 0})
     while not (state := materialize(state, "jumps")).filter("has_news").isEmpty():
         theirs = state.selectExpr("location_name AS neighbour", "suspect AS own_jumps", "has_news")
-        informed = pairs.join(theirs, "neighbour", "left")
-        due = informed.join(informed.filter("has_news").select("location_name"), "location_name", "left_semi")
+        # The names are found first, so that a pass shuffles the differences of just the series that it refits.
+        names = pairs.join(theirs.filter("has_news"), "neighbour", "left_semi").select("location_name")
+        near, _ = split_by_name(pairs, names)
+        due = near.join(theirs, "neighbour", "left").join(names, "location_name", "left_semi")
         state = (
             state.join(_search(due, search).withColumnRenamed("jumps", "refitted"), "location_name", "left")
             .withColumn("jumps", F.coalesce("refitted", "jumps"))

@@ -25,6 +25,12 @@ def daily_highs(observations: DataFrame) -> DataFrame:
     return observations.filter(is_finite("temp_max")).groupBy(*OBSERVATION_KEY).agg(F.max("temp_max").alias("high"))
 
 
+def gathered_highs(observations: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_highs`, partitioned by name in the same shuffle."""
+    highs = observations.filter(is_finite("temp_max")).withColumn("high", F.col("temp_max"))
+    return reduce_series(highs, OBSERVATION_KEY, high=F.max)
+
+
 def has_rain_value() -> Column:
     """True if ``precip_mm`` is finite and not negative."""
     return is_finite("precip_mm") & (F.col("precip_mm") >= 0)

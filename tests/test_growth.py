@@ -9,6 +9,7 @@ from gaugebook import schemas
 from gaugebook.functions import geo
 from gaugebook.jobs.maintenance import repair_keys
 from gaugebook.learning.faults import fault_signals
+from gaugebook.learning.homogenize import homogenize
 from gaugebook.operators.forecast import rolling_mean_forecasts_by_day
 from gaugebook.operators.neighbours import as_points, with_cells_in_reach
 from gaugebook.operators.payloads import daily_rows, decode_responses
@@ -126,3 +127,10 @@ def test_best_values_are_chosen_in_small_tasks(spark, history, tmp_path):
     with settings(spark, {HEAVY_KEY_SETTING: 100}), counted_work(spark, tmp_path) as work:
         assert len(best_known_values(history, forecasts).collect()) == ROWS
     assert work["busiest"] < ROWS / 5
+
+
+def test_homogenizing_shuffles_single_days_once(spark, store, history, tmp_path):
+    with counted_work(spark, tmp_path) as work:
+        adjusted = homogenize(store, history)
+    assert adjusted.count() == ROWS
+    assert work["shuffled"] < 1.6 * ROWS
