@@ -11,7 +11,7 @@ from gaugebook.functions.geo import has_coordinates
 from gaugebook.functions.numbers import finite, is_finite
 from gaugebook.operators.locations import configured_names
 from gaugebook.operators.series import WET_DAY_MM, daily_highs, has_rain_value
-from gaugebook.operators.skew import first_rows
+from gaugebook.operators.skew import first_rows, reduce_series
 from gaugebook.schemas import OBSERVATION_KEY
 
 WEEK_DAYS = 7
@@ -52,14 +52,12 @@ def latest_conditions(observations: DataFrame, forecasts: DataFrame, locations:
 
 def period_summaries(observations: DataFrame, grains: Sequence[str] = ("week", "month", "year")) -> DataFrame:
     """Temperature and rain per location and period."""
-    days = observations.groupBy(*OBSERVATION_KEY).agg(
-        F.max(finite("temp_max")).alias("high"),
-        F.min(finite("temp_min")).alias("low"),
-        F.max(F.when(has_rain_value(), F.col("precip_mm"))).alias("rain"),
+    readings = observations.withColumns(
+        {"high": finite("temp_max"), "low": finite("temp_min"), "rain": F.when(has_rain_value(), F.col("precip_mm"))}
     )
     # Gathering each series first shuffles a day once instead of once per grain.
     return (
-        days.repartition("location_name")
+        reduce_series(readings, OBSERVATION_KEY, high=F.max, low=F.min, rain=F.max)
         .select("*", periods_around("weather_date", grains))
         .groupBy("location_name", "grain", "period_start")
         .agg(

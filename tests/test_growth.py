@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugebook import schemas
+from gaugebook.analytics.dashboards import period_summaries
 from gaugebook.functions import geo
 from gaugebook.jobs.maintenance import repair_keys
 from gaugebook.learning.faults import fault_signals
@@ -134,3 +135,10 @@ def test_homogenizing_shuffles_single_days_once(spark, store, history, tmp_path)
         adjusted = homogenize(store, history)
     assert adjusted.count() == ROWS
     assert work["shuffled"] < 1.6 * ROWS
+
+
+def test_periods_are_summed_up_in_one_shuffle_into_small_tasks(spark, history, tmp_path):
+    with settings(spark, {HEAVY_KEY_SETTING: 100}), counted_work(spark, tmp_path) as work:
+        assert sum(period.day_count for period in period_summaries(history).collect()) == 3 * ROWS
+    assert work["shuffled"] < 1.2 * ROWS
+    assert work["busiest"] < ROWS / 5
