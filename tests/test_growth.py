@@ -9,6 +9,7 @@ from gaugebook import schemas
 from gaugebook.analytics.dashboards import period_summaries
 from gaugebook.functions import geo
 from gaugebook.jobs.maintenance import repair_keys
+from gaugebook.jobs.spellings import merge_spellings
 from gaugebook.learning.faults import fault_signals
 from gaugebook.learning.homogenize import homogenize
 from gaugebook.operators.forecast import rolling_mean_forecasts_by_day
@@ -142,3 +143,10 @@ def test_periods_are_summed_up_in_one_shuffle_into_small_tasks(spark, history, t
         assert sum(period.day_count for period in period_summaries(history).collect()) == 3 * ROWS
     assert work["shuffled"] < 1.2 * ROWS
     assert work["busiest"] < ROWS / 5
+
+
+def test_merging_spellings_copies_the_table_without_sorting_it(spark, filled, tmp_path):
+    with counted_work(spark, tmp_path) as work:
+        merged = merge_spellings(filled, locations(spark, "Site 7"))
+    assert merged.filter(F.col("location_name") == "Site 7").count() == len(DAYS)
+    assert not work["sorts by weather_year"]
