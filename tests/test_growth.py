@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugebook import schemas
 from gaugebook.analytics.dashboards import period_summaries
 from gaugebook.functions import geo
+from gaugebook.jobs.daily import Stage, run_day
 from gaugebook.jobs.maintenance import repair_keys
 from gaugebook.jobs.spellings import merge_spellings
 from gaugebook.learning.faults import fault_signals
@@ -19,6 +20,7 @@ from gaugebook.operators.proximity import chained_groups
 from gaugebook.operators.series import best_known_values, missing_ranges
 from gaugebook.operators.skew import HEAVY_KEY_SETTING
 from gaugebook.operators.upsert import keep_latest_days
+from gaugebook.settings import RunClock
 from gaugebook.sources import tables
 from gaugebook.streaming.responses import start_ingest
 from tests.rows import day, frame, locations, payload, response, series
@@ -150,3 +152,12 @@ def test_merging_spellings_copies_the_table_without_sorting_it(spark, filled, tm
         merged = merge_spellings(filled, locations(spark, "Site 7"))
     assert merged.filter(F.col("location_name") == "Site 7").count() == len(DAYS)
     assert not work["sorts by weather_year"]
+
+
+def test_a_resumed_day_writes_its_tables_without_sorting_them(spark, filled, answers, tmp_path):
+    inputs = filled, locations(spark, *SITES), answers, RunClock.for_day(day(41))
+    with counted_work(spark, tmp_path) as work:
+        run_day(*inputs, stop_after=Stage.FORECAST)
+        run_day(*inputs, stop_after=Stage.MART)
+    assert filled[tables.MART].read().filter(~F.col("is_forecast")).count() == ROWS
+    assert not work["sorts by weather_year"] and not work["sorts by observation_year"]
