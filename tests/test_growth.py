@@ -9,6 +9,7 @@ from gaugebook import schemas
 from gaugebook.analytics.dashboards import period_summaries
 from gaugebook.functions import geo
 from gaugebook.jobs.daily import Stage, run_day
+from gaugebook.jobs.ingest import load_row_batches
 from gaugebook.jobs.maintenance import repair_keys
 from gaugebook.jobs.spellings import merge_spellings
 from gaugebook.learning.faults import fault_signals
@@ -22,8 +23,9 @@ from gaugebook.operators.skew import HEAVY_KEY_SETTING
 from gaugebook.operators.upsert import keep_latest_days
 from gaugebook.settings import RunClock
 from gaugebook.sources import tables
+from gaugebook.sources.store import OPEN_FILES_SETTING
 from gaugebook.streaming.responses import start_ingest
-from tests.rows import day, frame, locations, payload, response, series
+from tests.rows import day, frame, locations, payload, response, series, staged_row
 from tests.test_scaling import plan_of
 from tests.work import counted_work, settings
 
@@ -161,3 +163,11 @@ def test_a_resumed_day_writes_its_tables_without_sorting_them(spark, filled, ans
         run_day(*inputs, stop_after=Stage.MART)
     assert filled[tables.MART].read().filter(~F.col("is_forecast")).count() == ROWS
     assert not work["sorts by weather_year"] and not work["sorts by observation_year"]
+
+
+def test_staged_rows_are_loaded_without_sorting_the_table(spark, filled, tmp_path):
+    with counted_work(spark, tmp_path) as work:
+        loaded = load_row_batches(filled, frame(spark, schemas.ROW_BATCHES, [staged_row(60, SITES[7], 41, 9.0)]))
+    assert loaded.count() == ROWS + 1
+    assert not work["sorts by weather_year"]
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
