@@ -26,8 +26,10 @@ log = logging.getLogger(__name__)
 MARKER = "_PUBLISHED"
 
 # The session setting for the files that one writing task may keep open, and its value where the session has none.
+# The calendar bounds their number. A task that hit a lower limit would fall back to sorting, and could then fail
+# on a file that it had written already.
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-OPEN_FILES = 32
+OPEN_FILES = 2**31 - 1
 
 
 @dataclass(frozen=True)
