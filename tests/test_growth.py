@@ -9,7 +9,7 @@ from gaugebook import schemas
 from gaugebook.analytics.dashboards import period_summaries
 from gaugebook.functions import geo
 from gaugebook.jobs.daily import Stage, run_day
-from gaugebook.jobs.ingest import load_row_batches
+from gaugebook.jobs.ingest import load_responses, load_row_batches
 from gaugebook.jobs.maintenance import repair_keys
 from gaugebook.jobs.spellings import merge_spellings
 from gaugebook.learning.faults import fault_signals
@@ -171,3 +171,11 @@ def test_staged_rows_are_loaded_without_sorting_the_table(spark, filled, tmp_pat
     assert loaded.count() == ROWS + 1
     assert not work["sorts by weather_year"]
     assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def test_responses_are_loaded_in_small_tasks_without_sorting_the_table(spark, filled, answers, tmp_path):
+    with settings(spark, {HEAVY_KEY_SETTING: 200}), counted_work(spark, tmp_path) as work:
+        loaded = load_responses(filled, answers)
+    assert loaded.count() == ROWS
+    assert work["busiest"] < 2 * ROWS / 5
+    assert not work["sorts by weather_year"]
