@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -26,8 +27,7 @@ log = logging.getLogger(__name__)
 MARKER = "_PUBLISHED"
 
 # The session setting for the files that one writing task may keep open, and its value where the session has none.
-# The calendar bounds their number. A task that hit a lower limit would fall back to sorting, and could then fail
-# on a file that it had written already.
+# The calendar bounds their number.
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES = 2**31 - 1
 
@@ -148,8 +148,17 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         typed = rows.selectExpr(*map(self._conformed, self._fields)).withColumns(self._derived)
-        with _open_file_per_partition(typed.sparkSession):
-            typed.write.parquet(folder, mode, partitionBy=list(self._derived))
+        # With this committer, a failed job leaves no files in the folder.
+        writer = typed.write.option("mapreduce.fileoutputcommitter.algorithm.version", "1")
+        try:
+            with _open_file_per_partition(typed.sparkSession):
+                writer.parquet(folder, mode, partitionBy=list(self._derived))
+        except Py4JJavaError as error:
+            # On unsorted rows, Spark sometimes opens a partition's file twice. A sorted write never does.
+            if "FileAlreadyExistsException" not in str(error):
+                raise
+            log.warning("writing %s again, sorted by partition", folder)
+            writer.parquet(folder, "append", partitionBy=list(self._derived))
 
     def _conformed(self, field: StructField) -> str:
         """A column with its declared type. Parquet enforces no NOT NULL, so a null key fails the write here."""
