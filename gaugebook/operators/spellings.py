@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.operators.skew import lookup_table
@@ -36,7 +36,9 @@ def spelling_rank() -> Column:
 
 def judge_rivals(rows: DataFrame, spellings: DataFrame, day: str) -> DataFrame:
     """The rows of the given spellings, with ``kept_name`` and whether theirs is the best spelling on their date."""
-    ranked = rows.join(spellings.select("location_name", "kept_name", spelling_rank().alias("rank")), "location_name")
+    # The rank is a number here, since Spark would sort all rows of an input split to find the least struct.
+    rank = F.rank().over(Window.partitionBy("kept_name").orderBy(spelling_rank()))
+    ranked = rows.join(spellings.select("location_name", "kept_name", rank.alias("rank")), "location_name")
     best = lookup_table(ranked, ["kept_name", day], F.min("rank").alias("best"))
     is_kept = F.col("rank") == F.col("best")
     return ranked.join(best, ["kept_name", day]).select(*rows.columns, "kept_name", is_kept.alias("is_kept"))

@@ -13,8 +13,8 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -150,15 +150,8 @@ class Table:
         typed = rows.selectExpr(*map(self._conformed, self._fields)).withColumns(self._derived)
         # With this committer, a failed job leaves no files in the folder.
         writer = typed.write.option("mapreduce.fileoutputcommitter.algorithm.version", "1")
-        try:
-            with _open_file_per_partition(typed.sparkSession):
-                writer.parquet(folder, mode, partitionBy=list(self._derived))
-        except Py4JJavaError as error:
-            # On unsorted rows, Spark sometimes opens a partition's file twice. A sorted write never does.
-            if "FileAlreadyExistsException" not in str(error):
-                raise
-            log.warning("writing %s again, sorted by partition", folder)
-            writer.parquet(folder, "append", partitionBy=list(self._derived))
+        with _unsorted_writes.one_more(typed.sparkSession):
+            writer.parquet(folder, mode, partitionBy=list(self._derived))
 
     def _conformed(self, field: StructField) -> str:
         """A column with its declared type. Parquet enforces no NOT NULL, so a null key fails the write here."""
@@ -184,14 +177,32 @@ class Table:
         spark.catalog.refreshTable(name)
 
 
-@contextmanager
-def _open_file_per_partition(spark: SparkSession) -> Iterator[None]:
-    """Let tasks write each row as it comes. With one open file, they would first sort and spill all that they read."""
-    if int(spark.conf.get(OPEN_FILES_SETTING)):
-        yield
-        return
-    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
-    try:
-        yield
-    finally:
-        spark.conf.unset(OPEN_FILES_SETTING)
+class _UnsortedWrites:
+    """Lets tasks write each row as it comes. With one open file, they would first sort and spill all that they read.
+
+    Spark reads the setting when it plans a write and again when it runs it, and threads share their
+    session. So the setting is taken back only when the last of any overlapping writes has ended.
+    """
+
+    def __init__(self) -> None:
+        self._lock, self._running = Lock(), 0
+        self._changed: list[SparkSession] = []
+
+    @contextmanager
+    def one_more(self, spark: SparkSession) -> Iterator[None]:
+        """Cover one write. A session's own limit on open files stands."""
+        with self._lock:
+            if not int(spark.conf.get(OPEN_FILES_SETTING)):
+                spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+                self._changed.append(spark)
+            self._running += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._running -= 1
+                while self._changed and not self._running:
+                    self._changed.pop().conf.unset(OPEN_FILES_SETTING)
+
+
+_unsorted_writes = _UnsortedWrites()
