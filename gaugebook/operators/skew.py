@@ -106,6 +106,7 @@ def with_trailing_columns(
 
     The result is that of a plain window over ``keys``. But a heavy series is cut into consecutive
     blocks that are computed side by side, each led in by a copy of the ``depth`` rows before it.
+    Series and blocks are sorted in tasks that don't grow with the input.
 
     Args:
         sized_by: Cheaper rows to count instead, holding just some of the key columns. A series is
@@ -114,18 +115,21 @@ def with_trailing_columns(
     counted = rows.select(*keys) if sized_by is None else sized_by
     key_hash, settings = F.xxhash64(*counted.columns), rows.sparkSession.conf
     limit = heavy_key_rows(rows.sparkSession)
-    sizes = counted.groupBy(key_hash.alias("heavy_key")).count().filter(F.col("count") > limit)
-    heavy_rows = sizes.agg(F.sum("count")).first()[0]
+    sizes, is_large = counted.groupBy(key_hash.alias("heavy_key")).count(), F.col("count") > limit
+    all_rows, heavy_rows = sizes.agg(F.sum("count"), F.sum(F.when(is_large, F.col("count")))).first()
+    sorting_tasks = task_count(rows.sparkSession, all_rows or 0)
     if not heavy_rows:
-        return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
+        return rows.repartition(sorting_tasks, *keys).withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
 
-    heavy, is_heavy = materialize(sizes.select("heavy_key"), "heavy-keys"), key_hash == F.col("heavy_key")
+    heavy = F.broadcast(materialize(sizes.filter(is_large).select("heavy_key"), "heavy-keys"))
+    is_heavy = key_hash == F.col("heavy_key")
     tasks = min(heavy_rows // limit, int(settings.get("spark.sql.shuffle.partitions")))
     blocks = _cut_into_blocks(rows.join(heavy, is_heavy, "left_semi"), [*keys, *order], tasks * BLOCKS_PER_TASK)
     own_rows = rows.join(heavy, is_heavy, "left_anti").withColumn("block", F.lit(0)).unionByName(blocks)
     return (
         own_rows.withColumn("is_own", F.lit(True))
         .unionByName(_lead_in_rows(blocks, keys, order, depth).withColumn("is_own", F.lit(False)))
+        .repartition(max(tasks, sorting_tasks), *keys, "block")
         .withColumns(columns(Window.partitionBy(*keys, "block").orderBy("is_own", *order)))
         .filter("is_own")
         .drop("block", "is_own")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import instant
 from gaugebook.functions.windows import earlier_rows
-from gaugebook.operators.skew import lookup_table
+from gaugebook.operators.reach import split_by_reach
+from gaugebook.operators.skew import lookup_table, reduce_series
 from gaugebook.schemas import FORECAST_KEY, FORECAST_VALUES
 
 
@@ -22,13 +23,9 @@ def new_versions(history: DataFrame, forecasts: DataFrame) -> DataFrame:
     The stamp alone decides, so a forecast that was issued again unchanged opens a version too.
     """
     offered = forecasts.select(*FORECAST_KEY, F.struct("created_at", *FORECAST_VALUES).alias("forecast"))
-    keys = lookup_table(
-        offered.unionByName(_open_starts(history), allowMissingColumns=True),
-        FORECAST_KEY,
-        F.max("forecast").alias("forecast"),
-        F.max("valid_from").alias("open_since"),
-    )
-    return _as_versions(keys.filter(_is_newer(F.col("forecast"), F.col("open_since"))), F.lit(None))
+    rows = offered.unionByName(_open_starts(history), allowMissingColumns=True)
+    keys = reduce_series(rows, FORECAST_KEY, forecast=F.max, valid_from=F.max)
+    return _as_versions(keys.filter(_is_newer(F.col("forecast"), F.col("valid_from"))), F.lit(None))
 
 
 def new_versions_by_day(history: DataFrame, forecasts: DataFrame, issues: DataFrame, first: datetime) -> DataFrame:
@@ -58,11 +55,15 @@ def new_versions_by_day(history: DataFrame, forecasts: DataFrame, issues: DataFr
 
 
 def add_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add new versions, closing each key's open ones where its first new one begins. Closed ones just pass."""
+    """Add new versions, closing each key's open ones where its first new one begins.
+
+    Closed versions, and open ones beyond the reach of the new ones, pass without a shuffle.
+    """
     is_open = F.col("valid_to").isNull()
     closings = lookup_table(versions, FORECAST_KEY, F.min("valid_from").alias("valid_to"))
-    closed = history.filter(is_open).drop("valid_to").join(closings, FORECAST_KEY, "left")
-    return history.filter(~is_open).unionByName(closed).unionByName(versions)
+    near, far = split_by_reach(history.filter(is_open), versions, "forecast_date")
+    closed = near.drop("valid_to").join(closings, FORECAST_KEY, "left")
+    return history.filter(~is_open).unionByName(far).unionByName(closed).unionByName(versions)
 
 
 def chain_versions(versions: DataFrame) -> DataFrame:
