@@ -257,3 +257,10 @@ def test_a_new_version_shuffles_no_other_keys_open_versions(spark, store, predic
     closed = [(row.location_name, row.forecast_date, row.valid_to) for row in rows if row.valid_to]
     assert (len(rows), closed) == (ROWS + 1, [(SITES[7], day(9), at(2))])
     assert work["shuffled"] < len(SITES)
+
+
+def test_loading_staged_rows_sorts_no_table_when_another_write_ends(spark, filled, overlapping_write, tmp_path):
+    with counted_work(spark, tmp_path) as work:
+        loaded = load_row_batches(filled, frame(spark, schemas.ROW_BATCHES, [staged_row(60, SITES[7], 41, 9.0)]))
+    assert overlapping_write.done() and loaded.count() == ROWS + 1
+    assert not work["sorts by weather_year"]
