@@ -264,3 +264,10 @@ def test_loading_staged_rows_sorts_no_table_when_another_write_ends(spark, fille
         loaded = load_row_batches(filled, frame(spark, schemas.ROW_BATCHES, [staged_row(60, SITES[7], 41, 9.0)]))
     assert overlapping_write.done() and loaded.count() == ROWS + 1
     assert not work["sorts by weather_year"]
+
+
+def test_loading_responses_sorts_no_table_when_another_write_ends(spark, filled, answers, overlapping_write, tmp_path):
+    with counted_work(spark, tmp_path) as work:
+        loaded = load_responses(filled, answers)
+    assert overlapping_write.done() and loaded.count() == ROWS
+    assert not work["sorts by weather_year"]
