@@ -33,12 +33,14 @@ def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame, int]:
     """The rows of ordinary keys, those of heavy keys, and the number of tasks to gather the ordinary ones in."""
     key_hash, is_heavy = F.xxhash64(key), F.col("count") > heavy_key_rows(rows.sparkSession)
     sizes = rows.groupBy(key_hash.alias("heavy_key")).count()
-    heavy_keys, ordinary_rows = sizes.agg(F.count_if(is_heavy), F.sum(F.when(~is_heavy, F.col("count")))).first()
+    # Heavy keys are few by their size. Listing them once spares every later action a count of all rows.
+    listed = F.collect_list(F.when(is_heavy, F.col("heavy_key")))
+    heavy_keys, ordinary_rows = sizes.agg(listed, F.sum(F.when(~is_heavy, F.col("count")))).first()
     tasks = task_count(rows.sparkSession, ordinary_rows or 0)
     if not heavy_keys:
         return rows, rows.limit(0), tasks
-    heavy, is_listed = F.broadcast(sizes.filter(is_heavy).select("heavy_key")), key_hash == F.col("heavy_key")
-    return rows.join(heavy, is_listed, "left_anti"), rows.join(heavy, is_listed, "left_semi"), tasks
+    is_listed = key_hash.isin(heavy_keys)
+    return rows.filter(~is_listed), rows.filter(is_listed), tasks
 
 
 def reduce_series(rows: DataFrame, key: Sequence[str], **reducers: Callable[[str], Column]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import nan_as_null
 from gaugebook.operators.reach import near_keys, split_by_reach
-from gaugebook.operators.skew import lookup_table, reduce_series, split_heavy
+from gaugebook.operators.skew import heavy_key_rows, lookup_table, reduce_series, split_heavy
 from gaugebook.schemas import FORECAST_KEY, FORECAST_VALUES, METRICS, OBSERVATION_KEY
 
 # Of rival observations, the one that is greatest by these columns is kept.
@@ -38,26 +38,35 @@ def keep_latest_days(rows: DataFrame, key: list[str], row_id: Sequence[str] = ()
     """:func:`keep_latest_runs` for a key of name and date. A key's rows with the same ``row_id``, if given, count once.
 
     An ordinary name is shuffled once and whole, so its rows lie together and compress well. Only heavy
-    names take the join, which spreads them by date.
+    names take the join. If the runs hold few of their days, those are broadcast and the rows stay in place.
     """
     name = key[0]
     ordinary, heavy, tasks = split_heavy(rows, name)
     latest_run = F.max("run_ts").over(Window.partitionBy(*key))
     marked = ordinary.repartition(tasks, name).withColumn("is_latest", F.col("run_ts").eqNullSafe(latest_run))
-    parts = [marked.filter("is_latest").drop("is_latest"), keep_latest_runs(heavy, key)]
+    heavy_days = heavy.filter(F.col("run_ts").isNotNull()).select(*key).distinct().count()
+    strategy = "broadcast" if heavy_days <= heavy_key_rows(rows.sparkSession) else "shuffle_hash"
+    parts = [marked.filter("is_latest").drop("is_latest"), keep_latest_runs(heavy, key, strategy)]
     gathered, spread = (part.dropDuplicates([*key, *row_id]) if row_id else part for part in parts)
     return gathered.unionByName(spread)
 
 
-def keep_latest_runs(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of each key's latest ``run_ts``. Rows without one stay only if no run holds their key."""
-    return _with_latest_run(rows, key).filter(F.col("run_ts").eqNullSafe(F.col("latest_run"))).drop("latest_run")
+def keep_latest_runs(rows: DataFrame, key: list[str], strategy: str = "shuffle_hash") -> DataFrame:
+    """The rows of each key's latest ``run_ts``. Rows without one stay only if no run holds their key.
+
+    Args:
+        strategy: The join hint, ``shuffle_hash`` or ``broadcast``. Either way a task holds one entry
+            per key and sorts nothing, however many rows share the keys.
+    """
+    marked = rows.join(_latest_runs(rows, key).hint(strategy), key, "left")
+    return marked.filter(F.col("run_ts").eqNullSafe(F.col("latest_run"))).drop("latest_run")
 
 
 def preview_upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per incoming key: the rows an upsert would delete and insert, and whether any value changes."""
     in_reach, _ = split_by_reach(stored, incoming, "weather_date")
-    rows = _with_latest_run(in_reach.unionByName(incoming, allowMissingColumns=True), OBSERVATION_KEY)
+    rivals = in_reach.unionByName(incoming, allowMissingColumns=True)
+    rows = rivals.join(_latest_runs(rivals, OBSERVATION_KEY), OBSERVATION_KEY, "left")
     is_deleted = F.col("run_ts").isNull()
     is_inserted = F.col("run_ts") == F.col("latest_run")
     readings = (
@@ -119,9 +128,8 @@ def superseded_observations(observations: DataFrame, newest: DataFrame) -> DataF
     )
 
 
-def _with_latest_run(rows: DataFrame, key: list[str]) -> DataFrame:
-    latest = lookup_table(rows.filter(F.col("run_ts").isNotNull()), key, F.max("run_ts").alias("latest_run"))
-    return rows.join(latest, key, "left")
+def _latest_runs(rows: DataFrame, key: list[str]) -> DataFrame:
+    return lookup_table(rows.filter(F.col("run_ts").isNotNull()), key, F.max("run_ts").alias("latest_run"))
 
 
 def _without_nan(observations: DataFrame) -> DataFrame:

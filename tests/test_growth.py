@@ -27,7 +27,8 @@ from gaugebook.operators.series import best_known_values, missing_ranges
 from gaugebook.operators.skew import HEAVY_KEY_SETTING
 from gaugebook.operators.snapshot import add_versions, new_versions
 from gaugebook.operators.spellings import judge_rivals
-from gaugebook.operators.upsert import keep_latest_days
+from gaugebook.operators.staging import usable_rows
+from gaugebook.operators.upsert import keep_latest_days, upsert_observations
 from gaugebook.settings import RunClock
 from gaugebook.sources import tables
 from gaugebook.sources.scratch import materialize
@@ -271,3 +272,21 @@ def test_loading_responses_sorts_no_table_when_another_write_ends(spark, filled,
         loaded = load_responses(filled, answers)
     assert overlapping_write.done() and loaded.count() == ROWS
     assert not work["sorts by weather_year"]
+
+
+def test_a_load_leaves_the_rows_of_a_heavy_name_in_place(spark, store, history, tmp_path):
+    store[tables.OBSERVATIONS].replace(history.withColumn("location_name", F.lit("shared")))
+    staged = [staged_row(run, "shared", number, run * 10.0) for run in (60, 61, 61) for number in (1, 40)]
+    with settings(spark, {HEAVY_KEY_SETTING: 100}), counted_work(spark, tmp_path) as work:
+        loaded = load_row_batches(store, frame(spark, schemas.ROW_BATCHES, staged))
+    assert Counter(row.temp_max for row in loaded.collect()) == {610: 4, **dict.fromkeys(DAYS[1:-1], len(SITES))}
+    assert work["shuffled"] < len(SITES)
+
+
+def test_a_heavy_name_with_too_many_new_days_to_broadcast_is_not_sorted(spark, history):
+    stored = history.withColumn("location_name", F.lit("shared"))
+    staged = frame(spark, schemas.ROW_BATCHES, [staged_row(60, "shared", number, 600.0) for number in DAYS[1:]])
+    with settings(spark, {HEAVY_KEY_SETTING: 10, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        upserted = upsert_observations(stored, usable_rows(staged))
+        assert Counter(row.temp_max for row in upserted.collect()) == {1: len(SITES), 600: len(DAYS) - 1}
+    assert "ShuffledHashJoin" in plan_of(upserted) and "SortMergeJoin" not in plan_of(upserted)
