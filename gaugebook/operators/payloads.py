@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import parse_day
 from gaugebook.functions.text import parse_json
+from gaugebook.operators.skew import drop_copies
 from gaugebook.schemas import METRICS, SERVICE_FIELDS
 
 FIRST_ERROR_STATUS = 400
 
+# About the memory that one daily row takes in a sort. Tasks are sized in rows, so payloads are weighed by it.
+ROW_BYTES = 100
+
 _METRIC_ARRAYS = ", ".join(f"{field}: array<double>" for field in SERVICE_FIELDS.values())
 PAYLOAD_TYPE = f"struct<daily: struct<time: array<string>, {_METRIC_ARRAYS}>>"
 
@@ -19,7 +23,9 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     ``reason`` says why a response can't be loaded and is null for a good one. Only bad responses
     keep their ``payload``, which makes the result cheap to cache.
     """
-    parsed = responses.dropDuplicates(["response_id"]).withColumn("body", parse_json(F.col("payload"), PAYLOAD_TYPE))
+    weight = 1 + F.floor(F.coalesce(F.octet_length("payload"), F.lit(0)) / ROW_BYTES)
+    distinct = drop_copies(responses, "response_id", weight)
+    parsed = distinct.withColumn("body", parse_json(F.col("payload"), PAYLOAD_TYPE))
     daily = F.col("body.daily")
     return (
         parsed.withColumns({metric: daily[field] for metric, field in SERVICE_FIELDS.items()})

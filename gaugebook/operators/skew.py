@@ -29,10 +29,15 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-rows // (KEYS_PER_TASK * heavy_key_rows(spark))))
 
 
-def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame, int]:
-    """The rows of ordinary keys, those of heavy keys, and the number of tasks to gather the ordinary ones in."""
+def split_heavy(rows: DataFrame, key: str, weight: Column | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of ordinary keys, those of heavy keys, and the number of tasks to gather the ordinary ones in.
+
+    Args:
+        weight: For wide rows, the number of ordinary rows that each counts as.
+    """
     key_hash, is_heavy = F.xxhash64(key), F.col("count") > heavy_key_rows(rows.sparkSession)
-    sizes = rows.groupBy(key_hash.alias("heavy_key")).count()
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = rows.groupBy(key_hash.alias("heavy_key")).agg(size.alias("count"))
     # Heavy keys are few by their size. Listing them once spares every later action a count of all rows.
     listed = F.collect_list(F.when(is_heavy, F.col("heavy_key")))
     heavy_keys, ordinary_rows = sizes.agg(listed, F.sum(F.when(~is_heavy, F.col("count")))).first()
@@ -61,6 +66,19 @@ def reduce_series(rows: DataFrame, key: Sequence[str], **reducers: Callable[[str
     return reduced(ordinary.unionByName(reduced(heavy)).repartition(tasks, key[0]))
 
 
+def drop_copies(rows: DataFrame, key: str, weight: Column) -> DataFrame:
+    """One row per ``key``, of wide rows that each count as ``weight`` ordinary ones.
+
+    Spark alone would sort each whole input split before the shuffle. Here the rows are sorted after it,
+    in tasks that don't grow with the input; only the copies of a heavy key are thinned out first. A small
+    input is left to Spark, which keeps it in few partitions.
+    """
+    if (rows.agg(F.sum(weight)).first()[0] or 0) > heavy_key_rows(rows.sparkSession):
+        ordinary, heavy, tasks = split_heavy(rows, key, weight)
+        rows = ordinary.unionByName(heavy.dropDuplicates([key])).repartition(tasks, key)
+    return rows.dropDuplicates([key])
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``rank_no``.
 

@@ -290,3 +290,25 @@ def test_a_heavy_name_with_too_many_new_days_to_broadcast_is_not_sorted(spark, h
         upserted = upsert_observations(stored, usable_rows(staged))
         assert Counter(row.temp_max for row in upserted.collect()) == {1: len(SITES), 600: len(DAYS) - 1}
     assert "ShuffledHashJoin" in plan_of(upserted) and "SortMergeJoin" not in plan_of(upserted)
+
+
+@pytest.mark.parametrize("copies", [1, 500], ids=["ordinary responses", "a flood of one response"])
+def test_long_payloads_lose_their_copies_in_small_tasks(spark, tmp_path, copies):
+    once = [response(number, 41, name, payload(1, list(range(200)))) for number, name in enumerate(SITES)]
+    once.append(response(-1, 41, SITES[0], None, http_status=None))
+    landed = frame(spark, schemas.RESPONSES, once * 2 + once[:1] * copies)
+    with settings(spark, {HEAVY_KEY_SETTING: 100}):
+        decoded = decode_responses(landed)
+    with counted_work(spark, tmp_path) as work:
+        rows = decoded.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(-1, "timeout", 0), *((number, None, 200) for number in range(len(SITES)))]
+    assert sorted((row.response_id, row.reason, len(row.days or [])) for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < len(SITES) / 8
+    assert work["busiest"] < 3 * len(SITES)
+
+
+def test_payloads_are_sorted_only_after_their_shuffle(spark, answers):
+    with settings(spark, {HEAVY_KEY_SETTING: 100}):
+        plan = plan_of(decode_responses(answers))
+    assert plan.count(") Sort\n") == 1
+    assert plan.index(") Exchange\n") < plan.index(") Sort\n")
